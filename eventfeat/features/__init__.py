@@ -2,17 +2,22 @@
 
 Each log is reduced to a per-user summary in one aggregation whose state has a fixed size. It
 combines on the map side, so an account with a third of all events costs the shuffle one row per
-task. Feature families are plain expressions over that summary, and Catalyst drops the measures
-and input columns that the chosen families do not use.
+task. A feature family maps names to expressions over that summary, and Catalyst drops the
+measures and input columns that the chosen families do not use.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
 
-from eventfeat.functions import named
+from pyspark.sql import DataFrame
 
+from eventfeat.functions import Sql
 
-def select_families(summary: DataFrame, *families: dict[str, Column]) -> DataFrame:
-    """`uid` and the columns of the given families."""
-    return summary.select("uid", *[column for family in families for column in named(family)])
+Family = Mapping[str, Sql]
+
+
+def select_families(summary: DataFrame, *families: Family) -> DataFrame:
+    """`uid` and the features of the given families."""
+    features = [f"{sql} AS {name}" for family in families for name, sql in family.items()]
+    return summary.selectExpr("uid", *features)

@@ -1,22 +1,16 @@
-"""Borrowing, clicking and buying side by side.
-
-Each log is reduced on its own first, so only per-user totals meet in the joins.
-"""
+"""Borrowing, clicking and buying side by side."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from eventfeat.features.clicks import monthly_hour_counts
-from eventfeat.features.loans import monthly_loan_totals
+from eventfeat.features.loans import decode_loans
 from eventfeat.features.orders import decode_orders
-from eventfeat.functions import as_column
+from eventfeat.functions import Sql, array, literal, named
 from eventfeat.functions.money import mask, unmask_or_zero
-from eventfeat.functions.rowwise import or_zero
 from eventfeat.functions.times import (
     age_days,
     days_until,
@@ -25,30 +19,31 @@ from eventfeat.functions.times import (
     recency_weight,
     within,
 )
-from eventfeat.operators.reshape import join_features
+from eventfeat.operators.reshape import join_features, union_all
 from eventfeat.snapshot import Snapshot, add_months
 
-SNAPSHOT_TOTALS = (
-    "loan_amount",
-    "loan_weight",
-    "click_count",
-    "interval_weight",
-    "real_pay",
-    "real_buy_weight",
-)
-
 
 def monthly_activity(loans: DataFrame, clicks: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per user and month with an event in any log; a log without events gives 0."""
-    keys = ["uid", "month_start"]
-    borrowing = monthly_loan_totals(loans).withColumnRenamed("amount", "loan_amount")
-    clicking = monthly_hour_counts(clicks).select(*keys, "click_count")
-    buying = (
-        decode_orders(orders.where(F.isnotnull("buy_time")))
-        .groupBy("uid", month_start("buy_time").alias("month_start"))
-        .agg(F.count("*").alias("order_lines"), F.sum("real_pay").alias("real_pay"))
+    """One row per user and month with an event in any log; a log without events gives 0.
+
+    The logs are stacked and aggregated once, which takes one shuffle and no outer joins.
+    """
+    events = union_all(
+        [
+            loans.selectExpr("uid", "date(loan_time) AS day", "loan_amount", "true AS is_loan"),
+            clicks.selectExpr("uid", "date(click_time) AS day", "true AS is_click"),
+            decode_orders(orders).selectExpr("uid", "buy_time AS day", "real_pay"),
+        ]
+    )
+    measures = named(
+        loans="count(is_loan)",
+        loan_amount=f"sum({unmask_or_zero('loan_amount')})",
+        click_count="count(is_click)",
+        order_lines="count(real_pay)",
+        real_pay="coalesce(sum(real_pay), 0)",
     )
-    return borrowing.join(clicking, keys, "full").join(buying, keys, "full").fillna(0)
+    dated = events.where("day IS NOT NULL")
+    return dated.groupBy("uid", *named(month_start=month_start("day"))).agg(*measures)
 
 
 def snapshot_totals(
@@ -59,69 +54,58 @@ def snapshot_totals(
     snapshots: Sequence[Snapshot],
     observed_until: date,
 ) -> DataFrame:
-    """`SNAPSHOT_TOTALS` and the next month's label for every user at every cutoff.
+    """Plain and recency-weighted totals, and the next month's label, per user and cutoff.
 
-    Each log is scanned and shuffled once for all cutoffs together. The label is null where its
-    month does not end by `observed_until`, since a part of a month would understate it.
+    Each log is scanned and shuffled once for all cutoffs together: a total is a list with an
+    element per cutoff until the very end. The label is null where its month does not end by
+    `observed_until`, since a part of a month would understate it.
     """
-    last = max(snapshot.cutoff for snapshot in snapshots)
-    first_day = min(snapshot.start for snapshot in snapshots)
-
-    def per_user(log: DataFrame, time: str, age: Column, value: Column, *sums: Column) -> DataFrame:
-        return (
-            log.select("uid", F.col(time).alias("time"), age.alias("age"), value.alias("value"))
-            .where(within("time", first_day, add_months(last, 1)))
-            .groupBy("uid")
-            .agg(*sums)
+    start, last = min(at.start for at in snapshots), max(at.cutoff for at in snapshots)
+
+    def plain(time: str, value: Sql) -> Sql:
+        return array(f"sum(if({at.in_history(time)}, {value}, 0))" for at in snapshots)
+
+    def weighted(time: str, value: Sql) -> Sql:
+        ages = {at: nearest_weeks(f"age_days - {(last - at.cutoff).days}") for at in snapshots}
+        return array(
+            f"sum(if({at.in_history(time)}, {value} * {recency_weight(ages[at])}, 0))"
+            for at in snapshots
         )
 
+    def per_user(events: DataFrame, time: str, **totals: Sql) -> DataFrame:
+        in_reach = events.where(within(time, start, add_months(last, 1)))
+        return in_reach.groupBy("uid").agg(*named(totals))
+
     borrowing = per_user(
-        loans,
+        decode_loans(loans, last),
         "loan_time",
-        age_days("loan_time", last),
-        unmask_or_zero("loan_amount"),
-        *_history_sums(snapshots, last, "loan_amount", "loan_weight"),
-        F.array(*[_sum_if(at.in_label_month("time"), "value") for at in snapshots]).alias("ahead"),
+        loan_amount=plain("loan_time", "amount"),
+        loan_weight=weighted("loan_time", "amount"),
+        ahead=array(f"sum(if({at.in_label_month('loan_time')}, amount, 0))" for at in snapshots),
     )
     clicking = per_user(
-        clicks,
+        clicks.selectExpr("*", f"{age_days('click_time', last)} AS age_days"),
         "click_time",
-        age_days("click_time", last),
-        F.lit(1),
-        *_history_sums(snapshots, last, "click_count", "interval_weight"),
+        click_count=plain("click_time", "1"),
+        interval_weight=weighted("click_time", "1"),
     )
     buying = per_user(
-        decode_orders(orders),
+        decode_orders(orders).selectExpr("*", f"{days_until('buy_time', last)} AS age_days"),
         "buy_time",
-        days_until("buy_time", last),
-        F.col("real_pay"),
-        *_history_sums(snapshots, last, "real_pay", "real_buy_weight"),
+        real_pay=plain("buy_time", "real_pay"),
+        real_buy_weight=weighted("buy_time", "real_pay"),
     )
-    index = F.col("index")
-    label_known = F.add_months("cutoff", 1) <= F.lit(observed_until)
-    return (
-        join_features(users.select("uid"), [borrowing, clicking, buying], "uid")
-        .select("*", F.posexplode(F.lit([at.cutoff for at in snapshots])).alias("index", "cutoff"))
-        .select(
-            "cutoff",
-            "uid",
-            *[or_zero(F.get(name, index)).alias(name) for name in SNAPSHOT_TOTALS],
-            F.when(label_known, mask(or_zero(F.get("ahead", index)))).alias("label"),
-        )
+    lists = join_features(users.select("uid"), [borrowing, clicking, buying], "uid")
+    return _row_per_cutoff(lists, [at.cutoff for at in snapshots], observed_until)
+
+
+def _row_per_cutoff(lists: DataFrame, cutoffs: Sequence[date], observed_until: date) -> DataFrame:
+    totals = [name for name in lists.columns if name not in ("uid", "ahead")]
+    label = mask("coalesce(ahead[index], 0)")
+    exploded = lists.selectExpr("*", f"posexplode({array(map(literal, cutoffs))}) AS (index, cutoff)")
+    return exploded.selectExpr(
+        "cutoff",
+        "uid",
+        *[f"coalesce({name}[index], 0) AS {name}" for name in totals],
+        f"if(add_months(cutoff, 1) <= {literal(observed_until)}, {label}, NULL) AS label",
     )
-
-
-def _history_sums(
-    snapshots: Sequence[Snapshot], aged_at: date, plain_name: str, weighted_name: str
-) -> list[Column]:
-    """Two lists with an element per snapshot: the sum of `value`, plain and weighted by recency."""
-    plain, weighted = [], []
-    for snapshot in snapshots:
-        weight = recency_weight(nearest_weeks(F.col("age") - (aged_at - snapshot.cutoff).days))
-        plain.append(_sum_if(snapshot.in_history("time"), "value"))
-        weighted.append(_sum_if(snapshot.in_history("time"), F.col("value") * weight))
-    return [F.array(*plain).alias(plain_name), F.array(*weighted).alias(weighted_name)]
-
-
-def _sum_if(condition: Column, value: Column | str) -> Column:
-    return F.sum(F.when(condition, as_column(value)))

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from eventfeat.features import select_families
+from eventfeat.features import Family, select_families
 from eventfeat.features.vocabulary import Vocabulary
-from eventfeat.functions import named
+from eventfeat.functions import Sql, array, is_in, literal, named
 from eventfeat.functions.cadence import count_distinct_small, history_weeks, mean_gap
-from eventfeat.functions.rowwise import or_zero, stats_across
+from eventfeat.functions.rowwise import stats_across
 from eventfeat.functions.times import (
     HOUR_BUCKETS,
     age_days,
@@ -30,10 +29,10 @@ MAX_INLINE_CODES = 80
 def monthly_hour_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per user and month, by time of day and in all. Also works on a stream."""
     return (
-        clicks.where(F.isnotnull("click_time"))
-        .withColumn("hour", F.hour("click_time"))
-        .groupBy("uid", month_start("click_time").alias("month_start"))
-        .agg(*_hour_counts(), F.count("*").alias("click_count"))
+        clicks.where("click_time IS NOT NULL")
+        .selectExpr("uid", f"{month_start('click_time')} AS month_start", "hour(click_time) AS hour")
+        .groupBy("uid", "month_start")
+        .agg(*named(_hour_counts(), click_count="count(*)"))
     )
 
 
@@ -46,71 +45,74 @@ def click_summary(
     vocabulary, `<field>_counts` lists the user's clicks per code.
     """
     vocabulary = vocabulary or {}
-    history = clicks.where(snapshot.in_history("click_time")).withColumns(
-        {
-            "hour": F.hour("click_time"),
-            "weeks": nearest_weeks(age_days("click_time", snapshot.cutoff)),
-        }
+    weeks = nearest_weeks(age_days("click_time", snapshot.cutoff))
+    history = clicks.where(snapshot.in_history("click_time")).selectExpr(
+        "*", "hour(click_time) AS hour", f"{weeks} AS weeks"
     )
     most_weeks = (snapshot.cutoff - snapshot.start).days // 7 + 1
     months = snapshot.in_each_month("click_time")
-    measures = [
-        F.count("*").alias("clicks"),
-        F.sum(recency_weight("weeks")).alias("weight"),
-        F.min("weeks").alias("newest_weeks"),
-        F.max("weeks").alias("oldest_weeks"),
-        count_distinct_small(F.col("weeks"), most_weeks).alias("active_weeks"),
-        *[F.nullifzero(F.count_if(hit)).alias(f"clicks_{name}") for name, hit in months.items()],
-        *_hour_counts(),
-    ]
+    measures = {
+        "clicks": "count(*)",
+        "total_weight": f"sum({recency_weight('weeks')})",
+        "newest_weeks": "min(weeks)",
+        "oldest_weeks": "max(weeks)",
+        "active_weeks": count_distinct_small("weeks", most_weeks),
+        **{f"clicks_{month}": f"sum(if({hit}, 1, NULL))" for month, hit in months.items()},
+        **_hour_counts(),
+    }
     if sum(map(len, vocabulary.values())) <= MAX_INLINE_CODES:
-        return history.groupBy("uid").agg(*measures, *_inline_code_counts(vocabulary))
-    return history.groupBy("uid").agg(*measures).join(_long_code_counts(history, vocabulary), "uid")
+        return history.groupBy("uid").agg(*named(measures | _inline_code_counts(vocabulary)))
+    summary = history.groupBy("uid").agg(*named(measures))
+    return summary.join(_long_code_counts(history, vocabulary), "uid")
 
 
-def recency() -> dict[str, Column]:
+def recency() -> Family:
     """Clicks weighted by how recent they are."""
-    return {"interval_weight": F.col("weight")}
+    return {"interval_weight": "total_weight"}
 
 
-def code_shares(vocabulary: Vocabulary) -> dict[str, Column]:
+def code_shares(vocabulary: Vocabulary) -> Family:
     """Per field, a list with each code's share of the user's clicks."""
-    return {f"{field}_shares": F.transform(f"{field}_counts", _code_share) for field in vocabulary}
+    return {
+        f"{field}_shares": f"transform({field}_counts, hits -> {_code_share('hits')})"
+        for field in vocabulary
+    }
 
 
-def hour_profile() -> dict[str, Column]:
+def hour_profile() -> Family:
     """The number, and then the share, of clicks in each time of day."""
-    counts = {code: F.col(f"click_hour_{code}") for code in HOUR_BUCKETS}
     return {
-        **{f"click_hour_{code}": count for code, count in counts.items()},
-        **{f"per_hour_click{code}": count / F.col("clicks") for code, count in counts.items()},
+        **{f"click_hour_{code}": f"click_hour_{code}" for code in HOUR_BUCKETS},
+        **{f"per_hour_click{code}": f"click_hour_{code} / clicks" for code in HOUR_BUCKETS},
     }
 
 
-def month_stats(snapshot: Snapshot) -> dict[str, Column]:
+def month_stats(snapshot: Snapshot) -> Family:
     """Statistics of the monthly click counts, over the months with a click."""
-    stats = stats_across([f"clicks_{name}" for name in snapshot.month_names])
+    stats = stats_across([f"clicks_{month}" for month in snapshot.month_names])
     wanted = ("max", "min", "mean", "median", "std", "count", "sum")
     return {f"click_month_{stat}": stats[stat] for stat in wanted}
 
 
-def cadence(snapshot: Snapshot) -> dict[str, Column]:
+def cadence(snapshot: Snapshot) -> Family:
     """Weeks since the last click, the usual gap between active weeks, and the time left of it."""
-    newest, oldest = F.col("newest_weeks"), F.col("oldest_weeks")
-    gap = mean_gap(newest, oldest, F.col("active_weeks"), history_weeks(snapshot.months))
-    return {"last_click_interval": newest, "per_interval": gap, "exceed_interval": gap - newest}
+    gap = mean_gap("newest_weeks", "oldest_weeks", "active_weeks", history_weeks(snapshot.months))
+    return {
+        "last_click_interval": "newest_weeks",
+        "per_interval": gap,
+        "exceed_interval": f"{gap} - newest_weeks",
+    }
 
 
-def legacy_cadence(snapshot: Snapshot) -> dict[str, Column]:
+def legacy_cadence(snapshot: Snapshot) -> Family:
     """The cadence that older models were trained on: `span / k - 1` for `span / (k - 1)`."""
-    newest, weeks = F.col("newest_weeks"), F.col("active_weeks")
     span_weeks = history_weeks(snapshot.months)
-    gap = F.when(weeks > 1, (F.col("oldest_weeks") - newest) / weeks - 1)
-    gap = gap.otherwise(span_weeks - newest)
+    between_weeks = "(oldest_weeks - newest_weeks) / active_weeks - 1"
+    gap = f"if(active_weeks > 1, {between_weeks}, {span_weeks} - newest_weeks)"
     return {
         "per_interval_as_written": gap,
-        "exceed_interval_as_written": gap - newest,
-        "per_click_interval": F.lit(span_weeks),
+        "exceed_interval_as_written": f"{gap} - newest_weeks",
+        "per_click_interval": literal(span_weeks),
     }
 
 
@@ -128,59 +130,53 @@ def click_features(clicks: DataFrame, snapshot: Snapshot, vocabulary: Vocabulary
 
 def clicked_code_shares(clicks: DataFrame, snapshot: Snapshot, vocabulary: Vocabulary) -> DataFrame:
     """`code_shares` in long form: one row per user, field and known code that they clicked."""
-    entries = [
-        F.arrays_zip(
-            F.array_repeat(F.lit(field), len(codes)), _code_array(codes), F.col(f"{field}_counts")
-        ).cast("array<struct<field: string, code: int, click_count: bigint>>")
-        for field, codes in vocabulary.items()
-    ]
+    fields = array(literal(field) for field in vocabulary for _ in vocabulary[field])
+    codes = _code_array([code for field in vocabulary for code in vocabulary[field]])
+    counts = ", ".join(f"{field}_counts" for field in vocabulary)
     return (
         click_summary(clicks, snapshot, vocabulary)
-        .select("uid", "clicks", F.inline(F.concat(*entries)))
-        .where(F.col("click_count") > 0)
-        .withColumn("click_share", _code_share(F.col("click_count")))
-        .drop("clicks")
+        .selectExpr("uid", "clicks", f"posexplode(concat({counts})) AS (index, click_count)")
+        .where("click_count > 0")
+        .selectExpr(
+            "uid",
+            f"string({fields}[index]) AS field",
+            f"{codes}[index] AS code",
+            "click_count",
+            f"{_code_share('click_count')} AS click_share",
+        )
     )
 
 
-def _code_share(count: Column) -> Column:
+def _code_share(hits: Sql) -> Sql:
     """One click is added to the total, which damps the shares of users with few clicks."""
-    return count / (F.col("clicks") + 1)
+    return f"{hits} / (clicks + 1)"
 
 
-def _hour_counts() -> list[Column]:
+def _hour_counts() -> dict[str, Sql]:
     buckets = in_each_hour_bucket("hour")
-    return named({f"click_hour_{code}": F.count_if(hit) for code, hit in buckets.items()})
+    return {f"click_hour_{code}": f"count_if({hit})" for code, hit in buckets.items()}
 
 
-def _code_array(codes: Sequence[int]) -> Column:
-    return F.lit(list(codes)).cast("array<int>")
+def _code_array(codes: Sequence[int]) -> Sql:
+    return f"CAST({array(map(literal, codes))} AS array<int>)"
 
 
-def _inline_code_counts(vocabulary: Vocabulary) -> list[Column]:
-    return [
-        F.array(*[F.count_if(F.col(field) == code) for code in codes])
-        .cast("array<bigint>")
-        .alias(f"{field}_counts")
+def _inline_code_counts(vocabulary: Vocabulary) -> dict[str, Sql]:
+    counters = {
+        field: array(f"count_if({field} = {code})" for code in codes)
         for field, codes in vocabulary.items()
-    ]
+    }
+    return {f"{field}_counts": f"CAST({sql} AS array<bigint>)" for field, sql in counters.items()}
 
 
 def _long_code_counts(history: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The same lists as `_inline_code_counts`. A user's map holds known codes only."""
-
-    def counts_by_code(field: str) -> Column:
-        known = (F.col("field") == field) & F.col("code").isin(*vocabulary[field])
-        return F.map_from_entries(F.collect_list(F.when(known, F.struct("code", "count"))))
-
-    def counts_in_order(field: str) -> Column:
-        return F.transform(_code_array(vocabulary[field]), lambda code: or_zero(F.col(field)[code]))
-
-    return (
-        history.unpivot("uid", list(vocabulary), "field", "code")
-        .groupBy("uid", "field", "code")
-        .count()
-        .groupBy("uid")
-        .agg(*[counts_by_code(field).alias(field) for field in vocabulary])
-        .select("uid", *[counts_in_order(field).alias(f"{field}_counts") for field in vocabulary])
-    )
+    """The same lists as `_inline_code_counts`. A user's map holds one entry per known code."""
+    maps, lists = {}, {}
+    for field, codes in vocabulary.items():
+        is_known = f"field = {literal(field)} AND {is_in('code', codes)}"
+        maps[field] = f"map_from_entries(collect_list(if({is_known}, struct(code, count), NULL)))"
+        hits = f"coalesce({field}[code], 0)"
+        lists[f"{field}_counts"] = f"transform({_code_array(codes)}, code -> {hits})"
+    clicked = history.unpivot("uid", list(vocabulary), "field", "code")
+    counts = clicked.groupBy("uid", "field", "code").count()
+    return select_families(counts.groupBy("uid").agg(*named(maps)), lists)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import date
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from eventfeat.features import select_families
+from eventfeat.features import Family, select_families
 from eventfeat.features.users import user_features
+from eventfeat.functions import literal, named
 from eventfeat.functions.cadence import history_weeks, mean_gap
 from eventfeat.functions.money import unmask_or_zero
-from eventfeat.functions.rowwise import count_present, or_zero, stats_across
+from eventfeat.functions.rowwise import count_present, stats_across
 from eventfeat.functions.times import (
     HOUR_BUCKETS,
     age_days,
@@ -32,26 +32,26 @@ TERMS = (1, 3, 6, 12)
 def decode_loans(loans: DataFrame, cutoff: date) -> DataFrame:
     """Each loan with its real amount, calendar fields, age and, if before the cutoff, weight."""
     days = age_days("loan_time", cutoff)
-    weight = F.when(F.col("loan_time") < F.lit(cutoff), recency_weight("age_weeks"))
-    return loans.select(
+    weight = f"if(loan_time < {literal(cutoff)}, {recency_weight('age_weeks')}, NULL)"
+    return loans.selectExpr(
         "uid",
         "loan_time",
         "plannum",
-        unmask_or_zero("loan_amount").alias("amount"),
-        F.month("loan_time").alias("loan_month"),
-        F.hour("loan_time").alias("loan_hour"),
-        hour_bucket(F.hour("loan_time"), "loan").alias("hour_bucket"),
-        days.alias("age_days"),
-        nearest_weeks(days).alias("age_weeks"),
-    ).withColumn("weight", weight)
+        f"{unmask_or_zero('loan_amount')} AS amount",
+        "month(loan_time) AS loan_month",
+        "hour(loan_time) AS loan_hour",
+        f"{hour_bucket('hour(loan_time)', 'loan')} AS hour_bucket",
+        f"{days} AS age_days",
+        f"{nearest_weeks(days)} AS age_weeks",
+    ).selectExpr("*", f"{weight} AS weight")
 
 
 def monthly_loan_totals(loans: DataFrame) -> DataFrame:
     """The number of `loans` and their `amount` per user and month. Also works on a stream."""
     return (
-        loans.where(F.isnotnull("loan_time"))
-        .groupBy("uid", month_start("loan_time").alias("month_start"))
-        .agg(F.count("*").alias("loans"), F.sum(unmask_or_zero("loan_amount")).alias("amount"))
+        loans.where("loan_time IS NOT NULL")
+        .groupBy("uid", *named(month_start=month_start("loan_time")))
+        .agg(*named(loans="count(*)", amount=f"sum({unmask_or_zero('loan_amount')})"))
     )
 
 
@@ -60,115 +60,110 @@ def loan_summary(loans: DataFrame, snapshot: Snapshot) -> DataFrame:
 
     `amount_m1`, `amount_m2`, ... are null for months without a loan.
     """
-    amount, term = F.col("amount"), F.col("plannum")
-    repaid = (term == 1) & (F.col("loan_time") < F.lit(add_months(snapshot.cutoff, -1)))
-    instalment = F.when((term > 0) & ~repaid, F.try_divide(amount, term)).otherwise(0.0)
-    months = snapshot.in_each_month("loan_time")
-    hours = in_each_hour_bucket("loan_hour")
-    return (
-        _history(loans, snapshot)
-        .groupBy("uid")
-        .agg(
-            F.count("*").alias("loans"),
-            F.sum(amount).alias("amount"),
-            F.max(amount).alias("largest_amount"),
-            F.sum(or_zero(term)).alias("terms"),
-            F.sum("weight").alias("weight"),
-            F.sum(amount * F.col("weight")).alias("weighted_amount"),
-            F.sum(instalment).alias("instalments"),
-            F.min("age_weeks").alias("newest_weeks"),
-            F.max("age_weeks").alias("oldest_weeks"),
-            *[F.sum(F.when(hit, amount)).alias(f"amount_{name}") for name, hit in months.items()],
-            *[F.count_if(hit).alias(f"loans_at_{code}") for code, hit in hours.items()],
-            *[F.count_if(term == length).alias(f"loans_over_{length}") for length in TERMS],
-        )
-        .withColumn("active_months", count_present(_month_amounts(snapshot)))
-    )
+    is_settled = f"plannum = 1 AND loan_time < {literal(add_months(snapshot.cutoff, -1))}"
+    months, hours = snapshot.in_each_month("loan_time"), in_each_hour_bucket("loan_hour")
+    measures = {
+        "loans": "count(*)",
+        "total_amount": "sum(amount)",
+        "largest_amount": "max(amount)",
+        "total_terms": "sum(coalesce(plannum, 0))",
+        "total_weight": "sum(weight)",
+        "weighted_amount": "sum(amount * weight)",
+        "instalments": f"sum(if(plannum > 0 AND NOT ({is_settled}), amount / plannum, 0))",
+        "newest_weeks": "min(age_weeks)",
+        "oldest_weeks": "max(age_weeks)",
+        **{f"amount_{month}": f"sum(if({hit}, amount, NULL))" for month, hit in months.items()},
+        **{f"loans_at_{code}": f"count_if({hit})" for code, hit in hours.items()},
+        **{f"loans_over_{term}": f"count_if(plannum = {term})" for term in TERMS},
+    }
+    summary = _history(loans, snapshot).groupBy("uid").agg(*named(measures))
+    return summary.selectExpr("*", f"{count_present(_month_amounts(snapshot))} AS active_months")
 
 
 def account_summary(loans: DataFrame, users: DataFrame, snapshot: Snapshot) -> DataFrame:
     """`loan_summary` plus `credit_limit` and `tenure_weeks`, which are null for unknown users."""
-    accounts = user_features(users, snapshot).select(
-        "uid", "credit_limit", F.col("week").alias("tenure_weeks")
+    accounts = user_features(users, snapshot).selectExpr(
+        "uid", "credit_limit", "week AS tenure_weeks"
     )
     return loan_summary(loans, snapshot).join(accounts, "uid", "left")
 
 
-def totals() -> dict[str, Column]:
+def totals() -> Family:
     """Summed amounts and terms, and their recency-weighted counterparts."""
     return {
-        "loan_amount": F.col("amount"),
-        "plannum": F.col("terms"),
-        "distance_time_weight": F.col("weight"),
-        "loan_weight": F.col("weighted_amount"),
+        "loan_amount": "total_amount",
+        "plannum": "total_terms",
+        "distance_time_weight": "total_weight",
+        "loan_weight": "weighted_amount",
     }
 
 
-def month_averages() -> dict[str, Column]:
+def month_averages() -> Family:
     """Terms and amount per month in which the user borrowed."""
     return {
-        "per_month_plannum": F.col("terms") / F.col("active_months"),
-        "per_month_amount": F.col("amount") / F.col("active_months"),
+        "per_month_plannum": "total_terms / active_months",
+        "per_month_amount": "total_amount / active_months",
     }
 
 
-def repayment() -> dict[str, Column]:
+def repayment() -> Family:
     """Instalments due next month. Only one-instalment loans before the last month are settled."""
-    return {"repay": F.col("instalments")}
+    return {"repay": "instalments"}
 
 
-def continuity(snapshot: Snapshot) -> dict[str, Column]:
+def continuity(snapshot: Snapshot) -> Family:
     """Whether the user behaved alike in each pair of months; two idle months are alike too."""
     alike = {
-        f"loan_continue_{first}{second}": F.isnull(f"amount_{first}") == F.isnull(f"amount_{second}")
+        f"loan_continue_{first}{second}": f"int(isnull(amount_{first}) = isnull(amount_{second}))"
         for first, second in combinations(snapshot.month_names, 2)
     }
-    alike["loan_continue_all"] = F.col("active_months") == snapshot.months
-    flags = {name: flag.cast("int") for name, flag in alike.items()}
-    return {"loan_sum_month": F.col("active_months"), **flags}
+    every_month = f"int(active_months = {snapshot.months})"
+    return {"loan_sum_month": "active_months", **alike, "loan_continue_all": every_month}
 
 
-def month_stats(snapshot: Snapshot) -> dict[str, Column]:
+def month_stats(snapshot: Snapshot) -> Family:
     """Statistics of the monthly totals, over the months with a loan."""
     stats = stats_across(_month_amounts(snapshot))
     return {f"month_{stat}": stats[stat] for stat in ("min", "mean", "max", "std", "median")}
 
 
-def hour_shares() -> dict[str, Column]:
+def hour_shares() -> Family:
     """The share of loans taken in each time of day."""
-    return {f"loan_hour_{code}": F.col(f"loans_at_{code}") / F.col("loans") for code in HOUR_BUCKETS}
+    return {f"loan_hour_{code}": f"loans_at_{code} / loans" for code in HOUR_BUCKETS}
 
 
-def cadence(snapshot: Snapshot) -> dict[str, Column]:
+def cadence(snapshot: Snapshot) -> Family:
     """Weeks since the last loan, the usual gap between loans, and how overdue the next one is."""
-    newest = F.col("newest_weeks")
-    gap = mean_gap(newest, F.col("oldest_weeks"), F.col("loans"), history_weeks(snapshot.months))
-    return {"diff_week": newest, "per_loan_time_interval": gap, "exceed_per_interval": newest - gap}
+    gap = mean_gap("newest_weeks", "oldest_weeks", "loans", history_weeks(snapshot.months))
+    return {
+        "diff_week": "newest_weeks",
+        "per_loan_time_interval": gap,
+        "exceed_per_interval": f"newest_weeks - {gap}",
+    }
 
 
-def term_shares() -> dict[str, Column]:
+def term_shares() -> Family:
     """The share of loans per term. Other terms count only in the number of loans, `plannum_sum`."""
-    loans = F.col("loans")
-    shares = {f"plannum_{length:02d}": F.col(f"loans_over_{length}") / loans for length in TERMS}
-    return {**shares, "plannum_sum": loans}
+    shares = {f"plannum_{term:02d}": f"loans_over_{term} / loans" for term in TERMS}
+    return {**shares, "plannum_sum": "loans"}
 
 
-def implied_limit() -> dict[str, Column]:
+def implied_limit() -> Family:
     """Over `account_summary`: a loan above the initial limit shows that the limit was raised."""
-    return {"new_limit": F.greatest("credit_limit", "largest_amount")}
+    return {"new_limit": "greatest(credit_limit, largest_amount)"}
 
 
-def limit_excess(snapshot: Snapshot) -> dict[str, Column]:
+def limit_excess(snapshot: Snapshot) -> Family:
     """Over `account_summary`: each month's total minus the initial limit."""
     return {
-        f"loan_exceed_{name}": or_zero(f"amount_{name}") - F.col("credit_limit")
-        for name in snapshot.month_names
+        f"loan_exceed_{month}": f"coalesce(amount_{month}, 0) - credit_limit"
+        for month in snapshot.month_names
     }
 
 
-def first_loan_delay() -> dict[str, Column]:
+def first_loan_delay() -> Family:
     """Over `account_summary`: weeks from activation to the first loan of the history."""
-    return {"active_loan_distance": F.col("tenure_weeks") - F.col("oldest_weeks")}
+    return {"active_loan_distance": "tenure_weeks - oldest_weeks"}
 
 
 def loan_totals(loans: DataFrame, snapshot: Snapshot) -> DataFrame:
@@ -207,4 +202,4 @@ def _history(loans: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 
 def _month_amounts(snapshot: Snapshot) -> list[str]:
-    return [f"amount_{name}" for name in snapshot.month_names]
+    return [f"amount_{month}" for month in snapshot.month_names]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from eventfeat.features import select_families
+from eventfeat.features import Family, select_families
+from eventfeat.functions import named
 from eventfeat.functions.money import unmask_or_zero
-from eventfeat.functions.rowwise import or_zero, ratio, stats_across
+from eventfeat.functions.rowwise import ratio, stats_across
 from eventfeat.functions.times import days_until, nearest_weeks, recency_weight
 from eventfeat.snapshot import Snapshot
 
@@ -17,16 +17,14 @@ def decode_orders(orders: DataFrame) -> DataFrame:
 
     The discount is taken off the whole line, and a line never costs less than nothing.
     """
-    lines = orders.select(
+    return orders.selectExpr(
         "uid",
         "buy_time",
-        unmask_or_zero("price").alias("price"),
-        or_zero("qty").alias("qty"),
-        or_zero("cate_id").alias("cate_id"),
-        unmask_or_zero("discount").alias("discount"),
-    )
-    net = F.col("price") * F.col("qty") - F.col("discount")
-    return lines.withColumn("real_pay", F.greatest(net, F.lit(0)))
+        f"{unmask_or_zero('price')} AS price",
+        "coalesce(qty, 0) AS qty",
+        "coalesce(cate_id, 0) AS cate_id",
+        f"{unmask_or_zero('discount')} AS discount",
+    ).selectExpr("*", "greatest(price * qty - discount, 0) AS real_pay")
 
 
 def order_history(orders: DataFrame, snapshot: Snapshot) -> DataFrame:
@@ -39,45 +37,36 @@ def order_summary(orders: DataFrame, snapshot: Snapshot) -> DataFrame:
 
     `pay_m1`, `pay_m2`, ... are null for months without a purchase.
     """
-    pay = F.col("real_pay")
     weight = recency_weight(nearest_weeks(days_until("buy_time", snapshot.cutoff)))
     months = snapshot.in_each_month("buy_time")
-    return (
-        order_history(orders, snapshot)
-        .groupBy("uid")
-        .agg(
-            F.sum(pay).alias("real_pay"),
-            F.sum("discount").alias("discount"),
-            F.sum(weight).alias("weight"),
-            F.sum(pay * weight).alias("weighted_pay"),
-            *[F.sum(F.when(hit, pay)).alias(f"pay_{name}") for name, hit in months.items()],
-        )
-    )
-
-
-def totals() -> dict[str, Column]:
-    """Recency-weighted purchases and spend, and plain spend."""
-    return {
-        "buy_weight": F.col("weight"),
-        "real_buy_weight": F.col("weighted_pay"),
-        "real_pay": F.col("real_pay"),
+    measures = {
+        "total_pay": "sum(real_pay)",
+        "total_discount": "sum(discount)",
+        "total_weight": f"sum({weight})",
+        "weighted_pay": f"sum(real_pay * {weight})",
+        **{f"pay_{month}": f"sum(if({hit}, real_pay, NULL))" for month, hit in months.items()},
     }
+    return order_history(orders, snapshot).groupBy("uid").agg(*named(measures))
+
+
+def totals() -> Family:
+    """Recency-weighted purchases and spend, and plain spend."""
+    return {"buy_weight": "total_weight", "real_buy_weight": "weighted_pay", "real_pay": "total_pay"}
 
 
-def discount_share() -> dict[str, Column]:
+def discount_share() -> Family:
     """Summed discounts as a share of what would have been paid without them."""
-    return {"discount_ratio": ratio("discount", F.col("discount") + F.col("real_pay"))}
+    return {"discount_ratio": ratio("total_discount", "total_discount + total_pay")}
 
 
-def legacy_discount_share() -> dict[str, Column]:
+def legacy_discount_share() -> Family:
     """The ratio that older models were trained on: `d / d + pay` for `d / (d + pay)`."""
-    value = F.when(F.col("discount") > 0, F.col("real_pay") + 1.0).otherwise(0.0)
-    return {"discount_ratio_as_written": value}
+    return {"discount_ratio_as_written": "if(total_discount > 0, 1D + total_pay, 0D)"}
 
 
-def month_stats(snapshot: Snapshot) -> dict[str, Column]:
+def month_stats(snapshot: Snapshot) -> Family:
     """Statistics of the monthly spend, over the months with a purchase, even a free one."""
-    stats = stats_across([f"pay_{name}" for name in snapshot.month_names])
+    stats = stats_across([f"pay_{month}" for month in snapshot.month_names])
     wanted = ("min", "max", "mean", "std", "median", "count")
     return {f"real_pay_{stat}": stats[stat] for stat in wanted}
 

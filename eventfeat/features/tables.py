@@ -8,7 +8,6 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventfeat.features.clicks import click_features
 from eventfeat.features.loans import loan_band_features, loan_features, loan_totals
@@ -161,7 +160,7 @@ class FeatureTables:
 def stage_report(stages: dict[str, Saved]) -> DataFrame:
     """Per stage of a build, whether it was reused and how many rows its saved table has."""
     reports = {
-        name: saved.read().agg(F.lit(saved.reused).alias("reused"), F.count("*").alias("row_count"))
+        name: saved.read().selectExpr(f"{saved.reused} AS reused", "count(*) AS row_count")
         for name, saved in stages.items()
     }
     return union_labelled(reports, "stage")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from eventfeat.features import select_families
 from eventfeat.functions import named
 from eventfeat.functions.money import unmask
-from eventfeat.functions.rowwise import one_hot, or_zero
+from eventfeat.functions.rowwise import one_hot
 from eventfeat.functions.times import days_until, nearest_weeks
 from eventfeat.snapshot import Snapshot
 
@@ -20,14 +20,13 @@ def user_features(users: DataFrame, snapshot: Snapshot) -> DataFrame:
     Users activated after the cutoff stay, with a negative tenure.
     """
     tenure = days_until("active_date", snapshot.cutoff)
-    return users.select(
-        "uid",
-        "age",
-        unmask("credit_limit").alias("credit_limit"),
-        tenure.alias("day"),
-        nearest_weeks(tenure).alias("week"),
-        *named(one_hot("sex", SEX_CODES)),
-    )
+    account = {
+        "age": "age",
+        "credit_limit": unmask("credit_limit"),
+        "day": tenure,
+        "week": nearest_weeks(tenure),
+    }
+    return select_families(users, account, one_hot("sex", SEX_CODES))
 
 
 def labels(loan_sums: DataFrame) -> DataFrame:
@@ -35,9 +34,9 @@ def labels(loan_sums: DataFrame) -> DataFrame:
 
     Rows that share a uid are copies, so any of them will do.
     """
-    return loan_sums.groupBy("uid").agg(F.max("loan_sum").alias("label"))
+    return loan_sums.groupBy("uid").agg(*named(label="max(loan_sum)"))
 
 
 def labelled_users(users: DataFrame, loan_sums: DataFrame) -> DataFrame:
     """Every user with their `label`, which is 0 where no total is reported."""
-    return users.join(labels(loan_sums), "uid", "left").withColumn("label", or_zero("label"))
+    return users.join(labels(loan_sums), "uid", "left").fillna(0, ["label"])

@@ -9,8 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from eventfeat.functions import named
 from eventfeat.functions.times import within
 from eventfeat.operators.reshape import long_form
 from eventfeat.snapshot import Snapshot
@@ -26,15 +26,13 @@ def code_clicks(clicks: DataFrame, **histories: Snapshot) -> DataFrame:
     """Per `field` and non-null `code`, its clicks in each of the named histories, in one scan."""
     start = min(snapshot.start for snapshot in histories.values())
     end = max(snapshot.cutoff for snapshot in histories.values())
-    counts = [
-        F.count_if(snapshot.in_history("click_time")).alias(name)
-        for name, snapshot in histories.items()
-    ]
-    pairs = clicks.where(within("click_time", start, end)).groupBy(*CODE_FIELDS).agg(*counts)
+    counts = {name: f"count_if({at.in_history('click_time')})" for name, at in histories.items()}
+    in_reach = clicks.where(within("click_time", start, end))
+    pairs = in_reach.groupBy(*CODE_FIELDS).agg(*named(counts))
     return (
         long_form(pairs, CODE_FIELDS, "field", "code", "int", keep=list(histories))
         .groupBy("field", "code")
-        .agg(*[F.sum(name).alias(name) for name in histories])
+        .agg(*named({name: f"sum({name})" for name in histories}))
     )
 
 

@@ -1,16 +1,45 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Scalar and aggregate expressions, all built from Spark's own functions.
+
+Expressions are Spark SQL text: they take column names or other expressions and fit wherever Spark
+accepts SQL, such as `selectExpr`, `where` and `F.expr`. Text reaches the JVM in one call, while a
+`Column` costs a dozen calls per operator, which adds up to seconds over hundreds of features.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Sql = str
+
+
+def named(expressions: Mapping[str, Sql] | None = None, **more: Sql) -> list[Column]:
+    """Expressions under their names, as arguments for `select`, `groupBy` or `agg`."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in {**(expressions or {}), **more}.items()]
+
+
+def literal(value: int | float | str | date) -> Sql:
+    """A Python value as a SQL literal. Floats become doubles rather than decimals."""
+    if isinstance(value, date):
+        return f"DATE '{value:%Y-%m-%d}'"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"{value!r}D" if isinstance(value, float) else str(value)
+
+
+def array(elements: Iterable[Sql]) -> Sql:
+    return f"array({', '.join(elements)})"
+
 
-def as_column(column: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(column) if isinstance(column, str) else column
+def struct(fields: Mapping[str, Sql] | None = None, **more: Sql) -> Sql:
+    pairs = [f"{literal(name)}, {sql}" for name, sql in {**(fields or {}), **more}.items()]
+    return f"named_struct({', '.join(pairs)})"
 
 
-def named(columns: dict[str, Column]) -> list[Column]:
-    """Turn a mapping of names to expressions into arguments for `select` or `agg`."""
-    return [column.alias(name) for name, column in columns.items()]
+def is_in(value: Sql, choices: Iterable[int | str | date]) -> Sql:
+    """Whether `value` is one of the choices; false if there are none."""
+    listed = ", ".join(map(literal, choices))
+    return f"(({value}) IN ({listed}))" if listed else "false"

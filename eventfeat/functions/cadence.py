@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from eventfeat.functions import Sql
 from eventfeat.functions.rowwise import total
 
 WEEKS_PER_QUARTER = 13
@@ -16,24 +14,23 @@ def history_weeks(months: int) -> int:
     return round(months * WEEKS_PER_QUARTER / 3)
 
 
-def mean_gap(newest: Column, oldest: Column, events: Column, span_weeks: int) -> Column:
+def mean_gap(newest: Sql, oldest: Sql, events: Sql, span_weeks: int) -> Sql:
     """Mean weeks between neighbouring events, given the newest and oldest age and their number.
 
     The gaps add up to `oldest - newest`. A lone event is measured from the start of a history
     of `span_weeks` weeks instead.
     """
-    return F.coalesce(F.try_divide(oldest - newest, events - 1), span_weeks - newest)
+    return f"coalesce(try_divide({oldest} - ({newest}), {events} - 1), {span_weeks} - ({newest}))"
 
 
-def count_distinct_small(value: Column, largest: int) -> Column:
+def count_distinct_small(column: str, largest: int) -> Sql:
     """Aggregate: the exact number of distinct integers, all of which lie from 0 to `largest`.
 
-    Each value sets one bit of a fixed-size mask. Unlike `count_distinct`, this combines on the
-    map side next to other aggregates and costs no shuffle of its own.
+    Each value sets one bit of a fixed-size mask. Unlike `count(DISTINCT ...)`, this combines on
+    the map side next to other aggregates and costs no shuffle of its own.
     """
-    one = F.lit(1).cast("bigint")
     masks = [
-        F.when(value.between(low, low + WORD_BITS - 1), F.call_function("shiftleft", one, value - low))
+        f"if({column} >= {low} AND {column} < {low + WORD_BITS}, shiftleft(1L, {column} - {low}), 0)"
         for low in range(0, largest + 1, WORD_BITS)
     ]
-    return total(F.bit_count(F.bit_or(mask.otherwise(0))) for mask in masks)
+    return total(f"bit_count(bit_or({mask}))" for mask in masks)

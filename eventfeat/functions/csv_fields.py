@@ -7,50 +7,50 @@ and a doubtful value has to be reported to its sender, so values must match a pa
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType
+from eventfeat.functions import Sql, is_in, literal
 
 MISSING_TEXTS = ("", "NaN")
 LARGEST_MASKED_AMOUNT = 12
 
+_QUOTE, _DOUBLED_QUOTE = literal('"'), literal('""')
+
 # Possessive quantifiers keep the match linear and free of recursion, however long a field is.
 _FIELD_AND_COMMA = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _PATTERNS = {
-    "int": r"-?[0-9]+",
-    "bigint": r"-?[0-9]+",
-    "double": r"[0-9]+(?:\.[0-9]+)?",
-    "date": _DATE,
-    "timestamp_ntz": _DATE + r" [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}",
+    "int": r"\A-?[0-9]+\z",
+    "bigint": r"\A-?[0-9]+\z",
+    "double": r"\A[0-9]+(?:\.[0-9]+)?\z",
+    "date": rf"\A{_DATE}\z",
+    "timestamp_ntz": rf"\A{_DATE} [0-9][0-9]?:[0-9][0-9]?:[0-9][0-9]?\z",
 }
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Sql) -> Sql:
     """The fields of a line, still in their quotes. Commas inside quotes do not separate."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    quoted = f"regexp_extract_all(concat({line}, ','), {literal(_FIELD_AND_COMMA)})"
+    return f"if(contains({line}, {_QUOTE}), {quoted}, split({line}, ','))"
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: Sql) -> Sql:
     """A field without its quoting, and then without its outer spaces."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.trim(F.when(is_quoted, inner).otherwise(field))
+    inner = f"replace(substr({field}, 2, length({field}) - 2), {_DOUBLED_QUOTE}, {_QUOTE})"
+    return f"""trim(if({field} LIKE '"%"', {inner}, {field}))"""
 
 
-def is_missing(text: Column) -> Column:
+def is_missing(text: Sql) -> Sql:
     """Whether a field is absent, empty or `NaN`."""
-    return text.isNull() | text.isin(*MISSING_TEXTS)
+    return f"(isnull({text}) OR {is_in(text, MISSING_TEXTS)})"
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
+def typed_value(text: Sql, type_name: str) -> Sql:
     """The value that a field's text spells; null if it is missing or invalid.
 
     Every double in the inputs is masked money, so a larger one was sent unmasked by mistake.
     """
-    value = text.try_cast(data_type)
-    valid = text.rlike(rf"\A{_PATTERNS[data_type.simpleString()]}\z")
-    if isinstance(data_type, DoubleType):
-        valid &= value <= LARGEST_MASKED_AMOUNT
-    return F.when(valid, value)
+    value = f"try_cast({text} AS {type_name})"
+    valid = f"{text} RLIKE {literal(_PATTERNS[type_name])}"
+    if type_name == "double":
+        valid += f" AND {value} <= {LARGEST_MASKED_AMOUNT}"
+    return f"if({valid}, {value}, NULL)"

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from eventfeat.functions import as_column
+from eventfeat.functions import Sql
 
 MASK_BASE = 5
 
 
-def unmask(masked: Column | str, base: int = MASK_BASE) -> Column:
+def unmask(masked: Sql, base: int = MASK_BASE) -> Sql:
     """`base ** masked - 1`, rounded half to even; null if missing, NaN or beyond 64 bits."""
-    return F.rint(F.pow(F.lit(base), masked) - 1).try_cast("bigint")
+    return f"try_cast(rint(pow({base}, {masked}) - 1) AS bigint)"
 
 
-def unmask_or_zero(masked: Column | str, base: int = MASK_BASE) -> Column:
+def unmask_or_zero(masked: Sql, base: int = MASK_BASE) -> Sql:
     """Like `unmask`, but a value that cannot be decoded counts as 0."""
-    return F.coalesce(unmask(masked, base), F.lit(0))
+    return f"coalesce({unmask(masked, base)}, 0)"
 
 
-def mask(amount: Column | str, base: int = MASK_BASE) -> Column:
+def mask(amount: Sql, base: int = MASK_BASE) -> Sql:
     """Put an amount on the masked scale, where labels and predictions live."""
-    return F.log(float(base), as_column(amount) + 1)
+    return f"log({base}, 1 + ({amount}))"

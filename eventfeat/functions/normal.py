@@ -1,12 +1,10 @@
-"""The standard normal distribution as column expressions; Spark SQL has neither function."""
+"""The standard normal distribution as expressions; Spark SQL has neither function."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from eventfeat.functions import Sql, literal
 
 # Numerator and denominator coefficients, lowest power first, of the three rational functions in
 # M. J. Wichura, "Algorithm AS 241: The Percentage Points of the Normal Distribution" (1988).
@@ -78,28 +76,25 @@ FAR_TAIL = (
 )
 
 
-def normal_density(z: Column) -> Column:
+def normal_density(z: Sql) -> Sql:
     """The standard normal density at `z`."""
-    return F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
+    return f"(exp(-pow({z}, 2) / 2) / sqrt(2 * pi()))"
 
 
-def normal_quantile(probability: Column) -> Column:
+def normal_quantile(probability: Sql) -> Sql:
     """The standard normal quantile of a probability strictly between 0 and 1, to 16 digits."""
-    offset = probability - 0.5
-    depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
-    return (
-        F.when(F.abs(offset) <= 0.425, offset * _rational(0.180625 - offset * offset, *CENTRE))
-        .when(depth <= 5, F.signum(offset) * _rational(depth - 1.6, *NEAR_TAIL))
-        .otherwise(F.signum(offset) * _rational(depth - 5, *FAR_TAIL))
-    )
+    offset = f"(({probability}) - 0.5D)"
+    depth = f"sqrt(-ln(least({probability}, 1 - ({probability}))))"
+    centre = _rational(f"(0.180625D - {offset} * {offset})", *CENTRE)
+    near, far = _rational(f"({depth} - 1.6D)", *NEAR_TAIL), _rational(f"({depth} - 5)", *FAR_TAIL)
+    tail = f"sign({offset}) * if({depth} <= 5, {near}, {far})"
+    return f"if(abs({offset}) <= 0.425D, {offset} * {centre}, {tail})"
 
 
-def _rational(x: Column, numerator: Sequence[float], denominator: Sequence[float]) -> Column:
-    return _polynomial(x, numerator) / _polynomial(x, denominator)
+def _rational(x: Sql, numerator: Sequence[float], denominator: Sequence[float]) -> Sql:
+    return f"({_polynomial(x, numerator)} / {_polynomial(x, denominator)})"
 
 
-def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
-    result = F.lit(coefficients[-1])
-    for coefficient in reversed(coefficients[:-1]):
-        result = result * x + coefficient
-    return result
+def _polynomial(x: Sql, coefficients: Sequence[float]) -> Sql:
+    constant, *higher = coefficients
+    return f"({literal(constant)} + {x} * {_polynomial(x, higher)})" if higher else literal(constant)

@@ -3,59 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from eventfeat.functions import Sql, array
 
-from eventfeat.functions import as_column
 
-
-def or_zero(column: Column | str) -> Column:
+def or_zero(value: Sql) -> Sql:
     """The value, or 0 where it is null."""
-    return F.coalesce(column, F.lit(0))
+    return f"coalesce({value}, 0)"
 
 
-def ratio(part: Column | str, whole: Column | str) -> Column:
+def ratio(part: Sql, whole: Sql) -> Sql:
     """`part / whole`, or 0 where that is undefined."""
-    return or_zero(F.try_divide(part, whole))
+    return or_zero(f"try_divide({part}, {whole})")
 
 
-def total(columns: Iterable[Column]) -> Column:
-    """The sum of one or more columns."""
-    return reduce(add, columns)
+def total(values: Iterable[Sql]) -> Sql:
+    """The sum of one or more values."""
+    return f"({' + '.join(values)})"
 
 
-def one_hot(name: str, codes: Iterable[int]) -> dict[str, Column]:
-    """A 0/1 column `<name>_<code>` per code. A null or unlisted code gives all zeros."""
-    return {f"{name}_{code}": F.col(name).eqNullSafe(code).cast("int") for code in codes}
+def one_hot(column: str, codes: Iterable[int]) -> dict[str, Sql]:
+    """A 0/1 column `<column>_<code>` per code. A null or unlisted code gives all zeros."""
+    return {f"{column}_{code}": f"int({column} <=> {code})" for code in codes}
 
 
-def count_present(columns: Iterable[Column | str]) -> Column:
-    """How many of the columns are not null."""
-    return total(as_column(column).isNotNull().cast("int") for column in columns)
+def count_present(values: Iterable[Sql]) -> Sql:
+    """How many of the values are not null."""
+    return total(f"int(isnotnull({value}))" for value in values)
 
 
-def stats_across(names: Sequence[str]) -> dict[str, Column]:
+def stats_across(columns: Sequence[str]) -> dict[str, Sql]:
     """Statistics of the non-null values among a few columns, at least one of which is filled.
 
     With a column per month, null for months without events, these are statistics over the
     active months that need no second aggregation. `std` is the sample's, and 0 for one value.
     """
-    values = F.array(*names)
-    count = count_present(names)
-    summed = total(or_zero(name) for name in names)
-    mean = summed / count
-    deviations = [or_zero(F.col(name) - mean) for name in names]
-    nulls_last = F.sort_array(values, asc=False)
-    middle = [F.get(nulls_last, F.shiftright(place, 1)) for place in (count - 1, count)]
+    values, count = array(columns), count_present(columns)
+    summed = total(map(or_zero, columns))
+    mean = f"({summed} / {count})"
+    squares = total(or_zero(f"pow({column} - {mean}, 2)") for column in columns)
+    nulls_last = f"sort_array({values}, false)"
+    middle = [f"get({nulls_last}, shiftright({place}, 1))" for place in (f"{count} - 1", count)]
     return {
-        "min": F.array_min(values),
-        "max": F.array_max(values),
+        "min": f"array_min({values})",
+        "max": f"array_max({values})",
         "mean": mean,
-        "std": F.sqrt(ratio(total(gap * gap for gap in deviations), count - 1)),
-        "count": count.cast("bigint"),
+        "std": f"sqrt({ratio(squares, f'{count} - 1')})",
+        "count": f"bigint({count})",
         "sum": summed,
-        "median": total(value / 2 for value in middle),
+        "median": total(f"{value} / 2" for value in middle),
     }

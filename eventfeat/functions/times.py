@@ -8,10 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from eventfeat.functions import as_column
+from eventfeat.functions import Sql, literal
 
 # The six times of day: the code used in feature names, with its first and last hour.
 HOUR_BUCKETS = {
@@ -24,49 +21,53 @@ HOUR_BUCKETS = {
 }
 
 
-def within(time: Column | str, start: date, end: date) -> Column:
+def within(time: Sql, start: date, end: date) -> Sql:
     """Whether `start <= time < end`, both bounds meaning midnight."""
-    time = as_column(time)
-    return (time >= F.lit(start)) & (time < F.lit(end))
+    return f"({time} >= {literal(start)} AND {time} < {literal(end)})"
 
 
-def month_start(time: Column | str) -> Column:
+def month_start(time: Sql) -> Sql:
     """The first day of the month of `time`."""
-    return F.trunc(as_column(time).cast("date"), "month")
+    return f"trunc(date({time}), 'month')"
 
 
-def days_until(day: Column | str, cutoff: date) -> Column:
+def days_until(day: Sql, cutoff: date) -> Sql:
     """Days from a date to the cutoff; negative for later dates."""
-    return F.datediff(F.lit(cutoff), day)
+    return f"datediff({literal(cutoff)}, {day})"
 
 
-def age_days(time: Column | str, cutoff: date) -> Column:
+def age_days(time: Sql, cutoff: date) -> Sql:
     """Whole 24-hour periods from a timestamp to the cutoff's midnight, rounded down.
 
     A time after midnight is one period short of its date's distance, and midnight itself is not.
     Stepping back by an instant moves midnight to the previous date, so one formula serves both.
     """
-    just_before = as_column(time) - F.expr("INTERVAL 1 MICROSECOND")
-    return days_until(just_before.cast("date"), cutoff) - 1
+    day = f"date({time} - INTERVAL 1 MICROSECOND)"
+    return f"({days_until(day, cutoff)} - 1)"
 
 
-def nearest_weeks(days: Column | str) -> Column:
+def nearest_weeks(days: Sql) -> Sql:
     """Whole days as the nearest number of weeks: days 0 to 3 give 0, days 4 to 10 give 1."""
-    return F.floor((as_column(days) + 3) / 7).cast("int")
+    return f"int(floor((({days}) + 3) / 7))"
 
 
-def recency_weight(weeks: Column | str) -> Column:
-    """Hyperbolic decay `1 / (1 + weeks)` for events before the cutoff."""
-    return F.try_divide(F.lit(1.0), as_column(weeks) + 1)
+def recency_weight(weeks: Sql) -> Sql:
+    """Hyperbolic decay `1 / (1 + weeks)`, for events before the cutoff."""
+    return f"try_divide(1, 1 + ({weeks}))"
 
 
-def in_each_hour_bucket(hour: Column | str) -> dict[str, Column]:
+def in_each_hour_bucket(hour: Sql) -> dict[str, Sql]:
     """For each code of `HOUR_BUCKETS`, whether `hour` falls in it."""
-    hour = as_column(hour)
-    return {code: hour.between(first, last) for code, (first, last) in HOUR_BUCKETS.items()}
+    return {
+        code: f"({hour} >= {first} AND {hour} <= {last})"
+        for code, (first, last) in HOUR_BUCKETS.items()
+    }
 
 
-def hour_bucket(hour: Column | str, prefix: str) -> Column:
+def hour_bucket(hour: Sql, prefix: str) -> Sql:
     """The label `<prefix>_hour_<code>` of the time of day; null without an hour."""
-    buckets = in_each_hour_bucket(hour)
-    return F.coalesce(*[F.when(hit, f"{prefix}_hour_{code}") for code, hit in buckets.items()])
+    cases = [
+        f"WHEN {hit} THEN {literal(f'{prefix}_hour_{code}')}"
+        for code, hit in in_each_hour_bucket(hour).items()
+    ]
+    return f"CASE {' '.join(cases)} END"

@@ -5,32 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from eventfeat.functions.rowwise import or_zero
+from eventfeat.functions import Sql, named
 from eventfeat.operators.statistics import GROUP_STATS, group_stats
 
 # Ages in days that bound the bands. A band is open below and closed above.
 BAND_EDGES = (0, 3, 7, 14, 21, 28, 35, 42, 49, 56, 63, 70, 77, 84)
 
 
-def band_end(age: Column, edges: Sequence[int] = BAND_EDGES) -> Column:
+def band_end(age: Sql, edges: Sequence[int] = BAND_EDGES) -> Sql:
     """The upper edge of the band with `low < age <= high`; null for an age in no band."""
     if len(edges) < 2 or any(low >= high for low, high in pairwise(edges)):
         raise ValueError(f"bands need two or more rising edges, not {list(edges)}")
-    band = F.when(age <= edges[0], F.lit(None))
-    for high in edges[1:]:
-        band = band.when(age <= high, high)
-    return band
+    bands = " ".join(f"WHEN {age} <= {high} THEN {high}" for high in edges[1:])
+    return f"CASE WHEN {age} <= {edges[0]} THEN NULL {bands} END"
 
 
 def band_stats(
     events: DataFrame, key: str, age: str, value: str, edges: Sequence[int] = BAND_EDGES
 ) -> DataFrame:
     """Long form: one row of `GROUP_STATS` per key and `band_end` that has an event."""
-    banded = events.withColumn("band_end", band_end(F.col(age), edges))
-    return group_stats(banded.where(F.col("band_end").isNotNull()), key, "band_end", value)
+    in_a_band = events.where(f"{age} > {edges[0]} AND {age} <= {edges[-1]}")
+    return _stats_per_band(in_a_band, key, age, value, edges)
 
 
 def band_features(
@@ -45,20 +42,23 @@ def band_features(
 
     Whatever is undefined is 0, so a key whose events miss every band gets a row of zeros.
     """
-    banded = events.withColumn("band_end", band_end(F.col(age), edges))
-    entry = F.when(F.col("band_end").isNotNull(), F.struct("band_end", F.struct(*GROUP_STATS)))
-    # The map holds one entry per band at most.
-    per_key = (
-        group_stats(banded, key, "band_end", value)
+    entry = f"if(isnull(band_end), NULL, struct(band_end, struct({', '.join(GROUP_STATS)})))"
+    columns = [
+        f"coalesce(bands[{high}].{stat}, 0) AS `{prefix}_{high}_{stat}`"
+        for high in edges[1:]
+        for stat in GROUP_STATS
+    ]
+    return (
+        _stats_per_band(events, key, age, value, edges)
         .groupBy(key)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("bands"))
-        .select(key, *[F.col("bands")[high].alias(f"band_{high}") for high in edges[1:]])
-    )
-    return per_key.select(
-        key,
-        *[
-            or_zero(f"band_{high}.{stat}").alias(f"{prefix}_{high}_{stat}")
-            for high in edges[1:]
-            for stat in GROUP_STATS
-        ],
+        # The list holds one entry per band at most.
+        .agg(*named(bands=f"map_from_entries(collect_list({entry}))"))
+        .selectExpr(key, *columns)
     )
+
+
+def _stats_per_band(
+    events: DataFrame, key: str, age: str, value: str, edges: Sequence[int]
+) -> DataFrame:
+    banded = events.selectExpr(key, f"{band_end(age, edges)} AS band_end", value)
+    return group_stats(banded, key, "band_end", value)

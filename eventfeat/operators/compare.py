@@ -5,25 +5,25 @@ from __future__ import annotations
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from eventfeat.functions.rowwise import or_zero
+from eventfeat.functions import array, literal, named, struct
+from eventfeat.operators.reshape import small_table
 
 
 def column_counts(rows: DataFrame) -> DataFrame:
     """Per column, its name, place and type, the table's rows and the non-null ones; one scan."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(pos).alias("pos"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(F.col(f"`{name}`")).alias("non_null"),
+    columns = array(
+        struct(
+            column_name=literal(name),
+            pos=literal(pos),
+            data_type=literal(data_type),
+            row_count="count(*)",
+            non_null=f"count(`{name}`)",
         )
         for pos, (name, data_type) in enumerate(rows.dtypes)
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    )
+    return rows.selectExpr(f"inline({columns})")
 
 
 def require_same_columns(**tables: DataFrame) -> None:
@@ -42,20 +42,19 @@ def compare_columns(key: str, **tables: DataFrame) -> DataFrame:
         for pos, field in enumerate(first.schema)
         if field.name != key and isinstance(field.dataType, NumericType)
     }
-    index = F.col("index")
-    profile = (
-        first.sparkSession.range(1)
-        .select(F.posexplode(F.lit(list(places))).alias("index", "column_name"))
-        .withColumn("pos", F.lit(list(places.values()))[index])
+    profile = small_table(
+        first.sparkSession,
+        "index int, column_name string, pos int",
+        [(index, name, pos) for index, (name, pos) in enumerate(places.items())],
     )
     # Long form keeps the aggregation at two functions, where hundreds would not be compiled.
-    values = F.posexplode(F.array(*places).cast("array<double>")).alias("index", "value")
+    values = array(f"double(`{name}`)" for name in places)
     for name, table in tables.items():
         count, mean = f"{name}_non_null", f"{name}_mean"
         stats = (
-            table.select(values)
+            table.selectExpr(f"posexplode({values}) AS (index, value)")
             .groupBy("index")
-            .agg(F.count("value").alias(count), F.avg("value").alias(mean))
+            .agg(*named({count: "count(value)", mean: "avg(value)"}))
         )
-        profile = profile.join(stats, "index", "left").withColumn(count, or_zero(count))
+        profile = profile.join(stats, "index", "left").fillna(0, [count])
     return profile.drop("index")

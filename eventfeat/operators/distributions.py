@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventfeat.functions import Sql, array, literal, named, struct
 from eventfeat.functions.normal import normal_density, normal_quantile
 from eventfeat.operators.ranking import positions
+from eventfeat.operators.reshape import small_table
 from eventfeat.session import checkpoint
 
 BINS = 10
@@ -23,25 +25,23 @@ def histograms(values: DataFrame, bins: int = BINS) -> DataFrame:
     kept, and a constant series is centred in a range of width 1. Both passes aggregate on the map
     side. The broadcast holds one row per series, and series are named by the caller's code.
     """
-    low, high = F.col("low"), F.col("high")
-    padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    bounds = checkpoint(
-        values.groupBy("series").agg(
-            (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")
-        )
-    )
-    binned = values.join(F.broadcast(bounds), "series").withColumn(
-        "bin", _bin_of(F.col("value"), low, high, bins)
-    )
-    counts = binned.groupBy("series", "low", "high").agg(
-        F.array(*[F.count_if(F.col("bin") == index) for index in range(bins)]).alias("counts")
+    padding = "if(min(value) = max(value), 0.5D, 0D)"
+    bounds = values.groupBy("series").agg(
+        *named(low=f"min(value) - {padding}", high=f"max(value) + {padding}")
     )
-    return counts.select("*", F.posexplode("counts").alias("bin", "row_count")).select(
-        "series",
-        "bin",
-        (low + F.col("bin") * (high - low) / bins).alias("bin_lo"),
-        (low + (F.col("bin") + 1) * (high - low) / bins).alias("bin_hi"),
-        "row_count",
+    return (
+        values.join(F.broadcast(bounds), "series")
+        .selectExpr("*", f"{_bin_of('value', 'low', 'high', bins)} AS bin")
+        .groupBy("series", "low", "high")
+        .agg(*named(counts=array(f"count_if(bin = {index})" for index in range(bins))))
+        .selectExpr("*", "posexplode(counts) AS (bin, row_count)")
+        .selectExpr(
+            "series",
+            "bin",
+            f"low + bin * (high - low) / {bins} AS bin_lo",
+            f"low + (bin + 1) * (high - low) / {bins} AS bin_hi",
+            "row_count",
+        )
     )
 
 
@@ -53,33 +53,30 @@ def density(
     The bandwidth follows Scott's rule. Each distinct value is evaluated once per grid point and
     summed on the map side. The result is empty unless the column has two different values.
     """
-    value = F.col(column)
-    size, low, high, std = rows.agg(
-        F.count(value), F.min(value), F.max(value), F.stddev_samp(value)
+    values = _values(rows, column)
+    size, low, high, std = values.selectExpr(
+        "count(*)", "min(value)", "max(value)", "stddev_samp(value)"
     ).first()
     if low == high:
         schema = "point int, x double, density double, hist_density double"
-        return rows.sparkSession.createDataFrame([], schema)
+        return small_table(rows.sparkSession, schema, [])
 
     bandwidth = std * size ** (-1 / 5)
     first, last = low - _DENSITY_MARGIN * bandwidth, high + _DENSITY_MARGIN * bandwidth
-    x = first + F.col("point") * (last - first) / (points - 1)
-    in_bin_of_x = x.between(low, high) & (
-        _bin_of(x, low, high, bins) == _bin_of(value, low, high, bins)
+    kernel = normal_density(f"(x - value) / {literal(bandwidth)}")
+    x_bin, value_bin = (_bin_of(name, literal(low), literal(high), bins) for name in ("x", "value"))
+    in_bin_of_x = f"x BETWEEN {literal(low)} AND {literal(high)} AND {x_bin} = {value_bin}"
+    densities = named(
+        density=f"sum(count * {kernel}) / {literal(size * bandwidth)}",
+        hist_density=f"sum(if({in_bin_of_x}, count, 0)) / {literal(size * (high - low) / bins)}",
     )
-    kernels = F.sum(F.col("count") * normal_density((x - value) / bandwidth))
-    bin_count = F.sum(F.when(in_bin_of_x, F.col("count")).otherwise(0))
     return (
-        rows.where(value.isNotNull())
-        .groupBy(column)
+        values.groupBy("value")
         .count()
-        .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .groupBy("point")
-        .agg(
-            x.alias("x"),
-            (kernels / (size * bandwidth)).alias("density"),
-            (bin_count / (size * (high - low) / bins)).alias("hist_density"),
-        )
+        .selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
+        .selectExpr("*", f"{literal(first)} + point * {literal(last - first)} / {points - 1} AS x")
+        .groupBy("point", "x")
+        .agg(*densities)
     )
 
 
@@ -89,37 +86,36 @@ def normal_qq(rows: DataFrame, column: str) -> DataFrame:
     `slope`, `intercept` and the correlation `r` are repeated in every row. They are null unless
     the column has two different values.
     """
-    values = rows.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
+    values = _values(rows, column)
     size = values.count()
-    place = F.col("pos") + 1
     # Both halves are computed from their nearer end, so the quantiles are exactly symmetric.
-    from_end = F.least(place, size + 1 - place)
-    side = F.signum(2 * place - (size + 1))
+    probability = _plotting_position(f"least(place, {size + 1} - place)", size)
+    quantile = f"sign(2 * place - {size + 1}) * abs({normal_quantile('probability')})"
     points = checkpoint(
         positions(values, [], ["value"])
-        .withColumn("probability", _plotting_position(from_end, size))
-        .select(
-            place.alias("place"),
-            "value",
-            (side * F.abs(normal_quantile(F.col("probability")))).alias("normal_quantile"),
-        )
+        .selectExpr("pos + 1 AS place", "value")
+        .selectExpr("*", f"{probability} AS probability")
+        .selectExpr("place", "value", f"{quantile} AS normal_quantile")
     )
-    pair = ("value", "normal_quantile")
-    line = F.struct(
-        F.regr_slope(*pair).alias("slope"),
-        F.regr_intercept(*pair).alias("intercept"),
-        F.try_divide(F.regr_sxy(*pair), F.sqrt(F.regr_sxx(*pair) * F.regr_syy(*pair))).alias("r"),
+    pair = "(value, normal_quantile)"
+    line = struct(
+        slope=f"regr_slope{pair}",
+        intercept=f"regr_intercept{pair}",
+        r=f"try_divide(regr_sxy{pair}, sqrt(regr_sxx{pair} * regr_syy{pair}))",
     )
-    fit = points.agg(F.when(F.min("value") < F.max("value"), line))
+    fit = points.selectExpr(f"if(min(value) < max(value), {line}, NULL)")
     return points.withColumn("fit", fit.scalar()).select(*points.columns, "fit.*")
 
 
-def _bin_of(value: Column, low: Column | float, high: Column | float, bins: int) -> Column:
-    index = F.floor(bins * (value - low) / (high - low))
-    return F.greatest(F.least(index, F.lit(bins - 1)), F.lit(0))
+def _values(rows: DataFrame, column: str) -> DataFrame:
+    return rows.selectExpr(f"double({column}) AS value").where("value IS NOT NULL")
+
+
+def _bin_of(value: Sql, low: Sql, high: Sql, bins: int) -> Sql:
+    return f"least(floor({bins} * ({value} - {low}) / ({high} - {low})), {bins - 1})"
 
 
-def _plotting_position(place: Column, size: int) -> Column:
+def _plotting_position(place: Sql, size: int) -> Sql:
     """Filliben's (1975) estimate of the median of a uniform order statistic, lower half only."""
     lowest = 1 - 0.5 ** (1 / max(size, 1))
-    return F.when(place == 1, lowest).otherwise((place - 0.3175) / (size + 0.365))
+    return f"if({place} = 1, {literal(lowest)}, ({place} - 0.3175D) / ({size} + 0.365D))"

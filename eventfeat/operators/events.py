@@ -9,18 +9,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from eventfeat.functions import named
 
 
 def first_event(events: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per key, the `order` columns of the row that is least by them. Nulls lose to any value."""
-    nulls_last = [
-        part for name in order for part in (F.isnull(name).alias(f"{name}_is_null"), F.col(name))
-    ]
-    least = events.groupBy(key).agg(F.min(F.struct(*nulls_last)).alias("event"))
-    return least.select(key, *[f"event.{name}" for name in order])
+    nulls_last = ", ".join(f"isnull({name}), {name}" for name in order)
+    least = events.groupBy(key).agg(*named(event=f"min(struct({nulls_last}))"))
+    return least.selectExpr(key, *[f"event.{name}" for name in order])
 
 
 def last_event(events: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per key, the `order` columns of the row that is greatest by them. Nulls lose to any value."""
-    return events.groupBy(key).agg(F.max(F.struct(*order)).alias("event")).select(key, "event.*")
+    greatest = events.groupBy(key).agg(*named(event=f"max(struct({', '.join(order)}))"))
+    return greatest.selectExpr(key, "event.*")

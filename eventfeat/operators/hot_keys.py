@@ -23,19 +23,19 @@ def split_hot_keys(
     estimated from a sample, which keeps the search to a tiny shuffle. The estimate only chooses
     the route: every row comes back in exactly one of the two parts.
     """
-    fraction = min(1.0, _SIGHTINGS / rows_per_task)
+    sightings = min(_SIGHTINGS, rows_per_task)
     hot_keys = checkpoint(
-        rows.select(F.col(key).alias("hot_key"))
-        .sample(fraction, seed=0)
+        rows.selectExpr(f"{key} AS hot_key")
+        .sample(sightings / rows_per_task, seed=0)
         .groupBy("hot_key")
         .count()
-        .where(F.col("count") > rows_per_task * fraction)
-        .select("hot_key")
+        .where(f"count > {sightings}")
+        .drop("count")
     )
     hot_key_count = hot_keys.count()
     if hot_key_count == 0:
         return rows, None
     if hot_key_count <= MAX_BROADCAST_KEYS:
         hot_keys = F.broadcast(hot_keys)
-    is_hot = F.col(key).eqNullSafe(F.col("hot_key"))
+    is_hot = F.expr(f"{key} <=> hot_key")
     return rows.join(hot_keys, is_hot, "left_anti"), rows.join(hot_keys, is_hot, "left_semi")

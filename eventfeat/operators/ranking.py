@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventfeat.functions import Sql, named
 from eventfeat.operators.hot_keys import ROWS_PER_TASK, split_hot_keys
 from eventfeat.session import checkpoint, shuffle_partitions
 
@@ -18,28 +19,25 @@ def sorted_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     of it. Equal rows are counted before the shuffle. The runs are then cut into range slices,
     each numbered by its own window, so no task ever sorts a whole group.
     """
-    ascending = _ascending(order)
+    sliced = [*keys, "slice"]
+    slice_id = f"struct({', '.join(sliced)})"
     # Range bounds come from a random sample. The checkpoint fixes them for both uses below.
     runs = checkpoint(
         rows.groupBy(*keys, *order)
-        .agg(F.count("*").alias("copies"))
-        .repartitionByRange(*keys, *ascending)
-        .withColumn("slice", F.spark_partition_id())
+        .agg(*named(copies="count(*)"))
+        .repartitionByRange(*keys, *map(F.asc_nulls_last, order))
+        .selectExpr("*", "spark_partition_id() AS slice")
     )
     # Only the first group of a slice can have begun earlier: at most one row per partition.
     carried = (
-        runs.groupBy(*keys, "slice")
-        .agg(F.sum("copies").alias("copies"))
-        .select(
-            F.struct(*keys, "slice").alias("continued"),
-            _copies_before(keys, [F.col("slice")]).alias("carried"),
-        )
-        .where(F.col("carried") > 0)
+        runs.groupBy(*sliced)
+        .agg(*named(copies="sum(copies)"))
+        .selectExpr(f"{slice_id} AS continued", f"{_copies_before(keys, ['slice'])} AS carried")
+        .where("carried > 0")
+    )
+    return runs.join(F.broadcast(carried), F.expr(f"{slice_id} = continued"), "left").selectExpr(
+        *keys, *order, "copies", f"coalesce(carried, 0) + {_copies_before(sliced, order)} AS before"
     )
-    before = F.coalesce("carried", F.lit(0)) + _copies_before([*keys, "slice"], ascending)
-    return runs.join(
-        F.broadcast(carried), F.struct(*keys, "slice") == F.col("continued"), "left"
-    ).select(*keys, *order, "copies", before.alias("before"))
 
 
 def positions(
@@ -50,15 +48,15 @@ def positions(
     Equal rows take consecutive places. A long run is dealt out in blocks before it is expanded
     again, so a value that fills much of a column is not written by one task.
     """
-    last = F.col("before") + F.col("copies") - 1
     blocks = (
         sorted_runs(rows, keys, order)
-        .withColumn("first", F.explode(F.sequence("before", last, F.lit(rows_per_task))))
+        .selectExpr("*", "before + copies - 1 AS run_end")
+        .selectExpr("*", f"explode(sequence(before, run_end, {rows_per_task})) AS block_start")
         # An explicit count stops adaptive execution from merging these few, soon large, rows.
-        .repartition(shuffle_partitions(rows.sparkSession), *keys, "first")
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, "block_start")
     )
-    block = F.sequence("first", F.least(F.col("first") + rows_per_task - 1, last))
-    return blocks.select(*keys, F.explode(block).alias("pos"), *order)
+    block = f"sequence(block_start, least(block_start + {rows_per_task - 1}, run_end))"
+    return blocks.selectExpr(*keys, f"explode({block}) AS pos", *order)
 
 
 def number_within_key(
@@ -68,21 +66,19 @@ def number_within_key(
 
     Ordinary keys pass through one range shuffle, which serves both the numbering and the overall
     order. A hot key is first cut into consecutive blocks, and each block then joins that shuffle
-    as if it were a key of its own that starts counting at the block's offset.
+    as if it were a key of its own that starts counting where the block starts.
     """
     ordinary, hot = split_hot_keys(rows.select(key, *order), key, rows_per_task)
-    blocks = ordinary.withColumn("offset", F.lit(0).cast("bigint"))
+    blocks, block = ordinary.selectExpr("*", "0L AS block_start"), [key]
     if hot is not None:
-        offset = F.col("pos") - F.col("pos") % rows_per_task
-        placed = positions(hot, [key], order, rows_per_task)
-        blocks = blocks.unionByName(placed.select(key, *order, offset.alias("offset")))
-    block = [key] if hot is None else [key, "offset"]
-    ascending = _ascending(order)
-    seq = F.col("offset") + F.row_number().over(Window.partitionBy(*block).orderBy(*ascending))
+        hot_blocks = positions(hot, [key], order, rows_per_task).selectExpr(
+            key, *order, f"pos - pos % {rows_per_task} AS block_start"
+        )
+        blocks, block = blocks.unionByName(hot_blocks), [key, "block_start"]
     return (
         blocks.repartitionByRange(*block)
-        .withColumn("seq", seq)
-        .sortWithinPartitions(*block, *ascending)
+        .selectExpr("*", f"block_start + row_number() OVER ({_window(block, order)}) AS seq")
+        .sortWithinPartitions(*block, *map(F.asc_nulls_last, order))
         .select(key, "seq", *order)
     )
 
@@ -98,17 +94,13 @@ def leading_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFr
 
 def first_rows(rows: DataFrame, count: int) -> DataFrame:
     """A repeatable preview: the first `count` rows when sorted by all columns in turn."""
-    return leading_rows(rows, _ascending(rows.columns), count)
+    return leading_rows(rows, [F.asc_nulls_last(name) for name in rows.columns], count)
 
 
-def _ascending(order: Sequence[str]) -> list[Column]:
-    return [F.asc_nulls_last(name) for name in order]
+def _window(partition: Sequence[str], order: Sequence[str]) -> Sql:
+    ordering = "ORDER BY " + ", ".join(f"{name} NULLS LAST" for name in order)
+    return f"PARTITION BY {', '.join(partition)} {ordering}" if partition else ordering
 
 
-def _copies_before(partition: Sequence[str], order: Sequence[Column]) -> Column:
-    so_far = (
-        Window.partitionBy(*partition)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return F.sum("copies").over(so_far) - F.col("copies")
+def _copies_before(partition: Sequence[str], order: Sequence[str]) -> Sql:
+    return f"(sum(copies) OVER ({_window(partition, order)} ROWS UNBOUNDED PRECEDING) - copies)"

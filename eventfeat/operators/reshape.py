@@ -6,10 +6,15 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from eventfeat.functions import as_column
+from eventfeat.functions import Sql, array, literal
+
+
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows of constants, such as names, as a table that needs no Python worker."""
+    records = array(f"struct({', '.join(map(literal, row))})" for row in rows)
+    return spark.sql(f"SELECT inline(CAST({records} AS array<struct<{schema}>>))")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -17,18 +22,20 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
-def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+def union_labelled(tables: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """`union_all`, with a leading column `label` that names the table each row came from."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    return union_all(
+        rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in tables.items()
+    )
 
 
 def long_form(
     rows: DataFrame,
-    measures: Mapping[str, Column | str] | Sequence[str],
+    measures: Mapping[str, Sql] | Sequence[str],
     label: str = "series",
     value: str = "value",
     value_type: str = "double",
-    keep: Sequence[Column | str] = (),
+    keep: Sequence[Sql] = (),
 ) -> DataFrame:
     """One row per input row and non-null measure, so that one scan feeds several series.
 
@@ -36,11 +43,11 @@ def long_form(
     """
     if not isinstance(measures, Mapping):
         measures = {name: name for name in measures}
-    wide = rows.select(
-        *keep, *[as_column(column).cast(value_type).alias(name) for name, column in measures.items()]
+    wide = rows.selectExpr(
+        *keep, *[f"CAST({sql} AS {value_type}) AS `{name}`" for name, sql in measures.items()]
     )
-    long = wide.unpivot(wide.columns[: len(keep)], list(measures), label, value)
-    return long.where(F.col(value).isNotNull())
+    long = wide.unpivot(wide.columns[: len(keep)], None, label, value)
+    return long.where(f"{value} IS NOT NULL")
 
 
 def join_features(spine: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:

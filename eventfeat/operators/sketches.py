@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from eventfeat.functions import Sql, array, literal, named, struct
 
 # 2**15 registers give a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
@@ -15,39 +16,39 @@ DISTINCT_SKETCH_BITS = 15
 PERCENTILE_ACCURACY = 5000
 
 
-def distinct_counts(rows: DataFrame, key: str, part: Column) -> DataFrame:
-    """The exact `row_count` and estimated distinct keys per `part`, and over all parts.
+def distinct_counts(rows: DataFrame, key: str, part: Sql) -> DataFrame:
+    """The exact `row_count` and an `estimate` of distinct keys per `part`, and over all parts.
 
     The overall row, marked `is_total`, merges the parts' sketches and needs no second scan.
     """
+    merged = named(
+        is_total="grouping(part) = 1",
+        row_count="sum(row_count)",
+        estimate="hll_sketch_estimate(hll_union_agg(sketch))",
+    )
     return (
-        rows.groupBy(part.alias("part"))
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(key, DISTINCT_SKETCH_BITS).alias("keys"))
+        rows.groupBy(*named(part=part))
+        .agg(*named(row_count="count(*)", sketch=f"hll_sketch_agg({key}, {DISTINCT_SKETCH_BITS})"))
         .rollup("part")
-        .agg(
-            (F.grouping("part") == 1).alias("is_total"),
-            F.sum("rows").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("estimate"),
-        )
+        .agg(*merged)
     )
 
 
 def percentiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Percentiles 1 to 99 of each column that has values, as `series`, `pct`, `n` and `value`."""
-    shares = F.lit([pct / 100 for pct in range(1, 100)])
-    sketches = [
-        F.struct(
-            F.lit(name).alias("series"),
-            F.count(name).alias("n"),
-            F.percentile_approx(name, shares, PERCENTILE_ACCURACY).alias("values"),
+    shares = array(literal(pct / 100) for pct in range(1, 100))
+    sketches = array(
+        struct(
+            series=literal(name),
+            n=f"count({name})",
+            marks=f"percentile_approx({name}, {shares}, {PERCENTILE_ACCURACY})",
         )
         for name in columns
-    ]
+    )
     return (
-        rows.agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
-        .select("series", "n", F.posexplode("values").alias("index", "value"))
-        .select("series", (F.col("index") + 1).alias("pct"), "n", "value")
+        rows.selectExpr(f"inline({sketches})")
+        .selectExpr("series", "n", "posexplode(marks) AS (index, value)")
+        .selectExpr("series", "index + 1 AS pct", "n", "value")
     )
 
 
@@ -59,9 +60,8 @@ def heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     quarter of `share`; keys are reported from three quarters of it on.
     """
     counters, candidates = math.ceil(16 / share), math.ceil(2 / share)
-    top = F.call_function("approx_top_k", F.col(key), F.lit(candidates), F.lit(counters))
     return (
-        rows.agg(top.alias("top"), F.count("*").alias("total"))
-        .select(F.inline("top").alias(key, "estimate"), "total")
-        .where(F.col("estimate") > 0.75 * share * F.col("total"))
+        rows.selectExpr(f"approx_top_k({key}, {candidates}, {counters}) AS top", "count(*) AS total")
+        .selectExpr(f"inline(top) AS ({key}, estimate)", "total")
+        .where(f"estimate > {literal(0.75 * share)} * total")
     )

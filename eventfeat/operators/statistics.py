@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from eventfeat.functions import named
-from eventfeat.functions.rowwise import or_zero
+from eventfeat.functions import Sql, literal, named
 from eventfeat.operators.hot_keys import ROWS_PER_TASK, split_hot_keys
 from eventfeat.operators.ranking import sorted_runs
+from eventfeat.operators.reshape import small_table
 
 GROUP_STATS = ("min", "max", "mean", "std", "count", "sum", "median")
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -28,24 +27,18 @@ def large_group_stats(
     Meant for groups as large as a whole column. The input is read once; everything else is
     derived from its distinct values and their counts. Quantiles interpolate linearly.
     """
-    runs = sorted_runs(rows.where(F.col(value).isNotNull()), keys, [value])
-    runs = runs.withColumn("group", F.struct(*keys))
-    totals = runs.groupBy("group").agg(
-        F.sum("copies").alias("count"), F.sum(F.col(value) * F.col("copies")).alias("sum")
-    )
-    mean = F.col("sum") / F.col("count")
-    squares = F.sum(F.col("copies") * F.pow(F.col(value) - mean, 2))
-    return (
-        runs.join(totals, "group")
-        .groupBy(*keys, "count", "sum")
-        .agg(
-            mean.alias("mean"),
-            F.min(value).alias("min"),
-            F.max(value).alias("max"),
-            F.sqrt(F.try_divide(squares, F.col("count") - 1)).alias("std"),
-            *named({name: _quantile(value, share) for name, share in quantiles.items()}),
-        )
+    runs = sorted_runs(rows.where(f"{value} IS NOT NULL"), keys, [value])
+    # Structs compare null fields as equal, so groups with a null key keep their totals.
+    runs = runs.selectExpr("*", f"struct({', '.join(keys)}) AS group_id")
+    totals = runs.groupBy("group_id").agg(*named(count="sum(copies)", sum=f"sum({value} * copies)"))
+    stats = named(
+        {name: _quantile(value, share) for name, share in quantiles.items()},
+        mean="sum / count",
+        min=f"min({value})",
+        max=f"max({value})",
+        std=f"sqrt(try_divide(sum(copies * pow({value} - sum / count, 2)), count - 1))",
     )
+    return runs.join(totals, "group_id").groupBy(*keys, "count", "sum").agg(*stats)
 
 
 def describe(values: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -53,16 +46,16 @@ def describe(values: DataFrame, series: Sequence[str]) -> DataFrame:
 
     Every name in `series` gets a row; one without values has `n` 0 and nulls otherwise.
     """
+    names = small_table(values.sparkSession, "series string", [(name,) for name in series])
     stats = large_group_stats(values, ["series"], "value", QUARTILES)
-    names = values.sparkSession.range(1).select(F.explode(F.lit(list(series))).alias("series"))
-    return names.join(stats, "series", "left").select(
+    return names.join(stats, "series", "left").selectExpr(
         "series",
-        or_zero("count").alias("n"),
+        "coalesce(count, 0) AS n",
         "mean",
         "std",
-        F.col("min").alias("min_value"),
+        "min AS min_value",
         *QUARTILES,
-        F.col("max").alias("max_value"),
+        "max AS max_value",
     )
 
 
@@ -74,35 +67,35 @@ def group_stats(
     Meant for very many keys of which a few may be huge. Ordinary keys are shuffled once, by
     `key` alone, so that a later step per key needs no further shuffle.
     """
-    present = rows.select(key, part, value).where(F.col(value).isNotNull())
+    present = rows.select(key, part, value).where(f"{value} IS NOT NULL")
     ordinary, hot = split_hot_keys(present, key, rows_per_task)
-    in_order = Window.partitionBy(key, part).orderBy(value)
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    past_half = 2 * F.row_number().over(in_order) - F.count("*").over(whole_group)
+    in_order = f"PARTITION BY {key}, {part} ORDER BY {value}"
+    whole_group = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    measures = named(
+        min=f"min({value})",
+        max=f"max({value})",
+        mean=f"avg({value})",
+        std=f"stddev_samp({value})",
+        count="count(*)",
+        sum=f"sum({value})",
+        median=f"avg(if(2 * place - size IN (0, 1, 2), {value}, NULL))",
+    )
     stats = (
         ordinary.repartition(key)
-        .withColumn("is_middle", past_half.between(0, 2))
-        .groupBy(key, part)
-        .agg(
-            F.min(value).alias("min"),
-            F.max(value).alias("max"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("std"),
-            F.count(value).alias("count"),
-            F.sum(value).alias("sum"),
-            F.avg(F.when(F.col("is_middle"), F.col(value))).alias("median"),
+        .selectExpr(
+            "*", f"row_number() OVER ({in_order}) AS place", f"count(*) OVER ({whole_group}) AS size"
         )
+        .groupBy(key, part)
+        .agg(*measures)
     )
     if hot is None:
         return stats
     return stats.unionByName(large_group_stats(hot, [key, part], value, {"median": 0.5}))
 
 
-def _quantile(value: str, share: float) -> Column:
-    place = share * (F.col("count") - 1)
-    below, above = _value_at(value, F.floor(place)), _value_at(value, F.ceil(place))
-    return below + (above - below) * (place - F.floor(place))
-
-
-def _value_at(value: str, place: Column) -> Column:
-    return F.max(F.when(F.col("before") <= place, F.col(value)))
+def _quantile(value: str, share: float) -> Sql:
+    """The value at a place is that of the last run which starts at or before it."""
+    place = f"({literal(share)} * (count - 1))"
+    below = f"max(if(before <= floor({place}), {value}, NULL))"
+    above = f"max(if(before <= ceil({place}), {value}, NULL))"
+    return f"{below} + ({above} - {below}) * ({place} - floor({place}))"

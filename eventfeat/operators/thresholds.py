@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from eventfeat.functions import named
 
 
 def first_reaching(
@@ -17,31 +18,26 @@ def first_reaching(
     is found first, from daily sums, and then the time within that day alone. A window thus spans
     a group's days or the distinct times of one day, however many events the group has.
     """
-    threshold_keys = [name for name in keys if name in thresholds.columns]
+    group = ", ".join(keys)
     moments = (
         events.groupBy(*keys, time)
-        .agg(F.sum(value).alias("value"))
-        .withColumn("day", F.col(time).cast("date"))
+        .agg(*named(step=f"sum({value})"))
+        .selectExpr("*", f"date({time}) AS day")
     )
-    by_day = Window.partitionBy(*keys).orderBy("day")
-    is_reached = F.col("running") >= F.col("threshold")
-    start_of_day = F.struct("day", (F.col("running") - F.col("value")).alias("opening"))
     crossing_days = (
         moments.groupBy(*keys, "day")
-        .agg(F.sum("value").alias("value"))
-        .join(thresholds, threshold_keys)
-        .withColumn("running", F.sum("value").over(by_day))
-        .where(is_reached)
+        .agg(*named(step="sum(step)"))
+        .join(thresholds, [name for name in keys if name in thresholds.columns])
+        .selectExpr("*", f"sum(step) OVER (PARTITION BY {group} ORDER BY day) AS running")
+        .where("running >= threshold")
         .groupBy(*keys, "threshold")
-        .agg(F.max("running").alias("total"), F.min(start_of_day).alias("crossing"))
-        .select(*keys, "threshold", "total", "crossing.*")
+        .agg(*named(total="max(running)", day="min(day)", opening="min(running - step)"))
     )
-    by_time = Window.partitionBy(*keys, "day").orderBy(time)
     return (
         moments.join(crossing_days, [*keys, "day"])
-        .withColumn("running", F.col("opening") + F.sum("value").over(by_time))
-        .where(is_reached)
+        .selectExpr("*", f"sum(step) OVER (PARTITION BY {group}, day ORDER BY {time}) AS running")
+        .where("opening + running >= threshold")
         .groupBy(*keys, "day", "threshold", "total")
-        .agg(F.min(time).alias("reached_at"))
+        .agg(*named(reached_at=f"min({time})"))
         .drop("day")
     )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from eventfeat.features import clicks, select_families
 from eventfeat.features.tables import FeatureTables
@@ -49,11 +48,10 @@ def click_vocabulary(
     tables = FeatureTables.open(spark, data_dir, work_dir)
     log = tables.inputs.table(CLICKS)
     counts = checkpoint(code_clicks(log, train_clicks=snapshot, score_clicks=snapshot.shifted(1)))
-    trained = F.col("train_clicks") > 0
-    tables.vocabulary(snapshot, counts.where(trained))
-    place = F.count_if(trained).over(Window.partitionBy("field").orderBy("code")) - 1
-    pos = F.when(trained, place.cast("int")).alias("pos")
-    return counts.select("field", "code", pos, "train_clicks", "score_clicks")
+    tables.vocabulary(snapshot, counts.where("train_clicks > 0"))
+    known_so_far = "count_if(train_clicks > 0) OVER (PARTITION BY field ORDER BY code)"
+    pos = f"if(train_clicks > 0, int({known_so_far}) - 1, NULL)"
+    return counts.selectExpr("field", "code", f"{pos} AS pos", "train_clicks", "score_clicks")
 
 
 def click_category_shares(

@@ -5,10 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventfeat.features.loans import monthly_loan_totals
-from eventfeat.functions.rowwise import or_zero
+from eventfeat.functions import literal, named
 from eventfeat.operators.events import last_event
 from eventfeat.session import checkpoint, run_together
 from eventfeat.sources.commits import CommitLog
@@ -74,7 +73,7 @@ def late_loan_merge(spark: SparkSession, data_dir: str, work_dir: str | None = N
     totals = KeyedTable(_target_folder(inputs, work_dir, "late_loan_merge", LOANS), keys)
     if not totals.exists:
         logged = monthly_loan_totals(inputs.table(LOANS))
-        totals.upsert(logged.withColumn("late_loans", F.lit(0).cast("bigint")))
+        totals.upsert(logged.selectExpr("*", "0L AS late_loans"))
     merge_loan_files(totals, inputs.table(DELIVERIES))
     return totals.read()
 
@@ -88,26 +87,25 @@ def user_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     users = KeyedTable(_target_folder(inputs, work_dir, "user_upsert", USERS), ["uid"])
     records = latest_user_records(inputs.table(DELIVERIES))
     if not users.exists:
-        undelivered = F.lit(None).cast(records.schema["delivery"].dataType)
-        original = {"delivery": undelivered, "outcome": F.lit("kept")}
-        users.upsert(inputs.table(USERS).withColumns(original))
+        no_delivery = f"CAST(NULL AS {dict(records.dtypes)['delivery']}) AS delivery"
+        users.upsert(inputs.table(USERS).selectExpr("*", no_delivery, "'kept' AS outcome"))
     apply_user_records(users, records)
     return users.read().drop("delivery")
 
 
 def merge_loan_files(totals: KeyedTable, files: DataFrame) -> None:
     """Add the loans of files whose text is new to `totals`, and note their digests with it."""
-    loan_files = files.where(F.col("feed") == LOANS)
+    loan_files = files.where(f"feed = {literal(LOANS)}")
     contents = checkpoint(unseen_contents(loan_files, totals.log))
     if contents.isEmpty():
         return
     lines = parse_lines(loan_files.join(contents, "file_id", "left_semi"), [LOANS])
     late = monthly_loan_totals(accepted_rows(lines, LOANS)).alias("late")
-    merged = late.join(totals.read().alias("saved"), totals.keys, "left").select(
+    merged = late.join(totals.read().alias("saved"), totals.keys, "left").selectExpr(
         *totals.keys,
-        (or_zero("saved.loans") + F.col("late.loans")).alias("loans"),
-        (or_zero("saved.amount") + F.col("late.amount")).alias("amount"),
-        (or_zero("saved.late_loans") + F.col("late.loans")).alias("late_loans"),
+        "coalesce(saved.loans, 0) + late.loans AS loans",
+        "coalesce(saved.amount, 0) + late.amount AS amount",
+        "coalesce(saved.late_loans, 0) + late.loans AS late_loans",
     )
     totals.upsert(merged, alongside={CONTENTS: contents})
 
@@ -118,18 +116,17 @@ def latest_user_records(files: DataFrame) -> DataFrame:
     lines = parse_lines(files, [USERS], keep=["delivered_at"])
     records = accepted_rows(lines, USERS, DELIVERY_ORDER)
     latest = last_event(records, "uid", [*DELIVERY_ORDER, *attributes])
-    return latest.select("uid", *attributes, F.struct(*DELIVERY_ORDER).alias("delivery"))
+    return latest.selectExpr("uid", *attributes, f"struct({', '.join(DELIVERY_ORDER)}) AS delivery")
 
 
 def apply_user_records(users: KeyedTable, records: DataFrame) -> None:
     """Upsert the records that are newer than the saved ones, in whatever order they come."""
-    saved = users.read().select("uid", "outcome", F.col("delivery").alias("saved_delivery"))
-    is_newer = F.isnull("saved_delivery") | (F.col("delivery") > F.col("saved_delivery"))
-    outcome = F.when(F.col("outcome").isin("kept", "replaced"), "replaced").otherwise("inserted")
+    saved = users.read().selectExpr("uid", "outcome", "delivery AS saved_delivery")
+    outcome = "if(outcome IN ('kept', 'replaced'), 'replaced', 'inserted')"
     changes = checkpoint(
         records.join(saved, "uid", "left")
-        .where(is_newer)
-        .select(*records.columns, outcome.alias("outcome"))
+        .where("saved_delivery IS NULL OR delivery > saved_delivery")
+        .selectExpr(*records.columns, f"{outcome} AS outcome")
     )
     if not changes.isEmpty():
         users.upsert(changes)
@@ -141,7 +138,6 @@ def _target_folder(inputs: Inputs, work_dir: str | None, job: str, base: str) ->
 
 
 def _file_accounts(files: DataFrame, lines: DataFrame) -> DataFrame:
-    counts = lines.groupBy("file_id").agg(
-        F.count_if(F.isnull("reason")).alias("accepted"), F.count("reason").alias("rejected")
-    )
+    tallies = named(accepted="count_if(reason IS NULL)", rejected="count(reason)")
+    counts = lines.groupBy("file_id").agg(*tallies)
     return files.select("file_id", "feed").join(counts, "file_id", "left").fillna(0)

@@ -9,7 +9,6 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventfeat.features.tables import FEATURE_STAGES, FeatureTables
 from eventfeat.model import dataset
@@ -120,8 +119,8 @@ def feature_group_ablation(
 
     def errors(layout: dataset.FeatureLayout) -> DataFrame:
         held_out = forecaster.models(layout).read(HELD_OUT)
-        feature_count = F.lit(len(layout.names)).alias("feature_count")
-        return fold_errors(held_out).select("fold", feature_count, "rmse", "mean_rmse")
+        feature_count = f"{len(layout.names)} AS feature_count"
+        return fold_errors(held_out).selectExpr("fold", feature_count, "rmse", "mean_rmse")
 
     runs = [partial(errors, forecaster.layout(stages)) for stages in FEATURE_SETS.values()]
     return union_labelled(dict(zip(FEATURE_SETS, run_together(spark, runs))), "feature_set")

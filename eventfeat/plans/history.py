@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventfeat.features.activity import monthly_activity, snapshot_totals
 from eventfeat.features.orders import order_features
@@ -76,11 +75,8 @@ def monthly_snapshot_roll(
 
 def _changes(saved: DataFrame, fresh: DataFrame) -> DataFrame:
     """The upserts and deletes that turn one per-user table into another."""
-    before = saved.select("uid", F.lit(True).alias("before"))
-    after = fresh.withColumn("after", F.lit(True))
-    outcome = (
-        F.when(F.isnull("before"), "inserted").when(F.isnull("after"), "deleted").otherwise("updated")
-    )
-    return before.join(after, "uid", "full").select(
-        "uid", outcome.alias("outcome"), *fresh.columns[1:], F.isnull("after").alias(DELETED)
+    before, after = saved.selectExpr("uid", "true AS before"), fresh.selectExpr("*", "true AS after")
+    outcome = "if(isnull(before), 'inserted', if(isnull(after), 'deleted', 'updated'))"
+    return before.join(after, "uid", "full").selectExpr(
+        "uid", f"{outcome} AS outcome", *fresh.columns[1:], f"isnull(after) AS {DELETED}"
     )

@@ -25,8 +25,8 @@ def first_loan(
     """Each borrower's earliest loan in the history; ties go to the lower amount, then term."""
     history = read_table(spark, data_dir, LOANS).where(snapshot.in_history("loan_time"))
     earliest = first_event(history, "uid", ["loan_time", "loan_amount", "plannum"])
-    amount = unmask_or_zero("loan_amount").alias("amount")
-    return earliest.select("uid", "loan_time", amount, "plannum")
+    amount = unmask_or_zero("loan_amount")
+    return earliest.selectExpr("uid", "loan_time", f"{amount} AS amount", "plannum")
 
 
 def loan_totals(

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventfeat.features import orders, select_families
+from eventfeat.functions import named
 from eventfeat.functions.times import days_until, month_start
 from eventfeat.operators.bands import band_stats
 from eventfeat.operators.statistics import GROUP_STATS
@@ -39,8 +39,9 @@ def discount_ratio(
     spark: SparkSession, data_dir: str, snapshot: Snapshot = DEFAULT_SNAPSHOT
 ) -> DataFrame:
     """Each buyer's discount ratio, by the current formula and by the one older models expect."""
-    sums = _order_summary(spark, data_dir, snapshot).select("uid", "discount", "real_pay")
-    return sums.withColumns({**orders.discount_share(), **orders.legacy_discount_share()})
+    summary = _order_summary(spark, data_dir, snapshot)
+    sums = {"discount": "total_discount", "real_pay": "total_pay"}
+    return select_families(summary, sums, orders.discount_share(), orders.legacy_discount_share())
 
 
 def order_band_stats(
@@ -48,25 +49,26 @@ def order_band_stats(
 ) -> DataFrame:
     """Statistics of what each buyer paid per line in each look-back band, in long form."""
     age = days_until("buy_time", snapshot.cutoff)
-    lines = order_net_payment(spark, data_dir, snapshot).withColumn("age_days", age)
+    lines = order_net_payment(spark, data_dir, snapshot).selectExpr("*", f"{age} AS age_days")
     stats = band_stats(lines, "uid", "age_days", "real_pay")
     return stats.withColumnsRenamed({stat: f"pay_{stat}" for stat in GROUP_STATS})
 
 
 def category_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, distinct buyers, net spend and discount ratio per product category and month."""
-    dated = read_table(spark, data_dir, ORDERS).where(F.isnotnull("buy_time"))
+    dated = read_table(spark, data_dir, ORDERS).where("buy_time IS NOT NULL")
+    measures = named(
+        order_lines="count(*)",
+        buyers="count(DISTINCT uid)",
+        total_pay="sum(real_pay)",
+        total_discount="sum(discount)",
+    )
     return (
         orders.decode_orders(dated)
-        .groupBy("cate_id", month_start("buy_time").alias("month_start"))
-        .agg(
-            F.count("*").alias("order_lines"),
-            F.count_distinct("uid").alias("buyers"),
-            F.sum("real_pay").alias("real_pay"),
-            F.sum("discount").alias("discount"),
-        )
-        .withColumns(orders.discount_share())
-        .drop("discount")
+        .groupBy("cate_id", *named(month_start=month_start("buy_time")))
+        .agg(*measures)
+        .select("*", *named({"real_pay": "total_pay", **orders.discount_share()}))
+        .drop("total_pay", "total_discount")
     )
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from eventfeat.functions import Sql, named
 from eventfeat.functions.money import unmask_or_zero
 from eventfeat.functions.times import days_until
 from eventfeat.operators.distributions import histograms
@@ -34,8 +34,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     names = [name for measures in series.values() for name in measures]
     stats = describe(_read_series(spark, data_dir, series), names)
-    parts = F.split("series", "/")
-    origin = [parts[0].alias("table_name"), parts[1].alias("column_name")]
+    origin = named(table_name="split(series, '/')[0]", column_name="split(series, '/')[1]")
     return stats.select(*origin, "*").drop("series")
 
 
@@ -47,7 +46,7 @@ def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
         LOANS: {
             "plannum": "plannum",
             "loan_amount": "loan_amount",
-            "loan_month": F.month("loan_time"),
+            "loan_month": "month(loan_time)",
             "decoded_amount": unmask_or_zero("loan_amount"),
         },
     }
@@ -79,9 +78,7 @@ def rank_curves(
 
 
 def _read_series(
-    spark: SparkSession,
-    data_dir: str,
-    series: Mapping[str, Mapping[str, Column | str] | Sequence[str]],
+    spark: SparkSession, data_dir: str, series: Mapping[str, Mapping[str, Sql] | Sequence[str]]
 ) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return union_all(long_form(inputs.table(name), measures) for name, measures in series.items())

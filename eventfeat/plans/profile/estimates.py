@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventfeat.functions.times import month_start
 from eventfeat.operators.reshape import union_all, union_labelled
@@ -27,12 +26,11 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
         log: distinct_counts(inputs.table(log), "uid", month_start(time))
         for log, time in EVENT_TIMES.items()
     }
-    period = F.when(F.col("is_total"), "all").otherwise(F.date_format("part", "yyyy-MM"))
+    period = "if(is_total, 'all', date_format(part, 'yyyy-MM'))"
     return (
         union_labelled(counts, "table_name")
-        .withColumns({"period": period, "approx_users": F.col("estimate")})
-        .where(F.isnotnull("period"))
-        .select("table_name", "period", "row_count", "approx_users")
+        .selectExpr("table_name", f"{period} AS period", "row_count", "estimate AS approx_users")
+        .where("period IS NOT NULL")
     )
 
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventfeat.features.users import labelled_users
+from eventfeat.functions import literal, named
 from eventfeat.functions.money import unmask
-from eventfeat.functions.rowwise import or_zero
 from eventfeat.operators.distributions import density, normal_qq
 from eventfeat.operators.ranking import sorted_runs
 from eventfeat.operators.reshape import long_form
@@ -21,19 +20,17 @@ OUTLIER_THRESHOLD = 8.0
 def label_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that says whether the label table has one row per user and covers one month."""
     totals = read_table(spark, data_dir, LOAN_SUMS)
-    month_count = totals.agg(F.count_distinct("loan_month")).scalar()
     return (
         totals.groupBy("uid")
         .count()
-        .agg(
-            or_zero(F.sum("count")).alias("row_count"),
-            F.count("*").alias("users"),
-            F.count_if(F.col("count") > 1).alias("repeated_users"),
-            or_zero(F.max("count")).alias("max_rows_per_user"),
+        .selectExpr(
+            "coalesce(sum(count), 0) AS row_count",
+            "count(*) AS users",
+            "count_if(count > 1) AS repeated_users",
+            "coalesce(max(count), 0) AS max_rows_per_user",
         )
-        .withColumn("month_count", month_count)
-        .withColumn("one_row_per_user", F.col("row_count") == F.col("users"))
-        .withColumn("one_month", F.col("month_count") == 1)
+        .withColumn("month_count", totals.selectExpr("count(DISTINCT loan_month)").scalar())
+        .selectExpr("*", "row_count = users AS one_row_per_user", "month_count = 1 AS one_month")
     )
 
 
@@ -51,31 +48,28 @@ def label_outliers(
     spark: SparkSession, data_dir: str, threshold: float = OUTLIER_THRESHOLD
 ) -> DataFrame:
     """The implausibly large reported totals, with the real amounts that they stand for."""
-    outliers = read_table(spark, data_dir, LOAN_SUMS).where(F.col("loan_sum") > threshold)
-    return outliers.withColumn("amount", unmask("loan_sum"))
+    outliers = read_table(spark, data_dir, LOAN_SUMS).where(f"loan_sum > {literal(threshold)}")
+    return outliers.select("*", *named(amount=unmask("loan_sum")))
 
 
 def population_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's label, 0 for those who did not borrow, and its place by label and uid."""
     ranked = sorted_runs(_labelled_users(spark, data_dir), [], ["label", "uid"])
-    return ranked.select("uid", "label", F.col("before").alias("pos"))
+    return ranked.selectExpr("uid", "label", "before AS pos")
 
 
 def label_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of borrowers and the mean label per age, sex and decoded credit limit."""
     attributes = {"age": "age", "sex": "sex", "credit_limit": unmask("credit_limit")}
     users = _labelled_users(spark, data_dir)
-    borrowers = F.count_if(F.col("label") > 0)
-    return (
-        long_form(users, attributes, "attribute", "segment", "bigint", keep=["label"])
-        .groupBy("attribute", "segment")
-        .agg(
-            F.count("*").alias("users"),
-            borrowers.alias("borrowers"),
-            (borrowers / F.count("*")).alias("borrower_share"),
-            F.avg("label").alias("mean_label"),
-        )
+    segments = long_form(users, attributes, "attribute", "segment", "bigint", keep=["label"])
+    measures = named(
+        users="count(*)",
+        borrowers="count_if(label > 0)",
+        borrower_share="count_if(label > 0) / count(*)",
+        mean_label="avg(label)",
     )
+    return segments.groupBy("attribute", "segment").agg(*measures)
 
 
 def _labelled_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfeat.functions import named
 from eventfeat.functions.times import month_start
 from eventfeat.operators.compare import column_counts
 from eventfeat.operators.ranking import first_rows, leading_rows
@@ -30,25 +31,25 @@ def loan_preview(spark: SparkSession, data_dir: str, count: int = SHOWN_ROWS) ->
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, exact distinct users and events per user of each log."""
     inputs = Inputs(spark, data_dir)
-    sizes = [F.count("*").alias("row_count"), F.count_distinct("uid").alias("users")]
+    sizes = named(row_count="count(*)", users="count(DISTINCT uid)")
     logs = union_labelled({log: inputs.table(log).agg(*sizes) for log in EVENT_TIMES}, "table_name")
-    return logs.withColumn("rows_per_user", F.try_divide("row_count", "users"))
+    return logs.selectExpr("*", "try_divide(row_count, users) AS rows_per_user")
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per page, purchases per category, loans per hour and activations per month."""
     inputs = Inputs(spark, data_dir)
     fields = {
-        "pid": (CLICKS, F.col("pid")),
-        "cate_id": (ORDERS, F.col("cate_id")),
-        "loan_hour": (LOANS, F.hour("loan_time")),
-        "active_month": (USERS, F.month("active_date")),
+        "pid": (CLICKS, "pid"),
+        "cate_id": (ORDERS, "cate_id"),
+        "loan_hour": (LOANS, "hour(loan_time)"),
+        "active_month": (USERS, "month(active_date)"),
     }
     counts = {
-        field: _rows_per(inputs.table(table).select(code.alias("code")).dropna(), "code")
+        field: _rows_per(inputs.table(table).selectExpr(f"{code} AS code"), "code")
         for field, (table, code) in fields.items()
     }
-    return union_labelled(counts, "field")
+    return union_labelled(counts, "field").where("code IS NOT NULL")
 
 
 def clicks_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +72,11 @@ def monthly_active_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct borrowers, and of loans, in each month."""
     return (
         read_table(spark, data_dir, LOANS)
-        .where(F.isnotnull("loan_time"))
-        .groupBy(month_start("loan_time").alias("month_start"))
-        .agg(F.count_distinct("uid").alias("borrowers"), F.count("*").alias("loans"))
+        .where("loan_time IS NOT NULL")
+        .groupBy(*named(month_start=month_start("loan_time")))
+        .agg(*named(borrowers="count(DISTINCT uid)", loans="count(*)"))
     )
 
 
 def _rows_per(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias("row_count"))
+    return rows.groupBy(key).agg(*named(row_count="count(*)"))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from eventfeat.features.loans import TERMS
-from eventfeat.functions import named
-from eventfeat.functions.rowwise import count_present, or_zero
+from eventfeat.functions import Sql, is_in, named
 from eventfeat.functions.times import within
 from eventfeat.operators.reshape import union_all, union_labelled
 from eventfeat.snapshot import DEFAULT_SNAPSHOT, Snapshot
@@ -37,12 +35,12 @@ def input_validation(
         log = inputs.table(name)
         others = [column for column in log.columns if column != time]
         checks = {
-            "null_time": F.isnull(time),
-            "outside_span": ~within(time, snapshot.start, snapshot.shifted(1).cutoff),
-            "null_value": count_present(others) < len(others),
+            "null_time": f"{time} IS NULL",
+            "outside_span": f"NOT {within(time, snapshot.start, snapshot.shifted(1).cutoff)}",
+            "null_value": " OR ".join(f"{column} IS NULL" for column in others),
         }
         if name == LOANS:
-            checks["unknown_term"] = ~F.col("plannum").isin(*TERMS)
+            checks["unknown_term"] = f"NOT {is_in('plannum', TERMS)}"
         results[name] = _count_failures(log, inputs.table(USERS), checks)
     return union_labelled(results, "table_name")
 
@@ -60,39 +58,36 @@ def join_coverage(
         rows = inputs.table(name)
         if name in EVENT_TIMES:
             rows = rows.where(snapshot.in_history(EVENT_TIMES[name]))
-        sightings.append(rows.select("uid", F.lit(1 << bit).alias("sources")))
-    flags = {
-        flag: F.bit_get("sources", F.lit(bit)) == 1
-        for bit, flag in enumerate(COVERAGE_FLAGS.values())
-    }
+        sightings.append(rows.selectExpr("uid", f"{1 << bit} AS source"))
+    flags = {flag: f"bit_get(sources, {bit}) = 1" for bit, flag in enumerate(COVERAGE_FLAGS.values())}
     return (
         union_all(sightings)
         .groupBy("uid")
-        .agg(F.bit_or("sources").alias("sources"))
+        .agg(*named(sources="bit_or(source)"))
         .groupBy(*named(flags))
-        .agg(F.count("*").alias("users"))
+        .agg(*named(users="count(*)"))
     )
 
 
-def _count_failures(log: DataFrame, users: DataFrame, checks: dict[str, Column]) -> DataFrame:
+def _count_failures(log: DataFrame, users: DataFrame, checks: dict[str, Sql]) -> DataFrame:
     """The failures of the row-level `checks`, plus repeats and unknown users, from one scan.
 
     The log shrinks to its distinct rows and then to one row per user before it meets `users`.
     """
-    copies = F.col("count")
-    failures = {name: F.sum(F.when(fails, copies)) for name, fails in checks.items()}
-    failures["repeated_row"] = F.sum(copies - 1)
+    failures = {name: f"sum(if({fails}, count, 0))" for name, fails in checks.items()}
+    failures["repeated_row"] = "sum(count - 1)"
     per_user = (
         log.groupBy(*log.columns)
         .count()
         .groupBy("uid")
-        .agg(F.sum(copies).alias("row_count"), *named(failures))
-        .join(users.select("uid", F.lit(True).alias("is_listed")), "uid", "left")
-        .withColumn("unknown_uid", F.when(F.isnull("is_listed"), F.col("row_count")))
+        .agg(*named(failures, row_count="sum(count)"))
+        .join(users.selectExpr("uid", "true AS is_listed"), "uid", "left")
+        .selectExpr("*", "if(is_listed, 0, row_count) AS unknown_uid")
     )
     names = ["unknown_uid", *failures]
+    totals = [f"coalesce(sum({name}), 0) AS {name}" for name in ("row_count", *names)]
     return (
-        per_user.agg(*[or_zero(F.sum(name)).alias(name) for name in ("row_count", *names)])
+        per_user.selectExpr(*totals)
         .unpivot("row_count", names, "check_name", "bad_rows")
         .select("check_name", "bad_rows", "row_count")
     )

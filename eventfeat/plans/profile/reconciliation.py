@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from eventfeat.features.loans import monthly_loan_totals
 from eventfeat.features.users import labels
+from eventfeat.functions import array, literal, named, struct
 from eventfeat.functions.money import unmask_or_zero
-from eventfeat.functions.rowwise import or_zero
 from eventfeat.functions.times import within
 from eventfeat.operators.distributions import histograms
 from eventfeat.operators.ranking import leading_rows
@@ -31,25 +31,22 @@ def reconcile_loan_totals(
 
     Only decoded amounts add up. A user whom one side lacks has nulls for it and for the gaps.
     """
-    detail = (
-        _label_month_loans(spark, data_dir, snapshot)
-        .groupBy("uid")
-        .agg(
-            F.sum(or_zero("loan_amount")).alias("masked_detail"),
-            F.sum(unmask_or_zero("loan_amount")).alias("decoded_detail"),
-        )
+    sums = named(
+        masked_detail="sum(coalesce(loan_amount, 0))",
+        decoded_detail=f"sum({unmask_or_zero('loan_amount')})",
     )
-    reported = labels(read_table(spark, data_dir, LOAN_SUMS)).withColumns(
-        {"masked_reported": F.col("label"), "decoded_reported": unmask_or_zero("label")}
+    detail = _label_month_loans(spark, data_dir, snapshot).groupBy("uid").agg(*sums)
+    reported = labels(read_table(spark, data_dir, LOAN_SUMS)).select(
+        "uid", *named(masked_reported="label", decoded_reported=unmask_or_zero("label"))
     )
-    return detail.join(reported, "uid", "full").select(
+    return detail.join(reported, "uid", "full").selectExpr(
         "uid",
         "masked_detail",
         "masked_reported",
-        (F.col("masked_reported") - F.col("masked_detail")).alias("masked_diff"),
+        "masked_reported - masked_detail AS masked_diff",
         "decoded_detail",
         "decoded_reported",
-        (F.col("decoded_reported") - F.col("decoded_detail")).alias("decoded_diff"),
+        "decoded_reported - decoded_detail AS decoded_diff",
     )
 
 
@@ -71,31 +68,24 @@ def mask_base_search(
 
     All bases are tried side by side, in one scan and one join.
     """
-    detail = (
-        _label_month_loans(spark, data_dir, snapshot)
-        .groupBy("uid")
-        # Decoded with too large a base, one busy account's sum can outgrow 64 bits.
-        .agg(
-            *[
-                F.sum(unmask_or_zero("loan_amount", base).cast("decimal(20)")).alias(f"sum_{base}")
-                for base in bases
-            ]
-        )
-    )
-    reported = labels(read_table(spark, data_dir, LOAN_SUMS)).dropna()
-    gaps = {base: unmask_or_zero("label", base) - F.col(f"sum_{base}") for base in bases}
-    trials = [
-        F.struct(
-            F.lit(base).alias("base"),
-            F.count("*").alias("users"),
-            F.count_if(gap != 0).alias("mismatches"),
-            F.avg(F.abs(gap).cast("double")).alias("mean_abs_diff"),
+    # Decoded with too large a base, one busy account's sum can outgrow 64 bits.
+    sums = {
+        f"sum_{base}": f"sum(CAST({unmask_or_zero('loan_amount', base)} AS decimal(20)))"
+        for base in bases
+    }
+    gaps = {base: f"({unmask_or_zero('label', base)} - sum_{base})" for base in bases}
+    trials = array(
+        struct(
+            base=literal(base),
+            users="count(*)",
+            mismatches=f"count_if({gap} <> 0)",
+            mean_abs_diff=f"avg(double(abs({gap})))",
         )
         for base, gap in gaps.items()
-    ]
-    results = (
-        detail.join(reported, "uid").agg(F.array(*trials).alias("trials")).select(F.inline("trials"))
     )
+    detail = _label_month_loans(spark, data_dir, snapshot).groupBy("uid").agg(*named(sums))
+    reported = labels(read_table(spark, data_dir, LOAN_SUMS)).where("label IS NOT NULL")
+    results = detail.join(reported, "uid").selectExpr(f"inline({trials})")
     ranked = leading_rows(results, [F.asc("mismatches"), F.asc("base")], len(bases))
     return ranked.select(*results.columns, "place")
 
@@ -109,13 +99,13 @@ def over_limit_counts(
     """
     in_span = within("loan_time", snapshot.start, snapshot.shifted(1).cutoff)
     totals = monthly_loan_totals(read_table(spark, data_dir, LOANS).where(in_span))
-    limit = unmask_or_zero("credit_limit").alias("credit_limit")
-    limits = read_table(spark, data_dir, USERS).select("uid", limit)
-    reached = F.count_if(F.col("amount") >= F.col("credit_limit"))
+    limit = unmask_or_zero("credit_limit")
+    limits = read_table(spark, data_dir, USERS).selectExpr("uid", f"{limit} AS credit_limit")
+    reached = "count_if(amount >= credit_limit)"
     return (
         totals.join(limits, "uid", "left")
         .groupBy("month_start")
-        .agg(reached.alias("reached"), (F.count("*") - reached).alias("not_reached"))
+        .agg(*named(reached=reached, not_reached=f"count(*) - {reached}"))
     )
 
 

@@ -7,7 +7,6 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventfeat.operators.reshape import long_form, union_labelled
 from eventfeat.plans.profile import distributions, labels, overview, reconciliation
@@ -30,8 +29,8 @@ class Section:
     def figures(self, rows: DataFrame) -> DataFrame:
         """The job's result as one row per `subject` and `metric` that has a `value`."""
         metrics = [name for name in rows.columns if name not in self.subject]
-        subject = F.concat_ws(" / ", *self.subject) if self.subject else F.lit("all")
-        return long_form(rows, metrics, label="metric", keep=[subject.alias("subject")])
+        subject = f"concat_ws(' / ', {', '.join(self.subject)})" if self.subject else "'all'"
+        return long_form(rows, metrics, label="metric", keep=[f"{subject} AS subject"])
 
 
 def profile_report(
@@ -89,15 +88,14 @@ def _label_normality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     outliers = labels.label_outliers(spark, data_dir)
-    return outliers.agg(F.count("*").alias("row_count"), F.max("amount").alias("largest_amount"))
+    return outliers.selectExpr("count(*) AS row_count", "max(amount) AS largest_amount")
 
 
 def _reconciliation_summary(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> DataFrame:
-    gap = F.col("decoded_diff")
-    return reconciliation.reconcile_loan_totals(spark, data_dir, snapshot).agg(
-        F.count_if(gap == 0).alias("agreeing_users"),
-        F.count_if(gap != 0).alias("differing_users"),
-        F.count_if(F.isnull("decoded_reported")).alias("only_logged_users"),
-        F.count_if(F.isnull("decoded_detail")).alias("only_reported_users"),
-        F.avg(F.abs(gap)).alias("mean_abs_diff"),
+    return reconciliation.reconcile_loan_totals(spark, data_dir, snapshot).selectExpr(
+        "count_if(decoded_diff = 0) AS agreeing_users",
+        "count_if(decoded_diff <> 0) AS differing_users",
+        "count_if(decoded_reported IS NULL) AS only_logged_users",
+        "count_if(decoded_detail IS NULL) AS only_reported_users",
+        "avg(abs(decoded_diff)) AS mean_abs_diff",
     )

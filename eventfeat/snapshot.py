@@ -5,8 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
-
+from eventfeat.functions import Sql
 from eventfeat.functions.times import within
 
 
@@ -42,15 +41,15 @@ class Snapshot:
         """The snapshot of the same length, `months` months later."""
         return Snapshot(add_months(self.cutoff, months), self.months)
 
-    def in_history(self, time: Column | str) -> Column:
+    def in_history(self, time: Sql) -> Sql:
         """Whether `time` lies in the history, as a range that reaches the file scan."""
         return within(time, self.start, self.cutoff)
 
-    def in_label_month(self, time: Column | str) -> Column:
+    def in_label_month(self, time: Sql) -> Sql:
         """Whether `time` lies in the month that starts at the cutoff."""
         return within(time, self.cutoff, add_months(self.cutoff, 1))
 
-    def in_each_month(self, time: Column | str) -> dict[str, Column]:
+    def in_each_month(self, time: Sql) -> dict[str, Sql]:
         """For each of `month_names`, whether `time` lies in that month."""
         return {
             name: within(time, add_months(self.start, index), add_months(self.start, index + 1))

@@ -6,13 +6,11 @@ Files differ in column order, may lack or add columns, and may hold lines that c
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfeat.functions import named
+from eventfeat.functions import Sql, is_in, literal, named, struct
 from eventfeat.functions.csv_fields import field_text, is_missing, split_fields, typed_value
 from eventfeat.sources.commits import CommitLog
 from eventfeat.sources.schemas import FEEDS, SCHEMAS
@@ -35,37 +33,33 @@ def parse_lines(
     a `reason`, the first that applies of `field_count` (not as many fields as the header),
     `missing_uid` and `bad_value`.
     """
-    types = {field.name: field.dataType for feed in feeds for field in SCHEMAS[feed]}
-    texts = {name: field_text(F.get("fields", F.col("places")[name])) for name in types}
-    # Exploding a one-element array computes its content once per line. In a plain projection,
-    # Catalyst would copy the expression into every later filter that refers to it.
-    lines = (
-        _data_lines(files.where(F.col("feed").isin(*feeds)), feeds, list(types), keep)
-        .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-        .withColumn("texts", F.explode(F.array(F.struct(*named(texts)))))
-        .withColumns({name: typed_value(F.col("texts")[name], types[name]) for name in types})
-    )
-    invalid = [F.isnull(name) & ~is_missing(F.col("texts")[name]) for name in types]
-    reason = (
-        F.when(F.size("fields") != F.col("header_size"), "field_count")
-        .when(is_missing(F.col("texts.uid")), "missing_uid")
-        .when(reduce(or_, invalid), "bad_value")
-    )
-    rejected_text = F.when(F.isnotnull("reason"), F.col("line_text"))
-    return lines.withColumn("reason", reason).select(
-        "file_id", "feed", *keep, "line_no", *types, "reason", rejected_text.alias("line_text")
-    )
+    types = {field.name: field.dataType.simpleString() for feed in feeds for field in SCHEMAS[feed]}
+    texts = struct({name: field_text(f"get(fields, places.{name})") for name in types})
+    values = struct({name: typed_value(f"texts.{name}", types[name]) for name in types})
+    invalid = [f"(isnull(typed.{name}) AND NOT {is_missing(f'texts.{name}')})" for name in types]
+    reason = f"""CASE
+        WHEN size(fields) <> header_size THEN 'field_count'
+        WHEN {is_missing("texts.uid")} THEN 'missing_uid'
+        WHEN {" OR ".join(invalid)} THEN 'bad_value' END"""
+    lines = _data_lines(files.where(is_in("feed", feeds)), feeds, list(types), keep)
+    steps = {"fields": split_fields("line_text"), "texts": texts, "typed": values, "reason": reason}
+    for name, sql in steps.items():
+        # Exploding a one-element array computes it once per line. From a plain projection,
+        # Catalyst would copy the expression into each of the many places that refer to it.
+        lines = lines.selectExpr("*", f"explode(array({sql})) AS {name}")
+    rejected_text = "if(isnull(reason), NULL, line_text) AS line_text"
+    return lines.selectExpr("file_id", "feed", *keep, "line_no", "typed.*", "reason", rejected_text)
 
 
 def accepted_rows(lines: DataFrame, feed: str, origin: Sequence[str] = ()) -> DataFrame:
     """The loadable lines of one feed, as the `origin` columns and then the feed's own."""
-    loadable = (F.col("feed") == feed) & F.isnull("reason")
-    return lines.where(loadable).select(*origin, *SCHEMAS[feed].names)
+    loadable = lines.where(f"feed = {literal(feed)} AND reason IS NULL")
+    return loadable.selectExpr(*origin, *SCHEMAS[feed].names)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, exactly as delivered, with their place and the reason."""
-    rejected = lines.where(F.isnotnull("reason"))
+    rejected = lines.where("reason IS NOT NULL")
     return rejected.select("file_id", "line_no", "feed", "reason", "line_text")
 
 
@@ -75,8 +69,8 @@ def unseen_contents(files: DataFrame, loaded: CommitLog) -> DataFrame:
     Commit the result as the table `CONTENTS`, together with what was loaded from those files.
     Only digests are shuffled, already combined, however often one file is delivered again.
     """
-    digest = F.sha2("csv_text", 256).alias("digest")
-    contents = files.groupBy(digest).agg(F.min("file_id").alias("file_id"))
+    by_content = files.groupBy(*named(digest="sha2(csv_text, 256)"))
+    contents = by_content.agg(*named(file_id="min(file_id)"))
     if loaded.has(CONTENTS):
         return contents.join(loaded.read_all(CONTENTS), "digest", "left_anti")
     return contents
@@ -86,27 +80,22 @@ def _data_lines(
     files: DataFrame, feeds: Sequence[str], names: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
     """The non-empty lines below each header, with the header's size and column `places`."""
-    first_line = F.regexp_replace(
-        F.substring_index("csv_text", "\n", 1), rf"\A{BYTE_ORDER_MARK}|\r\z", ""
-    )
-    headed = files.withColumn("header", F.transform(split_fields(first_line), field_text))
-    layouts = headed.withColumns(
-        {
-            "header_size": F.size("header"),
-            "places": F.struct(*[_place(name, feeds).alias(name) for name in names]),
-        }
-    )
+    header_edges = literal(rf"\A{BYTE_ORDER_MARK}|\r\z")
+    first_line = rf"regexp_replace(substring_index(csv_text, '\n', 1), {header_edges}, '')"
+    header = f"transform({split_fields(first_line)}, field -> {field_text('field')})"
+    places = struct({name: _place(name, feeds) for name in names})
     return (
-        layouts.select("*", F.posexplode(F.split("csv_text", r"\r?\n")).alias("index", "line_text"))
-        .where((F.col("index") > 0) & (F.col("line_text") != ""))
-        .withColumn("line_no", F.col("index") + 1)
-        .select("file_id", "feed", *keep, "header_size", "places", "line_no", "line_text")
+        files.selectExpr("file_id", "feed", *keep, "csv_text", f"{header} AS header")
+        .selectExpr("*", "size(header) AS header_size", f"{places} AS places")
+        .selectExpr("*", r"posexplode(split(csv_text, '\r?\n')) AS (index, line_text)")
+        .where("index > 0 AND line_text <> ''")
+        .selectExpr("* EXCEPT (csv_text, header, index)", "index + 1 AS line_no")
         # Checking values costs far more than cutting lines, so a large file is dealt out first.
-        .repartition("file_id", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+        .repartition("file_id", F.expr(f"line_no DIV {LINES_PER_BLOCK}"))
     )
 
 
-def _place(name: str, feeds: Sequence[str]) -> Column:
+def _place(name: str, feeds: Sequence[str]) -> Sql:
     """The column's index in the header, from 0; -1 if the header or the file's feed lacks it."""
-    has_column = F.col("feed").isin([feed for feed in feeds if name in SCHEMAS[feed].names])
-    return F.when(has_column, F.array_position("header", name) - 1).otherwise(-1).cast("int")
+    has_column = is_in("feed", [feed for feed in feeds if name in SCHEMAS[feed].names])
+    return f"if({has_column}, int(array_position(header, {literal(name)})) - 1, -1)"

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,6 +36,11 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def file_stamp(self) -> str:
+        """A file's full path, size and time of last change."""
+        status = self._file_system.getFileStatus(self._hadoop_path)
+        return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+
     def subfolders_with(self, file_name: str) -> list[str]:
         """The sorted names of the direct subfolders that hold a file of the given name."""
         wanted = Location(self.spark, self.pattern) / "*" / file_name
@@ -58,15 +65,19 @@ class Location:
         if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
             raise OSError(f"could not create {self.path}")
 
-    @property
+    @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def short_digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex[:12]
 

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventfeat.functions.csv_fields import is_missing
-from eventfeat.operators.reshape import union_labelled
-from eventfeat.sources.folders import Location
+from eventfeat.sources.folders import Location, short_digest
 from eventfeat.sources.schemas import EXPORT_ALIASES, SCHEMAS
 
 
@@ -46,15 +44,11 @@ class Inputs:
     def versions(self, *names: str) -> dict[str, str]:
         """Per table, a fingerprint that changes when a file is added, removed or rewritten.
 
-        Spark lists and folds the files' paths, sizes and times; no file content is read.
+        It is taken once per `Inputs`, so that all stages of one run are saved under the same one.
         """
-        unknown = [name for name in names if name not in self._versions]
-        if unknown:
-            listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            files = {name: listing.load(self._locate(name).pattern) for name in unknown}
-            fingerprint = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-            found = dict(union_labelled(files, "name").groupBy("name").agg(fingerprint).collect())
-            self._versions.update({name: found.get(name, "no files") for name in unknown})
+        for name in names:
+            if name not in self._versions:
+                self._versions[name] = _fingerprint(self._locate(name))
         return {name: self._versions[name] for name in names}
 
     def _locate(self, name: str) -> Location:
@@ -79,12 +73,17 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """
     texts = spark.read.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
     aliases = {old: new for old, new in EXPORT_ALIASES.items() if new not in texts.columns}
-    trimmed = texts.withColumnsRenamed(aliases).select(
-        *[F.trim(name).alias(name) for name in schema.names]
-    )
-    return trimmed.select(
-        *[
-            F.when(~is_missing(F.col(field.name)), F.col(field.name).cast(field.dataType)).alias(field.name)
-            for field in schema
-        ]
-    )
+    columns = []
+    for field in schema:
+        text, type_name = f"trim({field.name})", field.dataType.simpleString()
+        columns.append(f"CAST(if({is_missing(text)}, NULL, {text}) AS {type_name}) AS {field.name}")
+    return texts.withColumnsRenamed(aliases).selectExpr(*columns)
+
+
+def _fingerprint(location: Location) -> str:
+    """A digest of paths, sizes and times. Spark lists and folds a folder's; no content is read."""
+    if location.is_file():
+        return short_digest(location.file_stamp())
+    files = location.spark.read.load(location.pattern, "binaryFile", recursiveFileLookup=True)
+    folded = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return short_digest(str(folded))

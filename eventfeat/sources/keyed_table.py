@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from eventfeat.operators.reshape import union_all
+from eventfeat.operators.reshape import union_labelled
 from eventfeat.sources.commits import ROWS, Commit, CommitLog
 from eventfeat.sources.folders import Location
 
@@ -71,18 +70,17 @@ class KeyedTable:
         latest = change_sets[0]
         if len(change_sets) > 1:
             # A key has one row per change set at most.
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("change_set"))
+            newest_first = f"PARTITION BY {', '.join(self.keys)} ORDER BY change_set DESC"
             latest = (
-                union_all(
-                    changes.withColumn("change_set", F.lit(number))
-                    for number, changes in enumerate(change_sets)
-                )
-                .withColumn("recency", F.row_number().over(newest_first))
-                .where(F.col("recency") == 1)
+                union_labelled(dict(enumerate(change_sets)), "change_set")
+                .selectExpr("*", f"row_number() OVER ({newest_first}) AS recency")
+                .where("recency = 1")
             )
         untouched = rows.join(latest, self.keys, "left_anti").select(*rows.columns)
         return untouched.unionByName(_surviving(latest).select(*rows.columns))
 
 
 def _surviving(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes
+    if DELETED not in changes.columns:
+        return changes
+    return changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)

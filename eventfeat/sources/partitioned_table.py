@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from eventfeat.functions import is_in
 from eventfeat.operators.reshape import union_all
 from eventfeat.sources.commits import CommitLog
 from eventfeat.sources.folders import Location
@@ -32,6 +32,6 @@ class PartitionedTable:
         for commit in reversed(self.log.commits):
             live = sorted(set(commit.facts["partitions"]) - served)
             if live:
-                parts.append(commit.read().where(F.col(self.column).cast("string").isin(live)))
+                parts.append(commit.read().where(is_in(f"string({self.column})", live)))
                 served.update(live)
         return union_all(parts).select(*self.log.facts["columns"])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 from collections.abc import Callable, Mapping
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 
 import eventfeat
 from eventfeat.sources.commits import Commit, CommitLog, Draft
-from eventfeat.sources.folders import Location
+from eventfeat.sources.folders import Location, short_digest
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +42,7 @@ class Store:
         text = json.dumps(
             {"library": eventfeat.__version__, **definition}, sort_keys=True, default=str
         )
-        builds = CommitLog(self.root / name / hashlib.sha256(text.encode()).hexdigest()[:16])
+        builds = CommitLog(self.root / name / short_digest(text))
         reused = builds.latest is not None
         if not reused:
             with builds.commit(definition=json.loads(text)) as draft:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventfeat.features.clicks import monthly_hour_counts
 from eventfeat.features.loans import monthly_loan_totals
+from eventfeat.functions import named
 from eventfeat.functions.money import mask
-from eventfeat.functions.rowwise import or_zero
 from eventfeat.operators.reshape import union_all, union_labelled
 from eventfeat.sources.folders import job_folder
 from eventfeat.sources.inputs import Inputs
@@ -41,7 +40,8 @@ def stream_monthly_loan_totals(
     """Keep each user's monthly loan total current, in real money and masked like the label."""
     loans = Inputs(spark, data_dir).stream(LOANS, files_per_batch)
     table = KeyedTable(job_folder(spark, work_dir, "stream_monthly_loan_totals"), USER_MONTH)
-    return keep_current(monthly_loan_totals(loans).withColumn("loan_sum", mask("amount")), table)
+    totals = monthly_loan_totals(loans).select("*", *named(loan_sum=mask("amount")))
+    return keep_current(totals, table)
 
 
 def stream_last_activity(
@@ -52,7 +52,7 @@ def stream_last_activity(
 ) -> DataFrame:
     """Keep each user's latest loan, click and purchase time current."""
     events = union_all(_timed_events(spark, data_dir, files_per_batch).values())
-    latest = [F.max(time).alias(f"last_{time}") for time in EVENT_TIMES.values()]
+    latest = named({f"last_{time}": f"max({time})" for time in EVENT_TIMES.values()})
     table = KeyedTable(job_folder(spark, work_dir, "stream_last_activity"), ["uid"])
     return keep_current(events.groupBy("uid").agg(*latest), table)
 
@@ -69,32 +69,34 @@ def stream_daily_activity(
     saved users those whom it saw first, so its cost does not grow with what came before.
     """
     days = {
-        log: events.select("uid", F.col(EVENT_TIMES[log]).cast("date").alias("event_date"))
+        log: events.selectExpr("uid", f"date({EVENT_TIMES[log]}) AS event_date")
         for log, events in _timed_events(spark, data_dir, files_per_batch).items()
     }
+    state = named(
+        is_whole_day="grouping(uid) = 1",
+        row_count="count(*)",
+        is_new="min(batch_time) = max(batch_time)",
+    )
     # In a stream, the current time is that of the batch, and the same when the batch is repeated.
     entries = (
         union_labelled(days, "table_name")
-        .withColumn("batch_time", F.current_timestamp())
+        .selectExpr("*", "current_timestamp() AS batch_time")
         .groupingSets([LOG_DAY, [*LOG_DAY, "uid"]], *LOG_DAY, "uid")
-        .agg(
-            (F.grouping("uid") == 1).alias("is_whole_day"),
-            F.count("*").alias("row_count"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
+        .agg(*state)
     )
     table = KeyedTable(job_folder(spark, work_dir, "stream_daily_activity"), LOG_DAY)
 
     def commit_batch(touched: DataFrame, batch_id: int) -> None:
-        is_whole_day = F.col("is_whole_day")
-        figures = touched.groupBy(*LOG_DAY).agg(
-            F.max(F.when(is_whole_day, F.col("row_count"))).alias("row_count"),
-            F.count_if(F.col("is_new") & ~is_whole_day).alias("users"),
+        measures = named(
+            row_count="max(if(is_whole_day, row_count, NULL))",
+            users="count_if(is_new AND NOT is_whole_day)",
         )
+        figures = touched.groupBy(*LOG_DAY).agg(*measures)
         if table.exists:
-            earlier = table.read().select(*LOG_DAY, F.col("users").alias("earlier_users"))
-            users = (F.col("users") + or_zero("earlier_users")).alias("users")
-            figures = figures.join(earlier, table.keys, "left").select(*LOG_DAY, "row_count", users)
+            earlier = table.read().selectExpr(*LOG_DAY, "users AS earlier_users")
+            figures = figures.join(earlier, table.keys, "left").selectExpr(
+                *LOG_DAY, "row_count", "users + coalesce(earlier_users, 0) AS users"
+            )
         table.upsert(figures, batch_id=batch_id)
 
     catch_up(entries, table.log, commit_batch)
@@ -104,6 +106,6 @@ def stream_daily_activity(
 def _timed_events(spark: SparkSession, data_dir: str, files_per_batch: int) -> dict[str, DataFrame]:
     inputs = Inputs(spark, data_dir)
     return {
-        log: inputs.stream(log, files_per_batch).select("uid", time).where(F.isnotnull(time))
+        log: inputs.stream(log, files_per_batch).select("uid", time).where(f"isnotnull({time})")
         for log, time in EVENT_TIMES.items()
     }

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from eventfeat.functions import is_in, named
 from eventfeat.functions.money import unmask, unmask_or_zero
 from eventfeat.functions.times import month_start
 from eventfeat.operators.thresholds import first_reaching
@@ -32,7 +32,7 @@ def stream_over_limit_alerts(
     is a table rather than stream state, where one account's loans would be a single value.
     """
     inputs = Inputs(spark, data_dir)
-    limits = inputs.table(USERS).select("uid", unmask("credit_limit").alias("threshold")).dropna()
+    limits = inputs.table(USERS).select("uid", *named(threshold=unmask("credit_limit")))
     alerts = KeyedTable(job_folder(spark, work_dir, "stream_over_limit_alerts"), USER_MONTH)
 
     def commit_batch(loans: DataFrame, batch_id: int) -> None:
@@ -50,16 +50,16 @@ def stream_over_limit_alerts(
 
 def _ledger_entries(loans: DataFrame) -> DataFrame:
     return (
-        loans.where(F.isnotnull("loan_time"))
+        loans.where("loan_time IS NOT NULL")
         .groupBy("uid", "loan_time")
-        .agg(F.sum(unmask_or_zero("loan_amount")).alias("amount"))
-        .withColumn("month_start", month_start("loan_time"))
+        .agg(*named(amount=f"sum({unmask_or_zero('loan_amount')})"))
+        .select("*", *named(month_start=month_start("loan_time")))
         .sortWithinPartitions("month_start")
     )
 
 
 def _same_months(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     """The ledger rows of the user-months in `entries`. Listing the months lets Parquet skip data."""
-    months = entries.agg(F.collect_set("month_start")).first()[0]
+    months = entries.selectExpr("collect_set(month_start)").first()[0]
     touched = entries.select(*USER_MONTH).distinct()
-    return ledger.where(F.col("month_start").isin(months)).join(touched, USER_MONTH, "left_semi")
+    return ledger.where(is_in("month_start", months)).join(touched, USER_MONTH, "left_semi")

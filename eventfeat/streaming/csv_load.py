@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from eventfeat.functions import literal
 from eventfeat.session import checkpoint
 from eventfeat.sources.commits import CommitLog
 from eventfeat.sources.deliveries import (
@@ -48,4 +48,4 @@ def load_feed(deliveries: DataFrame, feed: str, loaded: CommitLog) -> None:
             draft.write(accepted_rows(lines, feed), feed)
             draft.write(rejected_lines(lines), QUARANTINE)
 
-    catch_up(deliveries.where(F.col("feed") == feed), loaded, commit_batch)
+    catch_up(deliveries.where(f"feed = {literal(feed)}"), loaded, commit_batch)
