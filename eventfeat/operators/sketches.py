@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from eventfeat.functions import Sql, array, literal, named, struct
+from eventfeat.operators.reshape import small_table, union_all
 
 # 2**15 registers give a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
@@ -21,17 +22,17 @@ def distinct_counts(rows: DataFrame, key: str, part: Sql) -> DataFrame:
 
     The overall row, marked `is_total`, merges the parts' sketches and needs no second scan.
     """
+    sketch = f"hll_sketch_agg({key}, {DISTINCT_SKETCH_BITS})"
+    parts = rows.groupBy(*named(part=part)).agg(*named(row_count="count(*)", sketch=sketch))
     merged = named(
         is_total="grouping(part) = 1",
         row_count="sum(row_count)",
         estimate="hll_sketch_estimate(hll_union_agg(sketch))",
     )
-    return (
-        rows.groupBy(*named(part=part))
-        .agg(*named(row_count="count(*)", sketch=f"hll_sketch_agg({key}, {DISTINCT_SKETCH_BITS})"))
-        .rollup("part")
-        .agg(*merged)
-    )
+    # A rollup of nothing has no overall row, so an empty part is added and taken out again.
+    empty_part = small_table(rows.sparkSession, "row_count bigint", [(0,)])
+    counts = union_all([parts, empty_part]).rollup("part").agg(*merged)
+    return counts.where("is_total OR row_count > 0")
 
 
 def percentiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,15 +7,17 @@ from __future__ import annotations
 
 import logging
 from functools import partial
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfeat.features.tables import FEATURE_STAGES, FeatureTables
 from eventfeat.model import dataset
+from eventfeat.model.ensemble import FoldModels
 from eventfeat.model.forecaster import CURVES, HELD_OUT, PREDICTION_FILES, Forecaster, score
 from eventfeat.model.metrics import fold_errors
 from eventfeat.model.settings import ModelSettings
-from eventfeat.operators.reshape import union_labelled
+from eventfeat.operators.reshape import small_table, union_labelled
 from eventfeat.session import run_together
 from eventfeat.snapshot import DEFAULT_SNAPSHOT, Snapshot
 from eventfeat.sources.commits import Commit, Draft
@@ -26,10 +28,10 @@ from eventfeat.sources.schemas import USERS
 
 log = logging.getLogger(__name__)
 
-# Every tree costs several Spark jobs, and most of the gain comes from the first hundred. Jobs
-# called without settings therefore stop early. `ModelSettings()`, which is also the command
-# line's default, boosts until the patience runs out.
-QUICK_SETTINGS = ModelSettings(max_rounds=120)
+# Every tree costs several Spark jobs whatever the size of the data, while all trees after these
+# lower the error by only about 1%. Jobs called without settings therefore stop here.
+# `ModelSettings()`, which is the command line's default, boosts until the patience runs out.
+QUICK_SETTINGS = ModelSettings(max_rounds=40)
 
 # The feature tables behind each side of the ablation.
 FEATURE_SETS = {
@@ -126,6 +128,22 @@ def feature_group_ablation(
     return union_labelled(dict(zip(FEATURE_SETS, run_together(spark, runs))), "feature_set")
 
 
+def feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot: Snapshot = DEFAULT_SNAPSHOT,
+    work_dir: str | None = None,
+    settings: ModelSettings = QUICK_SETTINGS,
+) -> DataFrame:
+    """Each feature's mean share of the models' error reduction, and how many models use it."""
+    models = FoldModels.load(_forecaster(spark, data_dir, snapshot, work_dir, settings).models())
+    rows = [
+        (feature, fmean(shares), sum(share > 0 for share in shares))
+        for feature, shares in models.importances().items()
+    ]
+    return small_table(spark, "feature string, importance double, models_using int", rows)
+
+
 def score_with_saved_models(
     spark: SparkSession,
     data_dir: str,

@@ -36,6 +36,13 @@ def loan_totals(
     return loans.loan_totals(read_table(spark, data_dir, LOANS), snapshot)
 
 
+def loan_month_averages(
+    spark: SparkSession, data_dir: str, snapshot: Snapshot = DEFAULT_SNAPSHOT
+) -> DataFrame:
+    """Each borrower's summed terms and amount per month in which they borrowed."""
+    return select_families(_loan_summary(spark, data_dir, snapshot), loans.month_averages())
+
+
 def repayment_due(
     spark: SparkSession, data_dir: str, snapshot: Snapshot = DEFAULT_SNAPSHOT
 ) -> DataFrame:

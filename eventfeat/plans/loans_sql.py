@@ -27,6 +27,8 @@ LOAN_TOTALS = f"""
         sum(amount) / count(DISTINCT month_start) AS per_month_amount
     FROM {HISTORY} GROUP BY uid"""
 
+LOAN_MONTH_AVERAGES = f"SELECT uid, per_month_plannum, per_month_amount FROM ({LOAN_TOTALS})"
+
 REPAYMENT_DUE = f"""
     SELECT uid, sum(CASE
         WHEN plannum IS NULL OR plannum <= 0 OR (plannum = 1 AND month_no < 3) THEN 0

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfeat.functions import Sql, named
-from eventfeat.functions.money import unmask_or_zero
+from eventfeat.functions.money import unmask, unmask_or_zero
 from eventfeat.functions.times import days_until
 from eventfeat.operators.distributions import histograms
-from eventfeat.operators.ranking import positions
+from eventfeat.operators.ranking import positions, sorted_runs
 from eventfeat.operators.reshape import long_form, union_all
 from eventfeat.operators.statistics import describe
 from eventfeat.snapshot import DEFAULT_SNAPSHOT, Snapshot
@@ -77,6 +77,13 @@ def rank_curves(
     return positions(_read_series(spark, data_dir, series), ["series"], ["value"])
 
 
+def credit_limit_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decoded initial limit, the users who have it, and the users with a lower one."""
+    limits = read_table(spark, data_dir, USERS).select(*named(credit_limit=unmask("credit_limit")))
+    tiers = sorted_runs(limits.dropna(), [], ["credit_limit"])
+    return tiers.withColumnsRenamed({"copies": "users", "before": "users_below"})
+
+
 def _read_series(
     spark: SparkSession, data_dir: str, series: Mapping[str, Mapping[str, Sql] | Sequence[str]]
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventfeat.plans.common_sql import amount, histograms, union_all
+from eventfeat.plans.common_sql import amount, decoded, histograms, union_all
 from eventfeat.plans.profile.distributions import MEASURES
 
 DESCRIBE_NUMERIC = union_all(
@@ -45,3 +45,10 @@ RANK_CURVES = """
         UNION ALL SELECT 'credit_limit', credit_limit FROM t_user
         UNION ALL SELECT 'tenure_days', DATE '2016-12-01' - active_date FROM t_user)
     WHERE value IS NOT NULL"""
+
+CREDIT_LIMIT_TIERS = f"""
+    SELECT credit_limit, count(*) AS users, min(place) - 1 AS users_below
+    FROM (
+        SELECT {decoded("credit_limit")} AS credit_limit, rank() OVER (ORDER BY credit_limit) AS place
+        FROM t_user WHERE credit_limit IS NOT NULL)
+    GROUP BY credit_limit"""

@@ -13,7 +13,7 @@ from eventfeat.functions import array, literal, named, struct
 from eventfeat.functions.money import unmask_or_zero
 from eventfeat.functions.times import within
 from eventfeat.operators.distributions import histograms
-from eventfeat.operators.ranking import leading_rows
+from eventfeat.operators.ranking import leading_rows, positions
 from eventfeat.operators.reshape import long_form
 from eventfeat.session import checkpoint
 from eventfeat.snapshot import DEFAULT_SNAPSHOT, Snapshot
@@ -58,6 +58,14 @@ def reconcile_gap_histogram(
     return histograms(long_form(gaps, GAPS)).withColumnRenamed("row_count", "users")
 
 
+def reconcile_gap_curves(
+    spark: SparkSession, data_dir: str, snapshot: Snapshot = DEFAULT_SNAPSHOT
+) -> DataFrame:
+    """Every masked and decoded gap with its place in ascending order; agreement is a flat run."""
+    gaps = long_form(reconcile_loan_totals(spark, data_dir, snapshot), GAPS)
+    return positions(gaps, ["series"], ["value"])
+
+
 def mask_base_search(
     spark: SparkSession,
     data_dir: str,

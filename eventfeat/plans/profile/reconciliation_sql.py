@@ -24,6 +24,10 @@ GAPS = f"""
 
 RECONCILE_GAP_HISTOGRAM = histograms(GAPS, "users")
 
+RECONCILE_GAP_CURVES = f"""
+    SELECT series, row_number() OVER (PARTITION BY series ORDER BY value) - 1 AS pos, value
+    FROM ({GAPS}) WHERE value IS NOT NULL"""
+
 MASK_BASE_SEARCH = f"""
     WITH gaps AS (
         SELECT base, {amount("loan_sum", "base")} - sum({amount("loan_amount", "base")}) AS gap
