@@ -152,7 +152,7 @@ class FeatureTables:
         spine, *others = parts
         return self.store.table(
             name,
-            {"parts": [part.folder.path for part in parts]},
+            {"parts": [part.version for part in parts]},
             lambda: join_features(spine.read(), [part.read() for part in others], "uid"),
         )
 

@@ -81,14 +81,16 @@ def normal_density(z: Sql) -> Sql:
     return f"(exp(-pow({z}, 2) / 2) / sqrt(2 * pi()))"
 
 
-def normal_quantile(probability: Sql) -> Sql:
-    """The standard normal quantile of a probability strictly between 0 and 1, to 16 digits."""
-    offset = f"(({probability}) - 0.5D)"
-    depth = f"sqrt(-ln(least({probability}, 1 - ({probability}))))"
-    centre = _rational(f"(0.180625D - {offset} * {offset})", *CENTRE)
-    near, far = _rational(f"({depth} - 1.6D)", *NEAR_TAIL), _rational(f"({depth} - 5)", *FAR_TAIL)
-    tail = f"sign({offset}) * if({depth} <= 5, {near}, {far})"
-    return f"if(abs({offset}) <= 0.425D, {offset} * {centre}, {tail})"
+def normal_distance(tail: Sql) -> Sql:
+    """The z beyond which the share `tail` of a standard normal lies, for 0 < tail <= 0.5.
+
+    That is the absolute value of the quantile, accurate to about 16 digits.
+    """
+    inner, depth = f"(0.5D - ({tail}))", f"sqrt(-ln({tail}))"
+    return f"""CASE
+        WHEN {inner} <= 0.425D THEN {inner} * {_rational(f"(0.180625D - {inner} * {inner})", *CENTRE)}
+        WHEN {depth} <= 5 THEN {_rational(f"({depth} - 1.6D)", *NEAR_TAIL)}
+        ELSE {_rational(f"({depth} - 5)", *FAR_TAIL)} END"""
 
 
 def _rational(x: Sql, numerator: Sequence[float], denominator: Sequence[float]) -> Sql:

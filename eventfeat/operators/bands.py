@@ -7,7 +7,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from eventfeat.functions import Sql, named
+from eventfeat.functions import Sql, named, struct
 from eventfeat.operators.statistics import GROUP_STATS, group_stats
 
 # Ages in days that bound the bands. A band is open below and closed above.
@@ -43,8 +43,9 @@ def band_features(
     Whatever is undefined is 0, so a key whose events miss every band gets a row of zeros.
     """
     entry = f"if(isnull(band_end), NULL, struct(band_end, struct({', '.join(GROUP_STATS)})))"
+    column_per_band = struct({f"band_{high}": f"bands[{high}]" for high in edges[1:]})
     columns = [
-        f"coalesce(bands[{high}].{stat}, 0) AS `{prefix}_{high}_{stat}`"
+        f"coalesce(`band_{high}`.{stat}, 0) AS `{prefix}_{high}_{stat}`"
         for high in edges[1:]
         for stat in GROUP_STATS
     ]
@@ -53,6 +54,7 @@ def band_features(
         .groupBy(key)
         # The list holds one entry per band at most.
         .agg(*named(bands=f"map_from_entries(collect_list({entry}))"))
+        .selectExpr(key, f"inline(array({column_per_band}))")
         .selectExpr(key, *columns)
     )
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventfeat.functions import Sql, array, literal, named, struct
-from eventfeat.functions.normal import normal_density, normal_quantile
+from eventfeat.functions.normal import normal_density, normal_distance
 from eventfeat.operators.ranking import positions
-from eventfeat.operators.reshape import small_table
+from eventfeat.operators.reshape import small_table, union_all
 from eventfeat.session import checkpoint
 
 BINS = 10
@@ -18,31 +19,19 @@ DENSITY_POINTS = 100
 _DENSITY_MARGIN = 3
 
 
-def histograms(values: DataFrame, bins: int = BINS) -> DataFrame:
-    """Equal-width histograms of a long-form table of `series` and non-null `value`.
+def histograms(tables: Sequence[DataFrame], bins: int = BINS) -> DataFrame:
+    """An equal-width histogram of every column of the tables, each named as a `series`.
 
-    Bins run from each series' least to its greatest value, the last one closed. Empty bins are
-    kept, and a constant series is centred in a range of width 1. Both passes aggregate on the map
-    side. The broadcast holds one row per series, and series are named by the caller's code.
+    Bins run from the least to the greatest value, the last one closed. Empty bins are kept, a
+    constant column is centred in a range of width 1, and one without values gets no rows. One
+    scan finds the bounds and another counts; neither shuffles more than a row per task.
     """
-    padding = "if(min(value) = max(value), 0.5D, 0D)"
-    bounds = values.groupBy("series").agg(
-        *named(low=f"min(value) - {padding}", high=f"max(value) + {padding}")
-    )
-    return (
-        values.join(F.broadcast(bounds), "series")
-        .selectExpr("*", f"{_bin_of('value', 'low', 'high', bins)} AS bin")
-        .groupBy("series", "low", "high")
-        .agg(*named(counts=array(f"count_if(bin = {index})" for index in range(bins))))
-        .selectExpr("*", "posexplode(counts) AS (bin, row_count)")
-        .selectExpr(
-            "series",
-            "bin",
-            f"low + bin * (high - low) / {bins} AS bin_lo",
-            f"low + (bin + 1) * (high - low) / {bins} AS bin_hi",
-            "row_count",
-        )
-    )
+    bounds = {}
+    for name, low, high in union_all(map(_extremes, tables)).dropna().collect():
+        bounds[name] = (low, high) if low < high else (low - 0.5, high + 0.5)
+    counted = [_bin_counts(rows, bounds, bins) for rows in tables if bounds.keys() & rows.columns]
+    schema = "series string, bin int, bin_lo double, bin_hi double, row_count bigint"
+    return union_all([small_table(tables[0].sparkSession, schema, []), *counted])
 
 
 def density(
@@ -90,7 +79,7 @@ def normal_qq(rows: DataFrame, column: str) -> DataFrame:
     size = values.count()
     # Both halves are computed from their nearer end, so the quantiles are exactly symmetric.
     probability = _plotting_position(f"least(place, {size + 1} - place)", size)
-    quantile = f"sign(2 * place - {size + 1}) * abs({normal_quantile('probability')})"
+    quantile = f"sign(2 * place - {size + 1}) * {normal_distance('probability')}"
     points = checkpoint(
         positions(values, [], ["value"])
         .selectExpr("pos + 1 AS place", "value")
@@ -111,6 +100,35 @@ def _values(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr(f"double({column}) AS value").where("value IS NOT NULL")
 
 
+def _extremes(rows: DataFrame) -> DataFrame:
+    extremes = array(
+        struct(series=literal(name), low=f"double(min({name}))", high=f"double(max({name}))")
+        for name in rows.columns
+    )
+    return rows.selectExpr(f"inline({extremes})")
+
+
+def _bin_counts(rows: DataFrame, bounds: Mapping[str, tuple[float, float]], bins: int) -> DataFrame:
+    bin_numbers, counters = {}, []
+    for name in sorted(bounds.keys() & rows.columns):
+        low, high = map(literal, bounds[name])
+        bin_numbers[name] = f"if(isnull({name}), NULL, {_bin_of(name, low, high, bins)})"
+        counts = array(f"count_if({name} = {number})" for number in range(bins))
+        counters.append(struct(series=literal(name), low=low, high=high, counts=counts))
+    return (
+        rows.select(*named(bin_numbers))
+        .selectExpr(f"inline({array(counters)})")
+        .selectExpr("*", "posexplode(counts) AS (bin, row_count)")
+        .selectExpr(
+            "series",
+            "bin",
+            f"low + bin * (high - low) / {bins} AS bin_lo",
+            f"low + (bin + 1) * (high - low) / {bins} AS bin_hi",
+            "row_count",
+        )
+    )
+
+
 def _bin_of(value: Sql, low: Sql, high: Sql, bins: int) -> Sql:
     return f"least(floor({bins} * ({value} - {low}) / ({high} - {low})), {bins - 1})"
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from eventfeat.session import checkpoint
+from eventfeat.functions import is_in
 
 ROWS_PER_TASK = 200_000
-MAX_BROADCAST_KEYS = 1_000_000
+
+# A key that is not among this many largest holds less than that fraction of all rows, which is
+# no more than a task's fair share even on a very large cluster.
+MAX_HOT_KEYS = 10_000
 
 # A key with a task's worth of rows is seen this often in the estimate, give or take 7%.
 _SIGHTINGS = 200
@@ -19,23 +21,22 @@ def split_hot_keys(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split `rows` into those of ordinary keys and those of hot keys, or None if none is hot.
 
-    Callers sort an ordinary key inside one task and spread a hot one over many. Key sizes are
-    estimated from a sample, which keeps the search to a tiny shuffle. The estimate only chooses
-    the route: every row comes back in exactly one of the two parts.
+    Callers sort an ordinary key inside one task and spread a hot one over many; both routes are
+    exact. Key sizes are estimated from a sample, which keeps the search to a tiny shuffle. The
+    estimate only chooses the route: every row comes back in exactly one of the two parts.
     """
     sightings = min(_SIGHTINGS, rows_per_task)
-    hot_keys = checkpoint(
-        rows.selectExpr(f"{key} AS hot_key")
+    largest = (
+        rows.select(key)
         .sample(sightings / rows_per_task, seed=0)
-        .groupBy("hot_key")
+        .groupBy(key)
         .count()
         .where(f"count > {sightings}")
-        .drop("count")
+        .orderBy("count", ascending=False)
+        .take(MAX_HOT_KEYS)
     )
-    hot_key_count = hot_keys.count()
-    if hot_key_count == 0:
+    hot_keys = {row[key] for row in largest}
+    if not hot_keys:
         return rows, None
-    if hot_key_count <= MAX_BROADCAST_KEYS:
-        hot_keys = F.broadcast(hot_keys)
-    is_hot = F.expr(f"{key} <=> hot_key")
-    return rows.join(hot_keys, is_hot, "left_anti"), rows.join(hot_keys, is_hot, "left_semi")
+    is_hot = f"if(isnull({key}), {None in hot_keys}, {is_in(key, sorted(hot_keys - {None}))})"
+    return rows.where(f"NOT {is_hot}"), rows.where(is_hot)

@@ -28,16 +28,18 @@ def sorted_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         .repartitionByRange(*keys, *map(F.asc_nulls_last, order))
         .selectExpr("*", "spark_partition_id() AS slice")
     )
-    # Only the first group of a slice can have begun earlier: at most one row per partition.
-    carried = (
-        runs.groupBy(*sliced)
-        .agg(*named(copies="sum(copies)"))
-        .selectExpr(f"{slice_id} AS continued", f"{_copies_before(keys, ['slice'])} AS carried")
-        .where("carried > 0")
-    )
-    return runs.join(F.broadcast(carried), F.expr(f"{slice_id} = continued"), "left").selectExpr(
-        *keys, *order, "copies", f"coalesce(carried, 0) + {_copies_before(sliced, order)} AS before"
-    )
+    before = _copies_before(sliced, order)
+    if runs.rdd.getNumPartitions() > 1:
+        # Only the first group of a slice can have begun earlier: at most one row per partition.
+        carried = (
+            runs.groupBy(*sliced)
+            .agg(*named(copies="sum(copies)"))
+            .selectExpr(f"{slice_id} AS continued", f"{_copies_before(keys, ['slice'])} AS carried")
+            .where("carried > 0")
+        )
+        runs = runs.join(F.broadcast(carried), F.expr(f"{slice_id} = continued"), "left")
+        before = f"coalesce(carried, 0) + {before}"
+    return runs.selectExpr(*keys, *order, "copies", f"{before} AS before")
 
 
 def positions(

@@ -1,20 +1,26 @@
-"""One-pass estimates whose shuffles carry fixed-size sketches instead of keys or values."""
+"""One-pass estimates whose shuffles carry fixed-size sketches instead of keys or values.
+
+A very large table yields a million sketches, one per input split. They are merged in two steps,
+so that no single task has to fetch them all.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from eventfeat.functions import Sql, array, literal, named, struct
 from eventfeat.operators.reshape import small_table, union_all
 
-# 2**15 registers give a standard error of 0.6%.
+MERGING_TASKS = 512
+
+# 2**15 registers give a distinct count a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
 
-# A percentile's rank is off by at most one in this many values.
-PERCENTILE_ACCURACY = 5000
+# With this size, a percentile's rank is within 0.02% of all values 99 times out of 100.
+QUANTILE_SKETCH_SIZE = 16_384
 
 
 def distinct_counts(rows: DataFrame, key: str, part: Sql) -> DataFrame:
@@ -22,8 +28,9 @@ def distinct_counts(rows: DataFrame, key: str, part: Sql) -> DataFrame:
 
     The overall row, marked `is_total`, merges the parts' sketches and needs no second scan.
     """
-    sketch = f"hll_sketch_agg({key}, {DISTINCT_SKETCH_BITS})"
-    parts = rows.groupBy(*named(part=part)).agg(*named(row_count="count(*)", sketch=sketch))
+    sketches = _by_merger(rows.selectExpr(key, f"{part} AS part"), "part").agg(
+        *named(row_count="count(*)", sketch=f"hll_sketch_agg({key}, {DISTINCT_SKETCH_BITS})")
+    )
     merged = named(
         is_total="grouping(part) = 1",
         row_count="sum(row_count)",
@@ -31,23 +38,18 @@ def distinct_counts(rows: DataFrame, key: str, part: Sql) -> DataFrame:
     )
     # A rollup of nothing has no overall row, so an empty part is added and taken out again.
     empty_part = small_table(rows.sparkSession, "row_count bigint", [(0,)])
-    counts = union_all([parts, empty_part]).rollup("part").agg(*merged)
+    counts = union_all([sketches, empty_part]).rollup("part").agg(*merged)
     return counts.where("is_total OR row_count > 0")
 
 
-def percentiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Percentiles 1 to 99 of each column that has values, as `series`, `pct`, `n` and `value`."""
+def percentiles(tables: Sequence[DataFrame]) -> DataFrame:
+    """Percentiles 1 to 99 of each double column with values, as `series`, `pct`, `n`, `value`."""
     shares = array(literal(pct / 100) for pct in range(1, 100))
-    sketches = array(
-        struct(
-            series=literal(name),
-            n=f"count({name})",
-            marks=f"percentile_approx({name}, {shares}, {PERCENTILE_ACCURACY})",
-        )
-        for name in columns
-    )
+    marks = f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch), {shares})"
     return (
-        rows.selectExpr(f"inline({sketches})")
+        union_all(map(_quantile_sketches, tables))
+        .groupBy("series")
+        .agg(*named(n="sum(n)", marks=marks))
         .selectExpr("series", "n", "posexplode(marks) AS (index, value)")
         .selectExpr("series", "index + 1 AS pct", "n", "value")
     )
@@ -61,8 +63,32 @@ def heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     quarter of `share`; keys are reported from three quarters of it on.
     """
     counters, candidates = math.ceil(16 / share), math.ceil(2 / share)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})"
     return (
-        rows.selectExpr(f"approx_top_k({key}, {candidates}, {counters}) AS top", "count(*) AS total")
+        _by_merger(rows.select(key))
+        .agg(*named(n="count(*)", sketch=f"approx_top_k_accumulate({key}, {counters})"))
+        # Without a grouping key, Spark would also combine empty partitions, which fails.
+        .groupBy(*named(whole_table="true"))
+        .agg(*named(top=top, total="sum(n)"))
         .selectExpr(f"inline(top) AS ({key}, estimate)", "total")
         .where(f"estimate > {literal(0.75 * share)} * total")
     )
+
+
+def _quantile_sketches(rows: DataFrame) -> DataFrame:
+    sketches = array(
+        struct(
+            series=literal(name),
+            n=f"count({name})",
+            sketch=f"kll_sketch_agg_double({name}, {QUANTILE_SKETCH_SIZE})",
+        )
+        for name in rows.columns
+    )
+    per_merger = _by_merger(rows).agg(*named(sketches=sketches))
+    return per_merger.selectExpr("inline(sketches)").where("n > 0")
+
+
+def _by_merger(rows: DataFrame, *keys: str) -> GroupedData:
+    """All rows of a split go to one merging task, so each split still sends a single sketch."""
+    merger = f"spark_partition_id() % {MERGING_TASKS}"
+    return rows.selectExpr("*", f"{merger} AS merger").groupBy("merger", *keys)

@@ -78,7 +78,7 @@ def label_table(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     labels = tables.labels()
     summary = tables.store.table(
         "label_summary",
-        {"labels": labels.folder.path},
+        {"labels": labels.version},
         lambda: describe(long_form(labels.read(), ["label"]), ["label"]),
     )
     log.info("label summary: %s", summary.read().first().asDict())

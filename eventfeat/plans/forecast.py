@@ -56,7 +56,7 @@ def model_input(
         draft.facts["feature_names"] = layout.names
         draft.write(dataset.model_input(rows, layout))
 
-    return tables.store.fetch("model_input", {"matrix": matrix.folder.path}, write).read()
+    return tables.store.fetch("model_input", {"matrix": matrix.version}, write).read()
 
 
 def assign_folds(
@@ -158,7 +158,7 @@ def score_with_saved_models(
     read then. Without it, the models of `snapshot` are used, and fitted first if need be.
     """
     forecaster = _forecaster(spark, data_dir, snapshot, work_dir, settings)
-    models = Commit(Location(spark, models_dir)) if models_dir else forecaster.models()
+    models = Commit(Location(spark, models_dir)) if models_dir else forecaster.ready_to_score()
     return score(forecaster.tables, models, snapshot.shifted(1))
 
 

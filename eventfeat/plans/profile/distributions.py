@@ -40,23 +40,21 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin histograms of the click, loan and user columns."""
-    series = {
-        CLICKS: ["pid", "param"],
-        USERS: ["age", "sex", "credit_limit"],
-        LOANS: {
-            "plannum": "plannum",
-            "loan_amount": "loan_amount",
-            "loan_month": "month(loan_time)",
-            "decoded_amount": unmask_or_zero("loan_amount"),
-        },
-    }
-    return histograms(_read_series(spark, data_dir, series))
+    inputs = Inputs(spark, data_dir)
+    derived = named(loan_month="month(loan_time)", decoded_amount=unmask_or_zero("loan_amount"))
+    return histograms(
+        [
+            inputs.table(CLICKS).select("pid", "param"),
+            inputs.table(USERS).select("age", "sex", "credit_limit"),
+            inputs.table(LOANS).select("plannum", "loan_amount", *derived),
+        ]
+    )
 
 
 def activation_day_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of the activations per day, in which campaign days stand out."""
     days = read_table(spark, data_dir, USERS).groupBy("active_date").count().dropna()
-    bins = histograms(long_form(days, ["count"]))
+    bins = histograms([days.select("count")])
     return bins.drop("series").withColumnRenamed("row_count", "day_count")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfeat.functions.times import month_start
-from eventfeat.operators.reshape import union_all, union_labelled
+from eventfeat.operators.reshape import union_labelled
 from eventfeat.operators.sketches import distinct_counts, heavy_keys, percentiles
 from eventfeat.sources.inputs import Inputs, read_table
 from eventfeat.sources.schemas import CLICKS, EVENT_TIMES, LOAN_SUMS, LOANS, ORDERS, USERS
@@ -37,9 +37,7 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles 1 to 99 of the masked money columns."""
     inputs = Inputs(spark, data_dir)
-    return union_all(
-        percentiles(inputs.table(name), columns) for name, columns in MONEY_COLUMNS.items()
-    )
+    return percentiles([inputs.table(name).select(*money) for name, money in MONEY_COLUMNS.items()])
 
 
 def approx_heavy_clickers(

@@ -55,7 +55,7 @@ def reconcile_gap_histogram(
 ) -> DataFrame:
     """Histograms of the masked and decoded gaps between reported totals and logged loans."""
     gaps = checkpoint(reconcile_loan_totals(spark, data_dir, snapshot).select(*GAPS))
-    return histograms(long_form(gaps, GAPS)).withColumnRenamed("row_count", "users")
+    return histograms([gaps]).withColumnRenamed("row_count", "users")
 
 
 def reconcile_gap_curves(

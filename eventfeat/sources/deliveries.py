@@ -5,6 +5,7 @@ Files differ in column order, may lack or add columns, and may hold lines that c
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -29,19 +30,20 @@ def parse_lines(
     """One row per non-empty data line in the files of the given feeds, from a single scan.
 
     A row has `file_id`, `feed`, the file's `keep` columns, `line_no` (from 1, counting every
-    line) and a typed value per column of the feeds. A rejected line also has its `line_text` and
-    a `reason`, the first that applies of `field_count` (not as many fields as the header),
-    `missing_uid` and `bad_value`.
+    line) and the typed values, which `accepted_rows` names. A rejected line also has its
+    `line_text` and a `reason`, the first that applies of `field_count` (not as many fields as the
+    header), `missing_uid` and `bad_value`.
     """
-    types = {field.name: field.dataType.simpleString() for feed in feeds for field in SCHEMAS[feed]}
-    texts = struct({name: field_text(f"get(fields, places.{name})") for name in types})
-    values = struct({name: typed_value(f"texts.{name}", types[name]) for name in types})
-    invalid = [f"(isnull(typed.{name}) AND NOT {is_missing(f'texts.{name}')})" for name in types]
+    types = {slot: kind for feed in feeds for slot, (_, kind) in _slots(feed).items()}
+    texts = struct({slot: field_text(f"get(fields, places.{slot})") for slot in types})
+    values = struct({slot: typed_value(f"texts.{slot}", types[slot]) for slot in types})
+    invalid = [f"(isnull(typed.{slot}) AND NOT {is_missing(f'texts.{slot}')})" for slot in types]
     reason = f"""CASE
         WHEN size(fields) <> header_size THEN 'field_count'
         WHEN {is_missing("texts.uid")} THEN 'missing_uid'
         WHEN {" OR ".join(invalid)} THEN 'bad_value' END"""
-    lines = _data_lines(files.where(is_in("feed", feeds)), feeds, list(types), keep)
+    places = struct({slot: _place(slot, feeds) for slot in types})
+    lines = _data_lines(files.where(is_in("feed", feeds)), places, keep)
     steps = {"fields": split_fields("line_text"), "texts": texts, "typed": values, "reason": reason}
     for name, sql in steps.items():
         # Exploding a one-element array computes it once per line. From a plain projection,
@@ -53,8 +55,8 @@ def parse_lines(
 
 def accepted_rows(lines: DataFrame, feed: str, origin: Sequence[str] = ()) -> DataFrame:
     """The loadable lines of one feed, as the `origin` columns and then the feed's own."""
-    loadable = lines.where(f"feed = {literal(feed)} AND reason IS NULL")
-    return loadable.selectExpr(*origin, *SCHEMAS[feed].names)
+    columns = [f"{slot} AS {name}" for slot, (name, _) in _slots(feed).items()]
+    return lines.where(f"feed = {literal(feed)} AND reason IS NULL").selectExpr(*origin, *columns)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -76,14 +78,11 @@ def unseen_contents(files: DataFrame, loaded: CommitLog) -> DataFrame:
     return contents
 
 
-def _data_lines(
-    files: DataFrame, feeds: Sequence[str], names: Sequence[str], keep: Sequence[str]
-) -> DataFrame:
-    """The non-empty lines below each header, with the header's size and column `places`."""
+def _data_lines(files: DataFrame, places: Sql, keep: Sequence[str]) -> DataFrame:
+    """The non-empty lines below each `header`, with its size and the `places` computed from it."""
     header_edges = literal(rf"\A{BYTE_ORDER_MARK}|\r\z")
     first_line = rf"regexp_replace(substring_index(csv_text, '\n', 1), {header_edges}, '')"
     header = f"transform({split_fields(first_line)}, field -> {field_text('field')})"
-    places = struct({name: _place(name, feeds) for name in names})
     return (
         files.selectExpr("file_id", "feed", *keep, "csv_text", f"{header} AS header")
         .selectExpr("*", "size(header) AS header_size", f"{places} AS places")
@@ -95,7 +94,25 @@ def _data_lines(
     )
 
 
-def _place(name: str, feeds: Sequence[str]) -> Sql:
-    """The column's index in the header, from 0; -1 if the header or the file's feed lacks it."""
-    has_column = is_in("feed", [feed for feed in feeds if name in SCHEMAS[feed].names])
-    return f"if({has_column}, int(array_position(header, {literal(name)})) - 1, -1)"
+def _slots(feed: str) -> dict[str, tuple[str, str]]:
+    """The name and type of each of a feed's columns, by the slot that holds it during parsing.
+
+    Feeds share slots such as `int_1`. Parsing all their columns side by side would generate code
+    too large for the JVM to compile, at three times the cost per line.
+    """
+    slots, taken = {}, Counter()
+    for field in SCHEMAS[feed]:
+        kind = field.dataType.simpleString()
+        taken[kind] += 1
+        slots["uid" if field.name == "uid" else f"{kind}_{taken[kind]}"] = (field.name, kind)
+    return slots
+
+
+def _place(slot: str, feeds: Sequence[str]) -> Sql:
+    """Where in `header` the slot's column is, from 0; -1 or null if file or feed has none."""
+    names = [
+        f"WHEN {literal(feed)} THEN {literal(_slots(feed)[slot][0])}"
+        for feed in feeds
+        if slot in _slots(feed)
+    ]
+    return f"int(array_position(header, CASE feed {' '.join(names)} END)) - 1"

@@ -19,8 +19,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Saved(Commit):
-    """A result in the store, and whether this request found it there."""
+    """A result in the store, the digest of its definition, and whether it was already there."""
 
+    version: str
     reused: bool
 
 
@@ -42,13 +43,14 @@ class Store:
         text = json.dumps(
             {"library": eventfeat.__version__, **definition}, sort_keys=True, default=str
         )
-        builds = CommitLog(self.root / name / short_digest(text))
+        version = short_digest(text)
+        builds = CommitLog(self.root / name / version)
         reused = builds.latest is not None
         if not reused:
             with builds.commit(definition=json.loads(text)) as draft:
                 write(draft)
         log.info("%s %s: %s", "reused" if reused else "saved", name, builds.latest.folder.path)
-        return Saved(builds.latest.folder, reused)
+        return Saved(builds.latest.folder, version, reused)
 
     def table(
         self, name: str, definition: Mapping[str, Any], build: Callable[[], DataFrame]

@@ -14,6 +14,8 @@ from eventfeat.plans.profile.estimates import (
 )
 from tests.comparison import run_sql
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 
 @pytest.fixture(params=["shop_dir", "awkward_dir"])
 def data_dir(request):
@@ -78,7 +80,7 @@ def test_sketches_hold_their_bounds_when_they_overflow(spark):
 
     [(heavy, estimate, _)] = heavy_keys(rows, "key", 0.001).collect()
     assert heavy == -1 and abs(estimate - 1100) <= 500
-    for row in percentiles(rows, ["place"]).collect():
+    for row in percentiles([rows.select("place")]).collect():
         assert abs(row.value - row.pct / 100 * size) <= 0.001 * size
     overall = distinct_counts(rows, "key", "key % 2").where("is_total").first()
     assert overall.estimate == pytest.approx(size - 1498, rel=0.03)

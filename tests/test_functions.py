@@ -8,7 +8,7 @@ import pytest
 from eventfeat.functions import is_in, literal, named
 from eventfeat.functions.cadence import count_distinct_small, history_weeks
 from eventfeat.functions.money import mask, unmask, unmask_or_zero
-from eventfeat.functions.normal import normal_density, normal_quantile
+from eventfeat.functions.normal import normal_density, normal_distance
 from eventfeat.functions.rowwise import one_hot, stats_across
 from eventfeat.functions.times import age_days, hour_bucket, nearest_weeks
 from eventfeat.snapshot import Snapshot, add_months
@@ -88,11 +88,11 @@ def test_distinct_count_spans_several_words(spark):
 
 def test_normal_distribution_matches_the_standard_library(spark):
     normal = statistics.NormalDist()
-    shares = [1e-30, 1e-12, 1e-5, 0.07, 0.075, 0.3, 0.5, 0.6, 0.93, 1 - 1e-9]
-    quantiles = evaluate(spark, normal_quantile("x"), "double", shares)
-    assert quantiles == pytest.approx([normal.inv_cdf(share) for share in shares], rel=1e-14)
-    densities = evaluate(spark, normal_density("x"), "double", quantiles)
-    assert densities == pytest.approx([normal.pdf(z) for z in quantiles], rel=1e-12)
+    tails = [1e-30, 1e-12, 1e-5, 0.07, 0.075, 0.3, 0.5]
+    distances = evaluate(spark, normal_distance("x"), "double", tails)
+    assert distances == pytest.approx([-normal.inv_cdf(tail) for tail in tails], rel=1e-14)
+    densities = evaluate(spark, normal_density("x"), "double", distances)
+    assert densities == pytest.approx([normal.pdf(z) for z in distances], rel=1e-12)
 
 
 def test_snapshots_cross_the_turn_of_the_year():

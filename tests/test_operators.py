@@ -4,7 +4,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 
 import numpy as np
 import pytest
@@ -53,11 +53,11 @@ def largest_share_of_a_task(rows):
     return max(sizes.values()) / sizes.total()
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, hot_keys.MAX_BROADCAST_KEYS])
-def test_hot_and_ordinary_rows_make_up_the_whole(skewed, skewed_rows, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_KEYS", broadcast_limit)
+@pytest.mark.parametrize(("most", "expected"), [(2, {0, 1}), (hot_keys.MAX_HOT_KEYS, {0, 1, None})])
+def test_hot_and_ordinary_rows_make_up_the_whole(skewed, skewed_rows, monkeypatch, most, expected):
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", most)
     ordinary, hot = (part.collect() for part in split_hot_keys(skewed, "key", SMALL_TASK))
-    assert {row.key for row in hot} == {0, 1, None}
+    assert {row.key for row in hot} == expected
     assert Counter(map(tuple, ordinary + hot)) == Counter(skewed_rows)
 
 
@@ -130,8 +130,10 @@ def test_band_edges_must_rise():
 
 def test_histograms_match_numpy(spark):
     series = {"spread": [0.0, 0.05, 2.5, 2.5, 9.99, 10.0], "constant": [4.0, 4.0]}
-    rows = [(name, value) for name, values in series.items() for value in values]
-    bins = sorted(histograms(spark.createDataFrame(rows, "series string, value double")).collect())
+    rows = list(zip_longest(*series.values(), []))
+    table = spark.createDataFrame(rows, "spread double, constant double, unfilled int")
+    bins = sorted(histograms([table]).collect())
+    assert {row.series for row in bins} == set(series)
     for name, values in series.items():
         counts, edges = np.histogram(values)
         own = [row for row in bins if row.series == name]
