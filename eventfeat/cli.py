@@ -58,7 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         purpose = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=purpose.split("\n")[0], description=purpose), job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        _add_options(command, job)
     return parser
 
 

@@ -102,8 +102,8 @@ def snapshot_totals(
 def _row_per_cutoff(lists: DataFrame, cutoffs: Sequence[date], observed_until: date) -> DataFrame:
     totals = [name for name in lists.columns if name not in ("uid", "ahead")]
     label = mask("coalesce(ahead[index], 0)")
-    exploded = lists.selectExpr("*", f"posexplode({array(map(literal, cutoffs))}) AS (index, cutoff)")
-    return exploded.selectExpr(
+    each_cutoff = f"posexplode({array(map(literal, cutoffs))}) AS (index, cutoff)"
+    return lists.selectExpr("*", each_cutoff).selectExpr(
         "cutoff",
         "uid",
         *[f"coalesce({name}[index], 0) AS {name}" for name in totals],

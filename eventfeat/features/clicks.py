@@ -30,7 +30,7 @@ def monthly_hour_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per user and month, by time of day and in all. Also works on a stream."""
     return (
         clicks.where("click_time IS NOT NULL")
-        .selectExpr("uid", f"{month_start('click_time')} AS month_start", "hour(click_time) AS hour")
+        .select("uid", *named(month_start=month_start("click_time"), hour="hour(click_time)"))
         .groupBy("uid", "month_start")
         .agg(*named(_hour_counts(), click_count="count(*)"))
     )

@@ -51,7 +51,11 @@ def order_summary(orders: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 def totals() -> Family:
     """Recency-weighted purchases and spend, and plain spend."""
-    return {"buy_weight": "total_weight", "real_buy_weight": "weighted_pay", "real_pay": "total_pay"}
+    return {
+        "buy_weight": "total_weight",
+        "real_buy_weight": "weighted_pay",
+        "real_pay": "total_pay",
+    }
 
 
 def discount_share() -> Family:

@@ -29,8 +29,7 @@ def count_distinct_small(column: str, largest: int) -> Sql:
     Each value sets one bit of a fixed-size mask. Unlike `count(DISTINCT ...)`, this combines on
     the map side next to other aggregates and costs no shuffle of its own.
     """
-    masks = [
-        f"if({column} >= {low} AND {column} < {low + WORD_BITS}, shiftleft(1L, {column} - {low}), 0)"
-        for low in range(0, largest + 1, WORD_BITS)
-    ]
+    bit = f"shiftleft(1L, {column} % {WORD_BITS})"
+    words = range(largest // WORD_BITS + 1)
+    masks = [f"if({column} DIV {WORD_BITS} = {word}, {bit}, 0)" for word in words]
     return total(f"bit_count(bit_or({mask}))" for mask in masks)

@@ -87,10 +87,9 @@ def normal_distance(tail: Sql) -> Sql:
     That is the absolute value of the quantile, accurate to about 16 digits.
     """
     inner, depth = f"(0.5D - ({tail}))", f"sqrt(-ln({tail}))"
-    return f"""CASE
-        WHEN {inner} <= 0.425D THEN {inner} * {_rational(f"(0.180625D - {inner} * {inner})", *CENTRE)}
-        WHEN {depth} <= 5 THEN {_rational(f"({depth} - 1.6D)", *NEAR_TAIL)}
-        ELSE {_rational(f"({depth} - 5)", *FAR_TAIL)} END"""
+    centre = _rational(f"(0.180625D - {inner} * {inner})", *CENTRE)
+    near, far = _rational(f"({depth} - 1.6D)", *NEAR_TAIL), _rational(f"({depth} - 5)", *FAR_TAIL)
+    return f"if({inner} <= 0.425D, {inner} * {centre}, if({depth} <= 5, {near}, {far}))"
 
 
 def _rational(x: Sql, numerator: Sequence[float], denominator: Sequence[float]) -> Sql:
@@ -99,4 +98,6 @@ def _rational(x: Sql, numerator: Sequence[float], denominator: Sequence[float])
 
 def _polynomial(x: Sql, coefficients: Sequence[float]) -> Sql:
     constant, *higher = coefficients
-    return f"({literal(constant)} + {x} * {_polynomial(x, higher)})" if higher else literal(constant)
+    if not higher:
+        return literal(constant)
+    return f"({literal(constant)} + {x} * {_polynomial(x, higher)})"

@@ -80,14 +80,8 @@ def group_stats(
         sum=f"sum({value})",
         median=f"avg(if(2 * place - size IN (0, 1, 2), {value}, NULL))",
     )
-    stats = (
-        ordinary.repartition(key)
-        .selectExpr(
-            "*", f"row_number() OVER ({in_order}) AS place", f"count(*) OVER ({whole_group}) AS size"
-        )
-        .groupBy(key, part)
-        .agg(*measures)
-    )
+    ranks = named(place=f"row_number() OVER ({in_order})", size=f"count(*) OVER ({whole_group})")
+    stats = ordinary.repartition(key).select("*", *ranks).groupBy(key, part).agg(*measures)
     if hot is None:
         return stats
     return stats.unionByName(large_group_stats(hot, [key, part], value, {"median": 0.5}))

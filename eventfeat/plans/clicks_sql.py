@@ -24,7 +24,8 @@ CLICK_TIMELINE = """
 LAST_CLICK = f"""
     SELECT uid, click_time, pid, param FROM {HISTORY}
     QUALIFY row_number() OVER (
-        PARTITION BY uid ORDER BY click_time DESC, pid DESC NULLS LAST, param DESC NULLS LAST) = 1"""
+        PARTITION BY uid ORDER BY click_time DESC, pid DESC NULLS LAST, param DESC NULLS LAST
+    ) = 1"""
 
 CLICK_VOCABULARY = f"""
     SELECT field, code, pos, count(*) FILTER ({IN_TRAINING}) AS train_clicks,
@@ -42,7 +43,8 @@ CLICK_CATEGORY_SHARES = f"""
 
 CLICK_CADENCE = f"""
     SELECT uid, min(weeks) AS last_click_interval,
-        if(count(*) = 1, 13 - min(weeks), (max(weeks) - min(weeks)) / (count(*) - 1)) AS per_interval,
+        if(count(*) = 1, 13 - min(weeks), (max(weeks) - min(weeks)) / (count(*) - 1))
+            AS per_interval,
         per_interval - last_click_interval AS exceed_interval,
         if(count(*) = 1, 13 - min(weeks), (max(weeks) - min(weeks)) / count(*) - 1)
             AS per_interval_as_written,

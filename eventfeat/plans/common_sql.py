@@ -35,7 +35,8 @@ def per_hour_bucket(template: str, time: str) -> str:
     """A column per time of day, from a template with the fields `events` and `code`."""
     return ", ".join(
         template.format(
-            events=f"count(*) FILTER (hour({time}) BETWEEN {hour} AND {hour + 3})", code=f"{code:02d}"
+            events=f"count(*) FILTER (hour({time}) BETWEEN {hour} AND {hour + 3})",
+            code=f"{code:02d}",
         )
         for code, hour in enumerate(FIRST_HOURS, start=1)
     )
@@ -50,14 +51,16 @@ def histograms(values: str, count_name: str) -> str:
     return f"""
         WITH points AS (SELECT series, value::DOUBLE AS x FROM ({values}) WHERE value IS NOT NULL),
         bounds AS (
-            SELECT series, if(min(x) = max(x), 0.5, 0) AS pad, min(x) - pad AS lo, max(x) + pad AS hi
+            SELECT series, if(min(x) = max(x), 0.5, 0) AS pad,
+                min(x) - pad AS lo, max(x) + pad AS hi
             FROM points GROUP BY series),
         counts AS (
             SELECT series, least(floor(10 * (x - lo) / (hi - lo)), 9) AS bin, count(*) AS n
             FROM points JOIN bounds USING (series) GROUP BY ALL)
         SELECT series, bin::INT AS bin, lo + bin * (hi - lo) / 10 AS bin_lo,
             lo + (bin + 1) * (hi - lo) / 10 AS bin_hi, coalesce(n, 0) AS {count_name}
-        FROM (SELECT *, unnest(range(10)) AS bin FROM bounds) LEFT JOIN counts USING (series, bin)"""
+        FROM (SELECT *, unnest(range(10)) AS bin FROM bounds)
+        LEFT JOIN counts USING (series, bin)"""
 
 
 LOAN_AMOUNTS = f"(SELECT *, {amount('loan_amount')} AS amount FROM t_loan)"
@@ -73,4 +76,5 @@ ALL_EVENTS = """(
     UNION ALL SELECT 't_click', uid, click_time FROM t_click
     UNION ALL SELECT 't_order', uid, buy_time FROM t_order)"""
 
-BAND_END = "CASE WHEN days BETWEEN 1 AND 3 THEN 3 WHEN days BETWEEN 4 AND 84 THEN ceil(days / 7) * 7 END"
+BAND_END = """CASE
+    WHEN days BETWEEN 1 AND 3 THEN 3 WHEN days BETWEEN 4 AND 84 THEN ceil(days / 7) * 7 END"""

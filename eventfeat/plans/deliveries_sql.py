@@ -41,11 +41,13 @@ def feed_lines(feed: str, files: str = "t_csv_file") -> str:
     return rf"""(
         SELECT file_id, feed, delivered_at, line_no, line_text, {values},
             CASE WHEN len(fields) <> len(header) THEN 'field_count'
-                WHEN uid_text IS NULL THEN 'missing_uid' WHEN {invalid} THEN 'bad_value' END AS reason
+                WHEN uid_text IS NULL THEN 'missing_uid'
+                WHEN {invalid} THEN 'bad_value' END AS reason
         FROM (
             SELECT *, {_fields("line_text")} AS fields, {texts}
             FROM (
-                SELECT file_id, feed, delivered_at, {_fields("ltrim(lines[1], chr(65279))")} AS header,
+                SELECT file_id, feed, delivered_at,
+                    {_fields("ltrim(lines[1], chr(65279))")} AS header,
                     generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line_text
                 FROM (
                     SELECT *, string_split_regex(csv_text, '\r?\n') AS lines

@@ -1,4 +1,4 @@
-"""Jobs that train, judge and apply the borrowing model.
+"""Jobs that train, assess and apply the borrowing model.
 
 They share saved matrices and models, so whichever runs first does the fitting for the others.
 """
@@ -91,10 +91,9 @@ def cv_rmse(
     """
     models = _forecaster(spark, data_dir, snapshot, work_dir, settings).models()
     best = models.read(CURVES).where("is_best").withColumnRenamed("boost_round", "best_round")
-    return (
-        fold_errors(models.read(HELD_OUT))
-        .join(best, "fold")
-        .select("fold", "users", "held_out_users", "best_round", "rmse", "baseline_rmse", "mean_rmse")
+    folds = fold_errors(models.read(HELD_OUT)).join(best, "fold")
+    return folds.select(
+        "fold", "users", "held_out_users", "best_round", "rmse", "baseline_rmse", "mean_rmse"
     )
 
 

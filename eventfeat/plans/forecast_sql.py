@@ -18,6 +18,8 @@ def _shares(field: str) -> str:
     return f"list_resize(coalesce({field}_shares, []), {size})"
 
 
+_LEADING_CLICK_COLUMNS = "uid, interval_weight, pid_shares, param_shares"
+
 MODEL_INPUT = f"""
     SELECT uid, list_transform(
             account || loans || orders || [interval_weight] || {_shares("pid")}
@@ -27,8 +29,7 @@ MODEL_INPUT = f"""
     FROM {_values(tables.USER_FEATURES, "account", "uid, day")}
     JOIN {_values(tables.LOAN_FEATURES, "loans")} USING (uid)
     JOIN {_values(tables.ORDER_FEATURES, "orders")} USING (uid)
-    JOIN {_values(tables.CLICK_FEATURES, "clicks", "uid, interval_weight, pid_shares, param_shares")}
-        USING (uid)
+    JOIN {_values(tables.CLICK_FEATURES, "clicks", _LEADING_CLICK_COLUMNS)} USING (uid)
     JOIN {_values(tables.LOAN_BAND_FEATURES, "bands")} USING (uid)
     LEFT JOIN ({tables.CLICK_FEATURES}) USING (uid)
     LEFT JOIN ({tables.LABEL_TABLE}) USING (uid)"""

@@ -75,7 +75,8 @@ def monthly_snapshot_roll(
 
 def _changes(saved: DataFrame, fresh: DataFrame) -> DataFrame:
     """The upserts and deletes that turn one per-user table into another."""
-    before, after = saved.selectExpr("uid", "true AS before"), fresh.selectExpr("*", "true AS after")
+    before = saved.selectExpr("uid", "true AS before")
+    after = fresh.selectExpr("*", "true AS after")
     outcome = "if(isnull(before), 'inserted', if(isnull(after), 'deleted', 'updated'))"
     return before.join(after, "uid", "full").selectExpr(
         "uid", f"{outcome} AS outcome", *fresh.columns[1:], f"isnull(after) AS {DELETED}"

@@ -55,7 +55,8 @@ LOAN_HOUR_SHARES = f"""
     FROM {HISTORY} GROUP BY uid"""
 
 LOAN_CADENCE = f"""
-    SELECT uid, min(weeks) AS diff_week, coalesce(avg(gap), 13 - min(weeks)) AS per_loan_time_interval,
+    SELECT uid, min(weeks) AS diff_week,
+        coalesce(avg(gap), 13 - min(weeks)) AS per_loan_time_interval,
         diff_week - per_loan_time_interval AS exceed_per_interval
     FROM (
         SELECT uid, weeks, weeks - lag(weeks) OVER (PARTITION BY uid ORDER BY weeks) AS gap

@@ -49,6 +49,7 @@ RANK_CURVES = """
 CREDIT_LIMIT_TIERS = f"""
     SELECT credit_limit, count(*) AS users, min(place) - 1 AS users_below
     FROM (
-        SELECT {decoded("credit_limit")} AS credit_limit, rank() OVER (ORDER BY credit_limit) AS place
-        FROM t_user WHERE credit_limit IS NOT NULL)
+        SELECT *, rank() OVER (ORDER BY credit_limit) AS place
+        FROM (SELECT {decoded("credit_limit")} AS credit_limit FROM t_user)
+        WHERE credit_limit IS NOT NULL)
     GROUP BY credit_limit"""

@@ -40,7 +40,7 @@ def label_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted label against normal quantiles with a fitted line, to judge how normal it is."""
+    """The sorted label against normal quantiles with a fitted line, to see how normal it is."""
     return normal_qq(read_table(spark, data_dir, LOAN_SUMS), "loan_sum")
 
 

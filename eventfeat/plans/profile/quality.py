@@ -59,7 +59,9 @@ def join_coverage(
         if name in EVENT_TIMES:
             rows = rows.where(snapshot.in_history(EVENT_TIMES[name]))
         sightings.append(rows.selectExpr("uid", f"{1 << bit} AS source"))
-    flags = {flag: f"bit_get(sources, {bit}) = 1" for bit, flag in enumerate(COVERAGE_FLAGS.values())}
+    flags = {
+        flag: f"bit_get(sources, {bit}) = 1" for bit, flag in enumerate(COVERAGE_FLAGS.values())
+    }
     return (
         union_all(sightings)
         .groupBy("uid")

@@ -21,7 +21,8 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable[object]) -> None:
         """Make `rows` the content of the listed partitions, and leave all others as they are."""
-        with self.log.commit(partitions=sorted(map(str, partitions)), columns=rows.columns) as draft:
+        names = sorted(map(str, partitions))
+        with self.log.commit(partitions=names, columns=rows.columns) as draft:
             draft.write(rows, partition_by=[self.column])
 
     def read(self) -> DataFrame:

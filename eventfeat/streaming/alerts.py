@@ -59,7 +59,7 @@ def _ledger_entries(loans: DataFrame) -> DataFrame:
 
 
 def _same_months(ledger: DataFrame, entries: DataFrame) -> DataFrame:
-    """The ledger rows of the user-months in `entries`. Listing the months lets Parquet skip data."""
+    """The ledger rows of the user-months in `entries`. Naming the months prunes the scan."""
     months = entries.selectExpr("collect_set(month_start)").first()[0]
     touched = entries.select(*USER_MONTH).distinct()
     return ledger.where(is_in("month_start", months)).join(touched, USER_MONTH, "left_semi")

@@ -147,7 +147,7 @@ ODD_FIELDS = [
 
 
 def awkward_tables(seed: int = 7) -> Tables:
-    """Random tables full of nulls, repeats, ties and edge cases; `HOT_UID` has a third of each log."""
+    """Random tables with nulls, repeats, ties and edge cases. A third of events are `HOT_UID`'s."""
     draw = random.Random(seed)
 
     def maybe(value):
@@ -161,6 +161,9 @@ def awkward_tables(seed: int = 7) -> Tables:
             return draw.choice(EDGE_TIMES)
         return at("2016-08-01") + timedelta(seconds=draw.randrange(122 * 86400))
 
+    def day():
+        return maybe(time().date())
+
     def money():
         return maybe(masked(draw.choice([0, 100, 500, 500, 1000, draw.randrange(5**12)])))
 
@@ -171,10 +174,10 @@ def awkward_tables(seed: int = 7) -> Tables:
         return rows + draw.sample(rows, len(rows) // 10)
 
     makers = {
-        USERS: lambda who: (who, code(18, 30, 72), code(0, 1, 2), maybe(time().date()), money()),
+        USERS: lambda who: (who, code(18, 30, 72), code(0, 1, 2), day(), money()),
         LOANS: lambda who: (who, maybe(time()), money(), code(1, 1, 3, 6, 12, 0, -1, 2, 24)),
         CLICKS: lambda who: (who, maybe(time()), code(1, 2, 3, -4), code(0, 0, 5, 42)),
-        ORDERS: lambda who: (who, maybe(time().date()), money(), code(1, 2, 0, -1, 3000), code(1, 2), money()),
+        ORDERS: lambda who: (who, day(), money(), code(1, 2, 0, -1, 3000), code(1, 2), money()),
         LOAN_SUMS: lambda who: (who, 11, money()),
     }
     tables = {

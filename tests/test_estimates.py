@@ -45,7 +45,8 @@ def test_percentiles(spark, data_dir):
             sql = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY ALL"
             values = [value for (value,) in exact(sql, data_dir)]
             rows = [row for row in found if row.series == column]
-            assert [(row.pct, row.n) for row in rows] == [(pct, len(values)) for pct in range(1, 100)]
+            assert [row.pct for row in rows] == list(range(1, 100))
+            assert {row.n for row in rows} == {len(values)}
             assert [row.value for row in rows] == sorted(row.value for row in rows)
             for _, pct, size, value in rows:
                 below, up_to = bisect_left(values, value), bisect_right(values, value)

@@ -67,8 +67,9 @@ def test_boosting_outlasts_its_first_horizon_and_keeps_the_best_trees(spark):
     """The held-out label leans less on the second feature, so fitting it fully does harm."""
 
     def examples(second_weight):
-        rows = spark.range(0, 200, 1, 1).selectExpr("double(id % 2) AS a", "double(id DIV 100) AS b")
-        rows = rows.selectExpr("array(a, b) AS features", f"4 * a + {second_weight} * (b - 0.5D) AS label")
+        label = f"4 * a + {second_weight} * (b - 0.5D) AS label"
+        rows = spark.range(0, 200, 1, 1).selectExpr("id % 2 AS a", "id DIV 100 AS b")
+        rows = rows.selectExpr("array(double(a), double(b)) AS features", label)
         return rows.withColumn("features", array_to_vector("features"))
 
     settings = ModelSettings(max_depth=1, row_share=1, feature_share=1, patience=2)
@@ -122,7 +123,8 @@ def test_feature_names_are_recorded_in_order(spark, example_dir):
 
 def test_held_out_predictions_beat_the_mean_without_leaking(spark, shop_dir, run):
     rows = run(forecast.held_out_predictions)
-    assert sorted(row[:2] for row in rows) == sorted(forecast.assign_folds(spark, shop_dir).collect())
+    folds = forecast.assign_folds(spark, shop_dir).collect()
+    assert sorted(row[:2] for row in rows) == sorted(folds)
     error = rmse((row.pred, row.label) for row in rows)
     assert 0.5 < error / pstdev(row.label for row in rows) < 0.95
 

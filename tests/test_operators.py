@@ -27,7 +27,7 @@ SMALL_TASK = 50
 
 @pytest.fixture(scope="module")
 def skewed_rows():
-    """Key 0 has many distinct values, key 1 one row many times over, and the null key is hot too."""
+    """Three hot keys: 0 with many distinct values, 1 with one row many times over, and null."""
     draw = random.Random(3)
 
     def rows(count, keys):
@@ -152,7 +152,8 @@ def test_normal_plot_matches_brute_force(spark, size):
     shares = [(place - 0.3175) / (size + 0.365) for place in range(1, size + 1)]
     shares[0], shares[-1] = 1 - 0.5 ** (1 / size), 0.5 ** (1 / size)
     quantiles = [statistics.NormalDist().inv_cdf(share) for share in shares]
-    line = (*statistics.linear_regression(quantiles, values), statistics.correlation(quantiles, values))
+    slope, intercept = statistics.linear_regression(quantiles, values)
+    line = (slope, intercept, statistics.correlation(quantiles, values))
 
     rows = spark.createDataFrame([(value,) for value in [None, *reversed(values)]], "x double")
     found = sorted(normal_qq(rows, "x").collect())
@@ -169,9 +170,9 @@ def test_normal_plot_has_no_line_without_two_different_values(spark, size):
 
 
 def test_threshold_is_reached_where_the_running_total_says(spark):
-    draw = random.Random(5)
+    draw, start = random.Random(5), at("2016-10-14")
     events = [
-        (draw.randrange(30), at("2016-10-14") + timedelta(hours=draw.randrange(96)), draw.randrange(4))
+        (draw.randrange(30), start + timedelta(hours=draw.randrange(96)), draw.randrange(4))
         for _ in range(600)
     ]
     limits = {key: draw.choice([0, 1, 12, 30, 1000, None]) for key in range(28)}

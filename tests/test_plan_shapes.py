@@ -64,7 +64,7 @@ def test_scans_and_shuffles(spark, awkward_dir, plan_of, name):
         (loan_term_shares, "uid:bigint,loan_time:timestamp_ntz,plannum:int"),
     ],
 )
-def test_a_single_family_reads_only_its_columns_and_months(spark, example_dir, plan_of, job, columns):
+def test_a_family_reads_only_its_columns_and_months(spark, example_dir, plan_of, job, columns):
     plan = plan_of(job(spark, example_dir))
     assert f"ReadSchema: struct<{columns}>" in plan
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(.*2016-08-01.*LessThan\(.*2016-11-01", plan)
+    assert re.search("PushedFilters: .*GreaterThanOrEqual.*2016-08-01.*LessThan.*2016-11-01", plan)
