@@ -62,8 +62,8 @@ def snapshot_totals(
     """
     start, last = min(at.start for at in snapshots), max(at.cutoff for at in snapshots)
 
-    def plain(time: str, value: Sql) -> Sql:
-        return array(f"sum(if({at.in_history(time)}, {value}, 0))" for at in snapshots)
+    def plain(time: str, value: Sql, spans: Sequence[Snapshot] = snapshots) -> Sql:
+        return array(f"sum(if({at.in_history(time)}, {value}, 0))" for at in spans)
 
     def weighted(time: str, value: Sql) -> Sql:
         ages = {at: nearest_weeks(f"age_days - {(last - at.cutoff).days}") for at in snapshots}
@@ -81,7 +81,7 @@ def snapshot_totals(
         "loan_time",
         loan_amount=plain("loan_time", "amount"),
         loan_weight=weighted("loan_time", "amount"),
-        ahead=array(f"sum(if({at.in_label_month('loan_time')}, amount, 0))" for at in snapshots),
+        ahead=plain("loan_time", "amount", [at.label_month for at in snapshots]),
     )
     clicking = per_user(
         clicks.selectExpr("*", f"{age_days('click_time', last)} AS age_days"),

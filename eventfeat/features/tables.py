@@ -79,11 +79,11 @@ class FeatureTables:
 
         def write(draft: Draft) -> None:
             if codes is None:
-                draft.facts["codes"] = fit_vocabulary(self.inputs.table(CLICKS), snapshot)
+                draft.facts["codes"] = fit_vocabulary(self.inputs.table(CLICKS, snapshot), snapshot)
             else:
                 draft.facts["codes"] = collect_vocabulary(codes)
 
-        definition = self.definition([CLICKS], snapshot)
+        definition = self._definition([CLICKS], snapshot)
         return self.store.fetch("click_vocabulary", definition, write).facts["codes"]
 
     def labels(self) -> Saved:
@@ -114,7 +114,7 @@ class FeatureTables:
         stages = self._run(self._feature_builders(snapshot, vocabulary), together=True)
         return self._matrix("scoring_matrix", [stages[name] for name in FEATURE_STAGES])
 
-    def definition(self, sources: Sequence[str], snapshot: Snapshot) -> dict[str, Any]:
+    def _definition(self, sources: Sequence[str], snapshot: Snapshot) -> dict[str, Any]:
         """What identifies a result that is computed from the given inputs at a snapshot."""
         return {"inputs": self.inputs.versions(*sources), **asdict(snapshot)}
 
@@ -126,11 +126,12 @@ class FeatureTables:
         snapshot: Snapshot,
         **settings: Any,
     ) -> Saved:
-        return self.store.table(
-            name,
-            {**self.definition(sources, snapshot), **settings},
-            lambda: build(*map(self.inputs.table, sources), snapshot, **settings),
-        )
+        def build_from_sources() -> DataFrame:
+            tables = [self.inputs.table(source, snapshot) for source in sources]
+            return build(*tables, snapshot, **settings)
+
+        definition = {**self._definition(sources, snapshot), **settings}
+        return self.store.table(name, definition, build_from_sources)
 
     def _feature_builders(
         self, snapshot: Snapshot, vocabulary: Vocabulary | None

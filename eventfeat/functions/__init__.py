@@ -24,7 +24,7 @@ def named(expressions: Mapping[str, Sql] | None = None, **more: Sql) -> list[Col
 def literal(value: int | float | str | date) -> Sql:
     """A Python value as a SQL literal. Floats become doubles rather than decimals."""
     if isinstance(value, date):
-        return f"DATE '{value:%Y-%m-%d}'"
+        return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return f"{value!r}D" if isinstance(value, float) else str(value)

@@ -27,6 +27,11 @@ def one_hot(column: str, codes: Iterable[int]) -> dict[str, Sql]:
     return {f"{column}_{code}": f"int({column} <=> {code})" for code in codes}
 
 
+def nulls_last_key(values: Iterable[Sql]) -> Sql:
+    """A struct that sorts by the values in turn with nulls last; a plain one puts them first."""
+    return f"struct({', '.join(f'isnull({value}), {value}' for value in values)})"
+
+
 def count_present(values: Iterable[Sql]) -> Sql:
     """How many of the values are not null."""
     return total(f"int(isnotnull({value}))" for value in values)

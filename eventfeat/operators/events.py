@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from eventfeat.functions import named
+from eventfeat.functions.rowwise import nulls_last_key
 
 
 def first_event(events: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per key, the `order` columns of the row that is least by them. Nulls lose to any value."""
-    nulls_last = ", ".join(f"isnull({name}), {name}" for name in order)
-    least = events.groupBy(key).agg(*named(event=f"min(struct({nulls_last}))"))
+    least = events.groupBy(key).agg(*named(event=f"min({nulls_last_key(order)})"))
     return least.selectExpr(key, *[f"event.{name}" for name in order])
 
 

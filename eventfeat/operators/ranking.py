@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfeat.functions import Sql, named
+from eventfeat.functions import Sql, named, struct
+from eventfeat.functions.rowwise import nulls_last_key
 from eventfeat.operators.hot_keys import ROWS_PER_TASK, split_hot_keys
 from eventfeat.session import checkpoint, shuffle_partitions
 
@@ -85,18 +86,15 @@ def number_within_key(
     )
 
 
-def leading_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first `count` rows in the given order, numbered from 1 as `place`.
+def leading_rows(rows: DataFrame, order: Sequence[Sql], count: int) -> DataFrame:
+    """The first `count` rows by the `order` expressions, numbered from 1 as `place`.
 
-    Each task keeps only its own best rows, so the window sees `count` rows at most.
+    Each task keeps only its own best rows, so no more than `count` are ever listed together.
     """
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
-
-
-def first_rows(rows: DataFrame, count: int) -> DataFrame:
-    """A repeatable preview: the first `count` rows when sorted by all columns in turn."""
-    return leading_rows(rows, [F.asc_nulls_last(name) for name in rows.columns], count)
+    best = rows.orderBy(*[F.asc_nulls_last(F.expr(sql)) for sql in order]).limit(count)
+    listed = f"sort_array(collect_list({struct(rank=nulls_last_key(order), row='struct(*)')}))"
+    numbered = best.selectExpr(f"posexplode({listed}) AS (index, entry)")
+    return numbered.selectExpr("index + 1 AS place", "entry.row.*")
 
 
 def _window(partition: Sequence[str], order: Sequence[str]) -> Sql:

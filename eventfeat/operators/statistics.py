@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventfeat.functions import Sql, literal, named
 from eventfeat.operators.hot_keys import ROWS_PER_TASK, split_hot_keys
@@ -24,8 +25,9 @@ def large_group_stats(
 ) -> DataFrame:
     """Count, sum, mean, min, max, sample std and the named quantiles of non-null values.
 
-    Meant for groups as large as a whole column. The input is read once; everything else is
-    derived from its distinct values and their counts. Quantiles interpolate linearly.
+    Groups may be as large as a whole column, but the caller must bound their number: a row per
+    group is broadcast. The input is read once; everything else is derived from its distinct values
+    and their counts. Quantiles interpolate linearly.
     """
     runs = sorted_runs(rows.where(f"{value} IS NOT NULL"), keys, [value])
     # Structs compare null fields as equal, so groups with a null key keep their totals.
@@ -38,7 +40,7 @@ def large_group_stats(
         max=f"max({value})",
         std=f"sqrt(try_divide(sum(copies * pow({value} - sum / count, 2)), count - 1))",
     )
-    return runs.join(totals, "group_id").groupBy(*keys, "count", "sum").agg(*stats)
+    return runs.join(F.broadcast(totals), "group_id").groupBy(*keys, "count", "sum").agg(*stats)
 
 
 def describe(values: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -64,8 +66,9 @@ def group_stats(
 ) -> DataFrame:
     """The `GROUP_STATS` of the non-null values per `key` and `part`; `std` is null for one value.
 
-    Meant for very many keys of which a few may be huge. Ordinary keys are shuffled once, by
-    `key` alone, so that a later step per key needs no further shuffle.
+    Meant for very many keys and a fixed handful of parts. Ordinary keys are shuffled once, by `key`
+    alone, so that a later step per key needs no further shuffle. The few hot keys, whose number
+    is bounded, are treated as large groups.
     """
     present = rows.select(key, part, value).where(f"{value} IS NOT NULL")
     ordinary, hot = split_hot_keys(present, key, rows_per_task)

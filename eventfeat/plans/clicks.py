@@ -31,7 +31,7 @@ def last_click(
     spark: SparkSession, data_dir: str, snapshot: Snapshot = DEFAULT_SNAPSHOT
 ) -> DataFrame:
     """Each user's latest click in the history; ties go to the higher page, then parameter."""
-    history = read_table(spark, data_dir, CLICKS).where(snapshot.in_history("click_time"))
+    history = read_table(spark, data_dir, CLICKS, snapshot).where(snapshot.in_history("click_time"))
     return last_event(history, "uid", CLICK_ORDER)
 
 
@@ -46,7 +46,7 @@ def click_vocabulary(
     `pos` is a code's place in its field's list, and null for a code unseen in training.
     """
     tables = FeatureTables.open(spark, data_dir, work_dir)
-    log = tables.inputs.table(CLICKS)
+    log = tables.inputs.table(CLICKS, snapshot, snapshot.shifted(1))
     counts = checkpoint(code_clicks(log, train_clicks=snapshot, score_clicks=snapshot.shifted(1)))
     tables.vocabulary(snapshot, counts.where("train_clicks > 0"))
     known_so_far = "count_if(train_clicks > 0) OVER (PARTITION BY field ORDER BY code)"
@@ -58,7 +58,7 @@ def click_category_shares(
     spark: SparkSession, data_dir: str, snapshot: Snapshot = DEFAULT_SNAPSHOT
 ) -> DataFrame:
     """Each user's page and parameter shares a month after `snapshot`, under its code lists."""
-    log = read_table(spark, data_dir, CLICKS)
+    log = read_table(spark, data_dir, CLICKS, snapshot, snapshot.shifted(1))
     return clicks.clicked_code_shares(log, snapshot.shifted(1), fit_vocabulary(log, snapshot))
 
 
@@ -92,4 +92,4 @@ def click_recency(
 
 
 def _click_summary(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> DataFrame:
-    return clicks.click_summary(read_table(spark, data_dir, CLICKS), snapshot)
+    return clicks.click_summary(read_table(spark, data_dir, CLICKS, snapshot), snapshot)

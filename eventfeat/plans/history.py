@@ -38,10 +38,14 @@ def snapshot_backfill(
     null. Only the snapshots of `cutoffs` are replaced, and all saved ones are returned.
     """
     cutoffs = sorted(set(cutoffs or [snapshot.shifted(step).cutoff for step in BACKFILL_MONTHS]))
+    inputs, snapshots = Inputs(spark, data_dir), [Snapshot(day, snapshot.months) for day in cutoffs]
     totals = snapshot_totals(
-        *map(Inputs(spark, data_dir).table, (USERS, LOANS, CLICKS, ORDERS)),
-        snapshots=[Snapshot(cutoff, snapshot.months) for cutoff in cutoffs],
-        observed_until=snapshot.shifted(1).cutoff,
+        inputs.table(USERS),
+        inputs.table(LOANS, *[at.with_label_month for at in snapshots]),
+        inputs.table(CLICKS, *snapshots),
+        inputs.table(ORDERS, *snapshots),
+        snapshots,
+        observed_until=snapshot.label_month.cutoff,
     )
     table = PartitionedTable(job_folder(spark, work_dir, "snapshot_backfill"), "cutoff")
     table.replace(totals, cutoffs)
@@ -60,16 +64,18 @@ def monthly_snapshot_roll(
     `updated` or `deleted`. Repeating a move on the same input writes nothing.
     """
     inputs, target = Inputs(spark, data_dir), snapshot.shifted(1)
-    orders = inputs.table(ORDERS)
     table = KeyedTable(job_folder(spark, work_dir, "monthly_snapshot_roll"), ["uid"])
 
     def state_at(at: Snapshot) -> dict[str, object]:
         return {"cutoff": str(at.cutoff), "months": at.months, "inputs": inputs.versions(ORDERS)}
 
+    def features_at(at: Snapshot) -> DataFrame:
+        return order_features(inputs.table(ORDERS, at), at)
+
     if not table.exists:
-        table.upsert(order_features(orders, snapshot), **state_at(snapshot))
+        table.upsert(features_at(snapshot), **state_at(snapshot))
     if table.log.facts != state_at(target) or not table.log.latest.has(CHANGES):
-        table.upsert(_changes(table.read(), order_features(orders, target)), **state_at(target))
+        table.upsert(_changes(table.read(), features_at(target)), **state_at(target))
     return table.log.latest.read(CHANGES).drop(DELETED)
 
 

@@ -23,7 +23,7 @@ def first_loan(
     spark: SparkSession, data_dir: str, snapshot: Snapshot = DEFAULT_SNAPSHOT
 ) -> DataFrame:
     """Each borrower's earliest loan in the history; ties go to the lower amount, then term."""
-    history = read_table(spark, data_dir, LOANS).where(snapshot.in_history("loan_time"))
+    history = read_table(spark, data_dir, LOANS, snapshot).where(snapshot.in_history("loan_time"))
     earliest = first_event(history, "uid", ["loan_time", "loan_amount", "plannum"])
     amount = unmask_or_zero("loan_amount")
     return earliest.selectExpr("uid", "loan_time", f"{amount} AS amount", "plannum")
@@ -33,7 +33,7 @@ def loan_totals(
     spark: SparkSession, data_dir: str, snapshot: Snapshot = DEFAULT_SNAPSHOT
 ) -> DataFrame:
     """Total, recency-weighted and per-active-month borrowing of each borrower."""
-    return loans.loan_totals(read_table(spark, data_dir, LOANS), snapshot)
+    return loans.loan_totals(read_table(spark, data_dir, LOANS, snapshot), snapshot)
 
 
 def loan_month_averages(
@@ -108,9 +108,9 @@ def first_loan_delay(
 
 
 def _loan_summary(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> DataFrame:
-    return loans.loan_summary(read_table(spark, data_dir, LOANS), snapshot)
+    return loans.loan_summary(read_table(spark, data_dir, LOANS, snapshot), snapshot)
 
 
 def _account_summary(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> DataFrame:
-    log, users = read_table(spark, data_dir, LOANS), read_table(spark, data_dir, USERS)
+    log, users = read_table(spark, data_dir, LOANS, snapshot), read_table(spark, data_dir, USERS)
     return loans.account_summary(log, users, snapshot)

@@ -18,7 +18,7 @@ def order_net_payment(
     spark: SparkSession, data_dir: str, snapshot: Snapshot = DEFAULT_SNAPSHOT
 ) -> DataFrame:
     """Each purchase line of the history with real money and what was really paid for it."""
-    return orders.order_history(read_table(spark, data_dir, ORDERS), snapshot)
+    return orders.order_history(read_table(spark, data_dir, ORDERS, snapshot), snapshot)
 
 
 def order_totals(
@@ -73,4 +73,4 @@ def category_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _order_summary(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> DataFrame:
-    return orders.order_summary(read_table(spark, data_dir, ORDERS), snapshot)
+    return orders.order_summary(read_table(spark, data_dir, ORDERS, snapshot), snapshot)

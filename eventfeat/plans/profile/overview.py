@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventfeat.functions import named
 from eventfeat.functions.times import month_start
 from eventfeat.operators.compare import column_counts
-from eventfeat.operators.ranking import first_rows, leading_rows
+from eventfeat.operators.ranking import leading_rows
 from eventfeat.operators.reshape import union_labelled
 from eventfeat.sources.inputs import Inputs, read_table
 from eventfeat.sources.schemas import CLICKS, EVENT_TIMES, FEEDS, LOANS, ORDERS, USERS
@@ -25,7 +24,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_preview(spark: SparkSession, data_dir: str, count: int = SHOWN_ROWS) -> DataFrame:
     """The first rows of the loan log, in an order that does not depend on how it is stored."""
-    return first_rows(read_table(spark, data_dir, LOANS), count)
+    loans = read_table(spark, data_dir, LOANS)
+    return leading_rows(loans, loans.columns, count)
 
 
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def clicks_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_users(spark: SparkSession, data_dir: str, count: int = SHOWN_ROWS) -> DataFrame:
     """The users with the most clicks and those with the most loans; ties go to the lower uid."""
-    inputs, busiest_first = Inputs(spark, data_dir), [F.desc("row_count"), F.asc("uid")]
+    inputs, busiest_first = Inputs(spark, data_dir), ["-row_count", "uid"]
     leaders = {
         log: leading_rows(_rows_per(inputs.table(log), "uid"), busiest_first, count)
         for log in (CLICKS, LOANS)

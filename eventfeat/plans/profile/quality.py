@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventfeat.features.loans import TERMS
 from eventfeat.functions import Sql, is_in, named
-from eventfeat.functions.times import within
 from eventfeat.operators.reshape import union_all, union_labelled
 from eventfeat.snapshot import DEFAULT_SNAPSHOT, Snapshot
 from eventfeat.sources.inputs import Inputs
@@ -36,7 +35,7 @@ def input_validation(
         others = [column for column in log.columns if column != time]
         checks = {
             "null_time": f"{time} IS NULL",
-            "outside_span": f"NOT {within(time, snapshot.start, snapshot.shifted(1).cutoff)}",
+            "outside_span": f"NOT {snapshot.with_label_month.in_history(time)}",
             "null_value": " OR ".join(f"{column} IS NULL" for column in others),
         }
         if name == LOANS:
@@ -55,7 +54,7 @@ def join_coverage(
     inputs = Inputs(spark, data_dir)
     sightings = []
     for bit, name in enumerate(COVERAGE_FLAGS):
-        rows = inputs.table(name)
+        rows = inputs.table(name, snapshot)
         if name in EVENT_TIMES:
             rows = rows.where(snapshot.in_history(EVENT_TIMES[name]))
         sightings.append(rows.selectExpr("uid", f"{1 << bit} AS source"))

@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventfeat.features.loans import monthly_loan_totals
 from eventfeat.features.users import labels
 from eventfeat.functions import array, literal, named, struct
 from eventfeat.functions.money import unmask_or_zero
-from eventfeat.functions.times import within
 from eventfeat.operators.distributions import histograms
 from eventfeat.operators.ranking import leading_rows, positions
 from eventfeat.operators.reshape import long_form
@@ -35,7 +33,7 @@ def reconcile_loan_totals(
         masked_detail="sum(coalesce(loan_amount, 0))",
         decoded_detail=f"sum({unmask_or_zero('loan_amount')})",
     )
-    detail = _label_month_loans(spark, data_dir, snapshot).groupBy("uid").agg(*sums)
+    detail = _loans_in(spark, data_dir, snapshot.label_month).groupBy("uid").agg(*sums)
     reported = labels(read_table(spark, data_dir, LOAN_SUMS)).select(
         "uid", *named(masked_reported="label", decoded_reported=unmask_or_zero("label"))
     )
@@ -91,10 +89,10 @@ def mask_base_search(
         )
         for base, gap in gaps.items()
     )
-    detail = _label_month_loans(spark, data_dir, snapshot).groupBy("uid").agg(*named(sums))
+    detail = _loans_in(spark, data_dir, snapshot.label_month).groupBy("uid").agg(*named(sums))
     reported = labels(read_table(spark, data_dir, LOAN_SUMS)).where("label IS NOT NULL")
     results = detail.join(reported, "uid").selectExpr(f"inline({trials})")
-    ranked = leading_rows(results, [F.asc("mismatches"), F.asc("base")], len(bases))
+    ranked = leading_rows(results, ["mismatches", "base"], len(bases))
     return ranked.select(*results.columns, "place")
 
 
@@ -105,17 +103,17 @@ def over_limit_counts(
 
     A listed user without a limit counts as having one of 0; an unlisted borrower never reaches it.
     """
-    in_span = within("loan_time", snapshot.start, snapshot.shifted(1).cutoff)
-    totals = monthly_loan_totals(read_table(spark, data_dir, LOANS).where(in_span))
+    loans = _loans_in(spark, data_dir, snapshot.with_label_month)
     limit = unmask_or_zero("credit_limit")
     limits = read_table(spark, data_dir, USERS).selectExpr("uid", f"{limit} AS credit_limit")
     reached = "count_if(amount >= credit_limit)"
     return (
-        totals.join(limits, "uid", "left")
+        monthly_loan_totals(loans)
+        .join(limits, "uid", "left")
         .groupBy("month_start")
         .agg(*named(reached=reached, not_reached=f"count(*) - {reached}"))
     )
 
 
-def _label_month_loans(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> DataFrame:
-    return read_table(spark, data_dir, LOANS).where(snapshot.in_label_month("loan_time"))
+def _loans_in(spark: SparkSession, data_dir: str, span: Snapshot) -> DataFrame:
+    return read_table(spark, data_dir, LOANS, span).where(span.in_history("loan_time"))

@@ -41,14 +41,20 @@ class Snapshot:
         """The snapshot of the same length, `months` months later."""
         return Snapshot(add_months(self.cutoff, months), self.months)
 
+    @property
+    def label_month(self) -> Snapshot:
+        """The snapshot whose history is just the month that starts at this one's cutoff."""
+        return Snapshot(add_months(self.cutoff, 1), months=1)
+
+    @property
+    def with_label_month(self) -> Snapshot:
+        """The snapshot whose history is this one's followed by the label's month."""
+        return Snapshot(add_months(self.cutoff, 1), self.months + 1)
+
     def in_history(self, time: Sql) -> Sql:
-        """Whether `time` lies in the history, as a range that reaches the file scan."""
+        """Whether `time` lies in the history."""
         return within(time, self.start, self.cutoff)
 
-    def in_label_month(self, time: Sql) -> Sql:
-        """Whether `time` lies in the month that starts at the cutoff."""
-        return within(time, self.cutoff, add_months(self.cutoff, 1))
-
     def in_each_month(self, time: Sql) -> dict[str, Sql]:
         """For each of `month_names`, whether `time` lies in that month."""
         return {

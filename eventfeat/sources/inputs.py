@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventfeat.functions.csv_fields import is_missing
+from eventfeat.snapshot import Snapshot
 from eventfeat.sources.folders import Location, short_digest
-from eventfeat.sources.schemas import EXPORT_ALIASES, SCHEMAS
+from eventfeat.sources.schemas import EVENT_TIMES, EXPORT_ALIASES, SCHEMAS, TIME_PARTITIONS
 
 
 class Inputs:
@@ -18,12 +19,21 @@ class Inputs:
         self._folder = Location(spark, str(data_dir))
         self._versions: dict[str, str] = {}
 
-    def table(self, name: str) -> DataFrame:
-        """The table with exactly its declared columns, in their declared order."""
+    def table(self, name: str, *needed_for: Snapshot) -> DataFrame:
+        """The table with exactly its declared columns, in their declared order.
+
+        Given snapshots, a log that is partitioned by time is read only where it overlaps their
+        histories. A filter on the event time cannot do that: Spark skips no Parquet data by a
+        `timestamp_ntz`.
+        """
         location, schema = self._locate(name), SCHEMAS[name]
         if location.path.endswith(".csv"):
             return read_csv_table(self.spark, location.pattern, schema)
-        return self.spark.read.schema(schema).parquet(location.pattern).select(*schema.names)
+        rows = self.spark.read.schema(schema).parquet(location.pattern)
+        if needed_for and name in EVENT_TIMES:
+            for partition in set(TIME_PARTITIONS) & set(rows.columns):
+                rows = rows.where(" OR ".join(at.in_history(partition) for at in needed_for))
+        return rows.selectExpr(*schema.names)
 
     def as_stored(self, name: str) -> DataFrame:
         """The table with whatever columns and types its Parquet files have."""
@@ -59,9 +69,9 @@ class Inputs:
         raise FileNotFoundError(f"{self._folder.path} has neither {name}.parquet nor {name}.csv")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of a data folder."""
-    return Inputs(spark, data_dir).table(name)
+def read_table(spark: SparkSession, data_dir: str, name: str, *needed_for: Snapshot) -> DataFrame:
+    """One input table of a data folder; see `Inputs.table`."""
+    return Inputs(spark, data_dir).table(name, *needed_for)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

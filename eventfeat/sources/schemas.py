@@ -27,6 +27,9 @@ FEEDS = (USERS, LOANS, CLICKS, ORDERS, LOAN_SUMS)
 # The event logs, each with the column that says when an event happened.
 EVENT_TIMES = {LOANS: "loan_time", CLICKS: "click_time", ORDERS: "buy_time"}
 
+# Date columns by which a log's folder may be partitioned: an event's day, or its month's first.
+TIME_PARTITIONS = ("event_date", "event_month")
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])

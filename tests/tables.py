@@ -35,12 +35,12 @@ def masked(amount: int) -> float:
     return math.log(1 + amount, 5)
 
 
-def write_tables(folder: Path, tables: Tables) -> str:
+def write_tables(folder: Path, tables: Tables, partition: str = "") -> str:
     """Add one Parquet file to each of the given tables of a data folder."""
     for name, rows in tables.items():
         schema = to_arrow_schema(SCHEMAS[name])
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-        target = folder / f"{name}.parquet"
+        target = folder / f"{name}.parquet" / partition
         target.mkdir(parents=True, exist_ok=True)
         pq.write_table(table, target / f"part-{len(list(target.iterdir()))}.parquet")
     return str(folder)

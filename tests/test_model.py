@@ -20,9 +20,9 @@ from eventfeat.model.settings import ModelSettings
 from eventfeat.plans import forecast
 from eventfeat.plans.feature_tables import scoring_matrix, training_matrix
 from eventfeat.snapshot import DEFAULT_SNAPSHOT
-from eventfeat.sources.schemas import LOAN_SUMS
+from eventfeat.sources.schemas import LOAN_SUMS, LOANS, USERS
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import WORKED_EXAMPLE, write_tables
+from tests.tables import WORKED_EXAMPLE, at, awkward_tables, write_tables
 
 SETTINGS = ModelSettings(max_rounds=8)
 
@@ -129,6 +129,27 @@ def test_held_out_predictions_beat_the_mean_without_leaking(spark, shop_dir, run
     assert 0.5 < error / pstdev(row.label for row in rows) < 0.95
 
 
+def test_a_planted_habit_is_learnt_and_carried_a_month_on(spark, tmp_path):
+    """Whoever borrowed in the last month of the history has a label of 5, among awkward rows."""
+    users = range(1000, 1400)
+    october, november = users[::2], users[::3]
+    tables = dict(awkward_tables())
+    tables[USERS] = [*tables[USERS][:8], *[(uid, None, uid % 3, None, None) for uid in users]]
+    tables[LOAN_SUMS] = [(uid, 11, 5.0) for uid in [*october, *october[:20], 9]]
+    tables[LOAN_SUMS].append((1001, 11, None))
+    tables[LOANS] += [(uid, at("2016-10-20"), 4.0, 3) for uid in october]
+    tables[LOANS] += [(uid, at("2016-11-19"), 4.0, 3) for uid in november if uid not in october]
+    data_dir, settings = write_tables(tmp_path, tables), replace(SETTINGS, max_rounds=2)
+
+    held_out = forecast.held_out_predictions(spark, data_dir, settings=settings).collect()
+    assert sorted(row.uid for row in held_out) == [user[0] for user in tables[USERS]]
+    assert rmse((row.pred, row.label) for row in held_out if row.uid in users) < 0.5
+    ahead = dict(forecast.next_month_forecast(spark, data_dir, settings=settings).collect())
+    assert all(map(math.isfinite, ahead.values())) and len(ahead) == len(held_out)
+    for uid in set(users) - set(october):
+        assert ahead[uid] == pytest.approx(5 if uid in november else 0, abs=0.5)
+
+
 def test_fold_errors_and_curves_match_the_held_out_predictions(run):
     rows, curves = run(forecast.held_out_predictions), run(forecast.early_stopping_curve)
     folds = run(forecast.cv_rmse)

@@ -1,25 +1,34 @@
 """Every job whose result is stated in SQL must return exactly that."""
 
 import importlib
-import importlib.util
 
 import pytest
 
 from eventfeat.jobs import all_jobs
 from tests.comparison import assert_same_table, run_sql
 
-
-def jobs_with_sql():
-    for name, job in all_jobs().items():
-        module = f"{job.__module__}_sql"
-        if importlib.util.find_spec(module):
-            sql = getattr(importlib.import_module(module), name.upper(), None)
-            if sql:
-                yield pytest.param(job, sql, id=name)
+# Sketches, models and reports, which the other test modules check by other means.
+JOBS_WITHOUT_SQL = {
+    "approx_active_users",
+    "approx_heavy_clickers",
+    "approx_percentiles",
+    "assign_folds",
+    "cv_rmse",
+    "early_stopping_curve",
+    "feature_group_ablation",
+    "feature_importance",
+    "held_out_predictions",
+    "label_normal_qq",
+    "matrix_build_report",
+    "next_month_forecast",
+    "profile_report",
+    "score_with_saved_models",
+}
 
 
 @pytest.mark.parametrize("tables", ["shop_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, request, job, sql, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name not in JOBS_WITHOUT_SQL])
+def test_job_matches_its_sql(spark, request, name, tables):
+    job, data_dir = all_jobs()[name], request.getfixturevalue(tables)
+    sql = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper())
     assert_same_table(job(spark, data_dir), run_sql(sql, data_dir))

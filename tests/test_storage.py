@@ -16,13 +16,14 @@ from eventfeat.plans.feature_tables import (
     training_matrix,
 )
 from eventfeat.plans.history import monthly_snapshot_roll, snapshot_backfill
+from eventfeat.plans.profile.reconciliation import reconcile_loan_totals
 from eventfeat.session import shared_folder
 from eventfeat.snapshot import DEFAULT_SNAPSHOT
 from eventfeat.sources.commits import CommitLog, Draft
 from eventfeat.sources.folders import Location
 from eventfeat.sources.inputs import read_table
 from eventfeat.sources.keyed_table import DELETED, KeyedTable
-from eventfeat.sources.schemas import LOAN_SUMS, LOANS, USERS
+from eventfeat.sources.schemas import EVENT_TIMES, LOAN_SUMS, LOANS, USERS
 from tests.comparison import assert_same_table
 from tests.tables import WORKED_EXAMPLE, at, files_under, on, write_tables
 
@@ -61,6 +62,23 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_table(spark, tmp_path, LOANS)
 
 
+@pytest.mark.parametrize(("partition", "day"), [("event_date", "%d"), ("event_month", "01")])
+def test_partitions_outside_a_snapshot_are_not_read(spark, example_dir, tmp_path, partition, day):
+    for name, rows in WORKED_EXAMPLE.items():
+        if name not in EVENT_TIMES:
+            write_tables(tmp_path, {name: rows})
+            continue
+        for row in rows:
+            write_tables(tmp_path, {name: [row]}, row[1].strftime(f"{partition}=%Y-%m-{day}"))
+        for outside in ("2016-05-01", "2017-01-01"):
+            folder = tmp_path / f"{name}.parquet" / f"{partition}={outside}"
+            folder.mkdir()
+            # A deliberately corrupt file, made up for the test: reading it would fail the job.
+            (folder / "part-0.parquet").write_text("not Parquet")
+    for job in (training_matrix, snapshot_backfill, reconcile_loan_totals):
+        assert_same_table(job(spark, tmp_path), job(spark, example_dir))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
