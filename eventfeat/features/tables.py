@@ -79,7 +79,7 @@ class FeatureTables:
 
         def write(draft: Draft) -> None:
             if codes is None:
-                draft.facts["codes"] = fit_vocabulary(self.inputs.table(CLICKS, snapshot), snapshot)
+                draft.facts["codes"] = fit_vocabulary(self._source(CLICKS, snapshot), snapshot)
             else:
                 draft.facts["codes"] = collect_vocabulary(codes)
 
@@ -89,9 +89,7 @@ class FeatureTables:
     def labels(self) -> Saved:
         """The label table."""
         definition = {"inputs": self.inputs.versions(LOAN_SUMS)}
-        return self.store.table(
-            "label_table", definition, lambda: labels(self.inputs.table(LOAN_SUMS))
-        )
+        return self.store.table("label_table", definition, lambda: labels(self._source(LOAN_SUMS)))
 
     def training_stages(self, snapshot: Snapshot, together: bool = True) -> dict[str, Saved]:
         """Every stage up to and including `training_matrix`, by name.
@@ -99,6 +97,7 @@ class FeatureTables:
         The matrix has a row per user. Features of a log in which the user has no event, and the
         label of a user who is not listed, are null. With `together` off, stages run one by one.
         """
+        # Versions are fixed before the stages start, so that they agree on them.
         self.inputs.versions(*FEEDS)
         builders = {**self._feature_builders(snapshot, None), "label_table": self.labels}
         stages = self._run(builders, together)
@@ -114,6 +113,10 @@ class FeatureTables:
         stages = self._run(self._feature_builders(snapshot, vocabulary), together=True)
         return self._matrix("scoring_matrix", [stages[name] for name in FEATURE_STAGES])
 
+    def _source(self, name: str, *needed_for: Snapshot) -> DataFrame:
+        self.inputs.require_columns(name, *needed_for)
+        return self.inputs.table(name, *needed_for)
+
     def _definition(self, sources: Sequence[str], snapshot: Snapshot) -> dict[str, Any]:
         """What identifies a result that is computed from the given inputs at a snapshot."""
         return {"inputs": self.inputs.versions(*sources), **asdict(snapshot)}
@@ -127,7 +130,7 @@ class FeatureTables:
         **settings: Any,
     ) -> Saved:
         def build_from_sources() -> DataFrame:
-            tables = [self.inputs.table(source, snapshot) for source in sources]
+            tables = [self._source(source, snapshot) for source in sources]
             return build(*tables, snapshot, **settings)
 
         definition = {**self._definition(sources, snapshot), **settings}

@@ -39,11 +39,10 @@ def days_until(day: Sql, cutoff: date) -> Sql:
 def age_days(time: Sql, cutoff: date) -> Sql:
     """Whole 24-hour periods from a timestamp to the cutoff's midnight, rounded down.
 
-    A time after midnight is one period short of its date's distance, and midnight itself is not.
-    Stepping back by an instant moves midnight to the previous date, so one formula serves both.
+    Any time after midnight is one period short of its date's distance.
     """
-    day = f"date({time} - INTERVAL 1 MICROSECOND)"
-    return f"({days_until(day, cutoff)} - 1)"
+    day = f"date({time})"
+    return f"({days_until(day, cutoff)} - int({time} > {day}))"
 
 
 def nearest_weeks(days: Sql) -> Sql:

@@ -1,4 +1,5 @@
 """Operators from DataFrames to DataFrames that know nothing about lending.
 
 Each stays exact and spread over the cluster when one key or value holds most of the rows.
+Column names are spliced into Spark SQL, so they must be plain identifiers.
 """

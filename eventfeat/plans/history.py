@@ -64,7 +64,8 @@ def monthly_snapshot_roll(
     `updated` or `deleted`. Repeating a move on the same input writes nothing.
     """
     inputs, target = Inputs(spark, data_dir), snapshot.shifted(1)
-    table = KeyedTable(job_folder(spark, work_dir, "monthly_snapshot_roll"), ["uid"])
+    # A move changes every row, so change sets are not left to pile up.
+    table = KeyedTable(job_folder(spark, work_dir, "monthly_snapshot_roll"), ["uid"], max_pending=1)
 
     def state_at(at: Snapshot) -> dict[str, object]:
         return {"cutoff": str(at.cutoff), "months": at.months, "inputs": inputs.versions(ORDERS)}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,20 +30,29 @@ class Inputs:
         `timestamp_ntz`.
         """
         location, schema = self._locate(name), SCHEMAS[name]
-        if location.path.endswith(".csv"):
+        if _is_csv(location):
             return read_csv_table(self.spark, location.pattern, schema)
-        rows = self.spark.read.schema(schema).parquet(location.pattern)
-        if needed_for and name in EVENT_TIMES:
-            for partition in set(TIME_PARTITIONS) & set(rows.columns):
-                rows = rows.where(" OR ".join(at.in_history(partition) for at in needed_for))
-        return rows.selectExpr(*schema.names)
+        return _scan_parquet(location, name, needed_for).selectExpr(*schema.names)
 
     def as_stored(self, name: str) -> DataFrame:
         """The table with whatever columns and types its Parquet files have."""
         location = self._locate(name)
-        if location.path.endswith(".csv"):
-            return self.table(name)
-        return self.spark.read.parquet(location.pattern)
+        return self.table(name) if _is_csv(location) else self.spark.read.parquet(location.pattern)
+
+    def require_columns(self, name: str, *needed_for: Snapshot) -> None:
+        """Raise if the first needed Parquet file lacks a column, which would be read as nulls."""
+        location = self._locate(name)
+        if _is_csv(location):
+            return
+        if not location.is_file():
+            first = _scan_parquet(location, name, needed_for).select("_metadata.file_path").first()
+            if first is None:
+                return
+            location = Location(self.spark, unquote(first.file_path))
+        stored = {column.lower() for column in self.spark.read.parquet(location.pattern).columns}
+        missing = [column for column in SCHEMAS[name].names if column not in stored]
+        if missing:
+            raise ValueError(f"{location.path} lacks the columns {missing}")
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A Parquet table as a stream of its present and future files."""
@@ -78,8 +90,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """Read a whole-table CSV export, binding its columns by header name.
 
     Extra columns are ignored, and empty or `NaN` fields are null. An export is trusted: a missing
-    column, files with different headers or a value that does not cast stop the job. For files
-    that may hold bad lines, see `eventfeat.sources.deliveries`.
+    column, files with different headers or, in Spark's default ANSI mode, a value that does not
+    cast stop the job. For files that may hold bad lines, see `eventfeat.sources.deliveries`.
     """
     texts = spark.read.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
     aliases = {old: new for old, new in EXPORT_ALIASES.items() if new not in texts.columns}
@@ -90,6 +102,18 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return texts.withColumnsRenamed(aliases).selectExpr(*columns)
 
 
+def _is_csv(location: Location) -> bool:
+    return location.path.endswith(".csv")
+
+
+def _scan_parquet(location: Location, name: str, needed_for: Sequence[Snapshot]) -> DataFrame:
+    rows = location.spark.read.schema(SCHEMAS[name]).parquet(location.pattern)
+    if needed_for and name in EVENT_TIMES:
+        for partition in set(TIME_PARTITIONS) & set(rows.columns):
+            rows = rows.where(" OR ".join(at.in_history(partition) for at in needed_for))
+    return rows
+
+
 def _fingerprint(location: Location) -> str:
     """A digest of paths, sizes and times. Spark lists and folds a folder's; no content is read."""
     if location.is_file():

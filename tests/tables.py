@@ -86,7 +86,7 @@ WORKED_EXAMPLE: Tables = {
     LOAN_SUMS: [(1, 11, masked(248)), (4, 11, 2.0)],
 }
 
-# The edges of months, bands and weeks, the same months a year earlier, and a time that does not
+# The edges of months, bands and weeks, the same months a year earlier, and times that do not
 # exist in the test session's zone because the clocks went forward.
 EDGE_TIMES = [
     at("2016-07-31 23:59:59"),
@@ -95,6 +95,7 @@ EDGE_TIMES = [
     at("2016-08-08 00:00:01"),
     at("2016-09-30 23:59:59"),
     at("2016-10-01 00:00:00"),
+    at("2016-10-16 00:00:00"),
     at("2016-10-16 00:30:00"),
     at("2016-10-28 00:00:00"),
     at("2016-10-28 00:00:01"),

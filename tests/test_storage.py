@@ -57,6 +57,14 @@ def test_a_bad_value_in_an_export_stops_the_job(spark, tmp_path):
         read_table(spark, tmp_path, LOAN_SUMS).collect()
 
 
+def test_no_table_is_saved_from_an_input_that_lacks_a_column(spark, tmp_path, work_dir):
+    totals = spark.sql("SELECT 1L AS uid, 11 AS loan_month, 4D AS total")
+    totals.write.parquet(str(tmp_path / "t_loan_sum.parquet"))
+    with pytest.raises(ValueError, match="lacks the columns.*loan_sum"):
+        label_table(spark, tmp_path, work_dir)
+    assert not files_under(work_dir)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="t_loan.parquet"):
         read_table(spark, tmp_path, LOANS)
