@@ -4,38 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from eventfeat.functions import is_in
+from eventfeat.functions import is_in, named
+from eventfeat.session import shuffle_partitions
 
-ROWS_PER_TASK = 200_000
+# The smallest number of rows that is worth handing to a task as a piece of its own.
+BLOCK_ROWS = 10_000
 
-# A key that is not among this many largest holds less than that fraction of all rows, which is
-# no more than a task's fair share even on a very large cluster.
+# A key that is not among this many largest holds less than one in that many rows.
 MAX_HOT_KEYS = 10_000
 
-# A key with a task's worth of rows is seen this often in the estimate, give or take 7%.
-_SIGHTINGS = 200
+# How many rows of a block the estimate of key sizes looks at.
+_SIGHTINGS = 20
 
 
 def split_hot_keys(
-    rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, key: str, block_rows: int = BLOCK_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split `rows` into those of ordinary keys and those of hot keys, or None if none is hot.
 
-    Callers sort an ordinary key inside one task and spread a hot one over many; both routes are
-    exact. Key sizes are estimated from a sample, which keeps the search to a tiny shuffle. The
-    estimate only chooses the route: every row comes back in exactly one of the two parts.
+    A key is hot if it has more rows than a block and than an average shuffle partition. Callers
+    sort an ordinary key inside one task and spread a hot one over many; both routes are exact.
+
+    Key sizes are estimated from a sample, which keeps the search to a tiny shuffle. The estimate
+    only chooses the route: every row comes back in exactly one of the two parts.
     """
-    sightings = min(_SIGHTINGS, rows_per_task)
+    sightings = min(_SIGHTINGS, block_rows)
     largest = (
         rows.select(key)
-        .sample(sightings / rows_per_task, seed=0)
-        .groupBy(key)
-        .count()
-        .where(f"count > {sightings}")
-        .orderBy("count", ascending=False)
-        .take(MAX_HOT_KEYS)
+        .sample(sightings / block_rows, seed=0)
+        .rollup(key)
+        .agg(*named(seen="count(*)", is_total=f"grouping({key}) = 1"))
+        .where(f"seen > {sightings}")
+        .orderBy("seen", ascending=False)
+        .take(MAX_HOT_KEYS + 1)
     )
-    hot_keys = {row[key] for row in largest}
+    total = sum(row.seen for row in largest if row.is_total)
+    fair_share = total / shuffle_partitions(rows.sparkSession)
+    hot_keys = {row[key] for row in largest if not row.is_total and row.seen > fair_share}
     if not hot_keys:
         return rows, None
     is_hot = f"if(isnull({key}), {None in hot_keys}, {is_in(key, sorted(hot_keys - {None}))})"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventfeat.functions import Sql, named, struct
 from eventfeat.functions.rowwise import nulls_last_key
-from eventfeat.operators.hot_keys import ROWS_PER_TASK, split_hot_keys
+from eventfeat.operators.hot_keys import BLOCK_ROWS, split_hot_keys
 from eventfeat.session import checkpoint, shuffle_partitions
 
 
@@ -44,26 +44,28 @@ def sorted_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def positions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The `keys` and `order` columns of every row, with its place `pos` in its group, from 0.
 
     Equal rows take consecutive places. A long run is dealt out in blocks before it is expanded
-    again, so a value that fills much of a column is not written by one task.
+    again, so a value that fills much of a column is not written by one task. Blocks grow with the
+    root of a run's length, which keeps both their size and their number small.
     """
+    sizes = named(run_end="before + copies - 1", step=f"greatest({block_rows}, ceil(sqrt(copies)))")
     blocks = (
         sorted_runs(rows, keys, order)
-        .selectExpr("*", "before + copies - 1 AS run_end")
-        .selectExpr("*", f"explode(sequence(before, run_end, {rows_per_task})) AS block_start")
+        .select("*", *sizes)
+        .selectExpr("*", "explode(sequence(before, run_end, step)) AS block_start")
         # An explicit count stops adaptive execution from merging these few, soon large, rows.
         .repartition(shuffle_partitions(rows.sparkSession), *keys, "block_start")
     )
-    block = f"sequence(block_start, least(block_start + {rows_per_task - 1}, run_end))"
+    block = "sequence(block_start, least(block_start + step - 1, run_end))"
     return blocks.selectExpr(*keys, f"explode({block}) AS pos", *order)
 
 
 def number_within_key(
-    rows: DataFrame, key: str, order: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, key: str, order: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Sort by `key` and `order`, and number each key's rows from 1 as `seq`.
 
@@ -71,11 +73,11 @@ def number_within_key(
     order. A hot key is first cut into consecutive blocks, and each block then joins that shuffle
     as if it were a key of its own that starts counting where the block starts.
     """
-    ordinary, hot = split_hot_keys(rows.select(key, *order), key, rows_per_task)
+    ordinary, hot = split_hot_keys(rows.select(key, *order), key, block_rows)
     blocks, block = ordinary.selectExpr("*", "0L AS block_start"), [key]
     if hot is not None:
-        hot_blocks = positions(hot, [key], order, rows_per_task).selectExpr(
-            key, *order, f"pos - pos % {rows_per_task} AS block_start"
+        hot_blocks = positions(hot, [key], order, block_rows).selectExpr(
+            key, *order, f"pos - pos % {block_rows} AS block_start"
         )
         blocks, block = blocks.unionByName(hot_blocks), [key, "block_start"]
     return (

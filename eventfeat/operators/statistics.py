@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfeat.functions import Sql, literal, named
-from eventfeat.operators.hot_keys import ROWS_PER_TASK, split_hot_keys
+from eventfeat.operators.hot_keys import BLOCK_ROWS, split_hot_keys
 from eventfeat.operators.ranking import sorted_runs
 from eventfeat.operators.reshape import small_table
 
@@ -62,7 +62,7 @@ def describe(values: DataFrame, series: Sequence[str]) -> DataFrame:
 
 
 def group_stats(
-    rows: DataFrame, key: str, part: str, value: str, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, key: str, part: str, value: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The `GROUP_STATS` of the non-null values per `key` and `part`; `std` is null for one value.
 
@@ -71,7 +71,7 @@ def group_stats(
     is bounded, are treated as large groups.
     """
     present = rows.select(key, part, value).where(f"{value} IS NOT NULL")
-    ordinary, hot = split_hot_keys(present, key, rows_per_task)
+    ordinary, hot = split_hot_keys(present, key, block_rows)
     in_order = f"PARTITION BY {key}, {part} ORDER BY {value}"
     whole_group = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     measures = named(

@@ -1,4 +1,4 @@
-"""Operators against brute force, with task sizes so small that every hot route is taken."""
+"""Operators against brute force, with blocks so small that every hot route is taken."""
 
 import random
 import statistics
@@ -22,7 +22,7 @@ from tests.tables import at
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
-SMALL_TASK = 50
+SMALL_BLOCK = 50
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def skewed_rows():
         parts, values = [1, 2, None], [None, *range(-20, 400)]
         return [(draw.choice(keys), draw.choice(parts), draw.choice(values)) for _ in range(count)]
 
-    mixed = rows(1000, [0]) + [(1, 1, 5)] * 1000 + rows(120, [None]) + rows(900, range(2, 120))
+    mixed = rows(1000, [0]) + [(1, 1, 5)] * 1000 + rows(700, [None]) + rows(900, range(2, 120))
     draw.shuffle(mixed)
     return mixed
 
@@ -56,46 +56,52 @@ def largest_share_of_a_task(rows):
 @pytest.mark.parametrize(("most", "expected"), [(2, {0, 1}), (hot_keys.MAX_HOT_KEYS, {0, 1, None})])
 def test_hot_and_ordinary_rows_make_up_the_whole(skewed, skewed_rows, monkeypatch, most, expected):
     monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", most)
-    ordinary, hot = (part.collect() for part in split_hot_keys(skewed, "key", SMALL_TASK))
+    ordinary, hot = (part.collect() for part in split_hot_keys(skewed, "key", SMALL_BLOCK))
     assert {row.key for row in hot} == expected
     assert Counter(map(tuple, ordinary + hot)) == Counter(skewed_rows)
 
 
-def test_a_hot_key_is_found_from_a_sample(spark):
-    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
-    _, hot = split_hot_keys(rows, "key", rows_per_task=10_000)
-    assert hot.groupBy("key").count().collect() == [(-1, 30_000)]
-    assert split_hot_keys(rows, "key", rows_per_task=60_000)[1] is None
+def test_a_key_is_hot_when_it_outgrows_a_block_and_a_partition(spark, configure):
+    """Key -1 has a third of the rows and key -2 a thirtieth."""
+    rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, if(id % 30 = 1, -2, id)) AS key")
 
+    def hot_sizes():
+        return dict(split_hot_keys(rows, "key")[1].groupBy("key").count().collect())
 
-@pytest.mark.parametrize("rows_per_task", [SMALL_TASK, hot_keys.ROWS_PER_TASK])
-def test_rows_come_out_sorted_and_numbered(skewed, skewed_rows, rows_per_task):
+    assert hot_sizes() == {-1: 300_000}
+    configure("spark.sql.shuffle.partitions", "60")
+    assert hot_sizes() == {-1: 300_000, -2: 30_000}
+    assert split_hot_keys(rows, "key", block_rows=900_000)[1] is None
+
+
+@pytest.mark.parametrize("block_rows", [SMALL_BLOCK, hot_keys.BLOCK_ROWS])
+def test_rows_come_out_sorted_and_numbered(skewed, skewed_rows, block_rows):
     seen, expected = Counter(), []
     for key, *rest in sorted(skewed_rows, key=lambda row: (row[0] is not None, nulls_last(row))):
         seen[key] += 1
         expected.append((key, seen[key], *rest))
-    assert number_within_key(skewed, "key", ["part", "value"], rows_per_task).collect() == expected
+    assert number_within_key(skewed, "key", ["part", "value"], block_rows).collect() == expected
 
 
 def test_numbering_spreads_hot_keys_and_repeated_rows(skewed):
-    numbered = number_within_key(skewed, "key", ["part", "value"], SMALL_TASK)
+    numbered = number_within_key(skewed, "key", ["part", "value"], SMALL_BLOCK)
     assert largest_share_of_a_task(numbered) < 0.2
 
 
 def test_positions_without_keys_rank_a_whole_column(skewed, skewed_rows):
-    ranked = positions(skewed, [], ["value"], SMALL_TASK)
+    ranked = positions(skewed, [], ["value"], SMALL_BLOCK)
     values = sorted(((value,) for _, _, value in skewed_rows), key=nulls_last)
     assert sorted(ranked.collect()) == [(pos, value) for pos, (value,) in enumerate(values)]
     assert largest_share_of_a_task(ranked) < 0.25
 
 
-@pytest.mark.parametrize("rows_per_task", [SMALL_TASK, hot_keys.ROWS_PER_TASK])
-def test_group_statistics_are_exact_on_both_routes(skewed, skewed_rows, rows_per_task):
+@pytest.mark.parametrize("block_rows", [SMALL_BLOCK, hot_keys.BLOCK_ROWS])
+def test_group_statistics_are_exact_on_both_routes(skewed, skewed_rows, block_rows):
     groups = defaultdict(list)
     for key, part, value in skewed_rows:
         if value is not None:
             groups[key, part].append(value)
-    result = group_stats(skewed, "key", "part", "value", rows_per_task)
+    result = group_stats(skewed, "key", "part", "value", block_rows)
     found = result.collect()
     assert [kind for _, kind in result.dtypes[2:]] == (
         ["bigint", "bigint", "double", "double", "bigint", "bigint", "double"]
