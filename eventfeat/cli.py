@@ -58,7 +58,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command = commands.add_parser(
+            name,
+            help=purpose.splitlines()[0],
+            description=purpose,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_options(command, job)
     return parser
 
@@ -67,7 +72,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("--data", required=True, help="folder that holds the input tables")
     command.add_argument("--output", help="new folder to write the result to")
-    command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+    command.add_argument(
+        "--format", choices=["parquet", "csv", "json"], default="parquet", help="format of --output"
+    )
     command.add_argument("--show", type=int, default=20, help="rows to print without --output")
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
@@ -89,7 +96,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             help="months of history before the cutoff (default: %(default)s)",
         )
     if "settings" in taken:
-        group = command.add_argument_group("model settings")
+        group = command.add_argument_group("model settings", inspect.getdoc(ModelSettings))
         for setting in fields(ModelSettings):
             default = setting.default
             group.add_argument(

@@ -38,14 +38,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder is None:
-        if not spark.sparkContext.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="eventfeat-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="eventfeat-"))
+    return configured or context.getCheckpointDir()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 Each write goes to a new numbered subfolder and counts once its `_commit.json` exists, which is
 written last. What a stopped run leaves behind has no such record and is never read. Because no
-data is renamed, this also holds on object stores. One job at a time should write to a log.
+folder is renamed, this also holds on object stores.
+
+One job at a time should write to a log. If two overlap all the same, the slower one fails instead
+of committing, unless they finish in the same instant.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ RECORD = "_commit.json"
 ROWS = "rows"
 
 
+class CommitConflict(RuntimeError):
+    """Another run committed to the log since this one opened it."""
+
+
 @dataclass
 class Draft:
     """A write in progress: tables in subfolders, and `facts` to record beside them."""
@@ -79,8 +86,11 @@ class CommitLog:
     @contextmanager
     def commit(self, **facts: Any) -> Iterator[Draft]:
         """Open a draft that becomes the latest commit if the block ends without an error."""
-        draft = Draft(self.folder / f"{self._next_number():08d}-{unique_name()}", facts)
+        number = f"{self._next_number():08d}"
+        draft = Draft(self.folder / f"{number}-{unique_name()}", facts)
         yield draft
+        if self.folder.subfolders_with(RECORD, matching=f"{number}-*"):
+            raise CommitConflict(f"another run has written to {self.folder.path}; run again")
         (draft.folder / RECORD).write_json({"facts": draft.facts, "schemas": draft.schemas})
         self.commits.append(Commit(draft.folder))
 

@@ -41,9 +41,9 @@ class Location:
         status = self._file_system.getFileStatus(self._hadoop_path)
         return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
 
-    def subfolders_with(self, file_name: str) -> list[str]:
-        """The sorted names of the direct subfolders that hold a file of the given name."""
-        wanted = Location(self.spark, self.pattern) / "*" / file_name
+    def subfolders_with(self, file_name: str, matching: str = "*") -> list[str]:
+        """The sorted names of the matching subfolders that hold a file of the given name."""
+        wanted = Location(self.spark, self.pattern) / matching / file_name
         found = self._file_system.globStatus(wanted._hadoop_path) or []
         return sorted(status.getPath().getParent().getName() for status in found)
 

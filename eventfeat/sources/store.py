@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 import eventfeat
-from eventfeat.sources.commits import Commit, CommitLog, Draft
+from eventfeat.sources.commits import Commit, CommitConflict, CommitLog, Draft
 from eventfeat.sources.folders import Location, short_digest
 
 log = logging.getLogger(__name__)
@@ -47,8 +47,12 @@ class Store:
         builds = CommitLog(self.root / name / version)
         reused = builds.latest is not None
         if not reused:
-            with builds.commit(definition=json.loads(text)) as draft:
-                write(draft)
+            try:
+                with builds.commit(definition=json.loads(text)) as draft:
+                    write(draft)
+            except CommitConflict:
+                # Another run has saved the same result in the meantime, which is just as good.
+                builds = CommitLog(builds.folder)
         log.info("%s %s: %s", "reused" if reused else "saved", name, builds.latest.folder.path)
         return Saved(builds.latest.folder, version, reused)
 

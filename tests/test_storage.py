@@ -19,11 +19,12 @@ from eventfeat.plans.history import monthly_snapshot_roll, snapshot_backfill
 from eventfeat.plans.profile.reconciliation import reconcile_loan_totals
 from eventfeat.session import shared_folder
 from eventfeat.snapshot import DEFAULT_SNAPSHOT
-from eventfeat.sources.commits import CommitLog, Draft
+from eventfeat.sources.commits import CommitConflict, CommitLog, Draft
 from eventfeat.sources.folders import Location
 from eventfeat.sources.inputs import read_table
 from eventfeat.sources.keyed_table import DELETED, KeyedTable
 from eventfeat.sources.schemas import EVENT_TIMES, LOAN_SUMS, LOANS, USERS
+from eventfeat.sources.store import Store
 from tests.comparison import assert_same_table
 from tests.tables import WORKED_EXAMPLE, at, files_under, on, write_tables
 
@@ -104,6 +105,26 @@ def test_an_unfinished_write_is_never_read(spark, work_dir):
     assert CommitLog(folder).read_all().count() == 2
 
 
+def test_the_slower_of_two_overlapping_runs_commits_nothing(spark, work_dir):
+    folder = Location(spark, str(work_dir))
+    with pytest.raises(CommitConflict), CommitLog(folder).commit(run="slow"):
+        with CommitLog(folder).commit(run="fast"):
+            pass
+    assert [commit.facts for commit in CommitLog(folder).commits] == [{"run": "fast"}]
+
+
+def test_overlapping_builds_of_one_table_both_succeed(spark, work_dir):
+    store = Store(Location(spark, str(work_dir)))
+
+    def build_while_another_run_finishes():
+        store.table("numbers", {}, lambda: spark.range(3))
+        return spark.range(3)
+
+    served = store.table("numbers", {}, build_while_another_run_finishes)
+    assert served.read().count() == 3
+    assert len(list(work_dir.rglob("_commit.json"))) == 1
+
+
 def test_keyed_table_follows_upserts_and_deletes_through_compaction(spark, work_dir):
     def table():
         return KeyedTable(Location(spark, str(work_dir)), ["id"], max_pending=2)
