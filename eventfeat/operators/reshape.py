@@ -59,4 +59,10 @@ def join_features(spine: DataFrame, tables: Sequence[DataFrame], key: str) -> Da
     clashes = sorted(name for name, uses in names.items() if uses > 1)
     if clashes:
         raise ValueError(f"feature tables share column names: {clashes}")
-    return reduce(lambda joined, table: joined.join(table, key, "left"), tables, spine)
+    # Each table travels as one struct, which later joins copy as a block, not column by column.
+    parts = [f"part_{number}" for number in range(len(tables))]
+    joined = spine
+    for part, table in zip(parts, tables):
+        packed = table.selectExpr(key, f"struct(* EXCEPT ({key})) AS {part}")
+        joined = joined.join(packed, key, "left")
+    return joined.selectExpr(*spine.columns, *[f"{part}.*" for part in parts])
