@@ -7,10 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventfeat.operators.reshape import small_table
 from eventfeat.sources.commits import CommitLog
 from eventfeat.sources.keyed_table import KeyedTable
 
 FILES_PER_BATCH = 10_000
+BEFORE_FIRST_BATCH = -1
 
 # Without a watermark, state is as large as the result, so it is kept on disk and not on the heap.
 STATE_DEFAULTS = {
@@ -33,7 +35,7 @@ def catch_up(
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > log.facts.get("batch_id", -1):
+        if batch_id > log.facts.get("batch_id", BEFORE_FIRST_BATCH):
             commit_batch(batch, batch_id)
         else:
             # The batch must still run, or the stream's own state would miss it.
@@ -51,6 +53,10 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+    if log.latest is None:
+        # No file has arrived yet. An empty batch creates the tables, so that they can be read.
+        schema = ", ".join(f"{name} {kind}" for name, kind in stream.dtypes)
+        commit_batch(small_table(stream.sparkSession, schema, []), BEFORE_FIRST_BATCH)
 
 
 def keep_current(aggregate: DataFrame, table: KeyedTable) -> DataFrame:

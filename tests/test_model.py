@@ -81,8 +81,8 @@ def test_boosting_outlasts_its_first_horizon_and_keeps_the_best_trees(spark):
 
 
 def test_leaves_shrink_only_for_small_populations():
-    sizes = [ModelSettings().leaf_rows_for(users) for users in (10, 2000, 10_000, 10**9)]
-    assert sizes == [1, 60, 300, 300]
+    sizes = [ModelSettings().leaf_rows_for(users) for users in (100, 2500, 10_000, 10**9)]
+    assert sizes == [30, 150, 300, 300]
 
 
 def test_folds_are_even_shuffled_and_repeatable(spark, shop_dir):
@@ -179,8 +179,9 @@ def test_ablation_compares_both_feature_sets(spark, shop_dir, run):
     assert means["user_loan"] != means["all"] == pytest.approx(run(forecast.cv_rmse)[0].mean_rmse)
 
 
-def test_importances_add_up_and_favour_past_borrowing(run):
+def test_importances_add_up_and_favour_past_borrowing(run, saved_models):
     rows = run(forecast.feature_importance)
+    assert [row.feature for row in rows] == saved_models.facts["feature_names"]
     assert sum(row.importance for row in rows) == pytest.approx(1)
     assert all((row.importance > 0) == (row.models_using > 0) for row in rows)
     leader = max(rows, key=lambda row: row.importance)

@@ -48,15 +48,22 @@ def test_crashes_and_late_files_neither_lose_nor_double_rows(
     tables = dict(awkward_tables())
     data_dir = write_tables(tmp_path, {USERS: tables.pop(USERS)})
 
+    def run():
+        return stream(spark, data_dir, tmp_path / "work", files_per_batch=1)
+
     def deliver_and_run(part):
         write_tables(tmp_path, {name: rows[part::3] for name, rows in tables.items()})
-        return stream(spark, data_dir, tmp_path / "work", files_per_batch=1)
+        return run()
 
+    for name in tables:
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert run().isEmpty()
     for part, after_the_record in enumerate([True, False]):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged"):
             patch.setattr(CommitLog, "commit", crashing_commit(after_the_record))
             deliver_and_run(part)
     assert_same_table(deliver_and_run(2), run_sql(STREAMS[stream], data_dir))
+    assert_same_table(run(), run_sql(STREAMS[stream], data_dir))
     assert not spark.streams.active
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
