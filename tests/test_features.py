@@ -1,7 +1,9 @@
 """Feature values worked out by hand, and the laws that all feature tables obey."""
 
 import random
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -97,6 +99,13 @@ def test_users_without_history_keep_a_row_with_null_event_features(worked_matrix
     assert filled == {"uid", "age", "credit_limit", "day", "week", "sex_1", "sex_2", "label"}
 
 
+def test_the_feature_dictionary_explains_every_column(worked_matrix):
+    dictionary = (Path(__file__).parents[1] / "docs" / "features.md").read_text()
+    entries = [re.sub(r"<\w+>", "[a-z0-9]+", name) for name in re.findall("`(.+?)`", dictionary)]
+    columns = list(worked_matrix[1].asDict())[1:]
+    assert [name for name in columns if not re.fullmatch("|".join(entries), name)] == []
+
+
 def test_formulas_for_older_models(spark, example_dir):
     cadence = by_uid(click_cadence(spark, example_dir))
     assert [tuple(cadence[uid])[4:] for uid in (1, 2)] == [(4, 3, 13), (13, 13, 13)]
