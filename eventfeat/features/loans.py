@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import combinations
 
@@ -22,7 +23,7 @@ from eventfeat.functions.times import (
     nearest_weeks,
     recency_weight,
 )
-from eventfeat.operators.bands import band_features
+from eventfeat.operators.bands import BAND_EDGES, band_features
 from eventfeat.snapshot import Snapshot, add_months
 
 # The numbers of monthly instalments on offer.
@@ -55,7 +56,7 @@ def monthly_loan_totals(loans: DataFrame) -> DataFrame:
     )
 
 
-def loan_summary(loans: DataFrame, snapshot: Snapshot) -> DataFrame:
+def loan_summary(loans: DataFrame, snapshot: Snapshot, terms: Sequence[int] = TERMS) -> DataFrame:
     """Per borrower in the history, the measures from which all the families below follow.
 
     `amount_m1`, `amount_m2`, ... are null for months without a loan.
@@ -74,7 +75,7 @@ def loan_summary(loans: DataFrame, snapshot: Snapshot) -> DataFrame:
         "oldest_weeks": "max(age_weeks)",
         **{f"amount_{month}": f"sum(if({hit}, amount, NULL))" for month, hit in months.items()},
         **{f"loans_at_{code}": f"count_if({hit})" for code, hit in hours.items()},
-        **{f"loans_over_{term}": f"count_if(plannum = {term})" for term in TERMS},
+        **{f"loans_over_{term}": f"count_if(plannum = {term})" for term in terms},
     }
     summary = _history(loans, snapshot).groupBy("uid").agg(*named(measures))
     return summary.selectExpr("*", f"{count_present(_month_amounts(snapshot))} AS active_months")
@@ -142,9 +143,9 @@ def cadence(snapshot: Snapshot) -> Family:
     }
 
 
-def term_shares() -> Family:
+def term_shares(terms: Sequence[int] = TERMS) -> Family:
     """The share of loans per term. Other terms count only in the number of loans, `plannum_sum`."""
-    shares = {f"plannum_{term:02d}": f"loans_over_{term} / loans" for term in TERMS}
+    shares = {f"plannum_{term:02d}": f"loans_over_{term} / loans" for term in terms}
     return {**shares, "plannum_sum": "loans"}
 
 
@@ -189,12 +190,15 @@ def loan_features(loans: DataFrame, users: DataFrame, snapshot: Snapshot) -> Dat
     ).fillna(0)
 
 
-def loan_band_features(loans: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """Seven statistics of the amounts in each of thirteen look-back bands, per borrower.
+def loan_band_features(
+    loans: DataFrame, snapshot: Snapshot, edges: Sequence[int] = BAND_EDGES
+) -> DataFrame:
+    """Seven statistics of the amounts in each look-back band, per borrower.
 
-    Loans less than a day or more than 84 days old are in no band.
+    With the default edges, loans less than a day or more than 84 days old are in no band. A first
+    edge of -1 takes in the last day.
     """
-    return band_features(_history(loans, snapshot), "uid", "age_days", "amount", prefix="loan")
+    return band_features(_history(loans, snapshot), "uid", "age_days", "amount", "loan", edges)
 
 
 def _history(loans: DataFrame, snapshot: Snapshot) -> DataFrame:

@@ -107,11 +107,11 @@ class FeatureTables:
     def training_matrix(self, snapshot: Snapshot) -> Saved:
         return self.training_stages(snapshot)["training_matrix"]
 
-    def scoring_matrix(self, snapshot: Snapshot, vocabulary: Vocabulary) -> Saved:
-        """The training matrix's features at another snapshot, under the training code lists."""
+    def feature_matrix(self, snapshot: Snapshot, vocabulary: Vocabulary) -> Saved:
+        """A matrix without the label. For scoring, pass the training code lists."""
         self.inputs.versions(USERS, LOANS, CLICKS, ORDERS)
         stages = self._run(self._feature_builders(snapshot, vocabulary), together=True)
-        return self._matrix("scoring_matrix", [stages[name] for name in FEATURE_STAGES])
+        return self._matrix("feature_matrix", [stages[name] for name in FEATURE_STAGES])
 
     def _source(self, name: str, *needed_for: Snapshot) -> DataFrame:
         self.inputs.require_columns(name, *needed_for)

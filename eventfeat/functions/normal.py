@@ -86,7 +86,7 @@ def normal_distance(tail: Sql) -> Sql:
 
     That is the absolute value of the quantile, accurate to about 16 digits.
     """
-    inner, depth = f"(0.5D - ({tail}))", f"sqrt(-ln({tail}))"
+    inner, depth = f"abs(0.5D - ({tail}))", f"sqrt(-ln({tail}))"
     centre = _rational(f"(0.180625D - {inner} * {inner})", *CENTRE)
     near, far = _rational(f"({depth} - 1.6D)", *NEAR_TAIL), _rational(f"({depth} - 5)", *FAR_TAIL)
     return f"if({inner} <= 0.425D, {inner} * {centre}, if({depth} <= 5, {near}, {far}))"

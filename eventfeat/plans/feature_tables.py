@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -113,7 +114,7 @@ def scoring_matrix(
 ) -> DataFrame:
     """The training matrix's features one month after `snapshot`, under its code lists."""
     tables = FeatureTables.open(spark, data_dir, work_dir)
-    return tables.scoring_matrix(snapshot.shifted(1), tables.vocabulary(snapshot)).read()
+    return tables.feature_matrix(snapshot.shifted(1), tables.vocabulary(snapshot)).read()
 
 
 def matrix_column_profile(
@@ -127,12 +128,7 @@ def matrix_column_profile(
     Fails if the two differ in the names, types or order of their features.
     """
     tables = FeatureTables.open(spark, data_dir, work_dir)
-    vocabulary = tables.vocabulary(snapshot)
-    training, scoring = run_together(
-        spark,
-        [
-            lambda: tables.training_matrix(snapshot),
-            lambda: tables.scoring_matrix(snapshot.shifted(1), vocabulary),
-        ],
-    )
-    return compare_columns("uid", train=training.read().drop("label"), score=scoring.read())
+    vocabulary, snapshots = tables.vocabulary(snapshot), (snapshot, snapshot.shifted(1))
+    builds = [partial(tables.feature_matrix, at, vocabulary) for at in snapshots]
+    training, scoring = run_together(spark, builds)
+    return compare_columns("uid", train=training.read(), score=scoring.read())

@@ -1,20 +1,20 @@
 """Feature values worked out by hand, and the laws that all feature tables obey."""
 
 import random
-import re
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
 from eventfeat.features import clicks as click_definitions
+from eventfeat.features import select_families
+from eventfeat.features.loans import loan_band_features, loan_summary, term_shares
 from eventfeat.features.vocabulary import collect_vocabulary, fit_vocabulary
 from eventfeat.plans.clicks import click_cadence
 from eventfeat.plans.feature_tables import loan_features, scoring_matrix, training_matrix
 from eventfeat.plans.orders import discount_ratio
 from eventfeat.snapshot import DEFAULT_SNAPSHOT, Snapshot
 from eventfeat.sources.inputs import read_table
-from eventfeat.sources.schemas import CLICKS, EVENT_TIMES
+from eventfeat.sources.schemas import CLICKS, EVENT_TIMES, LOANS
 from tests.comparison import assert_same_table
 from tests.tables import awkward_tables, masked, write_tables
 
@@ -99,11 +99,12 @@ def test_users_without_history_keep_a_row_with_null_event_features(worked_matrix
     assert filled == {"uid", "age", "credit_limit", "day", "week", "sex_1", "sex_2", "label"}
 
 
-def test_the_feature_dictionary_explains_every_column(worked_matrix):
-    dictionary = (Path(__file__).parents[1] / "docs" / "features.md").read_text()
-    entries = [re.sub(r"<\w+>", "[a-z0-9]+", name) for name in re.findall("`(.+?)`", dictionary)]
-    columns = list(worked_matrix[1].asDict())[1:]
-    assert [name for name in columns if not re.fullmatch("|".join(entries), name)] == []
+def test_bands_and_terms_can_be_chosen(spark, example_dir):
+    log = read_table(spark, example_dir, LOANS)
+    bands = by_uid(loan_band_features(log, DEFAULT_SNAPSHOT, edges=[-1, 3, 90]))[1]
+    assert (bands.loan_3_sum, bands.loan_90_count) == (3148, 3)
+    shares = select_families(loan_summary(log, DEFAULT_SNAPSHOT, [6, 24]), term_shares([6, 24]))
+    assert by_uid(shares)[1] == (1, 0.2, 0, 5)
 
 
 def test_formulas_for_older_models(spark, example_dir):

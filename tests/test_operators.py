@@ -166,7 +166,7 @@ def test_normal_plot_matches_brute_force(spark, size):
     assert [(row.place, row.value) for row in found] == list(enumerate(values, start=1))
     assert [row.normal_quantile for row in found] == pytest.approx(quantiles, abs=1e-12)
     assert all((row.slope, row.intercept, row.r) == pytest.approx(line) for row in found)
-    assert size % 2 == 0 or found[size // 2].normal_quantile == 0
+    assert size % 2 == 0 or str(found[size // 2].normal_quantile) == "0.0"
 
 
 @pytest.mark.parametrize("size", [0, 1, 3])
