@@ -29,8 +29,8 @@ def sorted_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         .repartitionByRange(*keys, *map(F.asc_nulls_last, order))
         .selectExpr("*", "spark_partition_id() AS slice")
     )
-    before = _copies_before(sliced, order)
-    if runs.rdd.getNumPartitions() > 1:
+    before, slices = _copies_before(sliced, order), runs.rdd.getNumPartitions()
+    if slices > 1:
         # Only the first group of a slice can have begun earlier: at most one row per partition.
         carried = (
             runs.groupBy(*sliced)
@@ -38,6 +38,8 @@ def sorted_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
             .selectExpr(f"{slice_id} AS continued", f"{_copies_before(keys, ['slice'])} AS carried")
             .where("carried > 0")
         )
+        # Left to the window, slices would be hashed, and several would end up in one task.
+        runs = runs.repartitionById(slices, "slice")
         runs = runs.join(F.broadcast(carried), F.expr(f"{slice_id} = continued"), "left")
         before = f"coalesce(carried, 0) + {before}"
     return runs.selectExpr(*keys, *order, "copies", f"{before} AS before")

@@ -14,7 +14,7 @@ from eventfeat.operators.bands import band_end, band_features
 from eventfeat.operators.compare import compare_columns
 from eventfeat.operators.distributions import density, histograms, normal_qq
 from eventfeat.operators.hot_keys import split_hot_keys
-from eventfeat.operators.ranking import number_within_key, positions
+from eventfeat.operators.ranking import number_within_key, positions, sorted_runs
 from eventfeat.operators.reshape import join_features
 from eventfeat.operators.statistics import GROUP_STATS, group_stats, large_group_stats
 from eventfeat.operators.thresholds import first_reaching
@@ -88,6 +88,12 @@ def test_numbering_spreads_hot_keys_and_repeated_rows(skewed):
     assert largest_share_of_a_task(numbered) < 0.2
 
 
+def test_each_slice_of_a_ranking_gets_its_own_task(spark):
+    runs = sorted_runs(spark.range(8000), [], ["id"])
+    assert all(row.before == row.id for row in runs.collect())
+    assert largest_share_of_a_task(runs) < 0.2
+
+
 def test_positions_without_keys_rank_a_whole_column(skewed, skewed_rows):
     ranked = positions(skewed, [], ["value"], SMALL_BLOCK)
     values = sorted(((value,) for _, _, value in skewed_rows), key=nulls_last)
