@@ -88,6 +88,16 @@ def test_numbering_spreads_hot_keys_and_repeated_rows(skewed):
     assert largest_share_of_a_task(numbered) < 0.2
 
 
+def test_numbering_survives_the_loss_of_all_that_an_executor_holds(spark, skewed):
+    numbered = number_within_key(skewed, "key", ["part", "value"], SMALL_BLOCK)
+    before = numbered.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        executor.blockManager().master().removeRdd(cached, True)
+    assert numbered.collect() == before
+
+
 def test_each_slice_of_a_ranking_gets_its_own_task(spark):
     runs = sorted_runs(spark.range(8000), [], ["id"])
     assert all(row.before == row.id for row in runs.collect())
