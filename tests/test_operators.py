@@ -98,7 +98,8 @@ def test_numbering_survives_the_loss_of_all_that_an_executor_holds(spark, skewed
     assert numbered.collect() == before
 
 
-def test_each_slice_of_a_ranking_gets_its_own_task(spark):
+def test_slices_of_a_ranking_are_cut_once_and_get_a_task_each(spark, configure):
+    configure("spark.sql.exchange.reuse", "false")
     runs = sorted_runs(spark.range(8000), [], ["id"])
     assert all(row.before == row.id for row in runs.collect())
     assert largest_share_of_a_task(runs) < 0.2
