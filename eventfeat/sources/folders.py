@@ -30,6 +30,11 @@ class Location:
         """A glob pattern that matches this path and nothing else."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -55,11 +60,14 @@ class Location:
             stream.close()
 
     def write_json(self, content: Any) -> None:
+        self.write_bytes(json.dumps(content, indent=1).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{unique_name()}")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
