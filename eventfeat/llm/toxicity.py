@@ -1,0 +1,198 @@
+"""Predicting categories of harmful text with a classifier chain.
+
+Each link is a logistic regression on the terms that a text holds and on the probabilities from the
+links before it. In training those probabilities are out-of-fold predictions, so a link learns to
+trust its predecessors only as far as they deserve on unseen text. See Read, Pfahringer, Holmes and
+Frank, "Classifier Chains for Multi-label Classification" (2011).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventfeat.functions import Sql, literal, named
+from eventfeat.llm.common.staging import broadcast_if_small, stage
+from eventfeat.llm.common.text import TEXT, let, matches
+from eventfeat.operators.reshape import union_all
+from eventfeat.session import run_together
+
+# Words, and runs of punctuation. Long words also count by their stem, which inflections share.
+TERM = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+STEM_LENGTH = 5
+MAX_TERM_LENGTH = 40
+
+# Above this chi-squared value, chance ties one term in a thousand to a category.
+MIN_CHI_SQUARED = 10.83
+
+_TRAINING_TASKS = 8
+
+
+@dataclass(frozen=True)
+class ChainSettings:
+    """How a chain is fitted.
+
+    Attributes:
+        max_labelled_rows: The most labelled rows to learn from, chosen by a hash of their ids.
+        folds: The number of folds behind the out-of-fold predictions.
+        max_terms: The most terms per link, chosen on the link's own training rows.
+        penalty: Strength of the elastic-net penalty, before division by the root of the rows.
+        max_iterations: The most optimiser steps per model.
+    """
+
+    max_labelled_rows: int = 40_000
+    folds: int = 3
+    max_terms: int = 4096
+    penalty: float = 0.1
+    max_iterations: int = 30
+
+
+@dataclass(frozen=True)
+class Link:
+    """The model of one category, or just its `share` of the rows if they were all alike."""
+
+    position: int
+    share: float
+    model: PipelineModel | None
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """`rows` with this link's probability, given `terms` and the earlier probabilities."""
+        name = _probability(self.position)
+        if self.model is None:
+            return rows.withColumn(name, F.lit(self.share))
+        probability = vector_to_array("probability")[1].alias(name)
+        return self.model.transform(rows).select(*rows.columns, probability)
+
+
+@dataclass(frozen=True)
+class ClassifierChain:
+    categories: Sequence[str]
+    links: Sequence[Link]
+
+    def predict(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """Per input row: `doc_id`, and per category a verdict and `<category>_probability`.
+
+        A verdict is true above the threshold, not at it. A null text counts as empty, and long
+        texts count whole. Repeated rows and rows without an id are scored like any other, and
+        other columns are not read. There is no shuffle.
+        """
+        rows = _with_terms(docs, "doc_id")
+        for link in self.links:
+            rows = link.apply(rows)
+        outcomes = {}
+        for position, category in enumerate(self.categories):
+            outcomes[category] = f"{_probability(position)} > {literal(threshold)}"
+            outcomes[f"{category}_probability"] = _probability(position)
+        return rows.select("doc_id", *named(outcomes))
+
+
+def fit_chain(
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str],
+    settings: ChainSettings = ChainSettings(),
+) -> ClassifierChain:
+    """Learn the `categories`, 0/1 or boolean columns of `labels` beside `doc_id`, in that order.
+
+    Equal texts are one example, which is positive if any of its labels is. A null label leaves
+    the example out of that category alone. A category without examples has probability 0, and
+    one whose examples all agree has their value.
+    """
+    if settings.folds < 2:
+        raise ValueError(f"out-of-fold predictions need two or more folds, not {settings.folds}")
+    spark = docs.sparkSession
+    examples = stage(_examples(docs, labels, categories, settings), "examples")
+    links = []
+    for position in range(len(categories)):
+        # No link follows the last one, so it needs no predictions for its training rows.
+        folds = range(settings.folds if position + 1 < len(categories) else 0)
+        parts = [examples, *(examples.where(f"fold != {fold}") for fold in folds)]
+        link, *blind = run_together(spark, [partial(_fit, p, position, settings) for p in parts])
+        links.append(link)
+        if blind:
+            unseen = [blind[fold].apply(examples.where(f"fold = {fold}")) for fold in folds]
+            examples = stage(union_all(unseen), "examples")
+    return ClassifierChain(tuple(categories), links)
+
+
+def _examples(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], settings: ChainSettings
+) -> DataFrame:
+    targets = {_label(place): f"int(boolean(`{name}`))" for place, name in enumerate(categories)}
+    known = labels.select("doc_id", *named(targets)).dropna(subset="doc_id")
+    known = known.dropna(how="all", subset=list(targets))
+    sample = known.orderBy(F.xxhash64("doc_id"), *targets).limit(settings.max_labelled_rows)
+    distinct = (
+        docs.selectExpr("doc_id", f"{TEXT} AS text")
+        .join(broadcast_if_small(stage(sample, "labels")), "doc_id")
+        .groupBy("text")
+        .agg(*named({name: f"max({name})" for name in targets}))
+        # The sample is bounded, and each optimiser step starts a task for each of its parts.
+        .coalesce(_TRAINING_TASKS)
+    )
+    return _with_terms(distinct, *targets, f"pmod(xxhash64(text), {settings.folds}) AS fold")
+
+
+def _with_terms(docs: DataFrame, *carry: Sql) -> DataFrame:
+    long_words = f"filter(words, word -> length(word) > {STEM_LENGTH})"
+    terms = let(
+        f"concat(words, array_distinct(transform({long_words}, word -> {_stem('word')})))",
+        words=f"array_distinct({matches(f'lower({TEXT})', TERM)})",
+    )
+    return docs.selectExpr(*carry, f"{terms} AS terms", f"ln(1 + length({TEXT})) AS log_length")
+
+
+def _stem(word: Sql) -> Sql:
+    return f"concat(left({word}, {STEM_LENGTH}), ' ')"
+
+
+def _fit(examples: DataFrame, position: int, settings: ChainSettings) -> Link:
+    rows = examples.selectExpr("*", f"{_label(position)} AS label").dropna(subset="label")
+    count, positives = rows.selectExpr("count(*)", "count_if(label = 1)").first()
+    if positives in (0, count):
+        return Link(position, float(positives > 0), None)
+
+    telling = _telling_terms(rows, count, positives, settings.max_terms)
+    indicators = CountVectorizer(
+        inputCol="terms", outputCol="indicators", binary=True, vocabSize=settings.max_terms
+    ).fit(telling.selectExpr("array(term) AS terms"))
+    inputs = ["indicators", "log_length", *map(_probability, range(position))]
+    features = PipelineModel([indicators, VectorAssembler(inputCols=inputs, outputCol="features")])
+    regression = LogisticRegression(
+        regParam=settings.penalty / count**0.5,
+        elasticNetParam=0.9,
+        maxIter=settings.max_iterations,
+    ).fit(features.transform(rows))
+    return Link(position, positives / count, PipelineModel([*features.stages, regression]))
+
+
+def _telling_terms(rows: DataFrame, count: int, positives: int, most: int) -> DataFrame:
+    """The terms that are most clearly commoner in positive rows, by the chi-squared test."""
+    share = literal(positives / count)
+    variance = f"docs * {share} * (1 - {share}) * (1 - docs / {count})"
+    return (
+        rows.selectExpr("label", "explode(terms) AS term")
+        .groupBy("term")
+        .agg(*named(docs="count(*)", hits="sum(label)"))
+        .where(f"hits > 1 AND hits > docs * {share} AND length(term) <= {MAX_TERM_LENGTH}")
+        .selectExpr("term", f"try_divide(pow(hits - docs * {share}, 2), {variance}) AS evidence")
+        .where(f"evidence >= {MIN_CHI_SQUARED}")
+        .orderBy(F.desc("evidence"), "term")
+        .limit(most)
+    )
+
+
+def _label(position: int) -> str:
+    return f"label_{position}"
+
+
+def _probability(position: int) -> str:
+    return f"probability_{position}"
