@@ -141,9 +141,12 @@ class _Index:
         docs, items = [], []
         for matcher, first_owner, owners in self._matchers:
             starts, rows = matcher.find(numbers)
+            # The texts are searched as one sequence, so a match may run on into the next text.
+            holders = np.searchsorted(offsets, starts, "right") - 1
+            inside = starts + matcher.length <= offsets[holders + 1]
             for place in range(matcher.length):
-                is_hit[starts + place] = True
-            holders, rows = _distinct_pairs(np.searchsorted(offsets, starts, "right") - 1, rows)
+                is_hit[starts[inside] + place] = True
+            holders, rows = _distinct_pairs(holders[inside], rows[inside])
             owner_counts = first_owner[rows + 1] - first_owner[rows]
             docs.append(np.repeat(holders, owner_counts))
             items.append(owners[batches.ranges(first_owner[rows], owner_counts)])
