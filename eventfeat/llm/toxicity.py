@@ -2,14 +2,15 @@
 
 Each link is a logistic regression on the terms that a text holds and on the probabilities from the
 links before it. In training those probabilities are out-of-fold predictions, so a link learns to
-trust its predecessors only as far as they deserve on unseen text. See Read, Pfahringer, Holmes and
-Frank, "Classifier Chains for Multi-label Classification" (2011).
+trust its predecessors only as far as they deserve on unseen text. The same predictions set each
+category's threshold. See Read, Pfahringer, Holmes and Frank, "Classifier Chains for Multi-label
+Classification" (2011).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -33,6 +34,9 @@ MAX_TERM_LENGTH = 40
 # Above this chi-squared value, chance ties one term in a thousand to a category.
 MIN_CHI_SQUARED = 10.83
 
+# The thresholds that are tried. Of equally good ones, the nearest to one half is taken.
+THRESHOLDS = [step / 20 for step in range(1, 20)]
+
 _TRAINING_TASKS = 8
 
 
@@ -44,11 +48,11 @@ class ChainSettings:
         max_labelled_rows: The most labelled rows to learn from, chosen by a hash of their ids.
         folds: The number of folds behind the out-of-fold predictions.
         max_terms: The most terms per link, chosen on the link's own training rows.
-        penalty: Strength of the elastic-net penalty, before division by the root of the rows.
+        penalty: Weight of the squared coefficients against the summed log loss.
         max_iterations: The most optimiser steps per model.
     """
 
-    max_labelled_rows: int = 40_000
+    max_labelled_rows: int = 20_000
     folds: int = 3
     max_terms: int = 4096
     penalty: float = 0.1
@@ -62,6 +66,7 @@ class Link:
     position: int
     share: float
     model: PipelineModel | None
+    threshold: float = 0.5
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """`rows` with this link's probability, given `terms` and the earlier probabilities."""
@@ -77,20 +82,19 @@ class ClassifierChain:
     categories: Sequence[str]
     links: Sequence[Link]
 
-    def predict(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    def predict(self, docs: DataFrame) -> DataFrame:
         """Per input row: `doc_id`, and per category a verdict and `<category>_probability`.
 
-        A verdict is true above the threshold, not at it. A null text counts as empty, and long
-        texts count whole. Repeated rows and rows without an id are scored like any other, and
+        A verdict is true above the link's threshold, not at it. A null text counts as empty, and
+        long texts count whole. Repeated rows and rows without an id are scored like any other, and
         other columns are not read. There is no shuffle.
         """
         rows = _with_terms(docs, "doc_id")
-        for link in self.links:
-            rows = link.apply(rows)
         outcomes = {}
-        for position, category in enumerate(self.categories):
-            outcomes[category] = f"{_probability(position)} > {literal(threshold)}"
-            outcomes[f"{category}_probability"] = _probability(position)
+        for category, link in zip(self.categories, self.links):
+            rows = link.apply(rows)
+            outcomes[category] = f"{_probability(link.position)} > {literal(link.threshold)}"
+            outcomes[f"{category}_probability"] = _probability(link.position)
         return rows.select("doc_id", *named(outcomes))
 
 
@@ -110,16 +114,13 @@ def fit_chain(
         raise ValueError(f"out-of-fold predictions need two or more folds, not {settings.folds}")
     spark = docs.sparkSession
     examples = stage(_examples(docs, labels, categories, settings), "examples")
-    links = []
+    links, folds = [], range(settings.folds)
     for position in range(len(categories)):
-        # No link follows the last one, so it needs no predictions for its training rows.
-        folds = range(settings.folds if position + 1 < len(categories) else 0)
         parts = [examples, *(examples.where(f"fold != {fold}") for fold in folds)]
         link, *blind = run_together(spark, [partial(_fit, p, position, settings) for p in parts])
-        links.append(link)
-        if blind:
-            unseen = [blind[fold].apply(examples.where(f"fold = {fold}")) for fold in folds]
-            examples = stage(union_all(unseen), "examples")
+        unseen = [blind[fold].apply(examples.where(f"fold = {fold}")) for fold in folds]
+        examples = stage(union_all(unseen).coalesce(_TRAINING_TASKS), "examples")
+        links.append(replace(link, threshold=_best_threshold(examples, position)))
     return ClassifierChain(tuple(categories), links)
 
 
@@ -167,9 +168,7 @@ def _fit(examples: DataFrame, position: int, settings: ChainSettings) -> Link:
     inputs = ["indicators", "log_length", *map(_probability, range(position))]
     features = PipelineModel([indicators, VectorAssembler(inputCols=inputs, outputCol="features")])
     regression = LogisticRegression(
-        regParam=settings.penalty / count**0.5,
-        elasticNetParam=0.9,
-        maxIter=settings.max_iterations,
+        regParam=settings.penalty / count, standardization=False, maxIter=settings.max_iterations
     ).fit(features.transform(rows))
     return Link(position, positives / count, PipelineModel([*features.stages, regression]))
 
@@ -190,6 +189,19 @@ def _telling_terms(rows: DataFrame, count: int, positives: int, most: int) -> Da
     )
 
 
+def _best_threshold(examples: DataFrame, position: int) -> float:
+    """The threshold at which the out-of-fold verdicts have the highest F1 score."""
+
+    def f1_score(threshold: float) -> Sql:
+        flagged, positive = f"{_probability(position)} > {threshold}", f"{_label(position)} = 1"
+        both = f"count_if({flagged} AND {positive})"
+        return f"2 * {both} / greatest(count_if({flagged}) + count_if({positive}), 1)"
+
+    labelled = examples.dropna(subset=_label(position))
+    scores = dict(zip(THRESHOLDS, labelled.selectExpr(*map(f1_score, THRESHOLDS)).first()))
+    return max(THRESHOLDS, key=lambda threshold: (scores[threshold], -abs(threshold - 0.5)))
+
+
 def _label(position: int) -> str:
     return f"label_{position}"
 
