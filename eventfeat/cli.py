@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 from typing import Any
@@ -17,6 +17,7 @@ from eventfeat.model.settings import ModelSettings
 from eventfeat.session import build_session
 from eventfeat.snapshot import DEFAULT_SNAPSHOT, Snapshot
 from eventfeat.sources.folders import Location
+from eventfeat.sources.schemas import FEEDS
 
 # Job parameters that map straight to an option, which only the jobs that take them offer.
 PLAIN_OPTIONS: dict[str, dict[str, Any]] = {
@@ -25,15 +26,20 @@ PLAIN_OPTIONS: dict[str, dict[str, Any]] = {
     "cutoffs": {"type": date.fromisoformat, "nargs": "+", "help": "cutoffs to build or replace"},
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
     "count": {"type": int, "help": "number of rows to list"},
+    "tables": {"choices": FEEDS, "nargs": "+", "help": "tables to show"},
     "bases": {"type": int, "nargs": "+", "help": "mask bases to try"},
     "threshold": {"type": float, "help": "masked total above which a label is an outlier"},
     "share": {"type": float, "help": "share of all clicks above which an account is heavy"},
 }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that the arguments name, and show or write its result."""
-    parser = build_parser()
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] | None = None,
+) -> None:
+    """Run the one of the `jobs` that the arguments name, and show or write its result."""
+    parser = build_parser(jobs)
     options = parser.parse_args(arguments)
     try:
         parameters = _job_parameters(options)
@@ -53,10 +59,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(options.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="eventfeat", description="Run one job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -99,8 +105,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         group = command.add_argument_group("model settings", inspect.getdoc(ModelSettings))
         for setting in fields(ModelSettings):
             default = setting.default
+            kind = float if isinstance(default, float) else int
             group.add_argument(
-                _flag(setting.name), type=type(default), default=default, help=f"default: {default}"
+                _flag(setting.name), type=kind, default=default, help=f"default: {default}"
             )
 
 

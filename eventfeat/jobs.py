@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,10 +28,15 @@ STREAM_MODULES = (activity, alerts, csv_load)
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of the job modules that takes a session and a data folder, by name."""
+    """The jobs on the shop's tables, by name."""
+    return jobs_in(*BATCH_MODULES, *PROFILE_MODULES, *STREAM_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of the modules that takes a session and a data folder, by name."""
     return {
         name: function
-        for module in (*BATCH_MODULES, *PROFILE_MODULES, *STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -10,17 +10,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from eventfeat.sources.schemas import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder as views."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

@@ -44,6 +44,20 @@ def many_partitions(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Run a function, and count the rows that its tasks read from files."""
+    executor = getattr(spark._jvm, "org.apache.spark.executor.Executor")
+    counter = executor.executorSourceLocalModeOnly().METRIC_INPUT_RECORDS_READ()
+
+    def count(run):
+        before = counter.getCount()
+        run()
+        return counter.getCount() - before
+
+    return count
+
+
 @pytest.fixture(scope="session")
 def shop_dir():
     """Realistic tables with about 2,000 users."""
