@@ -21,17 +21,19 @@ class Inputs:
         self.spark = spark
         self._folder = Location(spark, str(data_dir))
         self._versions: dict[str, str] = {}
+        self._complete: set[str] = set()
 
     def table(self, name: str, *needed_for: Snapshot) -> DataFrame:
         """The table with exactly its declared columns, in their declared order.
 
         Given snapshots, a log that is partitioned by time is read only where it overlaps their
         histories. A filter on the event time cannot do that: Spark skips no Parquet data by a
-        `timestamp_ntz`.
+        `timestamp_ntz`. A table that lacks a column is an error.
         """
         location, schema = self._locate(name), SCHEMAS[name]
         if _is_csv(location):
             return read_csv_table(self.spark, location.pattern, schema)
+        self._require_columns(location, name, needed_for)
         return _scan_parquet(location, name, needed_for).selectExpr(*schema.names)
 
     def as_stored(self, name: str) -> DataFrame:
@@ -39,24 +41,10 @@ class Inputs:
         location = self._locate(name)
         return self.table(name) if _is_csv(location) else self.spark.read.parquet(location.pattern)
 
-    def require_columns(self, name: str, *needed_for: Snapshot) -> None:
-        """Raise if the first needed Parquet file lacks a column, which would be read as nulls."""
-        location = self._locate(name)
-        if _is_csv(location):
-            return
-        if not location.is_file():
-            first = _scan_parquet(location, name, needed_for).select("_metadata.file_path").first()
-            if first is None:
-                return
-            location = Location(self.spark, unquote(first.file_path))
-        stored = {column.lower() for column in self.spark.read.parquet(location.pattern).columns}
-        missing = [column for column in SCHEMAS[name].names if column not in stored]
-        if missing:
-            raise ValueError(f"{location.path} lacks the columns {missing}")
-
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A Parquet table as a stream of its present and future files."""
         location, schema = self._folder / f"{name}.parquet", SCHEMAS[name]
+        self._require_columns(location, name)
         # The file source takes a folder or a pattern, but not the plain path of one file.
         source = f"{location.pattern}{{,}}" if location.is_file() else location.pattern
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -73,6 +61,23 @@ class Inputs:
                 self._versions[name] = _fingerprint(self._locate(name))
         return {name: self._versions[name] for name in names}
 
+    def _require_columns(
+        self, location: Location, name: str, needed_for: Sequence[Snapshot] = ()
+    ) -> None:
+        """Raise if the first needed Parquet file lacks a column, which would be read as nulls."""
+        if name in self._complete:
+            return
+        if not location.is_file():
+            first = _scan_parquet(location, name, needed_for).select("_metadata.file_path").first()
+            if first is None:
+                return
+            location = Location(self.spark, unquote(first.file_path))
+        stored = {column.lower() for column in self.spark.read.parquet(location.pattern).columns}
+        missing = [column for column in SCHEMAS[name].names if column not in stored]
+        if missing:
+            raise ValueError(f"{location.path} lacks the columns {missing}")
+        self._complete.add(name)
+
     def _locate(self, name: str) -> Location:
         for suffix in ("parquet", "csv"):
             location = self._folder / f"{name}.{suffix}"
