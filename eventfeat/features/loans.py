@@ -12,7 +12,7 @@ from eventfeat.features import Family, select_families
 from eventfeat.features.users import user_features
 from eventfeat.functions import literal, named
 from eventfeat.functions.cadence import history_weeks, mean_gap
-from eventfeat.functions.money import unmask_or_zero
+from eventfeat.functions.money import mask, unmask_or_zero
 from eventfeat.functions.rowwise import count_present, stats_across
 from eventfeat.functions.times import (
     HOUR_BUCKETS,
@@ -56,6 +56,12 @@ def monthly_loan_totals(loans: DataFrame) -> DataFrame:
     )
 
 
+def logged_labels(loans: DataFrame, month: Snapshot) -> DataFrame:
+    """Each borrower's logged total in the month as a masked `label`."""
+    total = mask(f"sum({unmask_or_zero('loan_amount')})")
+    return loans.where(month.in_history("loan_time")).groupBy("uid").agg(*named(label=total))
+
+
 def loan_summary(loans: DataFrame, snapshot: Snapshot, terms: Sequence[int] = TERMS) -> DataFrame:
     """Per borrower in the history, the measures from which all the families below follow.
 

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfeat.features.clicks import click_features
-from eventfeat.features.loans import loan_band_features, loan_features, loan_totals
+from eventfeat.features.loans import loan_band_features, loan_features, loan_totals, logged_labels
 from eventfeat.features.orders import order_features
 from eventfeat.features.users import labels, user_features
 from eventfeat.features.vocabulary import Vocabulary, collect_vocabulary, fit_vocabulary
@@ -79,7 +79,7 @@ class FeatureTables:
 
         def write(draft: Draft) -> None:
             if codes is None:
-                draft.facts["codes"] = fit_vocabulary(self._source(CLICKS, snapshot), snapshot)
+                draft.facts["codes"] = fit_vocabulary(self.inputs.table(CLICKS, snapshot), snapshot)
             else:
                 draft.facts["codes"] = collect_vocabulary(codes)
 
@@ -89,9 +89,30 @@ class FeatureTables:
     def labels(self) -> Saved:
         """The label table."""
         definition = {"inputs": self.inputs.versions(LOAN_SUMS)}
-        return self.store.table("label_table", definition, lambda: labels(self._source(LOAN_SUMS)))
+        totals = partial(self.inputs.table, LOAN_SUMS)
+        return self.store.table("label_table", definition, lambda: labels(totals()))
 
-    def training_stages(self, snapshot: Snapshot, together: bool = True) -> dict[str, Saved]:
+    def logged_labels(self, snapshot: Snapshot) -> Saved:
+        """A label table from the loan log, for a month that has no reported totals."""
+        return self._stage("logged_labels", logged_labels, [LOANS], snapshot.label_month)
+
+    def require_label_month(self, snapshot: Snapshot) -> None:
+        """Raise unless the reported totals are those of the month that starts at the cutoff.
+
+        At a later cutoff the features would contain the label, and at an earlier one they would
+        be paired with the label of another month.
+        """
+        month = snapshot.cutoff.month
+        other = self.inputs.table(LOAN_SUMS).where(f"loan_month != {month}").first()
+        if other is not None:
+            raise ValueError(
+                f"the cutoff {snapshot.cutoff} needs the totals of month {month} as its label,"
+                f" but {LOAN_SUMS} reports month {other.loan_month}"
+            )
+
+    def training_stages(
+        self, snapshot: Snapshot, together: bool = True, logged_label: bool = False
+    ) -> dict[str, Saved]:
         """Every stage up to and including `training_matrix`, by name.
 
         The matrix has a row per user. Features of a log in which the user has no event, and the
@@ -99,7 +120,10 @@ class FeatureTables:
         """
         # Versions are fixed before the stages start, so that they agree on them.
         self.inputs.versions(*FEEDS)
-        builders = {**self._feature_builders(snapshot, None), "label_table": self.labels}
+        if not logged_label:
+            self.require_label_month(snapshot)
+        label_table = partial(self.logged_labels, snapshot) if logged_label else self.labels
+        builders = {**self._feature_builders(snapshot, None), "label_table": label_table}
         stages = self._run(builders, together)
         parts = [stages[name] for name in (*FEATURE_STAGES, "label_table")]
         return {**stages, "training_matrix": self._matrix("training_matrix", parts)}
@@ -113,10 +137,6 @@ class FeatureTables:
         stages = self._run(self._feature_builders(snapshot, vocabulary), together=True)
         return self._matrix("feature_matrix", [stages[name] for name in FEATURE_STAGES])
 
-    def _source(self, name: str, *needed_for: Snapshot) -> DataFrame:
-        self.inputs.require_columns(name, *needed_for)
-        return self.inputs.table(name, *needed_for)
-
     def _definition(self, sources: Sequence[str], snapshot: Snapshot) -> dict[str, Any]:
         """What identifies a result that is computed from the given inputs at a snapshot."""
         return {"inputs": self.inputs.versions(*sources), **asdict(snapshot)}
@@ -130,7 +150,7 @@ class FeatureTables:
         **settings: Any,
     ) -> Saved:
         def build_from_sources() -> DataFrame:
-            tables = [self._source(source, snapshot) for source in sources]
+            tables = [self.inputs.table(source, snapshot) for source in sources]
             return build(*tables, snapshot, **settings)
 
         definition = {**self._definition(sources, snapshot), **settings}
