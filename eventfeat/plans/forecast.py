@@ -7,18 +7,19 @@ from __future__ import annotations
 
 import logging
 from functools import partial
-from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from eventfeat.features.tables import FEATURE_STAGES, FeatureTables
+from eventfeat.functions import named
 from eventfeat.model import dataset
-from eventfeat.model.ensemble import FoldModels
+from eventfeat.model.ensemble import error_reduction_shares
 from eventfeat.model.forecaster import CURVES, HELD_OUT, PREDICTION_FILES, Forecaster, score
 from eventfeat.model.metrics import fold_errors
 from eventfeat.model.settings import ModelSettings
+from eventfeat.operators.correlation import pairwise_correlations
 from eventfeat.operators.reshape import small_table, union_labelled
-from eventfeat.session import run_together
+from eventfeat.session import checkpoint, run_together
 from eventfeat.snapshot import DEFAULT_SNAPSHOT, Snapshot
 from eventfeat.sources.commits import Commit, Draft
 from eventfeat.sources.folders import Location
@@ -28,11 +29,6 @@ from eventfeat.sources.schemas import USERS
 
 log = logging.getLogger(__name__)
 
-# Every tree costs several Spark jobs whatever the size of the data, while all trees after these
-# lower the error by only about 1%. Jobs called without settings therefore stop here.
-# `ModelSettings()`, which is the command line's default, boosts until the patience runs out.
-QUICK_SETTINGS = ModelSettings(max_rounds=40)
-
 # The feature tables behind each side of the ablation.
 FEATURE_SETS = {
     "user_loan": ("user_features", "loan_features", "loan_band_features"),
@@ -59,20 +55,57 @@ def model_input(
     return tables.store.fetch("model_input", {"matrix": matrix.version}, write).read()
 
 
+def feature_correlations(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot: Snapshot = DEFAULT_SNAPSHOT,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Each feature's correlation with every later one and with the label, to find twins and leaks.
+
+    It is null where either of the two is the same for all users.
+    """
+    rows = model_input(spark, data_dir, snapshot, work_dir)
+    names = [*rows.schema["features"].metadata["names"], "label"]
+    return pairwise_correlations(rows, "array_append(features, label)", names)
+
+
 def assign_folds(
-    spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_SETTINGS
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Each user's cross-validation fold: shuffled, but the same on any cluster."""
     fold = dataset.fold_of("uid", settings.folds, settings.seed)
     return read_table(spark, data_dir, USERS).select("uid", fold.alias("fold"))
 
 
+def train_until_early_stop(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot: Snapshot = DEFAULT_SNAPSHOT,
+    work_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Fit and save the fold models; list the settings in force and where each fold stopped."""
+    models = _forecaster(spark, data_dir, snapshot, work_dir, settings).models()
+    in_force = models.facts["settings"]
+    outcome = named(
+        users=f"{models.facts['users']}L",
+        round_limit=str(in_force["max_rounds"]),
+        min_leaf_rows=str(in_force["min_leaf_rows"]),
+        best_round="max_by(boost_round, is_best)",
+        last_round="max(boost_round)",
+        best_rmse="min(held_out_rmse)",
+        last_rmse="max_by(held_out_rmse, boost_round)",
+    )
+    return models.read(CURVES).groupBy("fold").agg(*outcome)
+
+
 def held_out_predictions(
     spark: SparkSession,
     data_dir: str,
     snapshot: Snapshot = DEFAULT_SNAPSHOT,
     work_dir: str | None = None,
-    settings: ModelSettings = QUICK_SETTINGS,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Each user's label beside its prediction by the model that was not fitted on them."""
     return _forecaster(spark, data_dir, snapshot, work_dir, settings).models().read(HELD_OUT)
@@ -83,7 +116,7 @@ def cv_rmse(
     data_dir: str,
     snapshot: Snapshot = DEFAULT_SNAPSHOT,
     work_dir: str | None = None,
-    settings: ModelSettings = QUICK_SETTINGS,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Each fold's held-out error beside that of a constant prediction, and the folds' mean.
 
@@ -102,7 +135,7 @@ def early_stopping_curve(
     data_dir: str,
     snapshot: Snapshot = DEFAULT_SNAPSHOT,
     work_dir: str | None = None,
-    settings: ModelSettings = QUICK_SETTINGS,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Each fold's held-out error after every tree, up to where boosting stopped."""
     return _forecaster(spark, data_dir, snapshot, work_dir, settings).models().read(CURVES)
@@ -113,7 +146,7 @@ def feature_group_ablation(
     data_dir: str,
     snapshot: Snapshot = DEFAULT_SNAPSHOT,
     work_dir: str | None = None,
-    settings: ModelSettings = QUICK_SETTINGS,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """What clicks and purchases add to user and loan features, on the same folds and settings."""
     forecaster = _forecaster(spark, data_dir, snapshot, work_dir, settings)
@@ -132,15 +165,22 @@ def feature_importance(
     data_dir: str,
     snapshot: Snapshot = DEFAULT_SNAPSHOT,
     work_dir: str | None = None,
-    settings: ModelSettings = QUICK_SETTINGS,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Each feature's mean share of the models' error reduction, and how many models use it."""
-    models = FoldModels.load(_forecaster(spark, data_dir, snapshot, work_dir, settings).models())
-    rows = [
-        (feature, fmean(shares), sum(share > 0 for share in shares))
-        for feature, shares in models.importances().items()
-    ]
-    return small_table(spark, "feature string, importance double, models_using int", rows)
+    models = _forecaster(spark, data_dir, snapshot, work_dir, settings).models()
+    names = enumerate(models.facts["feature_names"])
+    over_folds = named(
+        importance=f"coalesce(sum(share), 0) / {settings.folds}", models_using="int(count(share))"
+    )
+    return (
+        small_table(spark, "position int, feature string", names)
+        .join(error_reduction_shares(models), "position", "left")
+        .groupBy("position", "feature")
+        .agg(*over_folds)
+        .orderBy("position")
+        .drop("position")
+    )
 
 
 def score_with_saved_models(
@@ -148,7 +188,7 @@ def score_with_saved_models(
     data_dir: str,
     snapshot: Snapshot = DEFAULT_SNAPSHOT,
     work_dir: str | None = None,
-    settings: ModelSettings = QUICK_SETTINGS,
+    settings: ModelSettings = ModelSettings(),
     models_dir: str | None = None,
 ) -> DataFrame:
     """Each fold model's prediction per user one month after `snapshot`, and their mean.
@@ -166,7 +206,7 @@ def next_month_forecast(
     data_dir: str,
     snapshot: Snapshot = DEFAULT_SNAPSHOT,
     work_dir: str | None = None,
-    settings: ModelSettings = QUICK_SETTINGS,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """From the five inputs to a prediction file: every user's borrowing next month, masked."""
     forecast = _forecaster(spark, data_dir, snapshot, work_dir, settings).forecast()
@@ -175,6 +215,37 @@ def next_month_forecast(
     return read_predictions(spark, files.pattern)
 
 
+def forecast_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot: Snapshot = DEFAULT_SNAPSHOT,
+    work_dir: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Forecast the reported month from earlier data alone, and compare with what was reported.
+
+    The models learn the loan log's totals of the month before. Repeating those totals is the
+    naive forecast; `rmse` and `naive_rmse` are the two forecasts' errors over all users.
+    """
+    tables = FeatureTables.open(spark, data_dir, work_dir)
+    tables.require_label_month(snapshot)
+    earlier = Forecaster(tables, snapshot.shifted(-1), settings, logged_label=True)
+    predictions = score(tables, earlier.ready_to_score(), snapshot)
+    reported = tables.labels().read().withColumnRenamed("label", "actual")
+    repeated = earlier.stages["label_table"].read().withColumnRenamed("label", "naive_pred")
+    compared = checkpoint(
+        predictions.join(reported, "uid", "left")
+        .join(repeated, "uid", "left")
+        .fillna(0, ["actual", "naive_pred"])
+        .select("uid", "actual", "naive_pred", "pred")
+    )
+
+    def error_of(forecast: str) -> Column:
+        return compared.selectExpr(f"sqrt(avg(pow({forecast} - actual, 2)))").scalar()
+
+    return compared.withColumns({"rmse": error_of("pred"), "naive_rmse": error_of("naive_pred")})
+
+
 def _forecaster(
     spark: SparkSession,
     data_dir: str,

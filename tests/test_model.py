@@ -2,29 +2,37 @@
 
 import math
 import random
+import subprocess
+import sys
 from dataclasses import replace
 from itertools import pairwise
+from pathlib import Path
 from statistics import fmean, pstdev
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 
 from eventfeat.features.tables import FeatureTables
 from eventfeat.model import forecaster
 from eventfeat.model.boosting import StoppingCurve, fit_with_patience
 from eventfeat.model.dataset import FeatureLayout, fold_of
-from eventfeat.model.ensemble import FoldModels, cross_validate
+from eventfeat.model.ensemble import FoldModels, cross_validate, error_reduction_shares
 from eventfeat.model.forecaster import Forecaster
 from eventfeat.model.settings import ModelSettings
 from eventfeat.plans import forecast
 from eventfeat.plans.feature_tables import scoring_matrix, training_matrix
 from eventfeat.snapshot import DEFAULT_SNAPSHOT
+from eventfeat.sources.commits import CommitLog
+from eventfeat.sources.folders import Location
 from eventfeat.sources.schemas import LOAN_SUMS, LOANS, USERS
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import WORKED_EXAMPLE, at, awkward_tables, write_tables
 
 SETTINGS = ModelSettings(max_rounds=8)
+STUMPS = ModelSettings(max_depth=1, min_leaf_rows=1, row_share=1, feature_share=1)
 
 
 def rmse(pairs):
@@ -63,7 +71,7 @@ def test_stopping_rule(errors, kept, best_round, out_of_patience):
     assert curve.out_of_patience == out_of_patience
 
 
-def test_boosting_outlasts_its_first_horizon_and_keeps_the_best_trees(spark):
+def test_boosting_goes_on_without_refits_and_keeps_the_best_trees(spark, monkeypatch):
     """The held-out label leans less on the second feature, so fitting it fully does harm."""
 
     def examples(second_weight):
@@ -72,17 +80,108 @@ def test_boosting_outlasts_its_first_horizon_and_keeps_the_best_trees(spark):
         rows = rows.selectExpr("array(double(a), double(b)) AS features", label)
         return rows.withColumn("features", array_to_vector("features"))
 
-    settings = ModelSettings(max_depth=1, row_share=1, feature_share=1, patience=2)
-    model, curve = fit_with_patience(examples(1), examples(0.3), settings, leaf_rows=1)
+    fitted = []
+
+    def fit_and_count(learner, rows, fit=Estimator.fit):
+        fitted.append(fit(learner, rows))
+        return fitted[-1]
+
+    monkeypatch.setattr(Estimator, "fit", fit_and_count)
+    settings = replace(STUMPS, patience=2)
+    model, curve = fit_with_patience(examples(1), examples(0.3), settings)
     assert curve.out_of_patience and len(curve.errors) == curve.best_round + 2
-    assert model.getNumTrees == curve.best_round > 3 * settings.patience
+    assert sum(part.getNumTrees for part in fitted) == len(curve.errors)
+    assert model.getNumTrees == curve.best_round > fitted[0].getNumTrees
+    _, in_one_go = fit_with_patience(examples(1), examples(0.3), replace(STUMPS, max_rounds=12))
+    assert curve.errors == pytest.approx(in_one_go.errors)
     predictions = model.transform(examples(0.3)).select("prediction", "label").collect()
     assert rmse(predictions) == pytest.approx(min(curve.errors))
 
 
-def test_leaves_shrink_only_for_small_populations():
-    sizes = [ModelSettings().leaf_rows_for(users) for users in (100, 2500, 10_000, 10**9)]
+def test_only_the_default_leaf_size_shrinks_and_only_for_small_populations():
+    sizes = [ModelSettings().in_force(users).min_leaf_rows for users in (100, 2500, 10_000, 10**9)]
     assert sizes == [30, 150, 300, 300]
+    assert ModelSettings(min_leaf_rows=300).in_force(100).min_leaf_rows == 300
+
+
+def digest_of_a_fit(spark):
+    matrix = spark.range(35_000).selectExpr("id AS uid", "id % 9 AS age", "sin(id) AS label")
+    settings = replace(SETTINGS, folds=2, max_rounds=2)
+    held_out = cross_validate(matrix, FeatureLayout.of(matrix.columns, {}), settings).held_out
+    return held_out.selectExpr("bit_xor(xxhash64(uid, round(pred, 9)))").first()[0]
+
+
+def test_one_core_predicts_what_many_do(spark):
+    program = """if True:
+        from eventfeat import build_session
+        from tests.test_model import digest_of_a_fit
+        print(digest_of_a_fit(build_session("local[1]")))"""
+    printed = subprocess.check_output([sys.executable, "-c", program], cwd=Path(__file__).parents[1])
+    assert int(printed.split()[-1]) == digest_of_a_fit(spark)
+
+
+def test_importances_are_the_planted_shares_of_the_error_reduction(spark, tmp_path):
+    """The first tree removes the variance 4 of `a`; each of 40 more takes 4% off `b`'s residual."""
+    rows = spark.range(0, 200, 1, 1).selectExpr("double(id % 2) AS a", "double(id DIV 100) AS b")
+    rows = rows.selectExpr("array(a, b) AS features", "4 * a + 2 * b AS label")
+    rows = rows.withColumn("features", array_to_vector("features"))
+    model, _ = fit_with_patience(rows, rows, replace(STUMPS, max_rounds=41))
+    log = CommitLog(Location(spark, str(tmp_path)))
+    with log.commit() as draft:
+        FoldModels(FeatureLayout(["a", "b"], {}), [model]).save(draft)
+    of_b = 1 - 0.96**80
+    shares = dict(error_reduction_shares(log.latest).drop("fold").collect())
+    assert shares == pytest.approx({0: 4 / (4 + of_b), 1: of_b / (4 + of_b)})
+
+
+def test_with_default_settings_every_fold_runs_until_its_patience_is_spent(spark, shop_dir):
+    data_dir = str(Path(shop_dir).with_name("sf0.001"))
+    curves = forecast.early_stopping_curve(spark, data_dir).collect()
+    folds = sorted(forecast.train_until_early_stop(spark, data_dir).collect())
+    assert [(fold.fold, fold.round_limit) for fold in folds] == [(n, 2000) for n in range(5)]
+    for fold in folds:
+        errors = [point.held_out_rmse for point in sorted(curves) if point.fold == fold.fold]
+        assert len(errors) == fold.last_round == fold.best_round + 100
+        assert errors[fold.best_round - 1] == fold.best_rmse == min(errors)
+        assert errors[-1] == fold.last_rmse
+        assert fold.min_leaf_rows == ModelSettings().in_force(fold.users).min_leaf_rows
+
+
+@pytest.mark.filterwarnings("ignore:invalid value encountered in divide")
+@pytest.mark.parametrize("tables", ["shop_dir", "example_dir"])
+def test_correlations_match_numpy(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = forecast.model_input(spark, data_dir)
+    names = [*rows.schema["features"].metadata["names"], "label"]
+    values = np.array([[*row.features, row.label] for row in rows.collect()])
+    matrix, varies = np.corrcoef(values.T), np.ptp(values, axis=0) > 0
+    expected = {
+        (names[a], names[b]): matrix[a, b] if varies[a] and varies[b] else None
+        for a, b in zip(*np.triu_indices(len(names), 1))
+    }
+    found = forecast.feature_correlations(spark, data_dir).collect()
+    assert len(found) == len(expected)
+    assert {row[:2]: row.correlation for row in found} == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_backtest_never_sees_the_month_that_it_forecasts(spark, tmp_path):
+    """Even users borrow the same in September and October."""
+    tables = {**WORKED_EXAMPLE, USERS: [(uid, 30, 1, None, None) for uid in range(200)]}
+    days = ("2016-09-20", "2016-10-21")
+    tables[LOANS] = [(uid, at(day), 3.0, 1) for uid in range(0, 200, 2) for day in days]
+    tables[LOAN_SUMS] = [(0, 11, 5.0), (0, 11, 5.0), (1, 11, None)]
+    settings = replace(STUMPS, folds=2, max_rounds=1)
+
+    def backtest(arrivals):
+        data_dir = write_tables(tmp_path, arrivals)
+        return sorted(forecast.forecast_backtest(spark, data_dir, settings=settings).collect())
+
+    rows, error = backtest(tables), math.sqrt((2**2 + 99 * 3**2) / 200)
+    for uid, row in zip(range(200), rows, strict=True):
+        habit = 3 * (uid % 2 == 0)
+        assert tuple(row) == pytest.approx((uid, 5 * (uid == 0), habit, habit, error, error))
+    later = backtest({LOANS: [(1, at("2016-11-01"), 9.0, 1)], LOAN_SUMS: [(3, 11, 7.0)]})
+    assert [row.pred for row in later] == [row.pred for row in rows] and later[3].actual == 7
 
 
 def test_folds_are_even_shuffled_and_repeatable(spark, shop_dir):
@@ -164,7 +263,8 @@ def test_fold_errors_and_curves_match_the_held_out_predictions(run):
 
         curve = sorted(point for point in curves if point.fold == fold.fold)
         [best] = [point for point in curve if point.is_best]
-        assert [point.boost_round for point in curve] == list(range(1, best.round_limit + 1))
+        last_round = min(best.boost_round + SETTINGS.patience, best.round_limit)
+        assert [point.boost_round for point in curve] == list(range(1, last_round + 1))
         assert (best.boost_round, best.held_out_rmse) == pytest.approx((fold.best_round, fold.rmse))
         assert best.held_out_rmse < curve[0].held_out_rmse
 

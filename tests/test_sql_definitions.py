@@ -15,14 +15,17 @@ JOBS_WITHOUT_SQL = {
     "assign_folds",
     "cv_rmse",
     "early_stopping_curve",
+    "feature_correlations",
     "feature_group_ablation",
     "feature_importance",
+    "forecast_backtest",
     "held_out_predictions",
     "label_normal_qq",
     "matrix_build_report",
     "next_month_forecast",
     "profile_report",
     "score_with_saved_models",
+    "train_until_early_stop",
 }
 
 
