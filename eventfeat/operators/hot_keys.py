@@ -17,8 +17,17 @@ MAX_HOT_KEYS = 10_000
 _SIGHTINGS = 20
 
 
+def sample_share(block_rows: int) -> float:
+    """The share of all rows that `sample_keys` draws."""
+    return min(_SIGHTINGS, block_rows) / block_rows
+
+
+def sample_keys(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
+    return rows.select(key).sample(sample_share(block_rows), seed=0)
+
+
 def split_hot_keys(
-    rows: DataFrame, key: str, block_rows: int = BLOCK_ROWS
+    rows: DataFrame, key: str, block_rows: int = BLOCK_ROWS, sample: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split `rows` into those of ordinary keys and those of hot keys, or None if none is hot.
 
@@ -26,12 +35,12 @@ def split_hot_keys(
     sort an ordinary key inside one task and spread a hot one over many; both routes are exact.
 
     Key sizes are estimated from a sample, which keeps the search to a tiny shuffle. The estimate
-    only chooses the route: every row comes back in exactly one of the two parts.
+    only chooses the route: every row comes back in exactly one of the two parts. A caller that has
+    drawn `sample_keys` already can spare the scan.
     """
     sightings = min(_SIGHTINGS, block_rows)
     largest = (
-        rows.select(key)
-        .sample(sightings / block_rows, seed=0)
+        (sample_keys(rows, key, block_rows) if sample is None else sample)
         .rollup(key)
         .agg(*named(seen="count(*)", is_total=f"grouping({key}) = 1"))
         .where(f"seen > {sightings}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,13 @@ from pyspark.sql import functions as F
 
 from eventfeat.functions import Sql, named, struct
 from eventfeat.functions.rowwise import nulls_last_key
-from eventfeat.operators.hot_keys import BLOCK_ROWS, split_hot_keys
+from eventfeat.operators.hot_keys import BLOCK_ROWS, sample_keys, sample_share, split_hot_keys
 from eventfeat.session import checkpoint, shuffle_partitions
 
+# The size below which a range slice is not worth a task, and the sampled keys behind its bounds.
+_BLOCKS_PER_SLICE = 100
+_KEYS_PER_SLICE = 50
+
 
 def sorted_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per run of equal `order` values within `keys`, with its place in the group.
@@ -71,19 +76,28 @@ def number_within_key(
 ) -> DataFrame:
     """Sort by `key` and `order`, and number each key's rows from 1 as `seq`.
 
-    Ordinary keys pass through one range shuffle, which serves both the numbering and the overall
-    order. A hot key is first cut into consecutive blocks, and each block then joins that shuffle
-    as if it were a key of its own that starts counting where the block starts.
+    One sample of the keys gives both the hot keys and the bounds of range slices. Ordinary keys
+    then pass through one shuffle, which serves the numbering and the overall order: two scans in
+    all. A third cuts hot keys into consecutive blocks, which join that shuffle as if each were a
+    key of its own that starts counting where the block starts.
     """
-    ordinary, hot = split_hot_keys(rows.select(key, *order), key, block_rows)
-    blocks, block = ordinary.selectExpr("*", "0L AS block_start"), [key]
+    rows = rows.select(key, *order)
+    sample = checkpoint(sample_keys(rows, key, block_rows))
+    ordinary, hot = split_hot_keys(rows, key, block_rows, sample)
+    bounds, slice_rows = _slice_bounds(sample, key, block_rows)
+    blocks = _count_bounds(ordinary.selectExpr("*", "0L AS block_start"), bounds, "<", key, "slice")
     if hot is not None:
         hot_blocks = positions(hot, [key], order, block_rows).selectExpr(
             key, *order, f"pos - pos % {block_rows} AS block_start"
         )
-        blocks, block = blocks.unionByName(hot_blocks), [key, "block_start"]
+        # A hot key equals several bounds, and its blocks fill the slices between them in turn.
+        hot_blocks = _count_bounds(hot_blocks, bounds, "<", key, "first_slice")
+        hot_blocks = _count_bounds(hot_blocks, bounds, "<=", key, "last_slice")
+        spread = f"least(first_slice + int(round(block_start / {slice_rows})), last_slice) AS slice"
+        blocks = blocks.unionByName(hot_blocks.selectExpr(key, *order, "block_start", spread))
+    block = ["slice", key, "block_start"]
     return (
-        blocks.repartitionByRange(*block)
+        blocks.repartitionById(len(bounds) + 1, "slice")
         .selectExpr("*", f"block_start + row_number() OVER ({_window(block, order)}) AS seq")
         .sortWithinPartitions(*block, *map(F.asc_nulls_last, order))
         .select(key, "seq", *order)
@@ -101,6 +115,32 @@ def leading_rows(rows: DataFrame, order: Sequence[Sql], count: int) -> DataFrame
     return numbered.selectExpr("index + 1 AS place", "entry.row.*")
 
 
+def _slice_bounds(sample: DataFrame, key: str, block_rows: int) -> tuple[list, int]:
+    """The keys, nulls first, that cut the sampled table into even slices, and a slice's rows."""
+    spark, sampled = sample.sparkSession, sample.count()
+    estimate = sampled / sample_share(block_rows)
+    worthwhile = math.ceil(estimate / (_BLOCKS_PER_SLICE * block_rows))
+    slices = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, worthwhile))
+    thinned = sample.sample(min(1.0, _KEYS_PER_SLICE * slices / max(sampled, 1)), seed=1)
+    keys = sorted((row[key] for row in thinned.collect()), key=lambda it: (it is not None, it))
+    bounds = [keys[len(keys) * cut // slices] for cut in range(1, slices)] if keys else []
+    return bounds, max(1, math.ceil(estimate / slices))
+
+
+def _count_bounds(rows: DataFrame, bounds: list, below: str, key: str, name: str) -> DataFrame:
+    """Add as `name` how many of the sorted bounds are `below` the key, by a binary search."""
+    nulls = bounds.count(None)
+    listed = array(map(literal, bounds[nulls:]))
+    counted = rows.selectExpr("*", f"{listed} AS bounds", f"0 AS {name}")
+    for power in reversed(range((len(bounds) - nulls).bit_length())):
+        further = f"{name} + {1 << power}"
+        passed = f"get(bounds, {further} - 1) {below} {key}"
+        counted = counted.withColumn(name, F.expr(f"if({passed}, {further}, {name})"))
+    at_null = nulls if below == "<=" else 0
+    count = f"if(isnull({key}), {at_null}, {nulls} + {name})"
+    return counted.selectExpr(*rows.columns, f"{count} AS {name}")
+
+
 def _window(partition: Sequence[str], order: Sequence[str]) -> Sql:
     ordering = "ORDER BY " + ", ".join(f"{name} NULLS LAST" for name in order)
     return f"PARTITION BY {', '.join(partition)} {ordering}" if partition else ordering
