@@ -15,6 +15,9 @@ from eventfeat.session import checkpoint
 BINS = 10
 DENSITY_POINTS = 100
 
+# In a table of counted values, the column that says how many rows each one stands for.
+ROW_COUNT = "row_count"
+
 # How many bandwidths the density grid reaches beyond the least and greatest value.
 _DENSITY_MARGIN = 3
 
@@ -24,7 +27,8 @@ def histograms(tables: Sequence[DataFrame], bins: int = BINS) -> DataFrame:
 
     Bins run from the least to the greatest value, the last one closed. Empty bins are kept, a
     constant column is centred in a range of width 1, and one without values gets no rows. One
-    scan finds the bounds and another counts; neither shuffles more than a row per task.
+    scan finds the bounds and another counts; neither shuffles more than a row per task. A table
+    may come already counted, with a column `ROW_COUNT`.
     """
     bounds = {}
     for name, low, high in union_all(map(_extremes, tables)).dropna().collect():
@@ -104,16 +108,17 @@ def _extremes(rows: DataFrame) -> DataFrame:
     extremes = array(
         struct(series=literal(name), low=f"double(min({name}))", high=f"double(max({name}))")
         for name in rows.columns
+        if name != ROW_COUNT
     )
     return rows.selectExpr(f"inline({extremes})")
 
 
 def _bin_counts(rows: DataFrame, bounds: Mapping[str, tuple[float, float]], bins: int) -> DataFrame:
-    bin_numbers, counters = {}, []
+    bin_numbers, counters = {ROW_COUNT: ROW_COUNT if ROW_COUNT in rows.columns else "1L"}, []
     for name in sorted(bounds.keys() & rows.columns):
         low, high = map(literal, bounds[name])
         bin_numbers[name] = f"if(isnull({name}), NULL, {_bin_of(name, low, high, bins)})"
-        counts = array(f"count_if({name} = {number})" for number in range(bins))
+        counts = array(f"sum(if({name} = {number}, {ROW_COUNT}, 0))" for number in range(bins))
         counters.append(struct(series=literal(name), low=low, high=high, counts=counts))
     return (
         rows.select(*named(bin_numbers))

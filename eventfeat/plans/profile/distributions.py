@@ -7,12 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfeat.functions import Sql, named
-from eventfeat.functions.money import unmask, unmask_or_zero
+from eventfeat.functions.money import unmask
 from eventfeat.functions.times import days_until
 from eventfeat.operators.distributions import histograms
 from eventfeat.operators.ranking import positions, sorted_runs
 from eventfeat.operators.reshape import long_form, union_all
 from eventfeat.operators.statistics import describe
+from eventfeat.plans.profile.tallies import Tallies
 from eventfeat.snapshot import DEFAULT_SNAPSHOT, Snapshot
 from eventfeat.sources.inputs import Inputs, read_table
 from eventfeat.sources.schemas import CLICKS, LOAN_SUMS, LOANS, ORDERS, USERS
@@ -40,13 +41,15 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin histograms of the click, loan and user columns."""
-    inputs = Inputs(spark, data_dir)
-    derived = named(loan_month="month(loan_time)", decoded_amount=unmask_or_zero("loan_amount"))
+    return value_histograms(Tallies(Inputs(spark, data_dir)))
+
+
+def value_histograms(tallies: Tallies) -> DataFrame:
     return histograms(
         [
-            inputs.table(CLICKS).select("pid", "param"),
-            inputs.table(USERS).select("age", "sex", "credit_limit"),
-            inputs.table(LOANS).select("plannum", "loan_amount", *derived),
+            tallies.values(CLICKS, "pid", "param"),
+            tallies.values(USERS, "age", "sex", "credit_limit"),
+            tallies.values(LOANS, "plannum", "loan_amount", "loan_month", "decoded_amount"),
         ]
     )
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfeat.functions import named
-from eventfeat.functions.times import month_start
 from eventfeat.operators.compare import column_counts
 from eventfeat.operators.ranking import leading_rows
 from eventfeat.operators.reshape import union_labelled
+from eventfeat.plans.profile.tallies import Tallies
 from eventfeat.sources.inputs import Inputs, read_table
-from eventfeat.sources.schemas import CLICKS, EVENT_TIMES, FEEDS, LOANS, ORDERS, USERS
+from eventfeat.sources.schemas import CLICKS, EVENT_TIMES, FEEDS, LOANS, ORDERS, SCHEMAS, USERS
 
 SHOWN_ROWS = 5
 
@@ -28,55 +30,67 @@ def loan_preview(spark: SparkSession, data_dir: str, count: int = SHOWN_ROWS) ->
     return leading_rows(loans, loans.columns, count)
 
 
+def input_previews(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = FEEDS, count: int = SHOWN_ROWS
+) -> DataFrame:
+    """The first rows of each table by all its columns. Columns of the other tables are null."""
+    inputs = Inputs(spark, data_dir)
+    first = {name: leading_rows(inputs.table(name), SCHEMAS[name].names, count) for name in tables}
+    return union_labelled(first, "table_name")
+
+
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, exact distinct users and events per user of each log."""
-    inputs = Inputs(spark, data_dir)
-    sizes = named(row_count="count(*)", users="count(DISTINCT uid)")
-    logs = union_labelled({log: inputs.table(log).agg(*sizes) for log in EVENT_TIMES}, "table_name")
-    return logs.selectExpr("*", "try_divide(row_count, users) AS rows_per_user")
+    return activity(Tallies(Inputs(spark, data_dir)))
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per page, purchases per category, loans per hour and activations per month."""
-    inputs = Inputs(spark, data_dir)
-    fields = {
-        "pid": (CLICKS, "pid"),
-        "cate_id": (ORDERS, "cate_id"),
-        "loan_hour": (LOANS, "hour(loan_time)"),
-        "active_month": (USERS, "month(active_date)"),
-    }
-    counts = {
-        field: _rows_per(inputs.table(table).selectExpr(f"{code} AS code"), "code")
-        for field, (table, code) in fields.items()
-    }
-    return union_labelled(counts, "field").where("code IS NOT NULL")
+    return frequencies(Tallies(Inputs(spark, data_dir)))
 
 
 def clicks_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's number of clicks, to see how unevenly activity is spread."""
-    counts = _rows_per(read_table(spark, data_dir, CLICKS), "uid")
+    counts = Tallies(Inputs(spark, data_dir)).per_user(CLICKS)
     return counts.withColumnRenamed("row_count", "click_count")
 
 
 def top_users(spark: SparkSession, data_dir: str, count: int = SHOWN_ROWS) -> DataFrame:
     """The users with the most clicks and those with the most loans; ties go to the lower uid."""
-    inputs, busiest_first = Inputs(spark, data_dir), ["-row_count", "uid"]
-    leaders = {
-        log: leading_rows(_rows_per(inputs.table(log), "uid"), busiest_first, count)
-        for log in (CLICKS, LOANS)
-    }
-    return union_labelled(leaders, "table_name")
+    return busiest_users(Tallies(Inputs(spark, data_dir)), count)
 
 
 def monthly_active_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct borrowers, and of loans, in each month."""
-    return (
-        read_table(spark, data_dir, LOANS)
-        .where("loan_time IS NOT NULL")
-        .groupBy(*named(month_start=month_start("loan_time")))
-        .agg(*named(borrowers="count(DISTINCT uid)", loans="count(*)"))
-    )
+    return monthly_borrowers(Tallies(Inputs(spark, data_dir)))
+
+
+def activity(tallies: Tallies) -> DataFrame:
+    sizes = named(row_count="coalesce(sum(row_count), 0)", users="count(uid)")
+    logs = {log: tallies.per_user(log).agg(*sizes) for log in EVENT_TIMES}
+    per_user = "try_divide(row_count, users) AS rows_per_user"
+    return union_labelled(logs, "table_name").selectExpr("*", per_user)
+
+
+def frequencies(tallies: Tallies) -> DataFrame:
+    tables = {"pid": CLICKS, "cate_id": ORDERS, "loan_hour": LOANS, "active_month": USERS}
+    counts = {
+        field: tallies.values(table, field)
+        .groupBy(*named(code=field))
+        .agg(*named(row_count="sum(row_count)"))
+        for field, table in tables.items()
+    }
+    return union_labelled(counts, "field").where("code IS NOT NULL")
+
+
+def busiest_users(tallies: Tallies, count: int = SHOWN_ROWS) -> DataFrame:
+    leaders = {
+        log: leading_rows(tallies.per_user(log), ["-row_count", "uid"], count)
+        for log in (CLICKS, LOANS)
+    }
+    return union_labelled(leaders, "table_name")
 
 
-def _rows_per(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(*named(row_count="count(*)"))
+def monthly_borrowers(tallies: Tallies) -> DataFrame:
+    months = tallies.loan_months().where("month_start IS NOT NULL").groupBy("month_start")
+    return months.agg(*named(borrowers="count(uid)", loans="sum(loans)"))

@@ -20,6 +20,13 @@ LOAN_PREVIEW = """
         ORDER BY uid, loan_time NULLS LAST, loan_amount NULLS LAST, plannum NULLS LAST
     )::INT AS place, * FROM t_loan QUALIFY place <= 5"""
 
+INPUT_PREVIEWS = " UNION ALL BY NAME ".join(
+    f"""(SELECT '{table}' AS table_name,
+        row_number() OVER (ORDER BY {" NULLS LAST, ".join(SCHEMAS[table].names)} NULLS LAST)::INT
+        AS place, * FROM {table} QUALIFY place <= 5)"""
+    for table in FEEDS
+)
+
 ACTIVITY_SUMMARY = union_all(
     *[
         f"""SELECT '{log}' AS table_name, count(*) AS row_count, count(DISTINCT uid) AS users,

@@ -6,16 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventfeat.features.loans import monthly_loan_totals
 from eventfeat.features.users import labels
 from eventfeat.functions import array, literal, named, struct
 from eventfeat.functions.money import unmask_or_zero
 from eventfeat.operators.distributions import histograms
 from eventfeat.operators.ranking import leading_rows, positions
 from eventfeat.operators.reshape import long_form
+from eventfeat.plans.profile.tallies import Tallies
 from eventfeat.session import checkpoint
 from eventfeat.snapshot import DEFAULT_SNAPSHOT, Snapshot
-from eventfeat.sources.inputs import read_table
+from eventfeat.sources.inputs import Inputs, read_table
 from eventfeat.sources.schemas import LOAN_SUMS, LOANS, USERS
 
 CANDIDATE_BASES = range(2, 11)
@@ -29,12 +29,14 @@ def reconcile_loan_totals(
 
     Only decoded amounts add up. A user whom one side lacks has nulls for it and for the gaps.
     """
-    sums = named(
-        masked_detail="sum(coalesce(loan_amount, 0))",
-        decoded_detail=f"sum({unmask_or_zero('loan_amount')})",
+    return reconciled(Tallies(Inputs(spark, data_dir)), snapshot)
+
+
+def reconciled(tallies: Tallies, snapshot: Snapshot) -> DataFrame:
+    detail = tallies.loan_months(snapshot.label_month).select(
+        "uid", *named(masked_detail="masked_amount", decoded_detail="amount")
     )
-    detail = _loans_in(spark, data_dir, snapshot.label_month).groupBy("uid").agg(*sums)
-    reported = labels(read_table(spark, data_dir, LOAN_SUMS)).select(
+    reported = labels(tallies.inputs.table(LOAN_SUMS)).select(
         "uid", *named(masked_reported="label", decoded_reported=unmask_or_zero("label"))
     )
     return detail.join(reported, "uid", "full").selectExpr(
@@ -53,7 +55,11 @@ def reconcile_gap_histogram(
 ) -> DataFrame:
     """Histograms of the masked and decoded gaps between reported totals and logged loans."""
     gaps = checkpoint(reconcile_loan_totals(spark, data_dir, snapshot).select(*GAPS))
-    return histograms([gaps]).withColumnRenamed("row_count", "users")
+    return gap_histogram(gaps)
+
+
+def gap_histogram(gaps: DataFrame) -> DataFrame:
+    return histograms([gaps.select(*GAPS)]).withColumnRenamed("row_count", "users")
 
 
 def reconcile_gap_curves(
@@ -103,12 +109,15 @@ def over_limit_counts(
 
     A listed user without a limit counts as having one of 0; an unlisted borrower never reaches it.
     """
-    loans = _loans_in(spark, data_dir, snapshot.with_label_month)
+    return limit_use(Tallies(Inputs(spark, data_dir)), snapshot)
+
+
+def limit_use(tallies: Tallies, snapshot: Snapshot) -> DataFrame:
     limit = unmask_or_zero("credit_limit")
-    limits = read_table(spark, data_dir, USERS).selectExpr("uid", f"{limit} AS credit_limit")
+    limits = tallies.inputs.table(USERS).selectExpr("uid", f"{limit} AS credit_limit")
     reached = "count_if(amount >= credit_limit)"
     return (
-        monthly_loan_totals(loans)
+        tallies.loan_months(snapshot.with_label_month)
         .join(limits, "uid", "left")
         .groupBy("month_start")
         .agg(*named(reached=reached, not_reached=f"count(*) - {reached}"))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfeat.operators.reshape import long_form, union_labelled
 from eventfeat.plans.profile import distributions, labels, overview, reconciliation
-from eventfeat.session import run_together
+from eventfeat.plans.profile.tallies import SharedTallies
+from eventfeat.session import checkpoint, run_together
 from eventfeat.snapshot import DEFAULT_SNAPSHOT, Snapshot
 from eventfeat.sources.commits import Draft
 from eventfeat.sources.folders import work_folder
@@ -18,19 +19,25 @@ from eventfeat.sources.inputs import Inputs
 from eventfeat.sources.schemas import FEEDS
 from eventfeat.sources.store import Store
 
-
-@dataclass(frozen=True)
-class Section:
-    """A job with a short result, and the columns that say what each of its rows is about."""
-
-    job: Callable[[SparkSession, str], DataFrame]
-    subject: Sequence[str] = ()
-
-    def figures(self, rows: DataFrame) -> DataFrame:
-        """The job's result as one row per `subject` and `metric` that has a `value`."""
-        metrics = [name for name in rows.columns if name not in self.subject]
-        subject = f"concat_ws(' / ', {', '.join(self.subject)})" if self.subject else "'all'"
-        return long_form(rows, metrics, label="metric", keep=[f"{subject} AS subject"])
+# Per section, the columns that say what each of its rows is about.
+SUBJECTS = {
+    "columns": ["table_name", "column_name", "data_type"],
+    "measures": ["table_name", "column_name"],
+    "activity": ["table_name"],
+    "frequencies": ["field", "code"],
+    "busiest_users": ["table_name", "uid"],
+    "monthly_borrowers": ["month_start"],
+    "histograms": ["series", "bin"],
+    "daily_activations": ["bin"],
+    "label_normality": [],
+    "label_keys": [],
+    "label_density": ["point"],
+    "label_outliers": [],
+    "reconciliation": [],
+    "reconciliation_gaps": ["series", "bin"],
+    "mask_bases": ["base"],
+    "limit_use": ["month_start"],
+}
 
 
 def profile_report(
@@ -41,44 +48,53 @@ def profile_report(
 ) -> DataFrame:
     """Profile all five inputs: counts, distributions, label checks, reconciliation and limit use.
 
-    The sections run side by side and are each saved as a table, which is reused while the inputs
-    are unchanged. The result lists every figure by `section`, `subject` and `metric`.
+    The sections run side by side on shared counts. Each is saved as a table, which is reused while
+    the inputs are unchanged. The result lists every figure by `section`, `subject` and `metric`.
     """
-    sections = _sections(snapshot)
 
     def write(draft: Draft) -> None:
+        sections = _sections(spark, data_dir, snapshot)
+
         def write_section(name: str) -> None:
-            draft.write(sections[name].job(spark, data_dir), name)
+            draft.write(sections[name](), name)
 
-        run_together(spark, [partial(write_section, name) for name in sections])
+        run_together(spark, [partial(write_section, name) for name in SUBJECTS])
 
     definition = {"inputs": Inputs(spark, data_dir).versions(*FEEDS), **asdict(snapshot)}
     saved = Store(work_folder(spark, work_dir)).fetch("profile_report", definition, write)
-    figures = {name: section.figures(saved.read(name)) for name, section in sections.items()}
+    figures = {name: _figures(saved.read(name), subject) for name, subject in SUBJECTS.items()}
     return union_labelled(figures, "section")
 
 
-def _sections(snapshot: Snapshot) -> dict[str, Section]:
-    def at_snapshot(job: Callable[..., DataFrame], *subject: str) -> Section:
-        return Section(partial(job, snapshot=snapshot), subject)
+def _figures(rows: DataFrame, subject: Sequence[str]) -> DataFrame:
+    """A section as one row per `subject` and `metric` that has a `value`."""
+    metrics = [name for name in rows.columns if name not in subject]
+    described = f"concat_ws(' / ', {', '.join(subject)})" if subject else "'all'"
+    return long_form(rows, metrics, label="metric", keep=[f"{described} AS subject"])
+
 
+def _sections(
+    spark: SparkSession, data_dir: str, snapshot: Snapshot
+) -> dict[str, Callable[[], DataFrame]]:
+    tallies = SharedTallies(Inputs(spark, data_dir))
+    reconciled = checkpoint(reconciliation.reconciled(tallies, snapshot))
     return {
-        "columns": Section(overview.column_profile, ["table_name", "column_name", "data_type"]),
-        "measures": Section(distributions.describe_numeric, ["table_name", "column_name"]),
-        "activity": Section(overview.activity_summary, ["table_name"]),
-        "frequencies": Section(overview.value_frequencies, ["field", "code"]),
-        "busiest_users": Section(overview.top_users, ["table_name", "uid"]),
-        "monthly_borrowers": Section(overview.monthly_active_borrowers, ["month_start"]),
-        "histograms": Section(distributions.column_histograms, ["series", "bin"]),
-        "daily_activations": Section(distributions.activation_day_histogram, ["bin"]),
-        "label_normality": Section(_label_normality),
-        "label_keys": Section(labels.label_key_uniqueness),
-        "label_density": Section(labels.label_density, ["point"]),
-        "label_outliers": Section(_outlier_summary),
-        "reconciliation": at_snapshot(_reconciliation_summary),
-        "reconciliation_gaps": at_snapshot(reconciliation.reconcile_gap_histogram, "series", "bin"),
-        "mask_bases": at_snapshot(reconciliation.mask_base_search, "base"),
-        "limit_use": at_snapshot(reconciliation.over_limit_counts, "month_start"),
+        "columns": partial(overview.column_profile, spark, data_dir),
+        "measures": partial(distributions.describe_numeric, spark, data_dir),
+        "activity": partial(overview.activity, tallies),
+        "frequencies": partial(overview.frequencies, tallies),
+        "busiest_users": partial(overview.busiest_users, tallies),
+        "monthly_borrowers": partial(overview.monthly_borrowers, tallies),
+        "histograms": partial(distributions.value_histograms, tallies),
+        "daily_activations": partial(distributions.activation_day_histogram, spark, data_dir),
+        "label_normality": partial(_label_normality, spark, data_dir),
+        "label_keys": partial(labels.label_key_uniqueness, spark, data_dir),
+        "label_density": partial(labels.label_density, spark, data_dir),
+        "label_outliers": partial(_outlier_summary, spark, data_dir),
+        "reconciliation": partial(_reconciliation_summary, reconciled),
+        "reconciliation_gaps": partial(reconciliation.gap_histogram, reconciled),
+        "mask_bases": partial(reconciliation.mask_base_search, spark, data_dir, snapshot),
+        "limit_use": partial(reconciliation.limit_use, tallies, snapshot),
     }
 
 
@@ -91,8 +107,8 @@ def _outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.selectExpr("count(*) AS row_count", "max(amount) AS largest_amount")
 
 
-def _reconciliation_summary(spark: SparkSession, data_dir: str, snapshot: Snapshot) -> DataFrame:
-    return reconciliation.reconcile_loan_totals(spark, data_dir, snapshot).selectExpr(
+def _reconciliation_summary(reconciled: DataFrame) -> DataFrame:
+    return reconciled.selectExpr(
         "count_if(decoded_diff = 0) AS agreeing_users",
         "count_if(decoded_diff <> 0) AS differing_users",
         "count_if(decoded_reported IS NULL) AS only_logged_users",

@@ -1,4 +1,8 @@
+from eventfeat.plans.profile import reconciliation
+from eventfeat.plans.profile.overview import input_previews
 from eventfeat.plans.profile.report import profile_report
+from eventfeat.sources.schemas import CLICKS, LOAN_SUMS
+from tests.tables import WORKED_EXAMPLE, write_tables
 
 
 def figures_of(spark, data_dir):
@@ -33,3 +37,23 @@ def test_report_on_the_worked_example(spark, example_dir):
 
 def test_report_on_empty_tables(spark, empty_dir):
     assert figures_of(spark, empty_dir)["activity", "t_click", "row_count"] == 0
+
+
+def test_the_report_scans_the_clicks_three_times_and_reconciles_once(
+    spark, tmp_path, rows_read, monkeypatch
+):
+    def reconcile_once(*arguments, reconcile=reconciliation.reconciled):
+        monkeypatch.setattr(reconciliation, "reconciled", lambda *_: pytest.fail("a second time"))
+        return reconcile(*arguments)
+
+    monkeypatch.setattr(reconciliation, "reconciled", reconcile_once)
+    clicks = WORKED_EXAMPLE[CLICKS] * 2000
+    data_dir = write_tables(tmp_path, {**WORKED_EXAMPLE, CLICKS: clicks})
+    assert rows_read(lambda: profile_report(spark, data_dir)) // len(clicks) == 3
+
+
+def test_one_table_is_previewed_with_repeats_and_nulls_last(spark, tmp_path):
+    totals = [(2, 11, 1.0), (1, None, 0.5), (1, 11, None), (1, 11, 3.0), (1, 11, 3.0)]
+    preview = input_previews(spark, write_tables(tmp_path, {LOAN_SUMS: totals}), [LOAN_SUMS], 4)
+    expected = [(LOAN_SUMS, place, *row) for place, row in enumerate(totals[:0:-1], start=1)]
+    assert preview.collect() == expected
