@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfeat.functions import Sql, named, struct
+from eventfeat.functions import Sql, array, literal, named, struct
 from eventfeat.functions.rowwise import nulls_last_key
 from eventfeat.operators.hot_keys import BLOCK_ROWS, sample_keys, sample_share, split_hot_keys
 from eventfeat.session import checkpoint, shuffle_partitions
@@ -84,7 +84,7 @@ def number_within_key(
     rows = rows.select(key, *order)
     sample = checkpoint(sample_keys(rows, key, block_rows))
     ordinary, hot = split_hot_keys(rows, key, block_rows, sample)
-    bounds, slice_rows = _slice_bounds(sample, key, block_rows)
+    bounds, slice_rows = _slice_bounds(rows.select(key), sample, block_rows)
     blocks = _count_bounds(ordinary.selectExpr("*", "0L AS block_start"), bounds, "<", key, "slice")
     if hot is not None:
         hot_blocks = positions(hot, [key], order, block_rows).selectExpr(
@@ -115,15 +115,18 @@ def leading_rows(rows: DataFrame, order: Sequence[Sql], count: int) -> DataFrame
     return numbered.selectExpr("index + 1 AS place", "entry.row.*")
 
 
-def _slice_bounds(sample: DataFrame, key: str, block_rows: int) -> tuple[list, int]:
-    """The keys, nulls first, that cut the sampled table into even slices, and a slice's rows."""
+def _slice_bounds(keys: DataFrame, sample: DataFrame, block_rows: int) -> tuple[list, int]:
+    """The values, nulls first, that cut the `keys` into even slices, and a slice's rows."""
     spark, sampled = sample.sparkSession, sample.count()
     estimate = sampled / sample_share(block_rows)
     worthwhile = math.ceil(estimate / (_BLOCKS_PER_SLICE * block_rows))
     slices = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, worthwhile))
+    if sampled < slices:
+        # A table that yields so few keys is small enough to be its own sample.
+        sample, sampled = keys, keys.count()
     thinned = sample.sample(min(1.0, _KEYS_PER_SLICE * slices / max(sampled, 1)), seed=1)
-    keys = sorted((row[key] for row in thinned.collect()), key=lambda it: (it is not None, it))
-    bounds = [keys[len(keys) * cut // slices] for cut in range(1, slices)] if keys else []
+    drawn = sorted((row[0] for row in thinned.collect()), key=lambda it: (it is not None, it))
+    bounds = [drawn[len(drawn) * cut // slices] for cut in range(1, slices)] if drawn else []
     return bounds, max(1, math.ceil(estimate / slices))
 
 
