@@ -6,38 +6,55 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from eventfeat.functions import named
+from eventfeat.functions import named, struct
 
 
 def first_reaching(
     events: DataFrame, keys: Sequence[str], time: str, value: str, thresholds: DataFrame
 ) -> DataFrame:
-    """The groups whose summed `value` reaches their `threshold`, with `total` and `reached_at`.
+    """Per group with a `threshold`: its `total` of `value`, and when it was `reached_at`, if ever.
 
-    `thresholds` has that column and some or all of the keys. Values must not be negative. The day
-    is found first, from daily sums, and then the time within that day alone. A window thus spans
-    a group's days or the distinct times of one day, however many events the group has.
+    `thresholds` has that column and some or all of the keys. Values must be whole and not negative.
+    The day is found first, from daily sums, and then the time within a day. A window thus spans a
+    group's days or the distinct times of one day, however many events the group has.
+
+    `steps` lists times and values that can stand in for the group's events when more arrive. More
+    events only move the crossing back, so all that follows it is added to it. There are thus no
+    more steps than distinct times, nor than the threshold plus one.
     """
     group = ", ".join(keys)
+    days_in_order = f"OVER (PARTITION BY {group} ORDER BY day)"
+    times_in_order = f"OVER (PARTITION BY {group}, day ORDER BY {time})"
     moments = (
         events.groupBy(*keys, time)
         .agg(*named(step=f"sum({value})"))
         .selectExpr("*", f"date({time}) AS day")
     )
-    crossing_days = (
+    days = (
         moments.groupBy(*keys, "day")
         .agg(*named(step="sum(step)"))
-        .join(thresholds, [name for name in keys if name in thresholds.columns])
-        .selectExpr("*", f"sum(step) OVER (PARTITION BY {group} ORDER BY day) AS running")
-        .where("running >= threshold")
-        .groupBy(*keys, "threshold")
-        .agg(*named(total="max(running)", day="min(day)", opening="min(running - step)"))
+        .join(thresholds.dropna(), [name for name in keys if name in thresholds.columns])
+        .selectExpr(
+            *keys,
+            "day",
+            "threshold",
+            f"sum(step) {days_in_order} - step AS opening",
+            f"row_number() {days_in_order} AS day_number",
+            f"sum(step) OVER (PARTITION BY {group}) AS total",
+        )
+        .where("opening < threshold OR day_number = 1")
     )
+    crosses = "before + step >= threshold"
+    step = struct({time: time, value: f"if({crosses}, total - before, step)"})
+    outcome = named(reached_at=f"min(if({crosses}, {time}, NULL))", steps=f"collect_list({step})")
     return (
-        moments.join(crossing_days, [*keys, "day"])
-        .selectExpr("*", f"sum(step) OVER (PARTITION BY {group}, day ORDER BY {time}) AS running")
-        .where("opening + running >= threshold")
-        .groupBy(*keys, "day", "threshold", "total")
-        .agg(*named(reached_at=f"min({time})"))
-        .drop("day")
+        moments.join(days, [*keys, "day"])
+        .selectExpr(
+            "*",
+            f"opening + sum(step) {times_in_order} - step AS before",
+            f"day_number = 1 AND row_number() {times_in_order} = 1 AS is_first",
+        )
+        .where("(before < threshold AND step > 0) OR is_first")
+        .groupBy(*keys, "threshold", "total")
+        .agg(*outcome)
     )

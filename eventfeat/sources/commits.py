@@ -24,6 +24,9 @@ from eventfeat.sources.folders import Location, unique_name
 RECORD = "_commit.json"
 ROWS = "rows"
 
+# An append-only table that is compacted never lies in more folders than about this many.
+MAX_PARTS = 16
+
 
 class CommitConflict(RuntimeError):
     """Another run committed to the log since this one opened it."""
@@ -99,11 +102,31 @@ class CommitLog:
 
     def read_all(self, table: str = ROWS) -> DataFrame:
         """The log as an append-only table: the rows of `table` in every commit, as one scan."""
-        commits = [commit for commit in self.commits if commit.has(table)]
-        if not commits:
+        parts = list(self._parts(table))
+        if not parts:
             raise FileNotFoundError(f"no {table} have been saved in {self.folder.path}")
-        schema = commits[-1].record["schemas"][table]
-        return _read_parquet([commit.folder / table for commit in commits], schema)
+        newest, name = parts[0]
+        folders = [commit.folder / name for commit, name in reversed(parts)]
+        return _read_parquet(folders, newest.record["schemas"][name])
+
+    def append(self, draft: Draft, rows: DataFrame, table: str) -> None:
+        """Write more rows of a table that every run reads, and compact it now and then.
+
+        Once the table has `MAX_PARTS`, the draft also gets one copy of all their rows. Readers
+        then look at no older commit.
+        """
+        draft.write(rows, table)
+        if len(list(self._parts(table))) >= MAX_PARTS:
+            draft.write(self.read_all(table), _earlier(table))
+
+    def _parts(self, table: str) -> Iterator[tuple[Commit, str]]:
+        """The commits and subfolders that together hold the table, newest first."""
+        for commit in reversed(self.commits):
+            if commit.has(table):
+                yield commit, table
+            if commit.has(_earlier(table)):
+                yield commit, _earlier(table)
+                return
 
     def _next_number(self) -> int:
         if self.latest is None:
@@ -111,6 +134,10 @@ class CommitLog:
         return int(self.latest.folder.path.rsplit("/", 1)[1].split("-")[0]) + 1
 
 
+def _earlier(table: str) -> str:
+    return f"earlier_{table}"
+
+
 def _read_parquet(folders: Sequence[Location], schema_json: dict[str, Any]) -> DataFrame:
     schema = StructType.fromJson(schema_json)
     reader = folders[0].spark.read.schema(schema)

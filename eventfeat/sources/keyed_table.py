@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from eventfeat.functions import Sql
 from eventfeat.operators.reshape import union_labelled
 from eventfeat.sources.commits import ROWS, Commit, CommitLog
 from eventfeat.sources.folders import Location
@@ -39,6 +40,13 @@ class KeyedTable:
         full_copy, pending = self._live_commits()
         return self._apply(full_copy.read(), [commit.read(CHANGES) for commit in pending])
 
+    def lookup(self, wanted: DataFrame, within: Sql = "true") -> DataFrame:
+        """The current rows of the `wanted` keys. `within`, a condition on keys, prunes the scan."""
+        full_copy, pending = self._live_commits()
+        versions = [full_copy.read(), *(commit.read(CHANGES) for commit in pending)]
+        found = _numbered(versions).where(within).join(wanted, self.keys, "left_semi")
+        return _surviving(self._newest(found)).select(*versions[0].columns)
+
     def upsert(
         self, changes: DataFrame, alongside: Mapping[str, DataFrame] | None = None, **facts: Any
     ) -> None:
@@ -49,13 +57,14 @@ class KeyedTable:
         """
         with self.log.commit(**facts) as draft:
             for name, rows in (alongside or {}).items():
-                draft.write(rows, name)
+                self.log.append(draft, rows, name)
             if not self.exists:
                 draft.write(_surviving(changes))
                 return
             draft.write(changes, CHANGES)
             if len(self._live_commits()[1]) >= self._max_pending:
-                draft.write(self._apply(self.read(), [draft.read(CHANGES)]))
+                compacted = self._apply(self.read(), [draft.read(CHANGES)])
+                draft.write(compacted.sortWithinPartitions(*self.keys))
 
     def _live_commits(self) -> tuple[Commit, list[Commit]]:
         commits = self.log.commits
@@ -67,18 +76,20 @@ class KeyedTable:
     def _apply(self, rows: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
         if not change_sets:
             return rows
-        latest = change_sets[0]
-        if len(change_sets) > 1:
-            # A key has one row per change set at most.
-            newest_first = f"PARTITION BY {', '.join(self.keys)} ORDER BY change_set DESC"
-            latest = (
-                union_labelled(dict(enumerate(change_sets)), "change_set")
-                .selectExpr("*", f"row_number() OVER ({newest_first}) AS recency")
-                .where("recency = 1")
-            )
+        latest = change_sets[0] if len(change_sets) == 1 else self._newest(_numbered(change_sets))
         untouched = rows.join(latest, self.keys, "left_anti").select(*rows.columns)
         return untouched.unionByName(_surviving(latest).select(*rows.columns))
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        # A key has one row per version at most.
+        newest_first = f"PARTITION BY {', '.join(self.keys)} ORDER BY table_version DESC"
+        ranked = versions.selectExpr("*", f"row_number() OVER ({newest_first}) AS recency")
+        return ranked.where("recency = 1")
+
+
+def _numbered(versions: Sequence[DataFrame]) -> DataFrame:
+    return union_labelled(dict(enumerate(versions)), "table_version")
+
 
 def _surviving(changes: DataFrame) -> DataFrame:
     if DELETED not in changes.columns:

@@ -15,8 +15,10 @@ from eventfeat.sources.keyed_table import KeyedTable
 from eventfeat.sources.schemas import LOANS, USERS
 from eventfeat.streaming.runner import FILES_PER_BATCH, catch_up
 
-LEDGER = "ledger"
-USER_MONTH = ["uid", "month_start"]
+USER_MONTH = ["month_start", "uid"]
+
+# Every batch reads the changes that are still pending, so they are compacted early.
+MAX_PENDING_BATCHES = 3
 
 
 def stream_over_limit_alerts(
@@ -27,39 +29,41 @@ def stream_over_limit_alerts(
 ) -> DataFrame:
     """Keep one alert per user and month at or over the limit, with the time it was reached.
 
-    A late loan can move that time back, so a running total is not enough. Amounts by time are
-    saved in a ledger, and each batch works out afresh the user-months that it touches. The ledger
-    is a table rather than stream state, where one account's loans would be a single value.
+    A late loan can move that time back, so a running total is not enough. Each user-month is saved
+    as one row with its total and the few amounts that lead up to the limit. A batch looks up and
+    rewrites the rows that it touches, and never reads an earlier loan again. The rows are a table
+    rather than stream state, where all loans of one account would pass through one task.
     """
     inputs = Inputs(spark, data_dir)
     limits = inputs.table(USERS).select("uid", *named(threshold=unmask("credit_limit")))
-    alerts = KeyedTable(job_folder(spark, work_dir, "stream_over_limit_alerts"), USER_MONTH)
+    folder = job_folder(spark, work_dir, "stream_over_limit_alerts")
+    totals = KeyedTable(folder, USER_MONTH, MAX_PENDING_BATCHES)
 
     def commit_batch(loans: DataFrame, batch_id: int) -> None:
-        entries = checkpoint(_ledger_entries(loans))
-        affected = entries
-        if alerts.exists:
-            affected = entries.unionByName(_same_months(alerts.log.read_all(LEDGER), entries))
-        revised = first_reaching(affected, USER_MONTH, "loan_time", "amount", limits)
+        entries = checkpoint(_entries(loans))
+        if totals.exists:
+            entries = entries.unionByName(checkpoint(_saved_steps(totals, entries)))
+        revised = first_reaching(entries, USER_MONTH, "loan_time", "amount", limits)
         names = {"threshold": "credit_limit", "total": "month_amount"}
-        alerts.upsert(revised.withColumnsRenamed(names), {LEDGER: entries}, batch_id=batch_id)
+        in_order = revised.withColumnsRenamed(names).sortWithinPartitions(*USER_MONTH)
+        totals.upsert(in_order, batch_id=batch_id)
 
-    catch_up(inputs.stream(LOANS, files_per_batch), alerts.log, commit_batch)
-    return alerts.read()
+    catch_up(inputs.stream(LOANS, files_per_batch), totals.log, commit_batch)
+    alerts = totals.read().where("reached_at IS NOT NULL")
+    return alerts.select("uid", "month_start", "credit_limit", "month_amount", "reached_at")
 
 
-def _ledger_entries(loans: DataFrame) -> DataFrame:
+def _entries(loans: DataFrame) -> DataFrame:
     return (
         loans.where("loan_time IS NOT NULL")
         .groupBy("uid", "loan_time")
         .agg(*named(amount=f"sum({unmask_or_zero('loan_amount')})"))
         .select("*", *named(month_start=month_start("loan_time")))
-        .sortWithinPartitions("month_start")
     )
 
 
-def _same_months(ledger: DataFrame, entries: DataFrame) -> DataFrame:
-    """The ledger rows of the user-months in `entries`. Naming the months prunes the scan."""
+def _saved_steps(totals: KeyedTable, entries: DataFrame) -> DataFrame:
+    """What is saved of the user-months in `entries`. Naming the months prunes the scan."""
     months = entries.selectExpr("collect_set(month_start)").first()[0]
-    touched = entries.select(*USER_MONTH).distinct()
-    return ledger.where(is_in("month_start", months)).join(touched, USER_MONTH, "left_semi")
+    saved = totals.lookup(entries.select(*USER_MONTH).distinct(), is_in("month_start", months))
+    return saved.selectExpr(*USER_MONTH, "inline(steps)")

@@ -42,7 +42,7 @@ def load_feed(deliveries: DataFrame, feed: str, loaded: CommitLog) -> None:
 
     def commit_batch(files: DataFrame, batch_id: int) -> None:
         with loaded.commit(batch_id=batch_id) as draft:
-            draft.write(unseen_contents(files, loaded), CONTENTS)
+            loaded.append(draft, unseen_contents(files, loaded), CONTENTS)
             new_files = files.join(draft.read(CONTENTS), "file_id", "left_semi")
             lines = checkpoint(parse_lines(new_files, [feed]))
             draft.write(accepted_rows(lines, feed), feed)

@@ -88,6 +88,14 @@ def test_numbering_spreads_hot_keys_and_repeated_rows(skewed):
     assert largest_share_of_a_task(numbered) < 0.2
 
 
+@pytest.mark.parametrize(("key", "scans"), [("id % 500", 2), ("if(id % 3 = 0, 7, id % 500)", 3)])
+def test_numbering_scans_twice_and_once_more_for_hot_keys(spark, tmp_path, rows_read, key, scans):
+    spark.range(6000).selectExpr(f"{key} AS key", "id").write.parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    read = rows_read(lambda: number_within_key(log, "key", ["id"], SMALL_BLOCK).collect())
+    assert read == scans * 6000
+
+
 def test_numbering_survives_the_loss_of_all_that_an_executor_holds(spark, skewed):
     numbered = number_within_key(skewed, "key", ["part", "value"], SMALL_BLOCK)
     before = numbered.collect()
@@ -208,7 +216,16 @@ def test_threshold_is_reached_where_the_running_total_says(spark):
 
     rows = spark.createDataFrame(events, "id int, time timestamp_ntz, paid long")
     thresholds = spark.createDataFrame(list(limits.items()), "id int, threshold long")
-    assert sorted(first_reaching(rows, ["id"], "time", "paid", thresholds).collect()) == expected
+
+    def reached(part):
+        return first_reaching(part, ["id"], "time", "paid", thresholds)
+
+    assert sorted(reached(rows).drop("steps").dropna().collect()) == expected
+    is_late = "hour(time) % 2 = 0"
+    summary = reached(rows.where(f"NOT {is_late}"))
+    assert summary.where("size(steps) > threshold + 1").isEmpty()
+    resumed = reached(summary.selectExpr("id", "inline(steps)").union(rows.where(is_late)))
+    assert sorted(resumed.drop("steps").dropna().collect()) == expected
 
 
 def test_feature_tables_may_not_share_names(spark):

@@ -16,15 +16,18 @@ from eventfeat.plans.feature_tables import (
     training_matrix,
 )
 from eventfeat.plans.history import monthly_snapshot_roll, snapshot_backfill
+from eventfeat.plans.loans import loan_totals
 from eventfeat.plans.profile.reconciliation import reconcile_loan_totals
 from eventfeat.session import shared_folder
 from eventfeat.snapshot import DEFAULT_SNAPSHOT
+from eventfeat.sources import commits
 from eventfeat.sources.commits import CommitConflict, CommitLog, Draft
 from eventfeat.sources.folders import Location
 from eventfeat.sources.inputs import read_table
 from eventfeat.sources.keyed_table import DELETED, KeyedTable
 from eventfeat.sources.schemas import EVENT_TIMES, LOAN_SUMS, LOANS, USERS
 from eventfeat.sources.store import Store
+from eventfeat.streaming.activity import stream_monthly_loan_totals
 from tests.comparison import assert_same_table
 from tests.tables import WORKED_EXAMPLE, at, files_under, on, write_tables
 
@@ -66,6 +69,21 @@ def test_no_table_is_saved_from_an_input_that_lacks_a_column(spark, tmp_path, wo
     assert not files_under(work_dir)
 
 
+@pytest.mark.parametrize("job", [loan_totals, stream_monthly_loan_totals])
+def test_queries_and_streams_refuse_an_input_that_lacks_a_column(spark, example_dir, tmp_path, job):
+    loans = read_table(spark, example_dir, LOANS).drop("loan_amount")
+    loans.write.parquet(str(tmp_path / "t_loan.parquet"))
+    with pytest.raises(ValueError, match="lacks the columns.*loan_amount"):
+        job(spark, tmp_path)
+
+
+@pytest.mark.parametrize("months", [-1, 1])
+def test_no_training_matrix_is_built_with_another_months_label(spark, data_dir, work_dir, months):
+    with pytest.raises(ValueError, match=f"totals of month {11 + months} .* reports month 11"):
+        training_matrix(spark, data_dir, DEFAULT_SNAPSHOT.shifted(months), work_dir)
+    assert not files_under(work_dir)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="t_loan.parquet"):
         read_table(spark, tmp_path, LOANS)
@@ -135,9 +153,22 @@ def test_keyed_table_follows_upserts_and_deletes_through_compaction(spark, work_
         table().upsert(spark.createDataFrame(changes, f"id int, value string, {DELETED} boolean"))
         expected = {key: value for key, value in (expected | step).items() if value is not None}
         assert sorted(table().read().collect()) == sorted(expected.items())
+        found = table().lookup(spark.range(2, 9)).collect()
+        assert sorted(found) == sorted(item for item in expected.items() if item[0] >= 2)
     assert sum(commit.has("rows") for commit in table().log.commits) == 2
 
 
+def test_an_appended_table_stays_whole_in_a_bounded_number_of_folders(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_PARTS", 3)
+    log = CommitLog(Location(spark, str(work_dir)))
+    for number in range(9):
+        with log.commit() as draft:
+            log.append(draft, spark.range(number, number + 1, 1, 1), "digests")
+        saved = CommitLog(log.folder).read_all("digests")
+        assert sorted(row.id for row in saved.collect()) == list(range(number + 1))
+        assert len({Path(file).parent for file in saved.inputFiles()}) <= 3
+
+
 def test_a_saved_table_is_reused_until_cutoff_or_input_change(spark, data_dir, work_dir):
     def request(snapshot):
         saved = FeatureTables.open(spark, data_dir, work_dir).loan_totals(snapshot)

@@ -1,6 +1,8 @@
 """Streams end with the same table however their input is batched and wherever they are stopped."""
 
+import random
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -82,6 +84,28 @@ def test_a_late_loan_moves_an_alert_earlier(spark, configure, tmp_path):
     assert alerts_after(("2016-10-02", 500)) == [(1500, at("2016-10-10"))]
 
 
+def test_later_alert_batches_read_no_more_rows_than_earlier_ones(
+    spark, configure, tmp_path, rows_read
+):
+    """Every batch brings loans for all users in all months, so nothing can be pruned."""
+    configure("spark.sql.shuffle.partitions", "2")
+    draw, users = random.Random(0), range(10)
+    write_tables(tmp_path, {USERS: [(uid, None, None, None, masked(4**uid - 1)) for uid in users]})
+
+    def run():
+        return alerts.stream_over_limit_alerts(spark, tmp_path, tmp_path / "work")
+
+    read = []
+    for _ in range(12):
+        times = [at("2016-09-01") + timedelta(hours=draw.randrange(60 * 24)) for _ in range(500)]
+        loans = [(draw.choice(users), time, masked(draw.randrange(50)), 1) for time in times]
+        write_tables(tmp_path, {LOANS: loans})
+        read.append(rows_read(run))
+    # A run reads its own file, the first file to check the columns, and the saved user-months.
+    assert read[8:] == read[4:8] and max(read) < 3 * 500
+    assert_same_table(run(), run_sql(alerts_sql.STREAM_OVER_LIMIT_ALERTS, tmp_path))
+
+
 def test_bad_click_lines_are_set_aside_once_per_content(spark, awkward_dir, tmp_path):
     csv_load.stream_click_csv_load(spark, awkward_dir, tmp_path)
     loaded = CommitLog(Location(spark, str(tmp_path / "stream_click_csv_load")))
