@@ -7,12 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfeat.features.loans import monthly_loan_totals
+from eventfeat.features.tables import FeatureTables
 from eventfeat.functions import literal, named
+from eventfeat.model.dataset import FeatureLayout, model_input
 from eventfeat.operators.events import last_event
+from eventfeat.operators.reshape import join_features, union_all
 from eventfeat.session import checkpoint, run_together
+from eventfeat.snapshot import DEFAULT_SNAPSHOT, Snapshot
 from eventfeat.sources.commits import CommitLog
 from eventfeat.sources.deliveries import (
     CONTENTS,
+    DELIVERY_ORDER,
     QUARANTINE,
     accepted_rows,
     parse_lines,
@@ -22,13 +27,19 @@ from eventfeat.sources.deliveries import (
 from eventfeat.sources.folders import Location, job_folder
 from eventfeat.sources.inputs import Inputs, read_table
 from eventfeat.sources.keyed_table import KeyedTable
-from eventfeat.sources.schemas import DELIVERIES, FEEDS, LOANS, SCHEMAS, USERS
+from eventfeat.sources.schemas import (
+    DELIVERIES,
+    EVENT_TIMES,
+    FEEDS,
+    LOAN_SUMS,
+    LOANS,
+    SCHEMAS,
+    USERS,
+)
+from eventfeat.sources.updated_inputs import UpdatedInputs
 
 FILE_ACCOUNTS = "files"
 
-# Of several delivered records for one user, the greatest by these columns is the current one.
-DELIVERY_ORDER = ("delivered_at", "file_id", "line_no")
-
 
 def csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load new files into a typed table per feed, set bad lines aside, and account for each file.
@@ -93,6 +104,46 @@ def user_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return users.read().drop("delivery")
 
 
+def delivery_matrix_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot: Snapshot = DEFAULT_SNAPSHOT,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Apply delivered files of all feeds, and bring the saved training matrix up to date.
+
+    Only the feature tables of feeds with new rows are built again. Beside each user's model input,
+    the result says whether the user is new, how many late events the history gained, and whether
+    the label was restated.
+    """
+    given = FeatureTables.open(spark, data_dir, work_dir)
+    folder = job_folder(spark, work_dir, "delivery_matrix_refresh")
+    inputs = UpdatedInputs(spark, data_dir, folder, snapshot.cutoff.month)
+    loading = partial(inputs.apply, given.inputs.table(DELIVERIES))
+    run_together(spark, [partial(given.training_matrix, snapshot), loading])
+
+    updated = FeatureTables(inputs, given.store)
+    matrix = updated.training_matrix(snapshot).read()
+    examples = model_input(matrix, FeatureLayout.of(matrix.columns, updated.vocabulary(snapshot)))
+    late = union_all(
+        inputs.delivered.read_all(log).where(snapshot.in_history(time)).select("uid")
+        for log, time in EVENT_TIMES.items()
+    )
+    changes = [
+        given.inputs.table(USERS).selectExpr("uid", "true AS was_listed"),
+        late.groupBy("uid").agg(*named(late_events="count(*)")),
+        inputs.delivered.read_all(LOAN_SUMS).selectExpr("uid", "true AS restated").distinct(),
+    ]
+    return join_features(examples, changes, "uid").selectExpr(
+        "uid",
+        "isnull(was_listed) AS is_new",
+        "coalesce(late_events, 0) AS late_events",
+        "isnotnull(restated) AS label_restated",
+        "features",
+        "label",
+    )
+
+
 def merge_loan_files(totals: KeyedTable, files: DataFrame) -> None:
     """Add the loans of files whose text is new to `totals`, and note their digests with it."""
     loan_files = files.where(f"feed = {literal(LOANS)}")

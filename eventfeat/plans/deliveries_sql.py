@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from eventfeat.plans.common_sql import amount, month_of, union_all
-from eventfeat.sources.schemas import FEEDS, SCHEMAS
+from eventfeat.plans.forecast_sql import MODEL_INPUT
+from eventfeat.sources.schemas import EVENT_TIMES, FEEDS, SCHEMAS
 
 _DATE = r"\d{4}-\d\d?-\d\d?"
 
@@ -87,3 +90,30 @@ USER_UPSERT = f"""
             PARTITION BY uid ORDER BY delivered_at DESC, file_id DESC, line_no DESC) = 1)
     SELECT *, if(uid IN (SELECT uid FROM t_user), 'replaced', 'inserted') AS outcome FROM changes
     UNION ALL BY NAME SELECT *, 'kept' AS outcome FROM t_user ANTI JOIN changes USING (uid)"""
+
+_UPDATED_LOGS = ", ".join(
+    f"""late_{log} AS (
+        SELECT {", ".join(SCHEMAS[log].names)} FROM {feed_lines(log, DISTINCT_FILES)}
+        WHERE reason IS NULL),
+    updated_{log} AS (FROM {log} UNION ALL BY NAME FROM late_{log})"""
+    for log in EVENT_TIMES
+)
+_LATE_EVENTS = union_all(
+    *[
+        f"SELECT uid FROM late_{log} WHERE {time} >= '2016-08-01' AND {time} < '2016-11-01'"
+        for log, time in EVENT_TIMES.items()
+    ]
+)
+
+DELIVERY_MATRIX_REFRESH = f"""
+    WITH {_UPDATED_LOGS}, updated_t_user AS ({USER_UPSERT}),
+    restated AS (
+        SELECT uid, loan_sum FROM {feed_lines("t_loan_sum")} WHERE reason IS NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY uid ORDER BY delivered_at DESC, file_id DESC, line_no DESC) = 1),
+    updated_t_loan_sum AS (
+        FROM restated UNION ALL SELECT uid, loan_sum FROM t_loan_sum ANTI JOIN restated USING (uid))
+    SELECT uid, uid NOT IN (SELECT uid FROM t_user) AS is_new, coalesce(events, 0) AS late_events,
+        uid IN (SELECT uid FROM restated) AS label_restated, features, label
+    FROM ({re.sub(rf"\b({'|'.join(FEEDS)})\b", r"updated_\1", MODEL_INPUT)})
+    LEFT JOIN (SELECT uid, count(*) AS events FROM ({_LATE_EVENTS}) GROUP BY uid) USING (uid)"""

@@ -23,6 +23,9 @@ LINES_PER_BLOCK = 4096
 CONTENTS = "contents"
 QUARANTINE = "quarantine"
 
+# Of several delivered records for one user, the greatest by these columns is the current one.
+DELIVERY_ORDER = ("delivered_at", "file_id", "line_no")
+
 
 def parse_lines(
     files: DataFrame, feeds: Sequence[str] = FEEDS, keep: Sequence[str] = ()
@@ -68,7 +71,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def unseen_contents(files: DataFrame, loaded: CommitLog) -> DataFrame:
     """A `digest` and the lowest `file_id` for each distinct text that `loaded` does not know yet.
 
-    Commit the result as the table `CONTENTS`, together with what was loaded from those files.
+    Append the result to the table `CONTENTS`, together with what was loaded from those files.
     Only digests are shuffled, already combined, however often one file is delivered again.
     """
     by_content = files.groupBy(*named(digest="sha2(csv_text, 256)"))

@@ -6,14 +6,19 @@ from datetime import datetime
 
 import pytest
 
-from eventfeat.plans.deliveries import csv_ingest, late_loan_merge, user_upsert
+from eventfeat.plans.deliveries import (
+    csv_ingest,
+    delivery_matrix_refresh,
+    late_loan_merge,
+    user_upsert,
+)
 from eventfeat.sources.commits import CommitLog
 from eventfeat.sources.deliveries import QUARANTINE, accepted_rows, parse_lines, rejected_lines
 from eventfeat.sources.folders import Location
 from eventfeat.sources.inputs import read_table
-from eventfeat.sources.schemas import DELIVERIES, FEEDS, SCHEMAS
+from eventfeat.sources.schemas import DELIVERIES, FEEDS, LOAN_SUMS, SCHEMAS
 from tests.comparison import assert_same_table
-from tests.tables import ODD_FIELDS, at, awkward_tables, files_under, write_tables
+from tests.tables import ODD_FIELDS, WORKED_EXAMPLE, at, awkward_tables, files_under, write_tables
 
 
 def read_value(text, type_name):
@@ -90,13 +95,26 @@ def test_ingest_loads_each_file_once_over_several_runs(spark, tmp_path):
         assert rows and in_order(loaded.read_all(table).collect()) == in_order(rows)
 
 
-@pytest.mark.parametrize("merge", [late_loan_merge, user_upsert])
+@pytest.mark.parametrize("merge", [late_loan_merge, user_upsert, delivery_matrix_refresh])
 def test_merges_do_not_depend_on_order_splits_or_repeats(spark, awkward_dir, tmp_path, merge):
     tables, work_dir = dict(awkward_tables()), tmp_path / "work"
     files = tables.pop(DELIVERIES)
     write_tables(tmp_path, tables)
     for arrivals in (files[50:], files[1:50:2], files[0:50:2]):
-        merge(spark, write_tables(tmp_path, {DELIVERIES: arrivals}), work_dir)
+        merge(spark, write_tables(tmp_path, {DELIVERIES: arrivals}), work_dir=work_dir)
     written = files_under(work_dir)
-    assert_same_table(merge(spark, tmp_path, work_dir), merge(spark, awkward_dir))
+    assert_same_table(merge(spark, tmp_path, work_dir=work_dir), merge(spark, awkward_dir))
     assert files_under(work_dir) == written
+
+
+def test_a_restated_total_rebuilds_the_label_but_no_feature_table(spark, tmp_path):
+    file = (1, LOAN_SUMS, at("2016-12-02"), "uid,loan_month,loan_sum\n1,7,\n2,11,2.5\nx,11,1")
+    data_dir = write_tables(tmp_path / "data", {**WORKED_EXAMPLE, DELIVERIES: [file]})
+    rows = delivery_matrix_refresh(spark, data_dir, work_dir=tmp_path)
+    labels = sorted(rows.select("uid", "label_restated", "label").collect())
+    assert labels == [(1, True, 0), (2, True, 2.5), (3, False, 0), (4, False, 2)]
+
+    stages = ("click_features", "loan_features", "label_table", "training_matrix")
+    assert [len(list((tmp_path / name).iterdir())) for name in stages] == [1, 1, 2, 2]
+    loaded = CommitLog(Location(spark, str(tmp_path / "delivery_matrix_refresh")))
+    assert loaded.read_all(QUARANTINE).select("file_id", "line_no").collect() == [(1, 4)]
