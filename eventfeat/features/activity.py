@@ -72,13 +72,13 @@ def snapshot_totals(
             for at in snapshots
         )
 
-    def per_user(events: DataFrame, time: str, **totals: Sql) -> DataFrame:
-        in_reach = events.where(within(time, start, add_months(last, 1)))
-        return in_reach.groupBy("uid").agg(*named(totals))
+    def per_user(events: DataFrame, time: str, end: date = last, **totals: Sql) -> DataFrame:
+        return events.where(within(time, start, end)).groupBy("uid").agg(*named(totals))
 
     borrowing = per_user(
         decode_loans(loans, last),
         "loan_time",
+        end=add_months(last, 1),
         loan_amount=plain("loan_time", "amount"),
         loan_weight=weighted("loan_time", "amount"),
         ahead=plain("loan_time", "amount", [at.label_month for at in snapshots]),
