@@ -24,7 +24,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 
 # The encoder's symbols are bytes; the last byte of a word is raised by this if the file marks it.
 _WORD_END = 256
-_BEYOND_LATIN = re.compile(r"[^\x00-ȟ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u021f]")
 
 
 class Codec:

@@ -1,4 +1,4 @@
-"""Small corpora for the tests. All texts are made up, and any personal data in them is fictitious."""
+"""Small corpora for the tests. All their texts are made up."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ ODD_ROWS: list[Document] = [
     (900, None),
     (901, ""),
     (902, " \t\r\n\x0b\x0c"),
-    (903, "﻿ÉTÉ İ 😀 no\xa0break here\x1c\x00"),
+    (903, "\ufeffÉTÉ İ 😀 no\xa0break\u2028here\x1c\x00"),
     (904, "A row that comes twice"),
     (904, "A row that comes twice"),
     (905, "One id"),

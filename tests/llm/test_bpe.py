@@ -20,8 +20,8 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 # Made up for the test, including the names of special tokens.
 AWKWARD_TEXTS = [
     "It's <|endoftext|>THEY'LL<|startoftext|><|endoftext|> <|ENDOFTEXT|> </w> a</w>",
-    "ΟΔΟΣ οδός İstanbul ǅ ẞ é ́ Å 한국어 한 漢字 ٣ ½ 12345",
-    "tabs\t\tand\r\n\x85 \x1c\x1f ᠎​　 spaces   ",
+    "ΟΔΟΣ οδός İstanbul ǅ ẞ e\u0301 \u0301 Å 한국어 \u1112\u1161\u11ab 漢字 ٣ ½ 12345",
+    "tabs\t\tand\r\n\x85 \x1c\x1f \u180e\u200b\u3000 spaces   ",
     "a" * 3000 + "!" * 3001 + "ab" * 1000,
 ]
 
@@ -49,7 +49,7 @@ def test_awkward_and_random_texts(name):
 
 def test_every_character_of_the_first_two_planes():
     characters = [chr(point) for point in range(0x20000) if not 0xD800 <= point <= 0xDFFF]
-    assert_like_the_library(FILES[0], [f"a{c}̣b {c}." for c in characters])
+    assert_like_the_library(FILES[0], [f"a{c}\u0323b {c}." for c in characters])
 
 
 @pytest.mark.parametrize("seed", range(20))

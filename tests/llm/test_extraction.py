@@ -54,7 +54,8 @@ def test_the_corpus_yields_exactly_its_articles(spark, corpus_dir):
 
 def test_layouts_that_the_tree_has_not_seen(spark, classifier):
     found = classifier.extract(pages(spark, [(1, name, page) for name, page in LAYOUTS.items()]))
-    assert dict(found.drop("page_id").collect()) == dict.fromkeys(LAYOUTS, f"{TITLE} {FIRST} {LAST}")
+    story = f"{TITLE} {FIRST} {LAST}"
+    assert dict(found.drop("page_id").collect()) == dict.fromkeys(LAYOUTS, story)
 
 
 def test_held_out_accuracy_owes_something_to_the_neighbours(spark, classifier):

@@ -32,10 +32,10 @@ def path_probabilities(symbols):
 
 
 def frequency_scores(rows):
-    texts = [
-        (key, key is not None and zlib.crc32(b"%d" % key) % 10 == 0, [*words_of(ascii_lower(t)), ""])
-        for key, t in rows
-    ]
+    def is_held_out(doc_id):
+        return doc_id is not None and zlib.crc32(b"%d" % doc_id) % 10 == 0
+
+    texts = [(key, is_held_out(key), [*words_of(ascii_lower(text)), ""]) for key, text in rows]
     counts = Counter(token for _, held_out, tokens in texts if not held_out for token in tokens)
     total = counts.total()
     weight = total + 0.1 * (len(counts) + 1)

@@ -72,7 +72,7 @@ def test_scrambled_fragments_against_plain_patterns(spark):
 
 def test_texts_are_rewritten_in_place_however_long(spark):
     rewritten = {
-        f"😀 {EMAIL}﻿, {CARD}.": "😀 [EMAIL]﻿, [CARD].",
+        f"😀 {EMAIL}\ufeff, {CARD}.": "😀 [EMAIL]\ufeff, [CARD].",
         "me@10.0.0.1 or +1 555.010.0.199": "[EMAIL] or [PHONE]",
         "1.2.3.4, " * 20_000: "[IP], " * 20_000,
         "1" * 300_000 + " a" + ".a" * 100_000 + "@": None,

@@ -71,5 +71,6 @@ def test_kept_rows_are_unchanged(examples):
 def test_the_default_policy_agrees_with_the_labels(spark, corpus_dir):
     labels = jobs.read_corpus_table("labels", spark, corpus_dir)
     judged = jobs.quality_rules(spark, corpus_dir).where("NOT base_failed").join(labels, "doc_id")
-    kept = dict(judged.selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k").collect())
+    verdicts = judged.selectExpr("quality", "int(kept) AS kept")
+    kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.05

@@ -12,7 +12,8 @@ def test_matches_are_located_in_code_points_and_can_be_cut_out_again(spark):
     cut = text.excerpt(text.code_points("content"), "found.start", "found.stop")
     rows = table(spark, [(content,) for content in TEXTS], content=pa.string())
     rows = rows.selectExpr("content", f"{text.located('content', text.WORD)} AS places")
-    for content, places, cuts in rows.selectExpr("*", f"transform(places, found -> {cut})").collect():
+    rows = rows.selectExpr("*", f"transform(places, found -> {cut})")
+    for content, places, cuts in rows.collect():
         expected = [(*m.span(), m[0]) for m in re.finditer(text.WORD, content)]
         assert (places, cuts) == (expected, words_of(content))
 
