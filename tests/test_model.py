@@ -112,11 +112,12 @@ def digest_of_a_fit(spark):
 
 
 def test_one_core_predicts_what_many_do(spark):
-    program = """if True:
-        from eventfeat import build_session
-        from tests.test_model import digest_of_a_fit
-        print(digest_of_a_fit(build_session("local[1]")))"""
-    printed = subprocess.check_output([sys.executable, "-c", program], cwd=Path(__file__).parents[1])
+    program = (
+        "from eventfeat import build_session; from tests.test_model import digest_of_a_fit; "
+        "print(digest_of_a_fit(build_session('local[1]')))"
+    )
+    repository = Path(__file__).parents[1]
+    printed = subprocess.check_output([sys.executable, "-c", program], cwd=repository)
     assert int(printed.split()[-1]) == digest_of_a_fit(spark)
 
 

@@ -1,3 +1,5 @@
+import pytest
+
 from eventfeat.plans.profile import reconciliation
 from eventfeat.plans.profile.overview import input_previews
 from eventfeat.plans.profile.report import profile_report
