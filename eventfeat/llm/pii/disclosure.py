@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from eventfeat.functions import Sql, literal, named, struct
-from eventfeat.llm.common.staging import broadcast_if_small, per_key, stage
+from eventfeat.llm.common.staging import per_key, stage
 from eventfeat.llm.common.text import TEXT, code_points, excerpt, let, matches
 from eventfeat.llm.pii.entities import entity_spans
 
@@ -67,11 +67,10 @@ def revealing_terms(
         "term_entity_pairs",
     )
 
-    suspects = broadcast_if_small(pairs.select("term"), "64 + octet_length(term)")
     occurrences = texts.selectExpr(
         f"explode({let(_with_general_forms('terms', settings), terms=terms_of('text'))}) AS term"
     )
-    term_docs = per_key(occurrences.join(suspects, "term", "left_semi"), "term", docs="count(*)")
+    term_docs = stage(occurrences.groupBy("term").agg(*named(docs="count(*)")), "term_counts")
     entity_docs = per_key(mentions, "entity", share=f"count(DISTINCT row) / {docs.count() or 1}")
     # An entity that every document names carries no information, so nothing can disclose it.
     disclosure = "try_divide(ln(together / docs / share), -ln(share))"
