@@ -22,6 +22,9 @@ SILENT_TAGS = frozenset(
 # Elements that the next of their kind closes.
 SIBLING_TAGS = frozenset("dd dt li td th tr".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADLINE_TAGS = frozenset(["h1", "h2"])
+# Elements that shape running text. All others are boxes that lay out the page.
+TEXT_TAGS = INLINE_TAGS | HEADING_TAGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
 
 # Tags, and words in a class, id or role, by which authors mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -33,48 +36,69 @@ FURNITURE_WORDS = frozenset(
 )
 
 BLOCK_TYPE = (
-    "struct<text: string, words: int, link_density: double, is_heading: boolean,"
-    " in_furniture: boolean, in_article: boolean, beside_article: boolean>"
+    "struct<text: string, words: int, link_density: double, sibling_words: double,"
+    " in_leading_container: boolean, near_headline: boolean, is_heading: boolean,"
+    " in_article: boolean, in_furniture: boolean>"
 )
 
+_HEADLINE_BONUS = 5
+# Names such as `has-sidebar` say what an element comes with, not what it is.
+_STATE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_][\w-]+")
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 def text_blocks(html: str) -> list[tuple]:
-    """The page's blocks in order, as values of `BLOCK_TYPE`. Broken markup is never an error."""
+    """The page's blocks in order, as values of `BLOCK_TYPE`. Broken markup is never an error.
+
+    A block's siblings are the blocks of the same container, itself included. The page's leading
+    container is the one with the most words outside links, a headline counting in its favour.
+    """
     reader = _Reader()
-    # Browsers read `<![` as the start of a comment, where the standard parser may raise.
-    reader.feed(html.replace("<![", "<!-["))
+    reader.feed(_repaired(html))
     reader.close()
     blocks = reader.blocks
 
-    # A layout element may be named after the sidebar beside the article that it wraps.
     words_before = [0, *accumulate(block.words for block in blocks)]
-    in_furniture = [
-        marked is not None and not (marked.has_headline and marked.share(words_before) > 0.5)
-        for marked in (block.parent.furniture for block in blocks)
-    ]
-    prose = [
-        0 if is_furniture else block.words * (1 - block.link_density)
-        for block, is_furniture in zip(blocks, in_furniture)
-    ]
-    article = _article(reader.landmarks, [0, *accumulate(prose)])
+    in_furniture = [_is_furniture(block.holder.furniture, words_before) for block in blocks]
+    prose, headed, after_headline = Counter(), set(), False
+    for block, is_furniture in zip(blocks, in_furniture):
+        is_headline = block.holder.heading in HEADLINE_TAGS
+        if not is_furniture:
+            prose[block.container] += block.words * (1 - block.link_density)
+            if is_headline or after_headline:
+                headed.add(block.container)
+            after_headline = is_headline
+    leading = max(prose, key=lambda box: prose[box] * _HEADLINE_BONUS ** (box in headed), default=0)
     return [
         (
             block.text,
             block.words,
             block.link_density,
-            block.parent.in_heading,
-            in_furniture[place],
-            place in article,
-            bool(article) and place not in article,
+            float(prose[block.container]),
+            block.container is leading,
+            block.container in headed,
+            bool(block.holder.heading),
+            block.holder.in_article and not is_furniture,
+            is_furniture,
         )
-        for place, block in enumerate(blocks)
+        for block, is_furniture in zip(blocks, in_furniture)
     ]
 
 
-@dataclass(slots=True)
+def _repaired(html: str) -> str:
+    """Mend what browsers accept, but the standard parser would show as text or fail on.
+
+    That is a tag or comment cut off by the end, `<![`, and a character number of many digits.
+    """
+    open_tag = _TAG_START.search(html, html.rfind(">") + 1)
+    closed = (html if open_tag is None else html[: open_tag.start()]) + "<!-- -->"
+    return _LONG_REFERENCE.sub(r"&#\1", closed.replace("<![", "<!-["))
+
+
+@dataclass(slots=True, eq=False)
 class _Element:
     """An element, what it inherits, and the range of blocks that it holds."""
 
@@ -82,14 +106,14 @@ class _Element:
     start: int = 0
     stop: int = 0
     block_tag: str = ""
+    heading: str = ""
     is_silent: bool = False
     in_link: bool = False
-    in_heading: bool = False
-    has_headline: bool = False
+    in_article: bool = False
+    has_title: bool = False
     furniture: _Element | None = None
-
-    def share(self, totals_before: list[float]) -> float:
-        return (totals_before[self.stop] - totals_before[self.start]) / (totals_before[-1] or 1)
+    # The two innermost elements around it, itself included, that lay out the page.
+    boxes: tuple[_Element, ...] = ()
 
 
 @dataclass(slots=True)
@@ -97,31 +121,28 @@ class _Block:
     text: str
     words: int
     link_density: float
-    parent: _Element
+    holder: _Element
 
+    @property
+    def container(self) -> _Element | None:
+        """The box around the block. One that holds nothing but bare text is just a paragraph."""
+        inner, outer, *_ = *self.holder.boxes, None, None
+        is_bare = inner and inner.tag == self.holder.block_tag and inner.stop - inner.start == 1
+        return outer if is_bare else inner
 
-def _article(landmarks: list[_Element], prose_before: list[float]) -> range:
-    """The blocks from the first to the last element marked as the article, if they hold much of
-    the page's prose. Failing that, those of the smallest such element around a headline.
-    """
-    for tag in ("article", "main"):
-        marked = [found for found in landmarks if found.tag == tag and found.share(prose_before)]
-        if sum(element.share(prose_before) for element in marked) >= 0.2:
-            return range(min(found.start for found in marked), max(found.stop for found in marked))
-    blocks = len(prose_before) - 1
-    for element in landmarks:
-        if 1 < element.stop - element.start < blocks and element.share(prose_before) >= 0.4:
-            return range(element.start, element.stop)
-    return range(0)
 
+def _is_furniture(marked: _Element | None, words_before: list[int]) -> bool:
+    """An element with the title and most words wraps the article, whatever it is named after."""
+    if marked is None:
+        return False
+    words = words_before[marked.stop] - words_before[marked.start]
+    return not (marked.has_title and 2 * words > words_before[-1])
 
-class _Reader(HTMLParser):
-    """Gathers the blocks, and as `landmarks`, innermost first, what may be the article."""
 
+class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[_Block] = []
-        self.landmarks: list[_Element] = []
         self._open, self._open_tags = [_Element("")], Counter()
         self._pieces, self._link_length, self._holder, self._held_length = [], 0, None, 0
 
@@ -142,14 +163,14 @@ class _Reader(HTMLParser):
             tag,
             start=len(self.blocks),
             block_tag=parent.block_tag if tag in INLINE_TAGS else tag,
+            heading=tag if tag in HEADING_TAGS else parent.heading,
             is_silent=parent.is_silent or tag in SILENT_TAGS or _is_hidden(attributes),
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
-            in_heading=parent.in_heading or tag in HEADING_TAGS,
-            has_headline=tag == "h1",
-        )
-        is_page_header = tag == "header" and not (
-            self._open_tags["article"] or self._open_tags["main"]
+            in_article=parent.in_article or tag == "article",
+            has_title=tag in ("h1", "main"),
         )
+        element.boxes = parent.boxes if tag in TEXT_TAGS else (element, *parent.boxes[:1])
+        is_page_header = tag == "header" and not (parent.in_article or self._open_tags["main"])
         is_furniture = tag in FURNITURE_TAGS or is_page_header or _names_furniture(attributes)
         element.furniture = element if is_furniture and tag != "body" else parent.furniture
         self._open.append(element)
@@ -183,9 +204,7 @@ class _Reader(HTMLParser):
         element = self._open.pop()
         element.stop = len(self.blocks)
         self._open_tags[element.tag] -= 1
-        if element.has_headline or element.tag in ("article", "main"):
-            self._open[-1].has_headline |= element.has_headline or element.tag == "main"
-            self.landmarks.append(element)
+        self._open[-1].has_title |= element.has_title
         return element.tag
 
     def _end_block(self) -> None:
@@ -207,5 +226,5 @@ def _names_furniture(attributes: dict[str, str | None]) -> bool:
     return bool(attributes) and any(
         word.lower() in FURNITURE_WORDS
         for name in ("class", "id", "role")
-        for word in _NAME_WORDS.findall(attributes.get(name) or "")
+        for word in _NAME_WORDS.findall(_STATE_NAME.sub("", attributes.get(name) or ""))
     )

@@ -12,12 +12,19 @@ import random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-PAGES = 150
-STYLES = ("semantic", "named", "bare")
+PAGES = 600
+STYLES = ("semantic", "named", "bare", "bare")
 
 # Lengths in words of an article's paragraphs: mostly long, but some are a single word.
 PARAGRAPH_WORDS = (1, 3, 6, 10, 16, 22, 30, 38, 45, 55, 70, 90, 130)
 
+# A reader's comment: its byline, then its text.
+COMMENT_LAYOUTS = (
+    "<div><p>{}</p><p>{}</p></div>",
+    '<li><p>{}</p><p>{}</p><a href="/">reply</a></li>',
+    "<p>{} {}</p>",
+)
+
 
 def labelled_pages(spark: SparkSession, pages: int = PAGES, seed: int = 0) -> DataFrame:
     """Rows of `html`, and as `main_blocks` the texts of the blocks that make up its article."""
@@ -32,13 +39,28 @@ class _Page:
         self._chance, self._style = chance, style
         self.main: list[str] = []
         above = self._some(self._notice, self._masthead, self._menu, self._advert)
-        article = self._article()
+        article = self._article() if chance.random() < 0.92 else ""
         below = self._some(self._sidebar, self._comments, self._form, self._advert, self._footer)
         self.html = f"<html><body>{above}{article}{below}</body></html>"
 
     def _article(self) -> str:
-        chance, parts = self._chance, [self._main_block("h1", self._chance.randint(1, 14))]
-        for _ in range(chance.randint(1, 10)):
+        """One untitled block, a brief note or, most often, a title and sections."""
+        chance, form = self._chance, self._chance.random()
+        tag = "article" if self._style == "semantic" else "div"
+        if form < 0.1:
+            return f"<{tag}>{self._main_block('p', chance.randint(40, 400))}</{tag}>"
+        title = self._main_block(chance.choice(["h1", "h1", "h2", "p"]), chance.randint(1, 14))
+        if form < 0.35 and tag == "article":
+            return f"<{tag}>{title}{self._main_block('p', chance.randint(1, 12))}</{tag}>"
+        lengths = [chance.randint(1, 9)] if form < 0.88 else [chance.randint(4, 8)] * 2
+        sections = [self._paragraphs(length) for length in lengths]
+        if form > 0.7:
+            sections = [f"<div>{section}</div>" for section in sections]
+        return f"<{tag}>{title}{''.join(sections)}</{tag}>"
+
+    def _paragraphs(self, count: int) -> str:
+        chance, parts = self._chance, []
+        for _ in range(count):
             parts.append(self._main_block("p", chance.choice(PARAGRAPH_WORDS)))
             extra = chance.random()
             if extra < 0.1:
@@ -49,11 +71,8 @@ class _Page:
             elif extra < 0.22:
                 parts.append(self._links(chance.randint(1, 3), most_words=9))
             elif extra < 0.3 and self._style != "bare":
-                parts.append(self._advert())
-        content = "".join(parts)
-        if self._style == "semantic":
-            return f"<article>{content}</article>"
-        return f"<div>{content}</div>" if chance.random() < 0.5 else content
+                parts.append(chance.choice([self._advert, self._sidebar, self._comments])())
+        return "".join(parts)
 
     def _main_block(self, tag: str, length: int) -> str:
         words = self._words(length, length).split()
@@ -64,14 +83,15 @@ class _Page:
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _masthead(self) -> str:
-        name, slogan = _link(self._words(1, 3)), self._words(3, 8)
-        return self._part("header", "masthead", f"<div>{name}</div><div>{slogan}</div>")
+        name, slogan = self._words(1, 3), self._chance.choice(["", self._words(3, 8)])
+        logo = self._chance.choice([f"<h1>{name}</h1>", _link(name)])
+        return self._part("header", "masthead", f"{logo}<p>{slogan}</p>")
 
     def _menu(self) -> str:
         return self._part("nav", "menu", self._links(self._chance.randint(3, 8), most_words=2))
 
     def _notice(self) -> str:
-        return self._part("dialog", "cookie", f"{self._words(8, 22)} {_link(self._words(1, 3))}")
+        return self._part("dialog", "cookie", f"{self._words(8, 35)} {_link(self._words(1, 3))}")
 
     def _advert(self) -> str:
         copy = self._words(3, 14)
@@ -79,15 +99,16 @@ class _Page:
 
     def _sidebar(self) -> str:
         teasers = self._links(self._chance.randint(2, 5), most_words=12)
-        return self._part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{teasers}")
+        about = f"<h3>{self._words(1, 3)}</h3><p>{self._words(0, 35)}</p>"
+        return self._part("aside", "sidebar", f"{about}{teasers}")
 
     def _comments(self) -> str:
+        layout, author = self._chance.choice(COMMENT_LAYOUTS), self._chance.choice([_link, str])
         posts = [
-            f"<div>{_link(self._words(1, 2))} {self._words(1, 3)}</div><p>{self._words(3, 45)}</p>"
-            f"<div>{_link(self._words(1, 1))}</div>"
-            for _ in range(self._chance.randint(1, 3))
+            layout.format(f"{author(self._words(1, 2))} {self._words(0, 3)}", self._words(3, 60))
+            for _ in range(self._chance.randint(1, 4))
         ]
-        return self._part("aside", "comments", f"<h3>{self._words(1, 2)}</h3>{''.join(posts)}")
+        return self._part("aside", "comments", f"<h3>{self._words(0, 2)}</h3>{''.join(posts)}")
 
     def _form(self) -> str:
         return self._part("form", "signup", f"<label>{self._words(1, 9)}</label><input>")

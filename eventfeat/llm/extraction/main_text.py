@@ -2,7 +2,7 @@
 
 It reads the word count and link density of a block and of its two neighbours, as in Kohlschütter,
 Fankhauser and Nejdl, "Boilerplate Detection using Shallow Text Features" (2010). Those cannot tell
-a reader's comment from a paragraph, so it also gets a few flags from the markup. MLlib fits the
+a reader's comment from a paragraph, so it also gets a few hints from the markup. MLlib fits the
 tree, which then runs as a Spark SQL expression.
 """
 
@@ -24,8 +24,11 @@ from eventfeat.llm.common.batches import ship_package, text_slices
 from eventfeat.llm.common.staging import stage
 from eventfeat.llm.extraction.blocks import BLOCK_TYPE, text_blocks
 
-MAX_DEPTH = 8
-MIN_LEAF_BLOCKS = 8
+MAX_DEPTH = 6
+MIN_LEAF_BLOCKS = 5
+
+# MLlib takes thresholds from all blocks up to the square of this, so any cluster gets one tree.
+MAX_THRESHOLDS = 128
 
 # What the tree may ask about the `block` at `place` in `blocks`. A missing neighbour is empty.
 FEATURES = (
@@ -35,10 +38,12 @@ FEATURES = (
     "coalesce(get(blocks, place - 1).link_density, 0)",
     "coalesce(get(blocks, place + 1).words, 0)",
     "coalesce(get(blocks, place + 1).link_density, 0)",
+    "block.sibling_words",
+    "int(block.in_leading_container)",
+    "int(block.near_headline)",
     "int(block.is_heading)",
-    "int(block.in_furniture)",
     "int(block.in_article)",
-    "int(block.beside_article)",
+    "int(block.in_furniture)",
 )
 
 
@@ -64,7 +69,11 @@ class BlockClassifier:
         if examples.isEmpty():
             raise ValueError("the labelled pages hold no text to learn from")
         learner = DecisionTreeClassifier(
-            maxDepth=MAX_DEPTH, minInstancesPerNode=MIN_LEAF_BLOCKS, impurity="entropy", seed=0
+            impurity="entropy",
+            maxDepth=MAX_DEPTH,
+            maxBins=MAX_THRESHOLDS,
+            minInstancesPerNode=MIN_LEAF_BLOCKS,
+            seed=0,
         )
         tree = learner.fit(examples.withColumn("features", array_to_vector("features")))
         return cls(_condition(iter(tree.toDebugString.splitlines()[1:])))

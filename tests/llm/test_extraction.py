@@ -23,6 +23,9 @@ LAYOUTS = {
     "named": f"""<div id="topNav">{MENU}</div><div class="cookie-bar">{CHATTER}</div>
         <div class="post">{STORY}</div><div class="sidebar"><div class="content">{CHATTER}</div>""",
     "bare": f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}<p>All rights reserved</p></div>",
+    "bare_comments": f"""<h1>Site</h1>{MENU}<div>{STORY.replace("h1", "h2")}</div>
+        <div>{f"<div><div><a href=/>Kim</a> wrote</div><p>{CHATTER}</div>" * 5}</div>""",
+    "flagged": f'<div class="post has-comments">{STORY.replace("h1", "h2")}</div>{MENU}',
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}</table>",
     "long_discussion": f"""<article>{STORY}</article>
         <section id="comments">{f"<article><p>{CHATTER}</p></article>" * 30}</section>""",
@@ -58,7 +61,7 @@ def test_layouts_that_the_tree_has_not_seen(spark, classifier):
     assert dict(found.drop("page_id").collect()) == dict.fromkeys(LAYOUTS, story)
 
 
-def test_held_out_accuracy_owes_something_to_the_neighbours(spark, classifier):
+def test_held_out_accuracy(spark, classifier):
     unseen = labelled_pages(spark, seed=1).selectExpr("html", "main_blocks AS page_id", "'' AS url")
     right = extracted = wanted = 0
     for main_blocks, _, text in classifier.extract(unseen).collect():
@@ -66,7 +69,21 @@ def test_held_out_accuracy_owes_something_to_the_neighbours(spark, classifier):
         right, extracted = right + len(truth & found), extracted + len(found)
         wanted += len(truth)
     assert right / extracted > 0.96 and right / wanted > 0.96
-    assert "place - 1" in classifier.is_main and "place + 1" in classifier.is_main
+
+
+def test_a_tree_can_tell_equal_blocks_apart_by_both_neighbours(spark):
+    """Only a block that has a link before it and two words after it is labelled as main text."""
+    page = "".join(
+        f"<p>{before}<p>{word} x y<p>{after}"
+        for before, word, after in [
+            ("<a href=/>k</a>", "main", "k k"),
+            ("k", "other", "k k"),
+            ("<a href=/>k</a>", "other", "k"),
+        ]
+    )
+    labelled = pages(spark, [(1, "u", page * 20)]).selectExpr("*", "array('main x y') main_blocks")
+    [row] = BlockClassifier.fit(labelled).extract(pages(spark, [(1, "u", page)])).collect()
+    assert row.text == "main x y"
 
 
 def test_odd_rows(spark, classifier):
@@ -85,8 +102,12 @@ def test_odd_rows(spark, classifier):
         ('<P TITLE="a>b">1 < 2</i></div></P>', ["1 < 2"]),
         ("<![if IE]>a<![endif]><![? ]>b<?php x ?>", ["ab"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
+        ('<p>cut <a href="/' + "<a " * 50_000, ["cut"]),
+        ("<!-- a --><p>cut<!-- <p>off", ["cut"]),
+        ('<script>write("<!--")</script><p>kept', ["kept"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=["spaces", "references", "broken", "declarations", "deep"],
+    ids=range(9),
 )
 def test_block_texts(page, texts):
     assert [block[0] for block in text_blocks(page)] == texts
