@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfeat.functions import Sql, is_in
-from eventfeat.llm import quality, sharding, toxicity
+from eventfeat.llm import quality, sharding
 from eventfeat.llm.bpe import tokens
 from eventfeat.llm.common.staging import stage
 from eventfeat.llm.decontamination.overlap import find_overlap
@@ -24,6 +24,7 @@ from eventfeat.llm.near_dedup.simhash import group_near_copies
 from eventfeat.llm.pii.entities import KINDS
 from eventfeat.llm.pii.sanitise import sanitise
 from eventfeat.llm.substring_dedup.unitigs import remove_repeated_passages
+from eventfeat.llm.toxicity.chain import fit_chain
 from eventfeat.sources.folders import Location
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -131,7 +132,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     labels = read_corpus_table("labels", spark, data_dir)
     categories = labels.selectExpr("doc_id", "quality = 0 AS junk", "toxic")
-    scored = toxicity.fit_chain(docs, categories, ["junk", "toxic"]).predict(docs)
+    scored = fit_chain(docs, categories, ["junk", "toxic"]).predict(docs)
     return scored.select("doc_id", "toxic", "toxic_probability", "junk_probability")
 
 

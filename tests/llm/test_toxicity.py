@@ -1,11 +1,14 @@
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from eventfeat.llm import jobs, toxicity
-from eventfeat.llm.toxicity import ChainSettings, fit_chain
+from eventfeat.llm import jobs
+from eventfeat.llm.toxicity.chain import ChainSettings, Link, fit_chain
+from eventfeat.llm.toxicity.logistic import fit_logistic
+from eventfeat.llm.toxicity.terms import telling_terms
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, table
 
-SETTINGS = ChainSettings(folds=2, max_iterations=15)
+SETTINGS = ChainSettings(folds=2)
 
 # Made up for the test: nonsense words stand in for insults and threats.
 PLANTED = [
@@ -44,7 +47,7 @@ def test_the_job_flags_the_toxic_documents(spark, corpus_dir, corpus_texts):
 def test_odd_rows_and_a_later_link_that_leans_on_an_earlier_one(spark, planted_labels):
     docs = documents(spark, PLANTED + ODD_ROWS)
     chain = fit_chain(docs, planted_labels, ["insult", "abuse"], SETTINGS)
-    assert chain.links[1].model.stages[-1].coefficients[-1] > 0
+    assert chain.links[1].weights[2] > 0
 
     rows = [(1, "such GRUMBLEWORT!"), (2, f"{'calm ' * 100_000}zapzap"), *ODD_ROWS]
     scored = chain.predict(documents(spark, rows)).select("doc_id", "insult", "abuse")
@@ -57,18 +60,36 @@ def test_links_learn_from_out_of_fold_predictions_of_a_bounded_sample(
 ):
     seen = []
 
-    def fit(examples, position, settings):
-        """A model that predicts the mean fold number of its training rows."""
+    def fit(examples, position, vocabularies, penalty):
+        """Only the model that leaves out fold 0 says yes."""
         seen.append(examples)
-        return toxicity.Link(position, examples.selectExpr("avg(fold)").first()[0], None)
+        return {fold: Link([1000.0 if fold == 0 else -1000.0]) for fold in vocabularies}
 
-    monkeypatch.setattr(toxicity, "_fit", fit)
+    monkeypatch.setattr("eventfeat.llm.toxicity.chain._fit_links", fit)
     settings = ChainSettings(folds=2, max_labelled_rows=50)
     fit_chain(documents(spark, PLANTED), planted_labels, ["insult", "abuse"], settings)
-    given = bag(max(seen[-3:], key=lambda rows: rows.count()).select("fold", "probability_0"))
+    given = bag(seen[-1].select("fold", "probability_0"))
     assert set(given) == {(0, 1.0), (1, 0.0)} and 45 < given.total() <= 50
 
 
+def test_a_left_out_fold_has_no_say_in_the_choice_of_terms(spark):
+    terms = "array('common', if(id < 20, concat('rare', id % 2), 'other')) AS terms"
+    examples = spark.range(200).selectExpr("id % 2 AS fold", "int(id < 20) AS rude", terms)
+    chosen = telling_terms(examples, ["rude"], [-1, 0, 1], most=9)
+    assert list(chosen.values()) == [["rare0", "rare1"], ["rare1"], ["rare0"]]
+
+
+def test_the_regression_ends_where_its_gradient_vanishes():
+    draw = np.random.default_rng(0)
+    matrix = draw.exponential(size=(300, 20)) * (draw.random((300, 20)) < 0.2)
+    matrix[:, 0] = 1
+    labels, entries = (matrix[:, 1] > matrix[:, 2]).astype(int), np.nonzero(matrix)
+    weights = fit_logistic(*entries, matrix[entries], labels, penalty=0.1)
+    gradient = matrix.T @ (1 / (1 + np.exp(-matrix @ weights)) - labels)
+    gradient[1:] += 0.1 * weights[1:]
+    assert np.abs(gradient).max() < 1e-3 and weights[1] > 1 > -1 > weights[2]
+
+
 def test_labels_that_teach_nothing(spark):
     docs = documents(spark, [(1, "a"), (2, "b")])
     alike = fit_chain(docs, labels(spark, [(1, None, 1), (2, None, 1)]), ["insult", "abuse"])
