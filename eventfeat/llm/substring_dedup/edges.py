@@ -1,8 +1,8 @@
 """Finding the edges of the de Bruijn graph that may occur more than once.
 
-There is an edge for nearly every word of the corpus, so edges travel as 32-bit labels, packed in
-one row per slice of text and bucket. Labels can collide: the result holds every repeated edge and
-a few others, which the caller's verification removes.
+There is an edge for nearly every word of the corpus, so edges travel as packed 32-bit labels.
+Labels can collide: the result holds every repeated edge and a few others, which the caller's
+verification removes.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from eventfeat.llm.common import batches
-from eventfeat.session import shuffle_partitions
+from eventfeat.llm.substring_dedup.buckets import Buckets, unpacked
 
 LABEL_BITS = 32
 
@@ -26,7 +26,7 @@ LABEL_BITS = 32
 _SEEN_TWICE = 0
 _BASE = 0x9E3779B97F4A7C15
 
-_PLACES = "bucket int, source array<bigint>, start array<int>"
+_PLACES = "source array<bigint>, start array<int>"
 _RUNS = "source bigint, runs array<struct<start: int, edges: int>>"
 
 
@@ -39,20 +39,22 @@ def repeated_runs(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame
     spark = texts.sparkSession
     batches.ship_package(spark)
     corpus_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(corpus_bytes / bucket_bytes))
-
-    def by_bucket(blocks: DataFrame) -> GroupedData:
-        tasks = min(buckets, shuffle_partitions(spark))
-        return blocks.repartitionById(tasks, "bucket").groupBy("bucket")
+    cores = spark.sparkContext.defaultParallelism
+    buckets = Buckets.of(max(cores, math.ceil(corpus_bytes / bucket_bytes)))
 
+    # Where an occurrence is sent depends on its slice. With a fixed order, a task that is run again
+    # after a lost executor cuts the same slices.
+    ordered = texts.select("source", "text").sortWithinPartitions("source", "text")
     label_edges = partial(_label_edges, window=window, buckets=buckets, label_bits=LABEL_BITS)
-    edges = texts.select("source", "text").mapInArrow(label_edges, f"{_PLACES}, label array<int>")
-    repeated = by_bucket(edges).applyInArrow(lambda rows: _keep_repeated(rows, buckets), _PLACES)
-    return by_bucket(repeated).applyInArrow(_join_into_runs, _RUNS)
+    edges = ordered.mapInArrow(label_edges, buckets.schema(f"{_PLACES}, label array<int>"))
+    repeated = buckets.group(edges).applyInArrow(
+        lambda rows: _keep_repeated(rows, buckets), buckets.schema(_PLACES)
+    )
+    return buckets.group(repeated).applyInArrow(_join_into_runs, _RUNS)
 
 
 def _label_edges(
-    rows: Iterator[pa.RecordBatch], window: int, buckets: int, label_bits: int
+    rows: Iterator[pa.RecordBatch], window: int, buckets: Buckets, label_bits: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches.text_slices(rows):
         words, offsets = batches.split_words(batch["text"])
@@ -68,24 +70,24 @@ def _label_edges(
         twice = np.flatnonzero(np.bincount(codes)[codes] > 1)
         labels = (hashes[first] & np.uint64((1 << label_bits) - 1)).astype(np.int32)
         sent = np.concatenate([first, twice])
-        yield _blocks(
-            _bucket_of(np.concatenate([hashes[first], _mixed(sources[twice])]), buckets),
+        yield buckets.pack(
+            np.concatenate([hashes[first], _mixed(sources[twice])]),
             source=sources[sent],
             start=starts[sent],
             label=np.concatenate([labels, np.full(len(twice), _SEEN_TWICE, np.int32)]),
         )
 
 
-def _keep_repeated(blocks: pa.Table, buckets: int) -> pa.Table:
-    labels = _unpacked(blocks, "label")
+def _keep_repeated(rows: pa.Table, buckets: Buckets) -> pa.Table:
+    labels = unpacked(rows, "label")
     repeated = pd.Index(labels).duplicated(keep=False) | (labels == _SEEN_TWICE)
-    sources, starts = _unpacked(blocks, "source")[repeated], _unpacked(blocks, "start")[repeated]
-    return pa.table(_blocks(_bucket_of(_mixed(sources), buckets), source=sources, start=starts))
+    sources, starts = unpacked(rows, "source")[repeated], unpacked(rows, "start")[repeated]
+    return pa.table(buckets.pack(_mixed(sources), source=sources, start=starts))
 
 
-def _join_into_runs(blocks: pa.Table) -> pa.Table:
-    numbers, sources = pd.factorize(_unpacked(blocks, "source"))
-    places = np.sort(numbers.astype(np.int64) << 32 | _unpacked(blocks, "start"))
+def _join_into_runs(rows: pa.Table) -> pa.Table:
+    numbers, sources = pd.factorize(unpacked(rows, "source"))
+    places = np.sort(numbers.astype(np.int64) << 32 | unpacked(rows, "start"))
     breaks = np.flatnonzero(np.diff(places) > 1)
     firsts, lasts = places[np.append(0, breaks + 1)], places[np.append(breaks, -1)]
     runs = {"start": firsts.astype(np.int32), "edges": (lasts - firsts + 1).astype(np.int32)}
@@ -108,23 +110,3 @@ def _window_hashes(words: pa.Array, starts: np.ndarray, window: int) -> np.ndarr
 def _mixed(numbers: np.ndarray) -> np.ndarray:
     spread = numbers.astype(np.uint64) * np.uint64(_BASE)
     return spread ^ (spread >> np.uint64(32))
-
-
-def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket from the upper half of each hash, in the narrowest type, which sorts fastest."""
-    scaled = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    return scaled.astype(np.min_scalar_type(buckets))
-
-
-def _blocks(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with that bucket's values of each column as a list."""
-    order = np.argsort(buckets, kind="stable")
-    ordered = buckets[order].astype(np.int32)
-    firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    offsets = np.append(firsts, len(order))
-    lists = {name: batches.list_array(values[order], offsets) for name, values in columns.items()}
-    return pa.record_batch({"bucket": ordered[firsts], **lists})
-
-
-def _unpacked(blocks: pa.Table, column: str) -> np.ndarray:
-    return np.concatenate([lists.flatten().to_numpy() for lists in blocks[column].chunks])

@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from eventfeat.llm.substring_dedup import edges
+from eventfeat.llm.substring_dedup import buckets, edges
 from eventfeat.llm.substring_dedup.unitigs import remove_repeated_passages
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words_of
 
@@ -36,6 +36,11 @@ def test_colliding_labels_change_nothing(spark, monkeypatch):
     assert_exact(spark, [(number, prose(50, number, 9)) for number in range(40)], window=4)
 
 
+def test_more_buckets_than_one_shuffle_serves(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_ROWS_PER_PACK", 3)
+    assert_exact(spark, [(number, prose(500, number, 14)) for number in range(60)], window=4)
+
+
 def test_long_texts_and_a_passage_in_a_third_of_the_rows(spark):
     hot, long = prose(60, "hot"), prose(100_000, "long")
     rows = [(n, f"{prose(20, n)}\n{hot if n % 3 == 0 else ''}\t{prose(9, -n)}") for n in range(300)]
