@@ -57,7 +57,8 @@ def remove_repeated_passages(
         # Rows that share a source share their suspected runs, which costs time but no accuracy.
         "coalesce(bigint(doc_id), xxhash64(text)) AS source",
     )
-    visits = stage(_visits(texts, repeated_runs(texts, window, bucket_bytes), window), "visits")
+    runs = stage(repeated_runs(texts, window, bucket_bytes), "runs")
+    visits = stage(_visits(texts, runs, window), "visits")
     # A passage that a third of all documents share is one walk from here on.
     walks = stage(
         visits.groupBy("digest", "passage")
