@@ -147,7 +147,8 @@ def _normalizer(step: dict) -> Callable[[str], str]:
     if step["type"] == "Lowercase":
         return _lower_each
     _require(step["type"] == "Replace" and "Regex" in step["pattern"], "normalizer")
-    return partial(regex.sub, step["pattern"]["Regex"], step["content"].replace("\\", r"\\"))
+    pattern, content = regex.compile(step["pattern"]["Regex"]), step["content"]
+    return partial(pattern.sub, content.replace("\\", r"\\"), concurrent=False)
 
 
 def _lower_each(text: str) -> str:
@@ -166,7 +167,8 @@ def _splitter(steps: list[dict]) -> Callable[[str], list[str]]:
             _require(regex.compile(pattern).groups == 0, "split pattern")
         case _:
             _require(False, "pre-tokenizer")
-    return partial(regex.findall, pattern)
+    # Unless told otherwise, `regex` gives up the interpreter lock at every match, which is slow.
+    return partial(regex.compile(pattern).findall, concurrent=False)
 
 
 def _require(supported: bool, what: str) -> None:
