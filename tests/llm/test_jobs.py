@@ -50,6 +50,17 @@ def test_no_step_of_a_sql_only_job_runs_python_or_a_cross_join(
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
 
 
+@pytest.mark.parametrize("job", [jobs.substring_dedup, jobs.balanced_shards])
+def test_a_result_survives_the_loss_of_all_that_an_executor_holds(spark, corpus_dir, job):
+    result = job(spark, corpus_dir)
+    before = sorted(result.collect())
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        executor.blockManager().master().removeRdd(cached, True)
+    assert sorted(result.collect()) == before
+
+
 def test_command_line(spark, corpus_dir, tmp_path):
     output = str(tmp_path / "overlap")
     main(["benchmark_decontamination", "--data", corpus_dir, "--output", output], spark)
