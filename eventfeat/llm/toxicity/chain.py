@@ -59,16 +59,19 @@ class Link:
     term_weights: Sequence[float] = ()
     threshold: float = 0.5
 
-    def probability(self) -> Column:
+    def term_score(self) -> Column:
         @F.arrow_udf("double")
-        def term_score(term_lists: pa.Array) -> pa.Array:
+        def summed_weights(term_lists: pa.Array) -> pa.Array:
             rows, places = occurrences(term_lists, self.terms)
             scores = np.bincount(rows, np.array(self.term_weights)[places], len(term_lists))
             return pa.array(scores, pa.float64())
 
+        return summed_weights("terms")
+
+    def probability(self, term_score: Column) -> Column:
         weighted = zip(self.weights, _other_inputs(position=len(self.weights) - 2))
         others = F.expr(" + ".join(f"{literal(weight)} * {name}" for weight, name in weighted))
-        return 1 / (1 + F.exp(-(term_score("terms") + others)))
+        return 1 / (1 + F.exp(-(term_score + others)))
 
 
 @dataclass(frozen=True)
@@ -84,9 +87,12 @@ class ClassifierChain:
         other columns are not read. An empty table gives no rows. There is no shuffle.
         """
         ship_package(docs.sparkSession)
-        rows, outcomes = _with_terms(docs, "doc_id"), {}
+        # All links read the terms in one pass, so that the lists need not be kept between links.
+        scores = F.array(*[link.term_score() for link in self.links]).alias("term_scores")
+        rows, outcomes = _with_terms(docs, "doc_id").select("doc_id", "log_length", scores), {}
         for position, (category, link) in enumerate(zip(self.categories, self.links)):
-            rows = rows.withColumn(_probability(position), link.probability())
+            probability = link.probability(F.col("term_scores")[position])
+            rows = rows.withColumn(_probability(position), probability)
             outcomes[category] = f"{_probability(position)} > {literal(link.threshold)}"
             outcomes[f"{category}_probability"] = _probability(position)
         return rows.select("doc_id", *named(outcomes))
@@ -118,9 +124,9 @@ def fit_chain(
     for position, label in enumerate(targets):
         vocabularies = {fold: selections[label, fold] for fold in left_out}
         fitted = _fit_links(examples, position, vocabularies, settings.penalty)
-        blind = F.array(*[fitted[fold].probability() for fold in range(settings.folds)])
-        unseen = F.get(blind, "fold").alias(_probability(position))
-        examples = stage(examples.select("*", unseen), "examples")
+        blind = [fitted[fold] for fold in range(settings.folds)]
+        unseen = F.get(F.array(*[link.probability(link.term_score()) for link in blind]), "fold")
+        examples = stage(examples.withColumn(_probability(position), unseen), "examples")
         links.append(replace(fitted[_NO_FOLD], threshold=_best_threshold(examples, position)))
     return ClassifierChain(tuple(categories), links)
 

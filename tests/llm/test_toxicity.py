@@ -44,7 +44,7 @@ def test_the_job_flags_the_toxic_documents(spark, corpus_dir, corpus_texts):
     assert sum(flagged[row.doc_id] == row.toxic for row in known) > 0.97 * len(known)
 
 
-def test_odd_rows_and_a_later_link_that_leans_on_an_earlier_one(spark, planted_labels):
+def test_odd_rows_and_a_later_link_that_leans_on_an_earlier_one(spark, planted_labels, capsys):
     docs = documents(spark, PLANTED + ODD_ROWS)
     chain = fit_chain(docs, planted_labels, ["insult", "abuse"], SETTINGS)
     assert chain.links[1].weights[2] > 0
@@ -53,6 +53,8 @@ def test_odd_rows_and_a_later_link_that_leans_on_an_earlier_one(spark, planted_l
     scored = chain.predict(documents(spark, rows)).select("doc_id", "insult", "abuse")
     clean = [(doc_id, False, False) for doc_id, _ in ODD_ROWS]
     assert bag(scored) == bag([(1, True, True), (2, False, True), *clean])
+    scored.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
 def test_links_learn_from_out_of_fold_predictions_of_a_bounded_sample(
