@@ -71,7 +71,10 @@ def test_stopping_rule(errors, kept, best_round, out_of_patience):
     assert curve.out_of_patience == out_of_patience
 
 
-def test_boosting_goes_on_without_refits_and_keeps_the_best_trees(spark, monkeypatch):
+@pytest.mark.parametrize(("patience", "needed", "horizons"), [(2, 12, [12]), (1, 11, [6, 12])])
+def test_boosting_refits_only_past_its_horizon_and_keeps_the_best_trees(
+    spark, monkeypatch, patience, needed, horizons
+):
     """The held-out label leans less on the second feature, so fitting it fully does harm."""
 
     def examples(second_weight):
@@ -87,13 +90,11 @@ def test_boosting_goes_on_without_refits_and_keeps_the_best_trees(spark, monkeyp
         return fitted[-1]
 
     monkeypatch.setattr(Estimator, "fit", fit_and_count)
-    settings = replace(STUMPS, patience=2)
+    settings = replace(STUMPS, patience=patience)
     model, curve = fit_with_patience(examples(1), examples(0.3), settings)
-    assert curve.out_of_patience and len(curve.errors) == curve.best_round + 2
-    assert sum(part.getNumTrees for part in fitted) == len(curve.errors)
-    assert model.getNumTrees == curve.best_round > fitted[0].getNumTrees
-    _, in_one_go = fit_with_patience(examples(1), examples(0.3), replace(STUMPS, max_rounds=12))
-    assert curve.errors == pytest.approx(in_one_go.errors)
+    assert curve.out_of_patience and len(curve.errors) == curve.best_round + patience == needed
+    assert [part.getNumTrees for part in fitted] == horizons
+    assert model.getNumTrees == curve.best_round
     predictions = model.transform(examples(0.3)).select("prediction", "label").collect()
     assert rmse(predictions) == pytest.approx(min(curve.errors))
 
