@@ -26,7 +26,9 @@ def literal(value: int | float | str | date) -> Sql:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        # Spark substitutes `${name}` anywhere in SQL text, also between quotes.
+        return "'" + escaped.replace("${", "$\\{") + "'"
     return f"{value!r}D" if isinstance(value, float) else str(value)
 
 

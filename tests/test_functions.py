@@ -107,3 +107,8 @@ def test_snapshots_cross_the_turn_of_the_year():
 def test_snapshots_cover_whole_months(cutoff, months):
     with pytest.raises(ValueError):
         Snapshot(cutoff, months)
+
+
+def test_a_string_literal_is_read_back_unchanged(spark):
+    texts = ["it's", "\\", "${spark.app.name}", "${#}", "$\\{a}", "\\${a}"]
+    assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
