@@ -14,15 +14,21 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfeat.functions import Sql, array, literal, named
+from eventfeat.functions import Sql, array, literal, named, struct
 from eventfeat.llm.common.batches import ship_package
 from eventfeat.llm.common.staging import broadcast_if_small, stage
-from eventfeat.llm.common.text import TEXT
+from eventfeat.llm.common.text import TEXT, fields_of
 from eventfeat.llm.toxicity.logistic import fit_logistic
-from eventfeat.llm.toxicity.terms import occurrences, only_terms_in, telling_terms, terms_of
+from eventfeat.llm.toxicity.terms import (
+    occurrences,
+    only_terms_in,
+    summed_weights,
+    telling_terms,
+    terms_of,
+)
 
 # The thresholds that are tried. Of equally good ones, the nearest to one half is taken.
 THRESHOLDS = [step / 20 for step in range(1, 20)]
@@ -59,19 +65,11 @@ class Link:
     term_weights: Sequence[float] = ()
     threshold: float = 0.5
 
-    def term_score(self) -> Column:
-        @F.arrow_udf("double")
-        def summed_weights(term_lists: pa.Array) -> pa.Array:
-            rows, places = occurrences(term_lists, self.terms)
-            scores = np.bincount(rows, np.array(self.term_weights)[places], len(term_lists))
-            return pa.array(scores, pa.float64())
-
-        return summed_weights("terms")
-
-    def probability(self, term_score: Column) -> Column:
+    def probability(self) -> Sql:
         weighted = zip(self.weights, _other_inputs(position=len(self.weights) - 2))
-        others = F.expr(" + ".join(f"{literal(weight)} * {name}" for weight, name in weighted))
-        return 1 / (1 + F.exp(-(term_score + others)))
+        others = " + ".join(f"{literal(weight)} * {name}" for weight, name in weighted)
+        term_score = summed_weights("terms", dict(zip(self.terms, self.term_weights)))
+        return f"1 / (1 + exp(-({term_score} + {others})))"
 
 
 @dataclass(frozen=True)
@@ -84,15 +82,14 @@ class ClassifierChain:
 
         A flag is true above the link's threshold, not at it. A null text counts as empty, and
         long texts count whole. Repeated rows and rows without an id are scored like any other, and
-        other columns are not read. An empty table gives no rows. There is no shuffle.
+        other columns are not read. An empty table gives no rows. It is one scan in Spark SQL.
         """
-        ship_package(docs.sparkSession)
-        # All links read the terms in one pass, so that the lists need not be kept between links.
-        scores = F.array(*[link.term_score() for link in self.links]).alias("term_scores")
-        rows, outcomes = _with_terms(docs, "doc_id").select("doc_id", "log_length", scores), {}
+        known = only_terms_in("terms", (term for link in self.links for term in link.terms))
+        rows, outcomes = _with_terms(docs, "doc_id").withColumn("terms", F.expr(known)), {}
         for position, (category, link) in enumerate(zip(self.categories, self.links)):
-            probability = link.probability(F.col("term_scores")[position])
-            rows = rows.withColumn(_probability(position), probability)
+            # Behind a generator, a probability is not computed again for a filter on it.
+            probability = fields_of(struct({_probability(position): link.probability()}))
+            rows = rows.selectExpr("*", probability)
             outcomes[category] = f"{_probability(position)} > {literal(link.threshold)}"
             outcomes[f"{category}_probability"] = _probability(position)
         return rows.select("doc_id", *named(outcomes))
@@ -117,15 +114,15 @@ def fit_chain(
     left_out = range(_NO_FOLD, settings.folds)
     examples = stage(_examples(docs, labels, targets, settings), "examples")
     selections = telling_terms(examples, list(targets), left_out, settings.max_terms)
-    selected = sorted({term for terms in selections.values() for term in terms})
-    examples = stage(examples.withColumn("terms", only_terms_in(selected)), "examples")
+    selected = only_terms_in("terms", (term for terms in selections.values() for term in terms))
+    examples = stage(examples.withColumn("terms", F.expr(selected)), "examples")
 
     links = []
     for position, label in enumerate(targets):
         vocabularies = {fold: selections[label, fold] for fold in left_out}
         fitted = _fit_links(examples, position, vocabularies, settings.penalty)
-        blind = [fitted[fold] for fold in range(settings.folds)]
-        unseen = F.get(F.array(*[link.probability(link.term_score()) for link in blind]), "fold")
+        blind = [f"WHEN {fold} THEN {fitted[fold].probability()}" for fold in range(settings.folds)]
+        unseen = F.expr(f"CASE fold {' '.join(blind)} END")
         examples = stage(examples.withColumn(_probability(position), unseen), "examples")
         links.append(replace(fitted[_NO_FOLD], threshold=_best_threshold(examples, position)))
     return ClassifierChain(tuple(categories), links)

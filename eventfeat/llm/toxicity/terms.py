@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from eventfeat.functions import Sql, array, literal, named
-from eventfeat.llm.common.batches import list_array
+from eventfeat.functions import Sql, array, is_in, literal, named
 from eventfeat.llm.common.text import let, matches
 
 # Words, and runs of punctuation. Long words also count by their stems, which inflections share.
@@ -25,6 +24,8 @@ MAX_TERM_LENGTH = 40
 # must reach this many times the logarithm of the number of rows.
 MIN_EVIDENCE = 2.5
 
+_TERMS_PER_MAP = 8
+
 
 def terms_of(text: Sql) -> Sql:
     """The different terms of a text in lower case. A stem ends in a space, unlike any word."""
@@ -79,13 +80,19 @@ def occurrences(term_lists: pa.Array, vocabulary: Sequence[str]) -> tuple[np.nda
     return rows.to_numpy(), places.drop_null().to_numpy()
 
 
-def only_terms_in(vocabulary: Sequence[str]) -> Column:
-    """The column `terms` without those that the vocabulary lacks."""
+def only_terms_in(terms: Sql, vocabulary: Iterable[str]) -> Sql:
+    """A list of terms without those that the vocabulary lacks."""
+    return f"filter({terms}, term -> {is_in('term', sorted(set(vocabulary)))})"
+
 
-    @F.arrow_udf("array<string>")
-    def known(term_lists: pa.Array) -> pa.Array:
-        rows, places = occurrences(term_lists, vocabulary)
-        offsets = np.searchsorted(rows, np.arange(len(term_lists) + 1))
-        return list_array(pa.array(vocabulary, pa.string()).take(places), offsets)
+def summed_weights(terms: Sql, weights: Mapping[str, float]) -> Sql:
+    """The total weight of a list of terms, in which unknown ones count 0.
 
-    return known("terms")
+    Spark searches a map entry by entry, so the weights are dealt over many small maps by a hash.
+    """
+    buckets = [[] for _ in range(len(weights) // _TERMS_PER_MAP + 1)]
+    for term, weight in weights.items():
+        buckets[zlib.crc32(term.encode()) % len(buckets)] += [literal(term), literal(weight)]
+    maps = array(f"map({', '.join(entries)})" for entries in buckets)
+    weight = f"CAST({maps} AS array<map<string, double>>)[int(crc32(term) % {len(buckets)})][term]"
+    return f"aggregate({terms}, 0D, (total, term) -> total + coalesce({weight}, 0))"

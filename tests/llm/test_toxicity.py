@@ -5,7 +5,7 @@ import pytest
 from eventfeat.llm import jobs
 from eventfeat.llm.toxicity.chain import ChainSettings, Link, fit_chain
 from eventfeat.llm.toxicity.logistic import fit_logistic
-from eventfeat.llm.toxicity.terms import telling_terms
+from eventfeat.llm.toxicity.terms import only_terms_in, summed_weights, telling_terms
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, table
 
 SETTINGS = ChainSettings(folds=2)
@@ -53,8 +53,23 @@ def test_odd_rows_and_a_later_link_that_leans_on_an_earlier_one(spark, planted_l
     scored = chain.predict(documents(spark, rows)).select("doc_id", "insult", "abuse")
     clean = [(doc_id, False, False) for doc_id, _ in ODD_ROWS]
     assert bag(scored) == bag([(1, True, True), (2, False, True), *clean])
-    scored.explain()
-    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    scored.where("abuse").explain()
+    plan = capsys.readouterr().out
+    assert "Python" not in plan and plan.count("regexp_extract_all") == 1
+
+
+def test_terms_are_weighed_whatever_their_characters(spark):
+    odd = ["'", "\\", "\\'", '"', "${#}", "--", "/*", "%", "\\%", "\x00", "é ", "😀", "?", ";"]
+    weights = {term: n / 4 - 3 for n, term in enumerate([*odd, *prose(300, 0).split()])}
+    lists = [[term] for term in weights] + [[], ["unknown"], [*weights, "unknown"]]
+    rows = table(spark, [(terms,) for terms in lists], terms=pa.list_(pa.string()))
+    found = rows.selectExpr(
+        only_terms_in("terms", weights),
+        summed_weights("terms", weights),
+        summed_weights("terms", {}),
+    )
+    known = [[term for term in terms if term in weights] for terms in lists]
+    assert bag(found) == bag((terms, sum(map(weights.get, terms)), 0) for terms in known)
 
 
 def test_links_learn_from_out_of_fold_predictions_of_a_bounded_sample(
