@@ -39,10 +39,13 @@ class BkForest:
         self._edges, self._children = edges[order], np.concatenate(children)[order]
 
     def search(
-        self, trees: np.ndarray, queries: np.ndarray, radius: int
+        self, trees: np.ndarray, queries: np.ndarray, radius: int, one_is_enough: bool = False
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In bounded portions, the indices of each query and node of its tree within the radius."""
-        queries = queries.view(np.uint64)
+        """In bounded portions, the indices of each query and node of its tree within the radius.
+
+        With `one_is_enough`, a query descends no further once it has a match.
+        """
+        queries, done = queries.view(np.uint64), np.zeros(len(queries), bool)
         asking = np.flatnonzero(np.isin(trees, self._trees))
         pending = [(asking, self._roots[np.searchsorted(self._trees, trees[asking])])]
         while pending:
@@ -57,6 +60,9 @@ class BkForest:
                 highest = nodes * _DISTANCES + np.minimum(distances + radius, _DISTANCES - 1)
                 first = np.searchsorted(self._edges, lowest)
                 counts = np.searchsorted(self._edges, highest, "right") - first
+                if one_is_enough:
+                    done[asking[near]] = True
+                    counts[done[asking]] = 0
                 pending.append((np.repeat(asking, counts), self._children[ranges(first, counts)]))
 
     def _distances(self, fingerprints: np.ndarray, nodes: np.ndarray) -> np.ndarray:

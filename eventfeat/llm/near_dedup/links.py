@@ -2,7 +2,11 @@
 
 The bits are cut into blocks. Two fingerprints within the radius agree on all but that many blocks,
 so they meet in one of the shards formed by each choice of agreeing blocks. Every shard gets a
-BK-tree. Trees grow with the corpus, so they are built where a shuffle brings them their queries.
+BK-tree. That of an ordinary shard is needed by one task only, and is built there.
+
+A crowded shard is mostly one large group of near copies, whose members need not meet pair by pair.
+The tree of a connected core of the group is broadcast, and whatever finds a match in it belongs to
+the group. Only the others have to search the whole shard.
 """
 
 from __future__ import annotations
@@ -14,15 +18,20 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventfeat.functions import array, named
 from eventfeat.llm.common.batches import ship_package
 from eventfeat.llm.common.staging import broadcast_if_small, stage
 from eventfeat.llm.near_dedup.bk_forest import BkForest
+from eventfeat.session import shuffle_partitions
 
 MAX_TREE_SIZE = 5_000
 MAX_RADIUS = 10
 
+# The most nodes, of 32 bytes each, in all broadcast trees. The most crowded shards get them first.
+MAX_BROADCAST_NODES = 500_000
+
 # Blocks are added until evenly spread fingerprints would make shards no larger than this.
 _USUAL_SHARD_SIZE = 256
 
@@ -30,8 +39,8 @@ _USUAL_SHARD_SIZE = 256
 def link_fingerprints(fingerprints: DataFrame, radius: int, max_tree_size: int) -> DataFrame:
     """Pairs `a`, `b` of the distinct `fingerprint` values that connect all those within `radius`.
 
-    A shard above `max_tree_size` is cut into slices of about that size, and each slice's tree is
-    replicated to every later slice. A task reports at most one link per fingerprint that it reads.
+    A shard above `max_tree_size` is crowded, and is cut into slices of about that size with a tree
+    each. A task reports at most one link per fingerprint that it reads.
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"the radius must be from 0 to {MAX_RADIUS} bits, not {radius}")
@@ -40,22 +49,19 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, max_tree_size: int)
     shards = array(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in masks)
     members = fingerprints.selectExpr("fingerprint", f"explode({shards}) AS shard")
     sizes = members.groupBy("shard").agg(*named(slices=f"ceil(count(*) / {max_tree_size})"))
-    crowded = broadcast_if_small(stage(sizes.where("slices > 1"), "crowded_shards"))
-    return (
-        members.join(crowded, "shard", "left")
-        .fillna({"slices": 1})
-        .selectExpr("*", "pmod(xxhash64(fingerprint), slices) AS own")
-        .selectExpr("*", "explode(sequence(0, slices - 1)) AS other")
-        .selectExpr(
-            "xxhash64(shard, least(own, other), greatest(own, other)) AS tree",
-            "fingerprint",
-            "own <= other AS is_node",
-            "own >= other AS is_query",
-        )
-        .repartition("tree")
-        .sortWithinPartitions("tree")
-        .mapInArrow(partial(_search_trees, radius=radius), "a bigint, b bigint")
-    )
+    crowded = stage(sizes.where("slices > 1"), "crowded_shards")
+    roles = ["shard AS tree", "fingerprint", "true AS is_node", "true AS is_query"]
+    if crowded.isEmpty():
+        return _searched(members.selectExpr(*roles), radius)
+
+    sliced = members.join(broadcast_if_small(crowded), "shard", "left")
+    ordinary = sliced.where("isnull(slices)").selectExpr(*roles)
+    crowd = sliced.where("slices > 1").selectExpr("*", "pmod(xxhash64(fingerprint), slices) slice")
+    cores = _cores(crowd, crowded, radius, max_tree_size)
+    crowd = stage(_anchored(crowd, cores, radius), "crowd")
+    anchors = crowd.where("anchor != fingerprint").selectExpr("anchor AS a", "fingerprint AS b")
+    searches = ordinary.unionByName(_loose_searches(crowd, max_tree_size))
+    return _searched(searches, radius).unionByName(anchors)
 
 
 def shard_masks(fingerprints: int, radius: int) -> list[int]:
@@ -70,6 +76,67 @@ def shard_masks(fingerprints: int, radius: int) -> list[int]:
     return masks.view(np.int64).tolist()
 
 
+def _cores(crowd: DataFrame, crowded: DataFrame, radius: int, max_tree_size: int) -> pa.Table:
+    """For the most crowded shards, the largest connected group of the first slice.
+
+    One member is its `anchor`. A shard without a core loses no link; it only costs more.
+    """
+
+    def largest_group(rows: pa.Table) -> pa.Table:
+        shards, fingerprints = rows["shard"].to_numpy(), np.sort(rows["fingerprint"].to_numpy())
+        roots = np.arange(len(rows))
+        for asking, found in BkForest(shards, fingerprints).search(shards, fingerprints, radius):
+            roots = _united(roots, asking, found)
+        core = fingerprints[roots == np.bincount(roots).argmax()][:max_tree_size]
+        anchors = np.full(len(core), core[0])
+        return pa.table({"shard": shards[: len(core)], "fingerprint": core, "anchor": anchors})
+
+    chosen = crowded.orderBy(F.desc("slices"), "shard").limit(MAX_BROADCAST_NODES // max_tree_size)
+    first_slices = crowd.where("slice = 0").join(F.broadcast(chosen), "shard", "left_semi")
+    schema = "shard bigint, fingerprint bigint, anchor bigint"
+    return first_slices.groupBy("shard").applyInArrow(largest_group, schema).toArrow()
+
+
+def _anchored(crowd: DataFrame, cores: pa.Table, radius: int) -> DataFrame:
+    """`crowd` with the `anchor` of its shard's core, or null where that is out of reach."""
+    core_shards, core_members, core_anchors = (column.to_numpy() for column in cores.columns)
+    context = crowd.sparkSession.sparkContext
+    shared = context.broadcast((BkForest(core_shards, core_members), core_anchors))
+
+    @F.arrow_udf("bigint")
+    def anchor_of(shards: pa.Array, fingerprints: pa.Array) -> pa.Array:
+        forest, anchors = shared.value
+        queries, matches = fingerprints.to_numpy(), np.full(len(shards), -1)
+        for asking, found in forest.search(shards.to_numpy(), queries, radius, one_is_enough=True):
+            matches[asking] = found
+        return pa.array(anchors).take(pa.array(matches, mask=matches < 0))
+
+    spread = crowd.repartition(shuffle_partitions(crowd.sparkSession), "fingerprint")
+    return spread.withColumn("anchor", anchor_of("shard", "fingerprint"))
+
+
+def _loose_searches(crowd: DataFrame, max_tree_size: int) -> DataFrame:
+    """Trees and queries in which each member without an anchor meets every slice of its shard."""
+    loose = crowd.where("isnull(anchor)").groupBy("shard")
+    lots = stage(loose.agg(*named(lots=f"ceil(count(*) / {max_tree_size})")), "loose_lots")
+    unsettled = crowd.join(broadcast_if_small(lots), "shard")
+    nodes = unsettled.selectExpr("*", "explode(sequence(0, lots - 1)) AS lot", "true AS is_node")
+    queries = unsettled.where("isnull(anchor)").selectExpr(
+        "* EXCEPT (slice)",
+        "explode(sequence(0, slices - 1)) AS slice",
+        "pmod(xxhash64(fingerprint), lots) AS lot",
+        "false AS is_node",
+    )
+    return nodes.unionByName(queries).selectExpr(
+        "xxhash64(shard, slice, lot) AS tree", "fingerprint", "is_node", "NOT is_node AS is_query"
+    )
+
+
+def _searched(searches: DataFrame, radius: int) -> DataFrame:
+    by_tree = searches.repartition("tree").sortWithinPartitions("tree")
+    return by_tree.mapInArrow(partial(_search_trees, radius=radius), "a bigint, b bigint")
+
+
 def _search_trees(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for rows in _whole_trees(batches):
         trees, fingerprints, is_node, is_query = (column.to_numpy() for column in rows.columns)

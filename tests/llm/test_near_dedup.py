@@ -101,6 +101,30 @@ def test_links_connect_what_all_near_pairs_connect(spark):
     assert components(values, links) == components(values, near_pairs(values))
 
 
+@pytest.mark.parametrize("broadcast_nodes", [0, 60, 10_000])
+def test_a_crowd_is_linked_exactly_however_few_cores_are_broadcast(
+    spark, monkeypatch, broadcast_nodes
+):
+    """Two dense groups that share shards, with fringes that join them late or never."""
+    monkeypatch.setattr("eventfeat.llm.near_dedup.links.MAX_BROADCAST_NODES", broadcast_nodes)
+    draw = random.Random(0)
+    values = {
+        centre ^ sum(1 << bit for bit in draw.sample(range(36), draw.randint(1, 7)))
+        for centre in [0] * 500 + [2**20 - 1] * 200
+    }
+    expected = components(values, near_pairs(values))
+    assert len(expected[min(values)]) > 100 and min(map(len, expected.values())) == 1
+    rows = table(spark, [(value,) for value in values], fingerprint=pa.int64())
+    links = link_fingerprints(rows, radius=4, max_tree_size=60).collect()
+    assert components(values, links) == expected
+
+
+def test_a_dense_crowd_gives_one_link_per_member_and_shard_at_most(spark):
+    rows = spark.range(2**11).selectExpr("id AS fingerprint")
+    links = link_fingerprints(rows, radius=4, max_tree_size=100).collect()
+    assert len(links) <= 5 * 2**11 and len(components(range(2**11), links)[0]) == 2**11
+
+
 def test_components_of_a_chain_and_a_star(spark):
     pairs = [(n, n + 1) for n in range(25)] + [(999, n) for n in range(100, 200)] + [(50, 50)]
     leaders = dict(connected_components(table(spark, pairs, a=pa.int64(), b=pa.int64())).collect())
