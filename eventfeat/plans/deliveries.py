@@ -12,7 +12,7 @@ from eventfeat.functions import literal, named
 from eventfeat.model.dataset import FeatureLayout, model_input
 from eventfeat.operators.events import last_event
 from eventfeat.operators.reshape import join_features, union_all
-from eventfeat.session import checkpoint, run_together
+from eventfeat.session import run_together
 from eventfeat.snapshot import DEFAULT_SNAPSHOT, Snapshot
 from eventfeat.sources.commits import CommitLog
 from eventfeat.sources.deliveries import (
@@ -22,6 +22,7 @@ from eventfeat.sources.deliveries import (
     accepted_rows,
     parse_lines,
     rejected_lines,
+    staged_lines,
     unseen_contents,
 )
 from eventfeat.sources.folders import Location, job_folder
@@ -36,6 +37,7 @@ from eventfeat.sources.schemas import (
     SCHEMAS,
     USERS,
 )
+from eventfeat.sources.scratch import scratch_space
 from eventfeat.sources.updated_inputs import UpdatedInputs
 
 FILE_ACCOUNTS = "files"
@@ -54,12 +56,12 @@ def csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None)
         if files.isEmpty():
             return loaded.read_all(FILE_ACCOUNTS)
 
-    lines = checkpoint(parse_lines(files))
-    tables = {feed: accepted_rows(lines, feed) for feed in FEEDS}
-    tables[QUARANTINE] = rejected_lines(lines)
-    tables[FILE_ACCOUNTS] = _file_accounts(files, lines)
-    with loaded.commit() as draft:
-        run_together(spark, [partial(draft.write, rows, name) for name, rows in tables.items()])
+    with scratch_space(spark) as scratch, loaded.commit() as draft:
+        lines = staged_lines(scratch, files)
+        writes = [partial(draft.write, accepted_rows(lines, feed), feed) for feed in FEEDS]
+        writes.append(partial(draft.write, rejected_lines(lines), QUARANTINE))
+        writes.append(partial(loaded.append, draft, _file_accounts(files, lines), FILE_ACCOUNTS))
+        run_together(spark, writes)
     return loaded.read_all(FILE_ACCOUNTS)
 
 
@@ -147,18 +149,19 @@ def delivery_matrix_refresh(
 def merge_loan_files(totals: KeyedTable, files: DataFrame) -> None:
     """Add the loans of files whose text is new to `totals`, and note their digests with it."""
     loan_files = files.where(f"feed = {literal(LOANS)}")
-    contents = checkpoint(unseen_contents(loan_files, totals.log))
-    if contents.isEmpty():
-        return
-    lines = parse_lines(loan_files.join(contents, "file_id", "left_semi"), [LOANS])
-    late = monthly_loan_totals(accepted_rows(lines, LOANS)).alias("late")
-    merged = late.join(totals.read().alias("saved"), totals.keys, "left").selectExpr(
-        *totals.keys,
-        "coalesce(saved.loans, 0) + late.loans AS loans",
-        "coalesce(saved.amount, 0) + late.amount AS amount",
-        "coalesce(saved.late_loans, 0) + late.loans AS late_loans",
-    )
-    totals.upsert(merged, alongside={CONTENTS: contents})
+    with scratch_space(files.sparkSession) as scratch:
+        contents = scratch.stage(unseen_contents(loan_files, totals.log))
+        if contents.isEmpty():
+            return
+        lines = parse_lines(loan_files.join(contents, "file_id", "left_semi"), [LOANS])
+        late = monthly_loan_totals(accepted_rows(lines, LOANS)).alias("late")
+        merged = late.join(totals.read().alias("saved"), totals.keys, "left").selectExpr(
+            *totals.keys,
+            "coalesce(saved.loans, 0) + late.loans AS loans",
+            "coalesce(saved.amount, 0) + late.amount AS amount",
+            "coalesce(saved.late_loans, 0) + late.loans AS late_loans",
+        )
+        totals.upsert(merged, alongside={CONTENTS: contents})
 
 
 def latest_user_records(files: DataFrame) -> DataFrame:
@@ -174,13 +177,15 @@ def apply_user_records(users: KeyedTable, records: DataFrame) -> None:
     """Upsert the records that are newer than the saved ones, in whatever order they come."""
     saved = users.read().selectExpr("uid", "outcome", "delivery AS saved_delivery")
     outcome = "if(outcome IN ('kept', 'replaced'), 'replaced', 'inserted')"
-    changes = checkpoint(
+    newer = (
         records.join(saved, "uid", "left")
         .where("saved_delivery IS NULL OR delivery > saved_delivery")
         .selectExpr(*records.columns, f"{outcome} AS outcome")
     )
-    if not changes.isEmpty():
-        users.upsert(changes)
+    with scratch_space(records.sparkSession) as scratch:
+        changes = scratch.stage(newer)
+        if not changes.isEmpty():
+            users.upsert(changes)
 
 
 def _target_folder(inputs: Inputs, work_dir: str | None, job: str, base: str) -> Location:

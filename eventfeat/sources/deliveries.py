@@ -15,6 +15,7 @@ from eventfeat.functions import Sql, is_in, literal, named, struct
 from eventfeat.functions.csv_fields import field_text, is_missing, split_fields, typed_value
 from eventfeat.sources.commits import CommitLog
 from eventfeat.sources.schemas import FEEDS, SCHEMAS
+from eventfeat.sources.scratch import Scratch
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LINES_PER_BLOCK = 4096
@@ -56,6 +57,13 @@ def parse_lines(
     return lines.selectExpr("file_id", "feed", *keep, "line_no", "typed.*", "reason", rejected_text)
 
 
+def staged_lines(
+    scratch: Scratch, files: DataFrame, feeds: Sequence[str] = FEEDS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """`parse_lines`, saved by feed and outcome, so that each table reads only its own lines."""
+    return scratch.stage(parse_lines(files, feeds, keep), partition_by=["feed", "reason"])
+
+
 def accepted_rows(lines: DataFrame, feed: str, origin: Sequence[str] = ()) -> DataFrame:
     """The loadable lines of one feed, as the `origin` columns and then the feed's own."""
     columns = [f"{slot} AS {name}" for slot, (name, _) in _slots(feed).items()]

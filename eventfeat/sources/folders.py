@@ -6,6 +6,8 @@ import hashlib
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -73,6 +75,17 @@ class Location:
         if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
             raise OSError(f"could not create {self.path}")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[Location]:
+        """Make a folder under a fresh name in this one, and remove it, and only it, afterwards."""
+        made = self / uuid.uuid4().hex
+        if made.exists() or not self._file_system.mkdirs(made._hadoop_path):
+            raise OSError(f"could not create {made.path}")
+        try:
+            yield made
+        finally:
+            self._file_system.delete(made._hadoop_path, True)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventfeat.functions import is_in
 from eventfeat.operators.events import last_event
-from eventfeat.session import checkpoint, run_together
+from eventfeat.session import run_together
 from eventfeat.snapshot import Snapshot
 from eventfeat.sources.commits import CommitLog
 from eventfeat.sources.deliveries import (
@@ -17,13 +17,14 @@ from eventfeat.sources.deliveries import (
     DELIVERY_ORDER,
     QUARANTINE,
     accepted_rows,
-    parse_lines,
     rejected_lines,
+    staged_lines,
     unseen_contents,
 )
 from eventfeat.sources.folders import Location, short_digest
 from eventfeat.sources.inputs import Inputs
 from eventfeat.sources.schemas import EVENT_TIMES, FEEDS, LOAN_SUMS
+from eventfeat.sources.scratch import scratch_space
 
 APPLIED_FILES = "files"
 
@@ -50,12 +51,12 @@ class UpdatedInputs(Inputs):
             files = files.join(log.read_all(APPLIED_FILES), "file_id", "left_anti")
             if files.isEmpty():
                 return
-        lines = checkpoint(parse_lines(files, keep=["delivered_at"]))
         event_files = files.where(is_in("feed", EVENT_TIMES))
         by_feed = event_files.withColumn("csv_text", F.concat_ws(" ", "feed", "csv_text"))
         changed_by = dict(log.facts.get("changed_by", {}))
 
-        with log.commit(changed_by=changed_by) as draft:
+        with scratch_space(self.spark) as scratch, log.commit(changed_by=changed_by) as draft:
+            lines = staged_lines(scratch, files, keep=["delivered_at"])
             log.append(draft, files.select("file_id"), APPLIED_FILES)
             log.append(draft, unseen_contents(by_feed, log), CONTENTS)
             draft.write(rejected_lines(lines), QUARANTINE)

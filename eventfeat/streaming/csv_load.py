@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfeat.functions import literal
-from eventfeat.session import checkpoint
 from eventfeat.sources.commits import CommitLog
 from eventfeat.sources.deliveries import (
     CONTENTS,
     QUARANTINE,
     accepted_rows,
-    parse_lines,
     rejected_lines,
+    staged_lines,
     unseen_contents,
 )
 from eventfeat.sources.folders import job_folder
 from eventfeat.sources.inputs import Inputs
 from eventfeat.sources.schemas import CLICKS, DELIVERIES
+from eventfeat.sources.scratch import scratch_space
 from eventfeat.streaming.runner import FILES_PER_BATCH, catch_up
 
 
@@ -41,10 +41,13 @@ def load_feed(deliveries: DataFrame, feed: str, loaded: CommitLog) -> None:
     """
 
     def commit_batch(files: DataFrame, batch_id: int) -> None:
-        with loaded.commit(batch_id=batch_id) as draft:
+        with (
+            scratch_space(files.sparkSession) as scratch,
+            loaded.commit(batch_id=batch_id) as draft,
+        ):
             loaded.append(draft, unseen_contents(files, loaded), CONTENTS)
             new_files = files.join(draft.read(CONTENTS), "file_id", "left_semi")
-            lines = checkpoint(parse_lines(new_files, [feed]))
+            lines = staged_lines(scratch, new_files, [feed])
             draft.write(accepted_rows(lines, feed), feed)
             draft.write(rejected_lines(lines), QUARANTINE)
 

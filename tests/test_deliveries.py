@@ -12,6 +12,7 @@ from eventfeat.plans.deliveries import (
     late_loan_merge,
     user_upsert,
 )
+from eventfeat.sources import commits
 from eventfeat.sources.commits import CommitLog
 from eventfeat.sources.deliveries import QUARANTINE, accepted_rows, parse_lines, rejected_lines
 from eventfeat.sources.folders import Location
@@ -95,6 +96,24 @@ def test_ingest_loads_each_file_once_over_several_runs(spark, tmp_path):
         assert rows and in_order(loaded.read_all(table).collect()) == in_order(rows)
 
 
+def test_ingest_reads_a_line_once_for_its_table_and_once_for_the_accounts(
+    spark, shop_dir, tmp_path, rows_read
+):
+    read = rows_read(lambda: csv_ingest(spark, shop_dir, tmp_path))
+    accounts = csv_ingest(spark, shop_dir, tmp_path)
+    files, lines = accounts.selectExpr("count(*)", "sum(accepted + rejected)").first()
+    assert lines > 10 * files and read <= 2 * lines + 2 * files
+
+
+def test_the_accounts_of_many_runs_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_PARTS", 2)
+    for number in range(3):
+        file = (number, LOAN_SUMS, at("2016-12-02"), "uid\n1\nx")
+        accounts = csv_ingest(spark, write_tables(tmp_path, {DELIVERIES: [file]}), tmp_path / "w")
+    assert sorted(accounts.collect()) == [(number, LOAN_SUMS, 1, 1) for number in range(3)]
+    assert len({path.split("/")[-3] for path in accounts.inputFiles()}) == 1
+
+
 @pytest.mark.parametrize("merge", [late_loan_merge, user_upsert, delivery_matrix_refresh])
 def test_merges_do_not_depend_on_order_splits_or_repeats(spark, awkward_dir, tmp_path, merge):
     tables, work_dir = dict(awkward_tables()), tmp_path / "work"
