@@ -1,8 +1,8 @@
-"""How much each term of a corpus reveals about the protected entities that it stands beside.
+"""How much each term of a corpus reveals about the protected entities in the same documents.
 
 Naming an entity e carries IC(e) = -log p(e) of information. A term t hands over PMI(e; t) =
 log(p(e | t) / p(e)) of it, and its disclosure is the ratio of the two: 1 for a term that occurs
-only beside the entity, 0 for an independent one. Probabilities are shares of all documents. See
+only with the entity, 0 for an independent one. Probabilities are shares of all documents. See
 Sánchez and Batet, "C-sanitized: A Privacy Model for Document Redaction and Sanitization" (2016).
 """
 
@@ -13,8 +13,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from eventfeat.functions import Sql, literal, named, struct
-from eventfeat.llm.common.staging import per_key, stage
-from eventfeat.llm.common.text import TEXT, code_points, excerpt, let, matches
+from eventfeat.llm.common.staging import broadcast_if_small, stage
+from eventfeat.llm.common.text import (
+    TEXT,
+    code_points,
+    excerpt,
+    fields_of,
+    gaps_between,
+    let,
+    matches,
+    merged_spans,
+)
 from eventfeat.llm.pii.entities import entity_spans
 
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
@@ -27,7 +36,7 @@ class DisclosureSettings:
 
     Attributes:
         threshold: The least disclosure at which a term is sanitised.
-        reach: A term co-occurs with an entity if it lies within this many characters of it.
+        reach: An entity's surroundings are told apart by this many characters on each side.
         min_contexts: The fewest different surroundings of an entity that must show the term.
             Fewer are no evidence: any rare word stands beside something, and so do its copies.
         stem_length: A term is generalised to this many characters and a `*`, like a postcode.
@@ -54,29 +63,23 @@ def revealing_terms(
 ) -> DataFrame:
     """Each `term` that reaches the threshold for some entity, with its highest `disclosure`.
 
+    A term and an entity co-occur in every document that holds both, however far apart.
     `generalise` tells whether its general form stays below the threshold, measured in the same
     way. If not, the term has to be removed. The result names no entity.
     """
     texts = docs.selectExpr(f"{TEXT} AS text")
-    mentions = stage(_mentions(texts, settings.reach), "mentions")
-    pairs = stage(
-        mentions.selectExpr("*", f"explode({_with_general_forms('terms', settings)}) AS term")
-        .groupBy("entity", "term")
-        .agg(*named(together="count(DISTINCT row)", contexts="count(DISTINCT context)"))
-        .where(f"contexts >= {settings.min_contexts}"),
-        "term_entity_pairs",
-    )
-
-    occurrences = texts.selectExpr(
-        f"explode({let(_with_general_forms('terms', settings), terms=terms_of('text'))}) AS term"
+    term_docs = stage(
+        texts.selectExpr(f"explode({_terms_and_forms('text', settings)}) AS term")
+        .groupBy("term")
+        .agg(*named(docs="count(*)"))
+        .where(f"docs >= {settings.min_contexts}"),
+        "term_counts",
     )
-    term_docs = stage(occurrences.groupBy("term").agg(*named(docs="count(*)")), "term_counts")
-    entity_docs = per_key(mentions, "entity", share=f"count(DISTINCT row) / {docs.count() or 1}")
-    # An entity that every document names carries no information, so nothing can disclose it.
+    naming = stage(_texts_with_entities(texts), "texts_with_entities")
+    mentions = stage(_mentions(naming, docs.count() or 1, settings), "mentions")
     disclosure = "try_divide(ln(together / docs / share), -ln(share))"
     revealing = stage(
-        pairs.join(term_docs, "term")
-        .join(entity_docs, "entity")
+        _pairs(naming, mentions, term_docs, settings)
         .groupBy("term")
         .agg(*named(disclosure=f"max({disclosure})"))
         .where(f"disclosure >= {literal(settings.threshold)}"),
@@ -92,29 +95,105 @@ def revealing_terms(
     )
 
 
-def _mentions(texts: DataFrame, reach: int) -> DataFrame:
-    """Per span of an entity: its document's `row`, the `terms` around it and their `context` hash.
+def _texts_with_entities(texts: DataFrame) -> DataFrame:
+    """Each different `text` that names an entity, with its `digest`, `spans` and `copies`."""
+    return (
+        texts.selectExpr("text", fields_of(struct(spans=entity_spans("text"))))
+        .where("size(spans) > 0")
+        .selectExpr("*", "unhex(sha2(text, 256)) AS digest")
+        .groupBy("digest")
+        .agg(*named(text="first(text)", spans="first(spans)", copies="count(*)"))
+    )
+
+
+def _mentions(naming: DataFrame, total: int, settings: DisclosureSettings) -> DataFrame:
+    """One row per text and `entity`, for the entities that some term could reveal.
 
-    A term that the reach cuts in two is left out.
+    `share` is the entity's share of all documents. A term in more than `max_docs` documents stays
+    below the threshold even if it stands in every one of the entity's.
     """
+    mention = struct(entity="span.entity", context=_context(settings.reach))
+    listed = let(f"transform(spans, span -> {mention})", points=code_points("text"))
+    mentions = (
+        naming.selectExpr("digest", "copies", f"inline({listed})")
+        .groupBy("digest", "copies", "entity")
+        .agg(*named(context="min(context)"))
+    )
+    # The extra document keeps rounding from ruling out a term that just reaches the threshold.
+    max_docs = f"{total} * pow(share, {literal(settings.threshold)}) + 1"
+    # An entity that every document names carries no information, so nothing can disclose it.
+    entities = stage(
+        mentions.groupBy("entity")
+        .agg(*named(share=f"sum(copies) / {total}", texts="count(*)"))
+        .where(f"texts >= {settings.min_contexts} AND share < 1")
+        .selectExpr("entity", "share", f"{max_docs} AS max_docs"),
+        "entities",
+    )
+    return mentions.join(broadcast_if_small(entities), "entity")
+
+
+def _context(reach: int) -> Sql:
+    """A hash of the whole terms within reach of `span`."""
     # Each side takes one character more, which shows whether its outermost term is whole.
     before = excerpt("points", f"greatest(span.start - {reach + 1}, 0)", "span.start")
     after = excerpt("points", "span.stop", f"span.stop + {reach + 1}")
     before = f"regexp_replace(lpad({before}, {reach + 1}), {literal(f'^{TERM}')}, '')"
     after = rf"regexp_replace(rpad({after}, {reach + 1}), {literal(rf'{TERM}\z')}, '')"
-    mention = struct(entity="span.entity", terms=terms_of(f"concat({before}, ' ', {after})"))
-    listed = let(
-        f"transform(spans, span -> {mention})",
-        spans=entity_spans("text"),
-        points=code_points("if(size(spans) > 0, text, '')"),
+    return f"xxhash64({terms_of(f"concat({before}, ' ', {after})")})"
+
+
+def _pairs(
+    naming: DataFrame, mentions: DataFrame, term_docs: DataFrame, settings: DisclosureSettings
+) -> DataFrame:
+    """How many documents hold an `entity` and a `term` `together`, where there is enough evidence.
+
+    Terms that are too common for every entity of a text are dropped before pairs are formed.
+    """
+    bounds = stage(mentions.groupBy("digest").agg(*named(bound="max(max_docs)")), "text_bounds")
+    texts = naming.join(broadcast_if_small(bounds, "96"), "digest")
+    spellings = stage(_spellings(texts, settings), "spellings")
+    terms = _terms_and_forms("text", settings)
+    candidates = stage(
+        texts.selectExpr("digest", "bound", f"explode({terms}) AS term")
+        .join(broadcast_if_small(term_docs, "64 + octet_length(term)"), "term")
+        .where("docs <= bound")
+        .join(broadcast_if_small(spellings, "128 + octet_length(term)"), ["digest", "term"], "left")
+        .drop("bound"),
+        "candidate_terms",
+    )
+    contexts = "count(DISTINCT if(part_of <=> entity, NULL, context))"
+    return (
+        candidates.join(mentions, "digest")
+        .where("docs <= max_docs")
+        .groupBy("entity", "share", "term", "docs")
+        .agg(*named(together="sum(copies)", contexts=contexts))
+        .where(f"contexts >= {settings.min_contexts}")
+    )
+
+
+def _spellings(texts: DataFrame, settings: DisclosureSettings) -> DataFrame:
+    """Each `term` that a text holds only as `part_of` one entity, like the `com` of an address."""
+    in_span = _terms_and_forms(excerpt("points", "span.start", "span.stop"), settings)
+    gaps = gaps_between("stretches", "length(text)")
+    rest = f"concat_ws(' ', transform({gaps}, gap -> {excerpt('points', 'gap.start', 'gap.stop')}))"
+    also_outside = f"array_intersect({_terms_and_forms(rest, settings)}, flatten(inside.terms))"
+    places = let(
+        f"array_append(inside, {struct(entity='bigint(NULL)', terms=also_outside)})",
+        points=code_points("text"),
+        stretches=merged_spans("spans"),
+        inside=f"transform(spans, span -> {struct(entity='span.entity', terms=in_span)})",
     )
+    in_one_entity = "every(isnotnull(entity)) AND min(entity) = max(entity)"
     return (
-        texts.selectExpr("text", "monotonically_increasing_id() AS row")
-        .selectExpr("row", f"inline({listed})")
-        .selectExpr("*", "xxhash64(terms) AS context")
+        texts.selectExpr("digest", f"inline({places})")
+        .selectExpr("digest", "entity", "explode(terms) AS term")
+        .groupBy("digest", "term")
+        .agg(*named(part_of=f"if({in_one_entity}, min(entity), NULL)"))
+        .where("isnotnull(part_of)")
     )
 
 
-def _with_general_forms(terms: Sql, settings: DisclosureSettings) -> Sql:
-    forms = f"transform({terms}, term -> coalesce({settings.generalised('term')}, term))"
-    return f"array_union({terms}, {forms})"
+def _terms_and_forms(text: Sql, settings: DisclosureSettings) -> Sql:
+    """The different terms of a text and their general forms."""
+    forms = f"transform(_own, term -> coalesce({settings.generalised('term')}, term))"
+    return let(f"array_union(_own, {forms})", _own=terms_of(text))

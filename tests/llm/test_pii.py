@@ -1,6 +1,7 @@
 """All addresses, numbers and names here are made up for the tests and belong to nobody."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -100,3 +101,21 @@ def test_revealing_terms_go_even_where_the_entity_is_absent(spark, monkeypatch,
     assert results[200].text.endswith(" the Mar* [REMOVED] [EMAIL]")
     assert results[300].text.startswith("Copied Zebedee [IP] ")
     assert all(results[doc_id].text == text for doc_id, text in rows[:200])
+
+
+def test_a_name_counts_however_far_it_stands_from_the_entity(spark):
+    rows = [(n, prose(100, n, 50)) for n in range(100)]
+    rows += [(100 + n, f"Dear Qwyx, {prose(500, n, 50)} Zebedee {EMAIL}") for n in range(3)]
+    rows += [(100 + n, f"Dear Qwyx Zebedee, {prose(500, n, 50)} {EMAIL}") for n in range(3, 10)]
+    terms = revealing_terms(documents(spark, rows)).select("term", "disclosure").collect()
+    assert dict(terms) == pytest.approx({"dear": 1, "qwyx": 1, "zebedee": 1})
+
+
+def test_scores_count_copies_and_whole_texts_right_up_to_the_threshold(spark):
+    texts = [f"Doe Ada Bob {prose(100, n, 50)} {EMAIL}" for n in (0, 0, 0, 1, 2)]
+    texts += [f"Ada Bob {prose(100, n, 50)} {EMAIL}, {EMAIL.upper()}" for n in range(3, 8)]
+    texts += ["Ada Bob"] * 3 + ["Bob"] + [prose(100, n, 50) for n in range(186)]
+    terms = revealing_terms(documents(spark, enumerate(texts))).select("term", "disclosure")
+    # Ten of 200 documents hold the address, so a term in all ten may stand in 13, but not in 14.
+    expected = {"doe": 1, "ada": math.log(10 / 13 * 20) / math.log(20)}
+    assert dict(terms.collect()) == pytest.approx(expected)
