@@ -36,14 +36,13 @@ class DisclosureSettings:
 
     Attributes:
         threshold: The least disclosure at which a term is sanitised.
-        reach: An entity's surroundings are told apart by this many characters on each side.
-        min_contexts: The fewest different surroundings of an entity that must show the term.
-            Fewer are no evidence: any rare word stands beside something, and so do its copies.
+        min_contexts: The fewest different texts that must hold an entity and, outside its own
+            spelling, the term. Fewer are no evidence: any rare word shares a text with something,
+            and so do that text's copies.
         stem_length: A term is generalised to this many characters and a `*`, like a postcode.
     """
 
     threshold: float = 0.9
-    reach: int = 60
     min_contexts: int = 3
     stem_length: int = 3
 
@@ -112,12 +111,8 @@ def _mentions(naming: DataFrame, total: int, settings: DisclosureSettings) -> Da
     `share` is the entity's share of all documents. A term in more than `max_docs` documents stays
     below the threshold even if it stands in every one of the entity's.
     """
-    mention = struct(entity="span.entity", context=_context(settings.reach))
-    listed = let(f"transform(spans, span -> {mention})", points=code_points("text"))
-    mentions = (
-        naming.selectExpr("digest", "copies", f"inline({listed})")
-        .groupBy("digest", "copies", "entity")
-        .agg(*named(context="min(context)"))
+    mentions = naming.selectExpr(
+        "digest", "copies", "explode(array_distinct(spans.entity)) AS entity"
     )
     # The extra document keeps rounding from ruling out a term that just reaches the threshold.
     max_docs = f"{total} * pow(share, {literal(settings.threshold)}) + 1"
@@ -132,16 +127,6 @@ def _mentions(naming: DataFrame, total: int, settings: DisclosureSettings) -> Da
     return mentions.join(broadcast_if_small(entities), "entity")
 
 
-def _context(reach: int) -> Sql:
-    """A hash of the whole terms within reach of `span`."""
-    # Each side takes one character more, which shows whether its outermost term is whole.
-    before = excerpt("points", f"greatest(span.start - {reach + 1}, 0)", "span.start")
-    after = excerpt("points", "span.stop", f"span.stop + {reach + 1}")
-    before = f"regexp_replace(lpad({before}, {reach + 1}), {literal(f'^{TERM}')}, '')"
-    after = rf"regexp_replace(rpad({after}, {reach + 1}), {literal(rf'{TERM}\z')}, '')"
-    return f"xxhash64({terms_of(f"concat({before}, ' ', {after})")})"
-
-
 def _pairs(
     naming: DataFrame, mentions: DataFrame, term_docs: DataFrame, settings: DisclosureSettings
 ) -> DataFrame:
@@ -161,12 +146,11 @@ def _pairs(
         .drop("bound"),
         "candidate_terms",
     )
-    contexts = "count(DISTINCT if(part_of <=> entity, NULL, context))"
     return (
         candidates.join(mentions, "digest")
         .where("docs <= max_docs")
         .groupBy("entity", "share", "term", "docs")
-        .agg(*named(together="sum(copies)", contexts=contexts))
+        .agg(*named(together="sum(copies)", contexts="count_if(part_of IS DISTINCT FROM entity)"))
         .where(f"contexts >= {settings.min_contexts}")
     )
 

@@ -119,3 +119,14 @@ def test_scores_count_copies_and_whole_texts_right_up_to_the_threshold(spark):
     # Ten of 200 documents hold the address, so a term in all ten may stand in 13, but not in 14.
     expected = {"doe": 1, "ada": math.log(10 / 13 * 20) / math.log(20)}
     assert dict(terms.collect()) == pytest.approx(expected)
+
+
+def test_a_shared_passage_is_evidence_once_per_different_text(spark):
+    def contact(name, entity):
+        return f"{prose(30, 'opening', 50)} {name} {entity} {prose(30, 'closing', 50)}"
+
+    texts = [prose(100, n, 50) for n in range(100)]
+    texts += [f"{prose(100, n, 50)} {contact('Qwyx', EMAIL)}" for n in range(3)]
+    texts += [f"{prose(100, n % 2, 50)} {contact('Zebedee', '10.0.0.1')}" for n in range(6)]
+    terms = revealing_terms(documents(spark, enumerate(texts))).collect()
+    assert terms == [("qwyx", pytest.approx(1), False)]
