@@ -122,6 +122,16 @@ def test_one_core_predicts_what_many_do(spark):
     assert int(printed.split()[-1]) == digest_of_a_fit(spark)
 
 
+@pytest.mark.parametrize(("users", "tasks"), [(35_000, 4), (250_000, 5)])
+def test_a_large_population_is_fitted_whole_in_few_tasks(spark, users, tasks):
+    """Each task ships all split statistics at every tree level, so small tasks are costly."""
+    matrix = spark.range(users).selectExpr("id AS uid", "id % 2 AS age", "double(id % 2) AS label")
+    settings = replace(STUMPS, folds=2, max_rounds=1)
+    held_out = cross_validate(matrix, FeatureLayout.of(matrix.columns, {}), settings).held_out
+    assert held_out.rdd.getNumPartitions() == tasks
+    assert held_out.where("pred = label").count() == users
+
+
 def test_importances_are_the_planted_shares_of_the_error_reduction(spark, tmp_path):
     """The first tree removes the variance 4 of `a`; each of 40 more takes 4% off `b`'s residual."""
     rows = spark.range(0, 200, 1, 1).selectExpr("double(id % 2) AS a", "double(id DIV 100) AS b")
