@@ -99,6 +99,22 @@ def test_boosting_refits_only_past_its_horizon_and_keeps_the_best_trees(
     assert rmse(predictions) == pytest.approx(min(curve.errors))
 
 
+@pytest.mark.parametrize(("users", "rounds"), [(100_000, 12), (1_000_000, 13)])
+def test_a_large_population_skips_the_short_fits(spark, monkeypatch, users, rounds):
+    matrix = spark.range(users).selectExpr("id AS uid", "id % 2 AS a", "id DIV 2 % 2 AS b")
+    matrix = matrix.selectExpr("*", "double(4 * a + b) AS label")
+    horizons = []
+
+    def fit_and_count(learner, rows, fit=Estimator.fit):
+        horizons.append(learner.getMaxIter())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(Estimator, "fit", fit_and_count)
+    settings = replace(STUMPS, folds=2, patience=1, max_rounds=rounds)
+    curves = cross_validate(matrix, FeatureLayout.of(matrix.columns, {}), settings).curves
+    assert horizons == [curve.best_round for curve in curves] == [rounds, rounds]
+
+
 def test_only_the_default_leaf_size_shrinks_and_only_for_small_populations():
     sizes = [ModelSettings().in_force(users).min_leaf_rows for users in (100, 2500, 10_000, 10**9)]
     assert sizes == [30, 150, 300, 300]
