@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import subprocess
 import sys
 from dataclasses import replace
@@ -329,6 +330,12 @@ def test_scores_depend_on_names_and_own_features_only(spark, shop_dir, saved_mod
     assert_same_table(models.predict(shuffled), models.predict(matrix).where("uid % 3 = 0"))
 
 
+def test_models_score_in_turn_without_a_shuffle(spark, shop_dir, saved_models, capsys):
+    FoldModels.load(saved_models).predict(scoring_matrix(spark, shop_dir)).explain()
+    steps = re.findall(r"Exchange|Sort|(?<=AS )pred_\d", capsys.readouterr().out)
+    assert " ".join(steps) == "pred_4 Sort pred_3 Sort pred_2 Sort pred_1 Sort pred_0"
+
+
 def test_shares_under_other_code_lists_are_refused(spark):
     layout = FeatureLayout(["pid_shares"], {"pid": [1, 2, 3]})
     with pytest.raises(PySparkException, match="3 codes"):
