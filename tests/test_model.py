@@ -15,6 +15,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel
 
 from eventfeat.features.tables import FeatureTables
 from eventfeat.model import forecaster
@@ -163,6 +164,20 @@ def test_importances_are_the_planted_shares_of_the_error_reduction(spark, tmp_pa
     assert shares == pytest.approx({0: 4 / (4 + of_b), 1: of_b / (4 + of_b)})
 
 
+def test_fitting_and_loading_wrap_no_single_trees(spark, tmp_path, monkeypatch):
+    matrix = spark.range(200).selectExpr("id AS uid", "id % 8 AS age", "double(id % 8) AS label")
+    settings = replace(STUMPS, folds=2, max_rounds=3)
+    log = CommitLog(Location(spark, str(tmp_path)))
+    with monkeypatch.context() as patch:
+        patch.setattr(DecisionTreeRegressionModel, "__init__", lambda *_: pytest.fail("wrapped"))
+        fitted = cross_validate(matrix, FeatureLayout.of(matrix.columns, {}), settings).models
+        with log.commit() as draft:
+            fitted.save(draft)
+        loaded = FoldModels.load(log.latest)
+        assert_same_table(loaded.predict(matrix), fitted.predict(matrix))
+    assert [[tree.depth for tree in model.trees] for model in loaded.models] == [[1, 1, 1]] * 2
+
+
 def test_with_default_settings_every_fold_runs_until_its_patience_is_spent(spark, shop_dir):
     data_dir = str(Path(shop_dir).with_name("sf0.001"))
     curves = forecast.early_stopping_curve(spark, data_dir).collect()
