@@ -9,6 +9,7 @@ from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
 from statistics import fmean, pstdev
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel
 
 from eventfeat.features.tables import FeatureTables
-from eventfeat.model import forecaster
+from eventfeat.model import ensemble, forecaster
 from eventfeat.model.boosting import StoppingCurve, fit_with_patience
 from eventfeat.model.dataset import FeatureLayout, fold_of
 from eventfeat.model.ensemble import FoldModels, cross_validate, error_reduction_shares
@@ -323,6 +324,35 @@ def test_ablation_compares_both_feature_sets(spark, shop_dir, run):
     assert means["user_loan"] != means["all"] == pytest.approx(run(forecast.cv_rmse)[0].mean_rmse)
 
 
+def test_fits_take_turns_only_when_memory_is_short(spark, tmp_path, monkeypatch):
+    """Two feature sets of two folds make four fits, whose errors do not depend on their turns."""
+    tables = {**WORKED_EXAMPLE, USERS: [(uid, 20 + uid % 7, 1, None, None) for uid in range(200)]}
+    tables[LOAN_SUMS] = [(uid, 11, float(uid % 7 + uid % 3)) for uid in range(200)]
+    data_dir, settings = write_tables(tmp_path, tables), replace(SETTINGS, folds=2, max_rounds=2)
+
+    def ablation(memory, company):
+        running, crowds, meeting = set(), [], Barrier(company, timeout=60)
+
+        def fit_and_count(learner, rows, fit=Estimator.fit):
+            running.add(learner.uid)
+            crowds.append(len(running))
+            meeting.wait()
+            model = fit(learner, rows)
+            running.remove(learner.uid)
+            return model
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Estimator, "fit", fit_and_count)
+            patch.setattr(ensemble, "cache_bytes", lambda _: memory)
+            rows = forecast.feature_group_ablation(
+                spark, data_dir, work_dir=tmp_path / f"work_{memory}", settings=settings
+            )
+        assert (len(crowds), max(crowds)) == (4, company)
+        return rows
+
+    assert_same_table(ablation(memory=100_000, company=1), ablation(memory=10**9, company=4))
+
+
 def test_importances_add_up_and_favour_past_borrowing(run, saved_models):
     rows = run(forecast.feature_importance)
     assert [row.feature for row in rows] == saved_models.facts["feature_names"]
